@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,29 @@ from gutlake.sources.schemas import TABLES, source_name
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args, **options):
+    raise Stop
+
+
+@contextmanager
+def settings(spark, changes: dict[str, str]):
+    earlier = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def given_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -1,0 +1,95 @@
+"""The OTU matrices, on cases that were worked out by hand."""
+
+import pandas as pd
+import pytest
+
+from gutlake.operators.reshape import TooManyLabels
+from gutlake.plans.cohorts import PETS, PROD
+from gutlake.plans.otu_tables import otu_matrix, unpivot_matrix
+from gutlake.plans.views import otu_site_matrix
+from gutlake.sources.schemas import RANKS
+from gutlake.sources.warehouse import Warehouse
+from tests.helpers import ask, settings, tuples
+
+TAXONOMY = [("o1", None, "Genus one"), ("o2",), ("o3",)]
+
+
+@pytest.fixture
+def farm(spark, tables):
+    def warehouse(*counts: tuple) -> Warehouse:
+        animals = [(animal, None, "K1") for animal in ("A1", "A2", "a1", "OT")]
+        folder = tables(
+            kits_prod=[("K1", "P1"), ("K2", "P2")],
+            animals_prod=[*animals, ("A3", None, "K2")],
+            taxonomy=TAXONOMY,
+            otucount=list(counts),
+        )
+        return Warehouse.from_parquet(spark, folder)
+
+    return warehouse
+
+
+def test_matrix_averages_reruns_and_fills_only_sample_columns(farm):
+    warehouse = farm(
+        ("A1I-M", "o2", 5),
+        ("A1C-M", "o1", 10),
+        ("A1C-R", "o1", 20),
+        ("A1C-M", "o1", float("nan")),
+        ("A2C-M", "o9", 3),
+        ("A2I-M", "o1", None),
+        ("A3C-M", "o3", 8),
+        ("A11-M", "o1", 99),
+    )
+    matrix = otu_matrix(warehouse, PROD, ["P1"])
+
+    assert matrix.columns == ["OTU", "A1C", "A1I", *RANKS]
+    assert tuples(matrix, "OTU", "A1C", "A1I", "Genus", "Species") == [
+        ("o1", 15.0, 0.0, "Genus one", None),
+        ("o2", 0.0, 5.0, None, None),
+    ]
+
+
+def test_unknown_project_gives_an_empty_matrix(farm):
+    matrix = otu_matrix(farm(("A1C-M", "o1", 10)), PROD, ["Nowhere"])
+    assert matrix.columns == ["OTU", *RANKS]
+    assert matrix.isEmpty()
+
+
+def test_samples_whose_names_clash_keep_their_own_columns(farm):
+    warehouse = farm(("A1C-M", "o1", 1), ("a1C-M", "o1", 2), ("OTU-M", "o1", 3))
+    matrix = otu_matrix(warehouse, PROD, ["P1"])
+
+    assert matrix.columns[:4] == ["OTU", "A1C", "OTU_2", "a1C_2"]
+    cells = tuples(unpivot_matrix(matrix), "SampleID", "Value")
+    assert cells == [("A1C", 1.0), ("OTU", 3.0), ("a1C", 2.0)]
+
+
+def test_matrix_that_is_too_wide_is_refused_rather_than_cut(spark, farm):
+    warehouse = farm(("A1C-M", "o1", 1), ("A1I-M", "o1", 2), ("A2C-M", "o1", 3))
+    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(TooManyLabels):
+        otu_matrix(warehouse, PROD, ["P1"])
+
+
+@pytest.mark.parametrize(
+    ("strict", "cells"),
+    [(False, {"D1_01F": 4.0, "D1_02F": 6.0}), (True, {"D1_01F": 4.0, "D1_01FF": 1.0})],
+)
+def test_pet_matrix_follows_the_pet_or_strictly_the_visit(spark, tables, strict, cells):
+    reads = {"D1_01F-M": 4, "D1_02F-M": 6, "D1_01FF-M": 1, "D2_01F-M": 2}
+    folder = tables(
+        kits_pets=[("G1", "P5"), ("G2", "P6")],
+        animals_pets=[("D1_01", "D1", "G1"), ("D1_02", "D1", "G2"), ("D2_01", "D2", "G2")],
+        otucount=[(sample, "o1", value) for sample, value in reads.items()],
+        taxonomy=TAXONOMY,
+    )
+    matrix = otu_matrix(Warehouse.from_parquet(spark, folder), PETS, ["P5"], strict)
+    assert [row.asDict() for row in matrix.drop("OTU", *RANKS).collect()] == [cells]
+
+
+def test_site_matrix_equals_a_pandas_pivot(spark, odd):
+    means = "SELECT OTU, right(SampleID, 1) AS Site, avg(Value) AS Mean FROM kept_counts GROUP BY ALL"
+    expected = pd.DataFrame(ask(odd, means)).set_index(["OTU", "Site"]).Mean.unstack(fill_value=0)
+
+    matrix = otu_site_matrix(spark, odd).drop(*RANKS).toPandas().set_index("OTU").sort_index()
+
+    pd.testing.assert_frame_equal(matrix, expected, check_names=False)
