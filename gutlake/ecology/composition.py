@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gutlake.plans.abundance import (
     SITE_GROUP,
+    by_sample,
     genus_shares,
     on_farms,
-    once_per_sample,
     sample_cells,
-    share_of_sample,
+    with_shares,
 )
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, open_warehouse
@@ -18,10 +18,10 @@ from gutlake.storage import materialize
 
 def relative_abundance(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell as a share of its sample and as a centred log-ratio."""
-    return sample_cells(open_warehouse(spark, source)).select(
+    return sample_cells(open_warehouse(spark, source)).selectExpr(
         "*",
-        share_of_sample().alias("Share"),
-        F.expr("ln(Value) - avg(ln(Value)) OVER (PARTITION BY SampleID) AS LogRatio"),
+        "Value / sum(Value) OVER (PARTITION BY SampleID) AS Share",
+        "ln(Value) - avg(ln(Value)) OVER (PARTITION BY SampleID) AS LogRatio",
     )
 
 
@@ -54,10 +54,9 @@ def taxon_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def top_genera_by_project(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The genera with the highest mean share in each production project and gut site."""
     warehouse = open_warehouse(spark, source)
-    shares = genus_shares(warehouse).withColumn("Counted", once_per_sample("Genus"))
     group = Window.partitionBy(*SITE_GROUP)
     genera = (
-        on_farms(warehouse, shares)
+        on_farms(warehouse, genus_shares(warehouse))
         .groupBy(*SITE_GROUP, "Genus")
         .agg(
             (F.sum("Share") / F.sum(F.sum("Counted")).over(group)).alias("MeanShare"),
@@ -75,9 +74,7 @@ def top_genera_by_project(spark: SparkSession, source: Source, top: int = 10) ->
 def core_otus(spark: SparkSession, source: Source, prevalence: float = 0.25) -> DataFrame:
     """The OTUs found in at least a quarter of the samples of an animal type and gut site."""
     warehouse = open_warehouse(spark, source)
-    shares = sample_cells(warehouse).withColumns(
-        {"Share": share_of_sample(), "Counted": once_per_sample("OTU")}
-    )
+    shares = with_shares(by_sample(sample_cells(warehouse)), "OTU")
     typed = warehouse.table("projects", "ProjectID", "AnimalType").dropna()
     habitat = ["AnimalType", "Site"]
     otus = materialize(

@@ -29,7 +29,7 @@ def sample_dendrogram(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per merge, in order of height. A cluster goes by its smallest sample ID."""
-    samples = materialize(site_samples(open_warehouse(spark, source)).where("Total >= 2"))
+    samples = site_samples(open_warehouse(spark, source)).where("Total >= 2")
     samples = samples.selectExpr("*", "1L AS ClusterSize", "0D AS Height")
     fits = F.col("Total") <= samples_per_task
     merges = per_group(samples.where(fits), SITE_GROUP, _cluster_samples, MERGES)

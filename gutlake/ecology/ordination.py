@@ -38,7 +38,7 @@ def principal_coordinates(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Two coordinates for each sample of every production project and site with four or more."""
-    samples = materialize(site_samples(open_warehouse(spark, source)).where("Total >= 4"))
+    samples = site_samples(open_warehouse(spark, source)).where("Total >= 4")
     fits = F.col("Total") <= samples_per_task
     coordinates = per_group(samples.where(fits), SITE_GROUP, _decompose, COORDINATES)
     large = samples.where(~fits)
@@ -69,6 +69,7 @@ def _coordinates(samples: pa.Table, values: np.ndarray, unit_vectors: np.ndarray
 
 def _iterate(samples: DataFrame, block_size: int) -> DataFrame:
     """Improve the bases of all large groups together until none of them moves any more."""
+    samples = materialize(samples)
     noise = ", ".join(f"xxhash64(SampleID, {k}) / 9e18" for k in range(DIRECTIONS))
     # Taking a random basis for its own image only centres and normalises it.
     start = samples.selectExpr("*", f"array({noise}) AS Basis").withColumn("Image", F.col("Basis"))

@@ -12,7 +12,7 @@ SEQUENCING_ENDING = r"[A-Z]-[A-Z]\z"
 
 
 def is_well_formed(raw_id: Column | str) -> Column:
-    return F.rlike(F.substring(raw_id, -3, 3), F.lit(SEQUENCING_ENDING))
+    return F.rlike(raw_id, F.lit(SEQUENCING_ENDING))
 
 
 def drop_last(text: Column | str, count: int) -> Column:

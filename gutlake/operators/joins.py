@@ -14,6 +14,16 @@ BROADCAST_KEYS = 200_000
 LISTED_KEYS = 5_000
 
 
+def joinable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate that adaptive execution can join to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate
+    that is already partitioned by the key gets none. Coalescing to more partitions than there are
+    moves no data, but makes Spark forget that partitioning.
+    """
+    return aggregated.coalesce(1 << 20)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.names import quoted
+from gutlake.operators.joins import joinable
 
 
 def smallest_row_per_key(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per ``key``: the smallest by ``columns`` in turn, nulls first.
 
-    As an aggregate, this thins out a hot key before the shuffle. The key is read back from the
-    chosen row, which makes a later join on it shuffle both sides: only then can adaptive execution
-    split a hot key of the other side.
+    As an aggregate, this thins out a hot key before the shuffle, and tells the optimizer that the
+    key is unique, without which it takes a join with the result for as large as a cross product.
     """
-    row = f"struct({', '.join(map(quoted, columns))})"
-    return frame.groupBy(key).agg(F.expr(f"min({row}) AS chosen")).select("chosen.*")
+    rest = [quoted(column) for column in columns if column != key]
+    if not rest:
+        return joinable(frame.select(key).distinct())
+    chosen = frame.groupBy(key).agg(F.expr(f"min(struct({', '.join(rest)})) AS chosen"))
+    return joinable(chosen.select(key, "chosen.*"))
 
 
 def earliest(column: str, order: str = "UniqueKey") -> Column:

@@ -1,8 +1,8 @@
 """Exact positions, ranks and medians within groups of any size.
 
-A window would sort each group in one task. Here the rows are cut into sorted slices of similar
-size, whatever their groups. Each slice is ranked by itself and then shifted by the totals of the
-slices before it, which are one row per slice and group.
+A window sorts each group in one task, so it is used only after the groups were found to be small.
+Otherwise the rows are cut into sorted slices of similar size, whatever their groups. Each slice is
+ranked by itself and then shifted by the totals of the slices before it.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gutlake.storage import materialize
 
+ROWS_PER_WINDOW = 20_000
+
 
 def running_totals(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column
@@ -20,25 +22,31 @@ def running_totals(
 
     ``order`` must tell the rows of a group apart. Null is a group value like any other.
     """
+    rows = materialize(frame)
+    if group and largest_group(rows, group) <= ROWS_PER_WINDOW:
+        total = F.sum(weight).over(Window.partitionBy(*group))
+        return rows.withColumns({"Before": _before(weight, group, order), "Total": total})
     sliced = materialize(
-        frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_part", F.struct("_slice", F.struct(*group).alias("group")))
-    whole_group = Window.partitionBy("_part.group")
-    so_far = whole_group.orderBy("_part._slice")
     offsets = (
         sliced.groupBy("_part")
         .agg(F.sum(weight).alias("_weight"))
         .select(
             "_part",
-            (F.sum("_weight").over(so_far) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("Total"),
+            _before(F.col("_weight"), ["_part.group"], ["_part._slice"]).alias("_offset"),
+            F.sum("_weight").over(Window.partitionBy("_part.group")).alias("Total"),
         )
     )
-    in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_offset") + F.sum(weight).over(in_part) - weight
+    before = F.col("_offset") + _before(weight, ["_part"], order)
     return sliced.join(offsets, "_part").select(*frame.columns, before.alias("Before"), "Total")
 
 
+def largest_group(frame: DataFrame, group: Sequence[str]) -> int:
+    """An upper bound, nearly always exact, on the rows of any one group."""
+    return frame.groupBy(F.xxhash64(*group)).count().agg(F.max("count")).first()[0] or 0
+
+
 def numbered(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``Position``, from 1 within the group, and ``Total``, the size of the group."""
     totals = running_totals(frame, group, order, F.lit(1))
@@ -60,3 +68,8 @@ def median_of_ranks(value: str) -> Column:
 def mean_of_ranks(value: str) -> Column:
     """Aggregate a group of :func:`value_ranks` to the mean of its original rows."""
     return F.expr(f"sum({value} * Ties) / sum(Ties)")
+
+
+def _before(weight: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(weight).over(so_far) - weight

@@ -6,16 +6,17 @@ gathers a sample comes after that mean, when a sample has at most one row per OT
 was sequenced.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import site_of
 from gutlake.plans.cohorts import PROD, members
-from gutlake.plans.otu_tables import assign_projects, usable_counts
+from gutlake.plans.otu_tables import usable_counts
 from gutlake.sources.warehouse import Warehouse
 
 # The samples that are compared with each other: those of one project and gut site.
 SITE_GROUP = ("ProjectID", "Site")
+SAMPLE = ("Donor", "SampleID")
 
 
 def present(counts: DataFrame) -> DataFrame:
@@ -28,36 +29,48 @@ def sample_cells(warehouse: Warehouse) -> DataFrame:
     return present(usable_counts(warehouse.rows("otucount", finite=True)))
 
 
-def share_of_sample(value: str = "Value") -> Column:
-    return F.expr(f"{value} / sum({value}) OVER (PARTITION BY SampleID)")
+def by_sample(cells: DataFrame) -> DataFrame:
+    """Bring each sample's cells together, for windows and groups over ``SAMPLE``.
 
+    They are shuffled by ``Donor``, the ID less its site letter. For a farm sample that is its
+    animal, so the same shuffle also serves the join in :func:`on_farms`.
+    """
+    return cells.withColumn("Donor", PROD.animal_of("SampleID")).repartition("Donor")
 
-def once_per_sample(order: str) -> Column:
-    """1 on one row of each sample and 0 on the others, to count samples without a second pass."""
-    return F.expr(f"int(row_number() OVER (PARTITION BY SampleID ORDER BY {order}) = 1)")
+
+def with_shares(cells: DataFrame, taxon: str) -> DataFrame:
+    """Add each row's ``Share`` of its sample, and ``Counted``, which is 1 on one row a sample.
+
+    Summing ``Counted`` counts samples in the same pass that sums their cells.
+    """
+    ordered = f"PARTITION BY {', '.join(SAMPLE)} ORDER BY {taxon}"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return cells.selectExpr(
+        "*",
+        f"Value / sum(Value) OVER ({whole}) AS Share",
+        f"int(row_number() OVER ({ordered}) = 1) AS Counted",
+    )
 
 
 def genus_shares(warehouse: Warehouse) -> DataFrame:
-    """``Share`` per ``SampleID`` and ``Genus``; the null genus holds all that is unclassified."""
+    """:func:`with_shares` per sample and ``Genus``. The null genus has all that is unclassified."""
     cells = sample_cells(warehouse).join(warehouse.table("taxonomy", "OTU", "Genus"), "OTU", "left")
-    totals = cells.repartition("SampleID").groupBy("SampleID", "Genus")
-    return totals.agg(F.expr("sum(Value) AS Value")).select(
-        "SampleID", "Genus", share_of_sample().alias("Share")
-    )
+    genera = by_sample(cells).groupBy(*SAMPLE, "Genus").agg(F.expr("sum(Value) AS Value"))
+    return with_shares(genera, "Genus")
 
 
 def sample_vectors(warehouse: Warehouse) -> DataFrame:
     """One row per sample: its ``Otus`` in ascending order and their ``Values``."""
     return (
-        sample_cells(warehouse)
-        .repartition("SampleID")
-        .groupBy("SampleID")
+        by_sample(sample_cells(warehouse))
+        .groupBy(*SAMPLE)
         .agg(F.expr("sort_array(collect_list(struct(OTU, Value))) AS Cells"))
-        .selectExpr("SampleID", "Cells.OTU AS Otus", "Cells.Value AS Values")
+        .selectExpr(*SAMPLE, "Cells.OTU AS Otus", "Cells.Value AS Values")
     )
 
 
 def on_farms(warehouse: Warehouse, samples: DataFrame, *columns: str) -> DataFrame:
     """The rows of production samples, with ``Site``, animal, project and more of their columns."""
     animals = members(warehouse, PROD, "AnimalID", *columns)
-    return assign_projects(samples, animals, PROD).withColumn("Site", site_of("SampleID"))
+    placed = samples.withColumnRenamed("Donor", "AnimalID").join(animals, "AnimalID")
+    return placed.withColumn("Site", site_of("SampleID"))

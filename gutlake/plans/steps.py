@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed, sample_of, sampling_of, specimen_at_location, stem
+from gutlake.operators.joins import salted_join
 from gutlake.operators.sets import union_all
 from gutlake.plans.assays import ASSAY_LETTERS, ASSAYS, readings, sample_attributes
 from gutlake.plans.cohorts import KINDS, PETS, PROD, Projects, cohort, in_projects, members, with_kits
-from gutlake.plans.otu_tables import assign_projects, usable_counts
+from gutlake.plans.otu_tables import usable_counts
 from gutlake.plans.sample_tables import PET_COLUMNS, pet_visits
 from gutlake.sources.schemas import RANKS, TABLES
 from gutlake.sources.warehouse import Source, open_warehouse
@@ -94,7 +95,8 @@ def cohort_counts(spark: SparkSession, source: Source, projects: Projects = None
     """The usable counts of the projects' farm animals, before any are averaged."""
     warehouse = open_warehouse(spark, source)
     counts = usable_counts(warehouse.rows("otucount"))
-    placed = assign_projects(counts, cohort(warehouse, PROD, projects), PROD)
+    of_animals = counts.withColumn("AnimalID", PROD.animal_of("SampleID"))
+    placed = salted_join(of_animals, cohort(warehouse, PROD, projects), ["AnimalID"])
     return placed.select("ProjectID", "AnimalID", *counts.columns)
 
 

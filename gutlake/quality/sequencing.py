@@ -7,7 +7,7 @@ from gutlake.functions.ids import is_well_formed, sample_of
 from gutlake.operators.joins import salted_join
 from gutlake.operators.ranking import median_of_ranks, running_totals
 from gutlake.operators.sets import union_all
-from gutlake.plans.abundance import present, share_of_sample
+from gutlake.plans.abundance import present
 from gutlake.plans.cohorts import KINDS, as_each_kind
 from gutlake.sinks.tables import Destination
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
@@ -69,9 +69,12 @@ def rerun_concordance(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(sequencings.where("IsRerun").select("SampleID").distinct(), "SampleID", "left_semi")
     )
-    shift = F.zeroifnull(share_of_sample("First")) - F.zeroifnull(share_of_sample("Rerun"))
+    first, rerun = (
+        F.expr(f"zeroifnull({reads} / sum({reads}) OVER (PARTITION BY SampleID))")
+        for reads in ("First", "Rerun")
+    )
     return (
-        cells.withColumn("Shift", shift)
+        cells.withColumn("Shift", first - rerun)
         .groupBy("SampleID")
         .agg(
             F.expr("count(First, Rerun) AS Shared"),

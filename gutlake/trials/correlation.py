@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gutlake.functions.ids import site_of
 from gutlake.operators.ranking import value_ranks
-from gutlake.plans.abundance import genus_shares, once_per_sample
+from gutlake.plans.abundance import genus_shares
 from gutlake.plans.assays import GENE, HISTO, specimen_readings
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
@@ -48,7 +48,7 @@ def genus_gene_correlation(spark: SparkSession, source: Source, min_found: int =
     it are combined with the moments of all samples.
     """
     warehouse = open_warehouse(spark, source)
-    shares = genus_shares(warehouse).withColumn("Counted", once_per_sample("Genus"))
+    shares = genus_shares(warehouse)
     # Under the null genus, in place of the unclassified share, every sample is listed once.
     listed = shares.selectExpr(
         "SampleID", "Share", "stack(2, Genus, Genus IS NOT NULL, NULL, Counted = 1) (Genus, Listed)"
