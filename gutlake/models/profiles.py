@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gutlake.operators.features import MAX_FEATURES, gather_features, slot_of
 from gutlake.operators.reshape import sorted_labels
-from gutlake.plans.abundance import sample_cells
+from gutlake.plans.abundance import SAMPLE, by_sample, sample_cells
 from gutlake.sources.warehouse import Warehouse
 
 
@@ -23,14 +23,16 @@ class GenusProfiles:
     def of(cls, warehouse: Warehouse) -> "GenusProfiles":
         taxonomy = warehouse.table("taxonomy", "OTU", "Genus")
         genera = sorted_labels(taxonomy, "Genus", MAX_FEATURES)
-        rows = (
+        cells = (
             sample_cells(warehouse)
             .join(taxonomy.select("OTU", slot_of("Genus", genera)), "OTU", "left")
             .fillna({"Slot": len(genera)})
-            .repartition("SampleID")
-            .groupBy("SampleID", "Slot")
+        )
+        rows = (
+            by_sample(cells)
+            .groupBy(*SAMPLE, "Slot")
             .agg(F.expr("sum(Value) AS Value"))
-            .groupBy("SampleID")
+            .groupBy(*SAMPLE)
             .agg(gather_features())
         )
         return cls(rows, genera)
