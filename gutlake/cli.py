@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gutlake.jobs import JOBS
+from gutlake.jobs import AREAS, JOBS
 from gutlake.plans.cohorts import KINDS
 from gutlake.publishing.project import InvalidRequest, Request, publish_request
 from gutlake.session import start_session
@@ -48,8 +48,10 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+    for area, jobs in AREAS.items():
+        print(area)
+        for job in jobs:
+            print(f"  {job.__name__:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -57,8 +59,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
         return Warehouse.from_parquet(spark, options.parquet)
     if options.catalog:
         return Warehouse.from_catalog(spark, options.catalog)
-    given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    database = Database(options.jdbc, given, options.jdbc_schema, options.jdbc_slices)
+    credentials = {
+        key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
+    }
+    database = Database(options.jdbc, credentials, options.jdbc_schema, options.jdbc_slices)
     return Warehouse.from_database(spark, database)
 
 
@@ -69,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--catalog", metavar="DATABASE", help="read the tables of a Spark database")
     source.add_argument("--jdbc", metavar="URL", help="read the tables of a SQL database")
     places.add_argument("--jdbc-schema", help="the schema that holds the tables")
-    places.add_argument("--jdbc-slices", type=int, default=8, help="connections per large table")
+    places.add_argument("--jdbc-slices", type=int, default=8, help="connections per table")
     places.add_argument("--output", required=True, help="the root folder of all that is written")
     places.add_argument("--database", help="the Spark database to register tables in")
 
@@ -80,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--type", required=True, choices=KINDS)
     publish.add_argument("--otu", action="store_true", help="the OTU matrix, not the sample table")
     publish.add_argument("--name", help="the name of the output, by default the first project")
-    publish.add_argument("--strict", action="store_true", help="omit pets' visits to other projects")
+    publish.add_argument("--strict", action="store_true", help="omit visits for other projects")
     publish.set_defaults(command=_publish)
     run = commands.add_parser("run", parents=[places], help="run a job on the whole warehouse")
     run.add_argument("job", choices=JOBS, metavar="JOB")

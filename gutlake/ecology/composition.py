@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import broadcast_if_small, with_group_totals
 from gutlake.plans.abundance import (
     SITE_GROUP,
     by_sample,
@@ -11,6 +12,7 @@ from gutlake.plans.abundance import (
     sample_cells,
     with_shares,
 )
+from gutlake.quality.sequencing import reagent_contaminants
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
@@ -25,6 +27,27 @@ def relative_abundance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def decontaminated_abundance(spark: SparkSession, source: Source) -> DataFrame:
+    """The cells without reagent contaminants, as shares of what is left of their sample.
+
+    ``RemovedShare`` is the part of the sample's reads that the contaminants had. It is high where
+    a sample held little material of its own.
+    """
+    warehouse = open_warehouse(spark, source)
+    contaminants = reagent_contaminants(spark, warehouse).where("Contaminant")
+    flags = broadcast_if_small(contaminants.select("OTU", "Contaminant"))
+    sample = Window.partitionBy("SampleID")
+    kept = F.expr("sum(if(Contaminant, 0, Value))").over(sample)
+    removed = F.expr("sum(if(Contaminant, Value, 0))").over(sample)
+    return (
+        sample_cells(warehouse)
+        .join(flags, "OTU", "left")
+        .withColumns({"Kept": kept, "RemovedShare": removed / (kept + removed)})
+        .where("Contaminant IS NULL")
+        .selectExpr("SampleID", "OTU", "Value", "Value / Kept AS Share", "RemovedShare")
+    )
+
+
 def taxon_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The classified abundances of each sample at all seven ranks.
 
@@ -88,8 +111,8 @@ def core_otus(spark: SparkSession, source: Source, prevalence: float = 0.25) ->
             F.expr("sum(Share) AS Shares"),
         )
     )
-    sizes = otus.groupBy(*habitat).agg(F.expr("sum(Counted) AS Samples"))
-    core = otus.join(sizes, habitat).where(F.col("FoundIn") >= F.col("Samples") * prevalence)
+    sized = with_group_totals(otus, habitat, F.expr("sum(Counted) AS Samples"))
+    core = sized.where(F.col("FoundIn") >= F.col("Samples") * prevalence)
     return core.selectExpr(
         *habitat, "OTU", "Samples", "FoundIn", "Projects", "Shares / Samples AS MeanShare"
     )

@@ -2,8 +2,7 @@
 
 Under average linkage, two clusters that are each other's nearest can be merged at any time without
 changing the tree. A group that fits one task finds such pairs by following chains of nearest
-neighbours. A larger group keeps its distances in a table and merges all such pairs at once, pass
-after pass, until the clusters that are left fit a task (Sumengen et al. 2021).
+neighbours. A larger group is first shrunk across the cluster by :mod:`gutlake.ecology.linkage`.
 """
 
 import numpy as np
@@ -11,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gutlake.ecology.distances import BLOCK_SIZE, SAMPLES_PER_TASK, Tile, per_tile, site_samples
+from gutlake.ecology.distances import BLOCK_SIZE, SAMPLES_PER_TASK, Tile, site_samples
+from gutlake.ecology.linkage import Forest, assemble
 from gutlake.operators.arrow import declaration, per_group, with_keys
 from gutlake.operators.ranking import numbered
 from gutlake.operators.sets import union_all
 from gutlake.plans.abundance import SITE_GROUP
 from gutlake.sources.warehouse import Source, open_warehouse
-from gutlake.storage import materialize
 
 MERGES = "Step int, SampleA string, SampleB string, Height double, ClusterSize bigint"
 
@@ -44,6 +43,25 @@ def _cluster_samples(samples: pa.Table) -> dict:
     return _link(tile.samples, tile.distances())
 
 
+def _cluster_in_passes(samples: DataFrame, samples_per_task: int, block_size: int) -> DataFrame:
+    forest, passes = Forest.of_samples(samples, block_size), []
+    while not forest.clusters.where(F.col("Total") > samples_per_task).isEmpty():
+        forest, merges = forest.merge_mutual_pairs()
+        passes.append(merges)
+    rest = forest.clusters.groupBy(*SITE_GROUP).cogroup(forest.strips.groupBy(*SITE_GROUP))
+    last = rest.applyInArrow(_cluster_rest, f"{declaration(samples, SITE_GROUP)}, {MERGES}")
+    merges = union_all([last.drop("Step"), *passes])
+    steps = numbered(merges, SITE_GROUP, ["Height", "ClusterSize", "SampleA"])
+    return steps.select(*merges.columns, F.expr("int(Position) AS Step"))
+
+
+def _cluster_rest(clusters: pa.Table, strips: pa.Table) -> pa.Table:
+    if clusters.num_rows == 1:
+        return pa.table({})
+    merges = _link(clusters.sort_by("Position"), assemble(strips, clusters.num_rows))
+    return with_keys(clusters, SITE_GROUP, **merges)
+
+
 def _link(clusters: pa.Table, distances: np.ndarray) -> dict:
     """Merge clusters, given in order of their IDs, into one. ``distances`` is used up."""
     sizes, heights = (clusters[name].to_numpy().copy() for name in ("ClusterSize", "Height"))
@@ -72,70 +90,3 @@ def _link(clusters: pa.Table, distances: np.ndarray) -> dict:
         "Height": height,
         "ClusterSize": size,
     }
-
-
-def _cluster_in_passes(samples: DataFrame, samples_per_task: int, block_size: int) -> DataFrame:
-    clusters = samples.select(*SITE_GROUP, "Position", "SampleID", "ClusterSize", "Height")
-    columns = "One bigint, Two bigint, Distance double"
-    distances = materialize(per_tile(samples, _list_distances, columns, block_size))
-    passes = []
-    while not clusters.groupBy(*SITE_GROUP).count().where(f"count > {samples_per_task}").isEmpty():
-        moves = materialize(_mutual_moves(clusters, distances, seed=len(passes)))
-        clusters = moves.groupBy(*SITE_GROUP, F.col("Target").alias("Position")).agg(
-            F.expr("min(SampleID) AS SampleID"),
-            F.expr("max(SampleID) AS SampleB"),
-            F.expr("max(greatest(Height, Distance)) AS Height"),
-            F.expr("sum(ClusterSize) AS ClusterSize"),
-        )
-        merged = clusters.where("SampleID < SampleB").withColumnRenamed("SampleID", "SampleA")
-        passes.append(merged.drop("Position"))
-        distances = materialize(_merged_distances(distances, moves))
-    rest = clusters.groupBy(*SITE_GROUP).cogroup(distances.groupBy(*SITE_GROUP))
-    last = rest.applyInArrow(_cluster_rest, f"{declaration(clusters, SITE_GROUP)}, {MERGES}")
-    merges = materialize(union_all([last.drop("Step"), *passes]))
-    steps = numbered(merges, SITE_GROUP, ["Height", "ClusterSize", "SampleA"])
-    return steps.select(*merges.columns, F.expr("int(Position) AS Step"))
-
-
-def _list_distances(tile: Tile) -> dict:
-    index, earlier, later = tile.pairs("Position")
-    return {"One": earlier, "Two": later, "Distance": tile.distances()[index]}
-
-
-def _mutual_moves(clusters: DataFrame, distances: DataFrame, seed: int) -> DataFrame:
-    """Every cluster with the ``Target`` that it goes into: itself, or an earlier mutual nearest.
-
-    Ties are broken by a hash of the pair. By position, all copies of a sample would choose the
-    first copy, and only one pair of them could merge in a pass.
-    """
-    offers = distances.selectExpr(
-        *SITE_GROUP,
-        "explode(array(One, Two)) AS Chooser",
-        f"struct(Distance, xxhash64({seed}, One, Two), One, Two) AS Pair",
-    )
-    choices = offers.groupBy(*SITE_GROUP, "Chooser").agg(F.expr("min(Pair) AS Pair"))
-    mutual = choices.groupBy(*SITE_GROUP, "Pair").count().where("count = 2")
-    moves = mutual.selectExpr(*SITE_GROUP, "Pair.Two Position", "Pair.One Target", "Pair.Distance")
-    joined = clusters.join(moves, [*SITE_GROUP, "Position"], "left")
-    return joined.withColumn("Target", F.coalesce("Target", "Position"))
-
-
-def _merged_distances(distances: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("One", "Two"):
-        moved = moves.select(*SITE_GROUP, "Position", "Target", "ClusterSize")
-        named = moved.toDF(*SITE_GROUP, end, f"New{end}", f"Size{end}")
-        distances = distances.join(named, [*SITE_GROUP, end])
-    ends = F.expr("least(NewOne, NewTwo) AS One"), F.expr("greatest(NewOne, NewTwo) AS Two")
-    mean = F.expr("sum(Distance * SizeOne * SizeTwo) / sum(SizeOne * SizeTwo) AS Distance")
-    return distances.where("NewOne != NewTwo").groupBy(*SITE_GROUP, *ends).agg(mean)
-
-
-def _cluster_rest(clusters: pa.Table, distances: pa.Table) -> pa.Table:
-    clusters = clusters.sort_by("Position")
-    if clusters.num_rows == 1:
-        return pa.table({})
-    positions = clusters["Position"].to_numpy()
-    one, two = (np.searchsorted(positions, distances[end].to_numpy()) for end in ("One", "Two"))
-    matrix = np.zeros((len(positions), len(positions)))
-    matrix[one, two] = matrix[two, one] = distances["Distance"].to_numpy()
-    return with_keys(clusters, SITE_GROUP, **_link(clusters, matrix))

@@ -110,9 +110,9 @@ def approx_otu_richness(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*merged("project"))
         .join(warehouse.table("projects", "ProjectID", "Client"), "ProjectID", "left")
     )
-    levels = projects
-    for rolled_up in (projects.groupBy("Client").agg(*merged("client")), projects.agg(*merged("all"))):
-        levels = levels.unionByName(rolled_up, allowMissingColumns=True)
+    clients = projects.groupBy("Client").agg(*merged("client"))
+    totals = clients.unionByName(projects.agg(*merged("all")), allowMissingColumns=True)
+    levels = projects.unionByName(totals, allowMissingColumns=True)
     return levels.selectExpr(
         "Level", "Client", "ProjectID", "RowCount", "hll_sketch_estimate(Sketch) AS Otus"
     )

@@ -19,6 +19,8 @@ from gutlake.ecology.distances import (
     site_samples,
 )
 from gutlake.operators.arrow import first, per_group, sum_arrays, to_lists, to_matrix
+from gutlake.operators.joins import joinable
+from gutlake.operators.resampling import generator
 from gutlake.plans.abundance import SITE_GROUP
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
@@ -52,8 +54,24 @@ def _decompose(samples: pa.Table) -> dict:
     centred = -0.5 * tile.distances() ** 2
     centred -= centred.mean(axis=0)
     centred -= centred.mean(axis=1, keepdims=True)
-    values, vectors = np.linalg.eigh(centred)
-    return _coordinates(tile.samples, values[::-1], vectors[:, ::-1])
+    return _coordinates(tile.samples, *_leading_eigenpairs(centred))
+
+
+def _leading_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two greatest eigenvalues and their vectors, from a block Krylov space that grows.
+
+    At the latest it ends when it spans everything, which for a small group is the first step.
+    """
+    basis = generator(0).standard_normal((len(matrix), DIRECTIONS))
+    while True:
+        basis, _ = np.linalg.qr(basis)
+        image = matrix @ basis
+        values, turns = np.linalg.eigh(basis.T @ image)
+        values, turns = values[:-3:-1], turns[:, :-3:-1]
+        residual = np.abs(image @ turns - basis @ turns * values).max()
+        if basis.shape[1] == len(matrix) or residual <= 1e-12 * values[0]:
+            return values, basis @ turns
+        basis = np.hstack([basis, image[:, -DIRECTIONS:]])
 
 
 def _coordinates(samples: pa.Table, values: np.ndarray, unit_vectors: np.ndarray) -> dict:
@@ -101,7 +119,7 @@ def _refine(samples: DataFrame, block_size: int) -> DataFrame:
     products = per_group(rows, block, _cross_products, "Products array<double>")
     totals = sum_arrays(products, SITE_GROUP, "Products")
     once_per_block = F.expr(f"if((Position - 1) % {block_size} = 0, Products, NULL)")
-    informed = rows.join(totals, list(SITE_GROUP)).withColumn("Products", once_per_block)
+    informed = rows.join(joinable(totals), list(SITE_GROUP)).withColumn("Products", once_per_block)
     columns = f"{COORDINATES}, Basis array<double>, Converged boolean"
     return materialize(per_group(informed, block, _rotate, columns))
 

@@ -15,6 +15,11 @@ def is_well_formed(raw_id: Column | str) -> Column:
     return F.rlike(raw_id, F.lit(SEQUENCING_ENDING))
 
 
+def is_control(raw_id: Column | str) -> Column:
+    """Whether the ID is that of a negative control: a blank well or one without a template."""
+    return F.startswith(raw_id, F.lit("BLANK")) | F.startswith(raw_id, F.lit("NTC"))
+
+
 def drop_last(text: Column | str, count: int) -> Column:
     """``text`` less its last ``count`` characters; shorter text becomes empty."""
     return F.substring(text, 1, F.length(text) - count)

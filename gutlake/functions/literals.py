@@ -1,4 +1,4 @@
-"""Array literals built in one call, where ``lit`` would reach into the JVM for every element."""
+"""Many literals built in one call, where ``lit`` would reach into the JVM for each of them."""
 
 from collections.abc import Iterable
 
@@ -6,10 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_list(texts: Iterable[str]) -> str:
+    """Texts as a list in SQL. Written as bytes, they need no escaping, whatever they hold."""
+    return ", ".join(f"CAST(X'{text.encode().hex()}' AS string)" for text in texts)
+
+
 def text_array(texts: Iterable[str]) -> Column:
-    """Hexadecimal literals need no escaping, whatever the text holds."""
-    elements = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
-    return F.expr(f"CAST(array({elements}) AS array<string>)")
+    return F.expr(f"CAST(array({text_list(texts)}) AS array<string>)")
 
 
 def double_array(numbers: Iterable[float]) -> Column:

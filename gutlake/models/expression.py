@@ -15,6 +15,7 @@ from gutlake.operators.features import (
     slot_of,
     summed,
 )
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.keys import first_non_null
 from gutlake.operators.reshape import sorted_labels
 from gutlake.plans.assays import GENE, readings
@@ -69,6 +70,25 @@ def plate_effects(spark: SparkSession, source: Source, penalty: float = 1.0) ->
     return annotated(plates, ["PlateCode"], effects, columns)
 
 
+def plate_corrected_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every successful gene reading less its plate's shift, so that plates can be compared.
+
+    A reading whose plate is unknown has no ``PlateEffect`` and stays as it is.
+    """
+    warehouse = open_warehouse(spark, source)
+    effects = broadcast_if_small(plate_effects(spark, warehouse).select("PlateCode", "PlateEffect"))
+    rows = readings(warehouse, GENE, finite=True).dropna(subset=["Label", "Value"])
+    return rows.join(effects, "PlateCode", "left").selectExpr(
+        "RawSampleID",
+        "PlateCode",
+        "Label AS TargetGene",
+        "UniqueKey",
+        "Value AS DeltaCq",
+        "PlateEffect",
+        "Value - zeroifnull(PlateEffect) AS CorrectedDeltaCq",
+    )
+
+
 def impute_gene_readings(spark: SparkSession, source: Source) -> DataFrame:
     """An estimate for every sample and gene, whether its reading failed, succeeded or is held out.
 
@@ -121,9 +141,9 @@ def _with_baseline(pairs: DataFrame) -> DataFrame:
     gene_mean = F.zeroifnull(F.try_divide(F.sum(total).over(gene), F.sum(count).over(gene)))
     level = (F.zeroifnull(total) + PRIOR_READINGS * gene_mean) / (count + PRIOR_READINGS)
     levels = pairs.groupBy("Label", "Site").agg(level.alias("Level"))
-    levelled = pairs.join(levels, ["Label", "Site"])
+    levelled = pairs.join(broadcast_if_small(levels), ["Label", "Site"])
     shifts = levelled.groupBy("PlateCode").agg(
         F.expr(f"sum(Known - Level) / (count(Known) + {PRIOR_READINGS}) AS Shift")
     )
-    shifted = levelled.join(materialize(shifts), "PlateCode", "left")
+    shifted = levelled.join(broadcast_if_small(shifts), "PlateCode", "left")
     return shifted.withColumn("Baseline", F.expr("Level + zeroifnull(Shift)"))

@@ -75,7 +75,7 @@ def joint_assay_factors(spark: SparkSession, source: Source, factors: int = 3) -
 
 def _specimens(warehouse: Warehouse) -> tuple[DataFrame, list[tuple[str, str | None]]]:
     profiles = GenusProfiles.of(warehouse)
-    parts = [profiles.rows.withColumn("Assay", F.lit("M"))]
+    parts = [profiles.rows.selectExpr("SampleID", "Features", "'M' AS Assay")]
     measures = [("M", genus) for genus in (*profiles.genera, None)]
     for assay in ASSAYS:
         rows = specimen_readings(warehouse, assay)

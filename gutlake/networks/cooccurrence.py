@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gutlake.operators.arrow import first, flatten, owners
 from gutlake.operators.graph import connected_components
+from gutlake.operators.joins import with_group_totals
 from gutlake.operators.ranking import numbered
 from gutlake.plans.abundance import sample_cells
 from gutlake.session import task_count
@@ -93,14 +94,10 @@ def cooccurrence_modules(spark: SparkSession, source: Source, min_shared: int =
         .select("OtuA", "OtuB")
     )
     ends = links.selectExpr("explode(array(OtuA, OtuB)) AS OTU")
+    degrees = ends.groupBy("OTU").agg(F.expr("count(*) AS Degree"))
     modules = connected_components(links).toDF("OTU", "Module")
-    return (
-        ends.groupBy("OTU")
-        .agg(F.expr("count(*) AS Degree"))
-        .join(modules, "OTU")
-        .join(modules.groupBy("Module").agg(F.expr("count(*) AS ModuleSize")), "Module")
-        .select("OTU", "Degree", "Module", "ModuleSize")
-    )
+    sized = with_group_totals(modules, ["Module"], F.expr("count(*) AS ModuleSize"))
+    return degrees.join(sized, "OTU").select("OTU", "Degree", "Module", "ModuleSize")
 
 
 def _count_into(counters: np.ndarray, width: int, strips: pa.RecordBatch) -> None:

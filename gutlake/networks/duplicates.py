@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.operators.arrow import flatten
-from gutlake.operators.joins import salted_join
+from gutlake.operators.joins import salted_join, with_group_totals
 from gutlake.operators.resampling import generator
 from gutlake.plans.abundance import sample_vectors
 from gutlake.session import task_count
@@ -102,9 +102,9 @@ def _band_buckets(
 
 def _colliding(members: DataFrame, block_size: int) -> DataFrame:
     """``MemberA < MemberB`` that share a ``Bucket``. A full bucket is matched block by block."""
-    sizes = members.groupBy("Bucket").count().where("count > 1")
-    blocks = F.expr(f"ceil(count / {block_size})")
-    placed = members.join(sizes, "Bucket").select(
+    sized = with_group_totals(members, ["Bucket"], F.expr("count(*) AS Members"))
+    blocks = F.expr(f"ceil(Members / {block_size})")
+    placed = sized.where("Members > 1").select(
         "Bucket",
         "Member",
         F.pmod(F.xxhash64("Member"), blocks).alias("Own"),

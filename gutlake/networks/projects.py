@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.operators.graph import connected_components
+from gutlake.operators.joins import with_group_totals
 from gutlake.plans.cohorts import PETS, cohort
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
@@ -14,10 +15,8 @@ def projects_linked_by_pets(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     enrolled = cohort(warehouse, PETS).dropna()
     # Linking each of a pet's projects to its first one connects as much as linking every two.
-    hubs = enrolled.groupBy("AnimalID").agg(
-        F.expr("min(ProjectID) AS Hub"), F.expr("count(*) AS Projects")
-    )
-    shared = materialize(enrolled.join(hubs.where("Projects > 1"), "AnimalID"))
+    of_pet = F.expr("min(ProjectID) AS Hub"), F.expr("count(*) AS Projects")
+    shared = materialize(with_group_totals(enrolled, ["AnimalID"], *of_pet).where("Projects > 1"))
     components = connected_components(shared.select("ProjectID", "Hub").distinct())
     projects = materialize(
         warehouse.table(PETS.kits, "ProjectID")
@@ -28,9 +27,7 @@ def projects_linked_by_pets(spark: SparkSession, source: Source) -> DataFrame:
         .join(warehouse.table("projects", "ProjectID", "Client"), "ProjectID", "left")
         .selectExpr("*", "zeroifnull(count) SharedPets", "coalesce(Component, ProjectID) GroupID")
     )
-    groups = projects.groupBy("GroupID").agg(
-        F.expr("count(*) AS GroupSize"), F.expr("count(DISTINCT Client) AS GroupClients")
-    )
-    return projects.join(groups, "GroupID").select(
+    of_group = F.expr("count(*) AS GroupSize"), F.expr("count(DISTINCT Client) AS GroupClients")
+    return with_group_totals(projects, ["GroupID"], *of_group).select(
         "ProjectID", "SharedPets", "GroupID", "GroupSize", "GroupClients"
     )

@@ -68,6 +68,15 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flatten(lists)[1].to_numpy().reshape(len(lists), -1)
 
 
+def spread(lists: pa.Array | pa.ChunkedArray, labels: list[str]) -> np.ndarray:
+    """From a list column of ``(label, value)``, the values of each label in turn; 0 if absent."""
+    offsets, entries = flatten(lists)
+    slots = pc.index_in(entries.field("label"), pa.array(labels, pa.string())).to_numpy()
+    columns = np.zeros((len(labels), len(lists)))
+    columns[slots, owners(offsets)] = entries.field("value").to_numpy()
+    return columns
+
+
 def first(table: pa.Table | pa.RecordBatch, column: str):
     """The value of a column that is the same throughout a group."""
     return table[column][0].as_py()

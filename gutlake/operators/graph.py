@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import with_group_totals
 from gutlake.storage import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -30,9 +31,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         # A component that has shrunk to one node has no edge left, and that node is its root.
         lifted = leaders.join(roots.toDF("Leader", "Root"), "Leader", "left")
         roots = lifted.selectExpr("Node", "coalesce(Root, Leader) AS Root")
-    roots = materialize(roots)
-    names = roots.groupBy("Root").agg(F.expr("min(Node) AS Component"))
-    return roots.join(names, "Root").select("Node", "Component")
+    named = with_group_totals(materialize(roots), ["Root"], F.expr("min(Node) AS Component"))
+    return named.select("Node", "Component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

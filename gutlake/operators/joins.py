@@ -1,17 +1,20 @@
-"""Joins that look at their input first: for hot keys, or for a side small enough to broadcast."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gutlake.functions.names import quoted
 from gutlake.session import task_count
+from gutlake.storage import materialize
 
 HOT_KEY_ROWS = 10_000
 # Beyond the hottest 256 keys, none can hold more than 1/256 of the rows.
 HOT_KEYS = 256
-BROADCAST_KEYS = 200_000
-LISTED_KEYS = 5_000
+BROADCAST_BYTES = 32 << 20
+# What a value takes in a hash table besides its text.
+BYTES_PER_FIELD = 24
 
 
 def joinable(aggregated: DataFrame) -> DataFrame:
@@ -24,6 +27,14 @@ def joinable(aggregated: DataFrame) -> DataFrame:
     return aggregated.coalesce(1 << 20)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """The rows with non-null keys, each with aggregates of its group.
+
+    A window would do the same by gathering each group in one task.
+    """
+    return rows.join(joinable(rows.groupBy(*keys).agg(*totals)), list(keys))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -50,25 +61,18 @@ def salted_join(
     return left.join(right.drop(*keys), on, how).drop(*on)
 
 
-def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """``keys`` marked for broadcast if they are at most ``limit`` rows, else unchanged.
-
-    Spark can't estimate how few keys a filter on one project leaves, and would shuffle the whole
-    fact table before finding out. With this check the table is filtered as it is scanned.
-    """
-    head = keys.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return keys
-    return F.broadcast(keys.sparkSession.createDataFrame(head, keys.schema))
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame of text and numbers, and tell whether every executor can hold a copy."""
+    texts = (quoted(name) for name, kind in frame.dtypes if kind == "string")
+    fixed = F.lit(BYTES_PER_FIELD * len(frame.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def keep_partitions(table: DataFrame, wanted: DataFrame, limit: int = LISTED_KEYS) -> DataFrame:
-    """The rows of ``table`` whose partition value is in the one-column frame ``wanted``.
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Materialize a join side, and mark it for broadcast if it is found to be small.
 
-    Up to ``limit`` values become a filter, so that no other folder is opened; more are joined.
+    Spark can't estimate what filters and joins leave, and would shuffle the other side first.
     """
-    (column,) = wanted.columns
-    values = [row[0] for row in wanted.distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        return table.join(wanted.distinct(), column, "left_semi")
-    return table.where(F.col(column).isin(values))
+    stored = materialize(frame)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored

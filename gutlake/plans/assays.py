@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gutlake.functions.ids import sample_of
 from gutlake.operators.keys import earliest, first_non_null
+from gutlake.operators.reshape import sorted_labels
+from gutlake.operators.sets import union_all
 from gutlake.sources.warehouse import Warehouse
 
 # The letter that ends a sample ID in each assay's table.
@@ -101,15 +103,27 @@ def complete_samples(rows: DataFrame, assay: Assay) -> DataFrame:
     return samples.dropna(subset=list(assay.attributes)).where("size(Measurements) > 0")
 
 
-def published_labels(rows: DataFrame, assay: Assay) -> DataFrame:
-    """The ``Label`` of each measurement of a complete sample, without choosing any value."""
-    described = " AND ".join(f"count({name}) > 0" for name in assay.attributes)
-    samples = (
-        rows.where("RawSampleID IS NOT NULL")
-        .groupBy("RawSampleID")
-        .agg(
-            F.expr(f"{described} AS Described"),
+def published_labels(warehouse: Warehouse, *assays: Assay) -> list[list[str]]:
+    """For each assay, the sorted labels of which some complete sample has a measurement.
+
+    One reading that has every attribute proves its label, so the readings are grouped by sample
+    only if there is a label without such a reading.
+    """
+    attributes = ("Batch", "AnimalID", "SampleLocation")
+    rows = union_all(
+        readings(warehouse, assay).withColumnRenamed(assay.batch, "Batch") for assay in assays
+    ).where("RawSampleID IS NOT NULL")
+    candidates = (
+        rows.dropna(subset=["Label", "Value"])
+        .groupBy("Assay", "Label")
+        .agg(F.expr(f"struct(Assay, Label, count({', '.join(attributes)}) > 0 AS Proven) Measure"))
+    )
+    measures = sorted_labels(candidates, "Measure")
+    if not all(measure.Proven for measure in measures):
+        samples = rows.groupBy("Assay", "RawSampleID").agg(
+            F.least(*map(F.count, attributes)).alias("Described"),
             F.expr("collect_set(Label) FILTER (WHERE Value IS NOT NULL) AS Labels"),
         )
-    )
-    return samples.where("Described").selectExpr("explode(Labels) AS Label")
+        labels = samples.where("Described > 0").selectExpr("Assay", "explode(Labels) AS Label")
+        measures = sorted_labels(labels.selectExpr("struct(*) AS Measure"), "Measure")
+    return [[found.Label for found in measures if found.Assay == assay.name] for assay in assays]

@@ -1,4 +1,4 @@
-"""The published abundances: long cells, and the OTU-by-sample matrix.
+"""The published abundances in long form.
 
 A cell is the mean of all counts of one OTU in one sample, reruns and repeated loads included. The
 counts are reduced to cells before any join, so a sample that is sequenced with every run
@@ -9,19 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed, sample_of, sampling_of
-from gutlake.functions.names import distinct_names, quoted
-from gutlake.operators.joins import broadcast_if_few
-from gutlake.operators.reshape import gather_entries, sorted_labels
-from gutlake.plans.cohorts import PETS, Kind, Projects, cohort, members
-from gutlake.sources.schemas import RANKS
+from gutlake.operators.sets import union_all
+from gutlake.plans.cohorts import KINDS, PETS, Kind, as_each_kind, cohort, members
 from gutlake.sources.warehouse import Warehouse
-from gutlake.storage import materialize
 
 CELL_COLUMNS = ("ProjectID", "SampleID", "OTU", "Value", "Readings")
 
-# The metadata entry that holds a sample's ID where its column had to be named otherwise.
-SAMPLE_METADATA = "sample"
-
 
 def usable_counts(counts: DataFrame) -> DataFrame:
     """The count rows with a well-formed ID, an OTU and a value, under their sample."""
@@ -54,11 +47,14 @@ def project_cells(warehouse: Warehouse, kind: Kind, counts: DataFrame | None = N
     return assign_projects(cells, cohort(warehouse, kind), kind).select(*CELL_COLUMNS, "Sum")
 
 
-def annotated_cells(warehouse: Warehouse, kind: Kind) -> DataFrame:
-    """:func:`project_cells` with the seven ranks of each OTU."""
-    cells = tally(usable_counts(warehouse.rows("otucount")))
-    placed = assign_projects(cells, cohort(warehouse, kind), kind)
-    return placed.join(warehouse.table("taxonomy"), "OTU").select(*CELL_COLUMNS, *RANKS)
+def project_samples(warehouse: Warehouse) -> DataFrame:
+    """``Kind``, ``ProjectID`` and ``SampleID`` of every sample that has a published cell."""
+    counts = classified(warehouse, usable_counts(warehouse.rows("otucount")))
+    samples = counts.select("SampleID").distinct().select("SampleID", as_each_kind("SampleID"))
+    animals = union_all(
+        cohort(warehouse, kind).withColumn("Kind", F.lit(name)) for name, kind in KINDS.items()
+    )
+    return samples.join(animals, ["Kind", "AnimalID"]).select("Kind", "ProjectID", "SampleID")
 
 
 def visit_cells(warehouse: Warehouse) -> DataFrame:
@@ -69,51 +65,3 @@ def visit_cells(warehouse: Warehouse) -> DataFrame:
         .join(members(warehouse, PETS, "AnimalSampleID", "AnimalID"), "AnimalSampleID")
         .select("ProjectID", "AnimalSampleID", "AnimalID", "SampleID", "OTU", "Value")
     )
-
-
-def otu_matrix(
-    warehouse: Warehouse, kind: Kind, projects: Projects, strict: bool = False
-) -> DataFrame:
-    """One row per OTU: a zero-filled column per sample in ascending order, then the ranks.
-
-    A pet brings its samples of other projects along unless ``strict`` is set. Projects with more
-    samples than ``spark.sql.pivotMaxValues`` are refused; the long form holds them whole.
-    """
-    if strict and kind is PETS:
-        key, owner = kind.member_key, sampling_of("SampleID")
-    else:
-        key, owner = "AnimalID", kind.animal_of("SampleID")
-    owners = broadcast_if_few(members(warehouse, kind, key, projects=projects).select(key))
-    counts = usable_counts(warehouse.rows("otucount")).join(owners, owner == F.col(key), "left_semi")
-    cells = materialize(classified(warehouse, tally(counts)).select("OTU", "SampleID", "Value"))
-    return pivot_cells(cells, warehouse.table("taxonomy"))
-
-
-def pivot_cells(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Spread ``(OTU, SampleID, Value)`` into the matrix. Absent cells are 0; ranks stay null."""
-    samples = sorted_labels(cells, "SampleID")
-    names = sample_columns(samples)
-    # Sample IDs can differ in case alone, so the pivoted columns go by position until the end.
-    pivoted = cells.groupBy("OTU").pivot("SampleID", samples).sum("Value")
-    slots = pivoted.toDF("OTU", *(f"_{slot}" for slot in range(len(samples))))
-    filled = (f"coalesce(_{slot}, 0D)" for slot in range(len(samples)))
-    annotated = slots.join(taxonomy, "OTU").selectExpr("OTU", *filled, *map(quoted, RANKS))
-    matrix = annotated.toDF("OTU", *names, *RANKS)
-    for sample, name in zip(samples, names):
-        if name != sample:
-            tagged = F.col(quoted(name)).alias(name, metadata={SAMPLE_METADATA: sample})
-            matrix = matrix.withColumn(name, tagged)
-    return matrix
-
-
-def sample_columns(samples: list[str]) -> list[str]:
-    """The column of each sample: its ID, unless that clashes with another column."""
-    return distinct_names(samples, ("OTU", *RANKS))
-
-
-def unpivot_matrix(matrix: DataFrame) -> DataFrame:
-    """A matrix cell by cell, zeros included, with a schema that doesn't depend on the data."""
-    fields = matrix.schema.fields[1 : -len(RANKS)]
-    names = {field.metadata.get(SAMPLE_METADATA, field.name): field.name for field in fields}
-    cell = F.inline(gather_entries(names)).alias("SampleID", "Value")
-    return matrix.select("OTU", cell, *RANKS)

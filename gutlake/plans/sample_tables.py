@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gutlake.functions.ids import sampling_of, stem
 from gutlake.functions.names import distinct_names
-from gutlake.operators.joins import broadcast_if_few, salted_join
-from gutlake.operators.reshape import gather_entries, sorted_labels, spread_entries
-from gutlake.operators.sets import union_all
-from gutlake.plans.assays import ASSAYS, GENE, HISTO, complete_samples, published_labels, readings
+from gutlake.operators.joins import salted_join
+from gutlake.operators.reshape import gather_entries, spread_entries
+from gutlake.plans import scope
+from gutlake.plans.assays import GENE, HISTO, Assay, complete_samples, published_labels, readings
 from gutlake.plans.cohorts import PETS, PROD, Projects, cohort, in_projects, with_kits
 from gutlake.sources.schemas import TABLES
 from gutlake.sources.warehouse import Warehouse
@@ -39,22 +39,19 @@ def prod_samples(warehouse: Warehouse, projects: Projects = None) -> DataFrame:
     Sequenced samples decide which rows exist. Gene and tissue samples join them by ID stem if
     their own animal is in scope too: in the same project or, for a list of projects, in any of it.
     """
+    warehouse = scope.for_sample_table(warehouse, PROD, projects)
     animals = (
         with_kits(warehouse, PROD)
         .where(in_projects(projects))
         .join(warehouse.table("projects"), "ProjectID", "left")
     )
-    sequenced = _sequenced(warehouse).join(animals, "AnimalID")
-    scope = cohort(warehouse, PROD, projects)
+    sequenced = sequenced_samples(warehouse).join(animals, "AnimalID")
+    in_scope = cohort(warehouse, PROD, projects)
     on = ["SampleID", "ProjectID"] if projects is None else ["SampleID"]
-    stems = None if projects is None else broadcast_if_few(sequenced.select("SampleID"))
-
-    def measured(assay, *columns):
-        rows, specimen = readings(warehouse, assay), stem("RawSampleID", assay.letter)
-        if stems is not None:
-            # A sample's rows can name different animals, so only its ID is safe to filter early.
-            rows = rows.join(stems, specimen == F.col("SampleID"), "left_semi")
-        samples = complete_samples(rows, assay).join(scope, "AnimalID")
+
+    def measured(assay: Assay, *columns: str) -> DataFrame:
+        samples = complete_samples(readings(warehouse, assay), assay).join(in_scope, "AnimalID")
+        specimen = stem("RawSampleID", assay.letter)
         return samples.withColumn("SampleID", specimen).selectExpr(*on, *columns)
 
     genes = measured(GENE, "PlateCode", "SampleLocation AS GeneLocation", "Measurements AS Genes")
@@ -90,14 +87,7 @@ class MeasureColumns:
     @classmethod
     def discover(cls, warehouse: Warehouse) -> "MeasureColumns":
         """Use the labels of all projects, so that every project's table has the same columns."""
-        labels = union_all(
-            published_labels(readings(warehouse, assay), assay).select(
-                F.struct(F.lit(assay.name).alias("Assay"), "Label").alias("Measure")
-            )
-            for assay in ASSAYS
-        )
-        found = sorted_labels(labels, "Measure")
-        return cls.of(*([label for of, label in found if of == assay.name] for assay in ASSAYS))
+        return cls.of(*published_labels(warehouse, GENE, HISTO))
 
     def widen(self, samples: DataFrame) -> DataFrame:
         """Replace the two lists of :func:`prod_samples` by one column per label."""
@@ -122,6 +112,7 @@ def pet_samples(warehouse: Warehouse, projects: Projects = None, strict: bool =
     By default it follows the pets, so it includes visits that they made for other projects.
     ``strict`` keeps only the projects' own visits.
     """
+    warehouse = scope.for_sample_table(warehouse, PETS, projects)
     samples = pet_visits(warehouse)
     if strict:
         return samples.where(in_projects(projects)).select(*PET_COLUMNS)
@@ -137,14 +128,15 @@ def pet_samples_by_project(warehouse: Warehouse) -> DataFrame:
     return joined.select("PublishedFor", *PET_COLUMNS)
 
 
-def _sequenced(warehouse: Warehouse) -> DataFrame:
+def sequenced_samples(warehouse: Warehouse) -> DataFrame:
+    """The sequencing records, each under the ``SampleID`` of its specimen."""
     return warehouse.table("microbiome").withColumn("SampleID", stem("SampleID", "M"))
 
 
 def pet_visits(warehouse: Warehouse) -> DataFrame:
     """Every sequenced sample whose ID names a visit, with the visit's kit and project if any."""
     return (
-        _sequenced(warehouse)
+        sequenced_samples(warehouse)
         .withColumnRenamed("AnimalID", "SequencedAnimal")
         .withColumn("AnimalSampleID", sampling_of("SampleID"))
         .join(with_kits(warehouse, PETS), "AnimalSampleID")

@@ -10,7 +10,16 @@ from gutlake.functions.ids import is_well_formed, sample_of, sampling_of, specim
 from gutlake.operators.joins import salted_join
 from gutlake.operators.sets import union_all
 from gutlake.plans.assays import ASSAY_LETTERS, ASSAYS, readings, sample_attributes
-from gutlake.plans.cohorts import KINDS, PETS, PROD, Projects, cohort, in_projects, members, with_kits
+from gutlake.plans.cohorts import (
+    KINDS,
+    PETS,
+    PROD,
+    Projects,
+    cohort,
+    in_projects,
+    members,
+    with_kits,
+)
 from gutlake.plans.otu_tables import usable_counts
 from gutlake.plans.sample_tables import PET_COLUMNS, pet_visits
 from gutlake.sources.schemas import RANKS, TABLES

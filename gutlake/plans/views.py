@@ -9,7 +9,7 @@ from gutlake.functions.ids import site_of, specimen_at_location
 from gutlake.functions.names import distinct_names
 from gutlake.operators.joins import salted_join
 from gutlake.operators.ranking import numbered
-from gutlake.operators.reshape import sorted_labels, spread_entries
+from gutlake.operators.reshape import spread_entries
 from gutlake.operators.sets import union_all
 from gutlake.plans.assays import (
     GENE,
@@ -21,9 +21,10 @@ from gutlake.plans.assays import (
     sample_attributes,
 )
 from gutlake.plans.cohorts import KINDS, PROD, Projects, cohort, members
-from gutlake.plans.otu_tables import classified, pivot_cells, tally, usable_counts
+from gutlake.plans.otu_matrix import pivot_cells
+from gutlake.plans.otu_tables import classified, tally, usable_counts
 from gutlake.plans.sample_tables import MeasureColumns, pet_samples, prod_samples
-from gutlake.sources.warehouse import Source, open_warehouse
+from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
 
 STANDARD_PANEL = ("IL10", "IL1B", "MUC2", "NTR 5A", "TJX1", "ZQ11")
@@ -48,31 +49,33 @@ def otu_site_matrix(spark: SparkSession, source: Source) -> DataFrame:
     return pivot_cells(cells, warehouse.table("taxonomy"))
 
 
-def assay_panel(rows: DataFrame, assay: Assay, labels: Sequence[str] | None = None) -> DataFrame:
+def assay_panel(
+    warehouse: Warehouse, assay: Assay, labels: Sequence[str] | None = None
+) -> DataFrame:
     """One row per complete sample of an assay, with a column for each of ``labels`` or for all."""
     if labels is None:
-        labels = sorted_labels(published_labels(rows, assay), "Label")
+        (labels,) = published_labels(warehouse, assay)
     fixed = ("RawSampleID", *assay.attributes)
     names = distinct_names([label.replace(" ", "") for label in labels], fixed)
     columns = spread_entries("Measurements", dict(zip(labels, names)))
-    return complete_samples(rows, assay).select(*fixed, *columns)
+    return complete_samples(readings(warehouse, assay), assay).select(*fixed, *columns)
 
 
 def gene_panel_wide(
     spark: SparkSession, source: Source, genes: Sequence[str] = STANDARD_PANEL
 ) -> DataFrame:
     """One row per gene sample, sequenced or not, with a column for each of ``genes``."""
-    return assay_panel(readings(open_warehouse(spark, source), GENE), GENE, genes)
+    return assay_panel(open_warehouse(spark, source), GENE, genes)
 
 
 def all_genes_wide(spark: SparkSession, source: Source) -> DataFrame:
     """One row per gene sample, sequenced or not, with a column for every gene ever measured."""
-    return assay_panel(readings(open_warehouse(spark, source), GENE), GENE)
+    return assay_panel(open_warehouse(spark, source), GENE)
 
 
 def all_scores_wide(spark: SparkSession, source: Source) -> DataFrame:
     """One row per tissue sample, sequenced or not, with a column for every score ever read."""
-    return assay_panel(readings(open_warehouse(spark, source), HISTO), HISTO)
+    return assay_panel(open_warehouse(spark, source), HISTO)
 
 
 def histo_measurement_lists(spark: SparkSession, source: Source) -> DataFrame:

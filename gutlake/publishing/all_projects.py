@@ -5,19 +5,24 @@ whole. These jobs pay for that scan once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gutlake.plans.cohorts import PETS, PROD
-from gutlake.plans.otu_tables import annotated_cells, visit_cells
+from gutlake.operators.joins import fits_broadcast
+from gutlake.plans.cohorts import PETS, PROD, Kind
+from gutlake.plans.otu_tables import CELL_COLUMNS, project_cells, visit_cells
 from gutlake.plans.sample_tables import pet_samples, pet_samples_by_project, prod_samples
-from gutlake.sinks.tables import Destination, publish_by_project
-from gutlake.sources.warehouse import Source, open_warehouse
+from gutlake.sinks.tables import PROJECT_FOLDER, Destination, by_project, publish_by_project
+from gutlake.sources.schemas import RANKS
+from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
+from gutlake.storage import materialize
 
 
 def prod_full_data_all_projects(
     spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """All production sample tables, with genes and scores as lists."""
-    return _publish(prod_samples(open_warehouse(spark, source)), destination, "prod_samples")
+    samples = prod_samples(open_warehouse(spark, source))
+    return _publish(by_project(samples), destination, "prod_samples")
 
 
 def pets_full_data_all_projects(
@@ -25,7 +30,7 @@ def pets_full_data_all_projects(
 ) -> DataFrame:
     """All pet sample tables. Where ``PublishedFor`` isn't ``ProjectID``, a shared pet leaks."""
     samples = pet_samples_by_project(open_warehouse(spark, source))
-    return _publish(samples, destination, "pet_samples", project="PublishedFor")
+    return _publish(by_project(samples, "PublishedFor"), destination, "pet_samples")
 
 
 def pets_full_data_strict(
@@ -33,14 +38,14 @@ def pets_full_data_strict(
 ) -> DataFrame:
     """All pet sample tables, in which no client sees a visit of another project."""
     samples = pet_samples(open_warehouse(spark, source), strict=True)
-    return _publish(samples, destination, "pet_samples_strict")
+    return _publish(by_project(samples), destination, "pet_samples_strict")
 
 
 def prod_otu_cells_all_projects(
     spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """All production abundances in long form, which holds any number of samples."""
-    cells = annotated_cells(open_warehouse(spark, source), PROD)
+    cells = _annotated_cells(open_warehouse(spark, source), PROD)
     return _publish(cells, destination, "prod_otu_cells")
 
 
@@ -48,7 +53,7 @@ def pets_otu_cells_all_projects(
     spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """All pet abundances in long form. A pet's samples go to each of its projects."""
-    cells = annotated_cells(open_warehouse(spark, source), PETS)
+    cells = _annotated_cells(open_warehouse(spark, source), PETS)
     return _publish(cells, destination, "pet_otu_cells")
 
 
@@ -56,12 +61,24 @@ def pets_otu_cells_strict(
     spark: SparkSession, source: Source, destination: Destination | None = None
 ) -> DataFrame:
     """All pet abundances in long form. A sample goes only to the project that took it."""
-    return _publish(visit_cells(open_warehouse(spark, source)), destination, "pet_otu_cells_strict")
+    cells = visit_cells(open_warehouse(spark, source))
+    return _publish(by_project(cells), destination, "pet_otu_cells_strict")
 
 
-def _publish(
-    dataset: DataFrame, destination: Destination | None, name: str, project: str = "ProjectID"
-) -> DataFrame:
+def _annotated_cells(warehouse: Warehouse, kind: Kind) -> DataFrame:
+    """The cells by project, with ranks.
+
+    The ranks are most of a row's bytes, so they are added after the last shuffle if they can be.
+    """
+    cells, taxonomy = project_cells(warehouse, kind), materialize(warehouse.table("taxonomy"))
+    if fits_broadcast(taxonomy):
+        annotated = by_project(cells).join(F.broadcast(taxonomy), "OTU")
+    else:
+        annotated = by_project(cells.join(taxonomy, "OTU"))
+    return annotated.select(*CELL_COLUMNS, *RANKS, PROJECT_FOLDER)
+
+
+def _publish(dataset: DataFrame, destination: Destination | None, name: str) -> DataFrame:
     destination = destination or Destination.scratch(dataset.sparkSession, name)
     path = destination.path(f"datasets/{name}")
-    return publish_by_project(dataset, path, destination.table(name), project)
+    return publish_by_project(dataset, path, destination.table(name))

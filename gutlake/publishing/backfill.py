@@ -1,65 +1,98 @@
-"""Write the wide OTU matrix of every project in one job that can be stopped and resumed."""
+"""Write the wide OTU matrix of every project in one job that can be stopped and resumed.
+
+The cells of all unfinished projects are staged once, dealt into waves by project. A project enters
+the manifest only when all files of its wave are written. A stop thus costs at most one wave, and
+the next run goes on from the staged cells without reading the counts again.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.reshape import sorted_labels
 from gutlake.plans.cohorts import PETS, PROD, Kind
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing.project import MATRIX_FOLDER
 from gutlake.sinks.matrix_files import CELLS_PER_FILE, MATRIX_SUMMARY, write_matrices
-from gutlake.sinks.tables import Destination
+from gutlake.sinks.tables import Destination, write_partitioned
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
-from gutlake.storage import exists, materialize
+from gutlake.storage import exists, write_marker
 
-MANIFEST_FOLDER = "projects/otu-manifest"
+MANIFEST_FOLDER, STAGING_FOLDER = "projects/otu-manifest", "projects/otu-staging"
+STAGED_COLUMNS = "ProjectID string, SampleID string, OTU string, Value double, Wave int"
 
 
-def read_manifest(spark: SparkSession, destination: Destination) -> DataFrame:
-    """One summary row for each project whose matrix is finished."""
-    path = destination.path(MANIFEST_FOLDER)
-    if not exists(spark, path):
-        return spark.createDataFrame([], MATRIX_SUMMARY).limit(0)
-    return spark.read.schema(MATRIX_SUMMARY).parquet(path)
+@dataclass(frozen=True)
+class Backfill:
+    """The backfill of one kind of study into a destination, which holds all of its progress."""
 
+    warehouse: Warehouse
+    destination: Destination
+    kind: Kind = PROD
+    waves: int = 8
+    cells_per_file: int = CELLS_PER_FILE
 
-def backfill(
-    warehouse: Warehouse,
-    destination: Destination,
-    kind: Kind = PROD,
-    waves: int = 8,
-    stop_after: int | None = None,
-    cells_per_file: int = CELLS_PER_FILE,
-) -> DataFrame:
-    """Write the matrices that the manifest doesn't list yet, and return the manifest.
-
-    The projects are dealt into ``waves``. A project enters the manifest only when all files of
-    its wave are written, so a stop costs at most one wave, which the next run writes again.
-    ``stop_after`` ends the run after so many waves, for instance to fit a maintenance window.
-    """
-    spark = warehouse.spark
-    finished = read_manifest(spark, destination).select("ProjectID")
-    pending = materialize(
-        project_cells(warehouse, kind)
-        .join(finished, "ProjectID", "left_anti")
-        .select("ProjectID", "SampleID", "OTU", "Value")
-    ).withColumn("Wave", F.pmod(F.xxhash64("ProjectID"), waves))
-    taxonomy, root = warehouse.table("taxonomy"), destination.path(MATRIX_FOLDER)
-    for wave in sorted_labels(pending, "Wave", limit=waves)[:stop_after]:
-        cells = pending.where(F.col("Wave") == wave)
-        written = write_matrices(cells, taxonomy, root, cells_per_file)
-        written.write.mode("append").parquet(destination.path(MANIFEST_FOLDER))
-    return read_manifest(spark, destination)
+    def run(self, stop_after: int | None = None) -> DataFrame:
+        """Finish the staged projects or, if there are none, all that the manifest doesn't list.
+
+        ``stop_after`` ends the run after so many waves, for instance to fit a maintenance window.
+        Returns the manifest.
+        """
+        waves = self._open_waves()
+        if not waves:
+            self._stage()
+            waves = self._open_waves()
+        taxonomy = broadcast_if_small(self.warehouse.table("taxonomy"))
+        root, manifest = map(self.destination.path, (MATRIX_FOLDER, MANIFEST_FOLDER))
+        for wave in waves[:stop_after]:
+            cells = self._staged().where(F.col("Wave") == wave)
+            written = write_matrices(cells, taxonomy, root, self.cells_per_file)
+            self._unfinished(written).write.mode("append").parquet(manifest)
+        return self.manifest()
+
+    def manifest(self) -> DataFrame:
+        """One summary row for each project whose matrix is finished."""
+        spark, path = self.warehouse.spark, self.destination.path(MANIFEST_FOLDER)
+        if not exists(spark, path):
+            return spark.createDataFrame([], MATRIX_SUMMARY).limit(0)
+        return spark.read.schema(MATRIX_SUMMARY).parquet(path)
+
+    def _stage(self) -> None:
+        cells = self._unfinished(project_cells(self.warehouse, self.kind))
+        wave = F.pmod(F.xxhash64("ProjectID"), self.waves).alias("Wave")
+        staged = cells.select("ProjectID", "SampleID", "OTU", "Value", wave)
+        write_partitioned(staged, self._staging, "Wave")
+        write_marker(self.warehouse.spark, f"{self._staging}/_STAGED")
+
+    def _open_waves(self) -> list[int]:
+        if not exists(self.warehouse.spark, f"{self._staging}/_STAGED"):
+            return []
+        projects = self._staged().select("ProjectID", "Wave").distinct()
+        return sorted_labels(self._unfinished(projects), "Wave")
+
+    def _unfinished(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.manifest().select("ProjectID"), "ProjectID", "left_anti")
+
+    def _staged(self) -> DataFrame:
+        return self.warehouse.spark.read.schema(STAGED_COLUMNS).parquet(self._staging)
+
+    @property
+    def _staging(self) -> str:
+        return self.destination.path(f"{STAGING_FOLDER}/{self.kind.name}")
 
 
 def backfill_otu_matrices(
-    spark: SparkSession, source: Source, destination: Destination | None = None
+    spark: SparkSession, source: Source, destination: Destination | None = None, sittings: int = 2
 ) -> DataFrame:
-    """Backfill all production matrices in two sittings; the second resumes from the manifest."""
+    """Backfill all production matrices in several sittings, each resuming from the manifest."""
     warehouse = open_warehouse(spark, source)
     destination = destination or Destination.scratch(spark, "backfill")
-    backfill(warehouse, destination, waves=2, stop_after=1)
-    return backfill(warehouse, destination, waves=2)
+    backfill = Backfill(warehouse, destination, PROD, waves=sittings)
+    for _ in range(sittings - 1):
+        backfill.run(stop_after=1)
+    return backfill.run()
 
 
 def backfill_pets_otu_matrices(
@@ -67,4 +100,4 @@ def backfill_pets_otu_matrices(
 ) -> DataFrame:
     """Backfill all pet matrices. A pet's samples go into the matrix of each of its projects."""
     destination = destination or Destination.scratch(spark, "backfill")
-    return backfill(open_warehouse(spark, source), destination, PETS, waves)
+    return Backfill(open_warehouse(spark, source), destination, PETS, waves).run()

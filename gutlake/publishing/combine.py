@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gutlake.publishing.project import MATRIX_FOLDER
 from gutlake.sinks.tables import Destination, write_dataset
-from gutlake.sources.matrix_files import read_matrices
+from gutlake.sources.matrix_files import non_zero_cells, read_matrices
 from gutlake.storage import materialize
 
 COMBINED_FOLDER = "datasets/combined_otu_cells"
@@ -18,12 +18,8 @@ def combine_matrices(spark: SparkSession, destination: Destination) -> DataFrame
     ``Total`` count and sum its positive cells.
     """
     rows = materialize(read_matrices(spark, destination.path(MATRIX_FOLDER)))
-    cells = rows.selectExpr(
-        "ProjectID", "OTU", "inline(arrays_zip(Samples, Values)) AS (SampleID, Value)"
-    )
-    long_table = cells.select("ProjectID", "SampleID", "OTU", "Value")
-    write_dataset(long_table, destination.path(COMBINED_FOLDER))
-    positive = rows.selectExpr("OTU", "filter(Values, value -> value > 0) AS Values")
+    write_dataset(non_zero_cells(rows), destination.path(COMBINED_FOLDER))
+    positive = rows.selectExpr("OTU", "filter(Cells.Value, value -> value > 0) AS Values")
     return positive.groupBy("OTU").agg(
         F.expr("count(*) AS Projects"),
         F.expr("sum(size(Values)) AS FoundIn"),

@@ -7,27 +7,15 @@ from gutlake.functions.literals import text_array
 from gutlake.functions.names import TABLE_NAME
 from gutlake.operators.ranking import numbered
 from gutlake.operators.reshape import gather_entries
-from gutlake.operators.sets import union_all
-from gutlake.plans.cohorts import KINDS, as_each_kind, cohort
-from gutlake.plans.otu_tables import classified, usable_counts
+from gutlake.plans.otu_tables import project_samples
 from gutlake.publishing.project import MATRIX_TABLE_ENDING
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, open_warehouse
 
 
 def otu_matrix_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per column of each project's matrix. ``TableName`` is null if a catalog refuses it."""
-    warehouse = open_warehouse(spark, source)
-    counts = classified(warehouse, usable_counts(warehouse.rows("otucount")))
-    animals = union_all(
-        cohort(warehouse, kind).withColumn("Kind", F.lit(name)) for name, kind in KINDS.items()
-    )
-    samples = (
-        counts.select("SampleID")
-        .distinct()
-        .select("SampleID", as_each_kind("SampleID"))
-        .join(animals, ["Kind", "AnimalID"])
-    )
+    """One row per column of each project's matrix; no ``TableName`` if a catalog refuses it."""
+    samples = project_samples(open_warehouse(spark, source))
     # Every sample gives its own column, and a project's first sample also the fixed ones.
     own = "(Position + 1, SampleID AS col2, 'double')"
     ranks = ", ".join(f"(Total + {at}, '{rank}', 'string')" for at, rank in enumerate(RANKS, 2))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gutlake.functions.names import is_table_name
 from gutlake.plans.cohorts import KINDS, PETS
-from gutlake.plans.otu_tables import otu_matrix
+from gutlake.plans.otu_matrix import otu_matrix
 from gutlake.plans.sample_tables import MeasureColumns, pet_samples, prod_samples
 from gutlake.sinks.tables import Destination, publish
 from gutlake.sources.warehouse import Warehouse

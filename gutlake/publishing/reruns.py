@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gutlake.functions.names import folder_name, is_table_name
-from gutlake.operators.joins import keep_partitions
+from gutlake.operators.filters import keep_keys
 from gutlake.plans.otu_tables import CELL_COLUMNS
 from gutlake.sinks.tables import PROJECT_FOLDER, read_by_project, write_by_project
 from gutlake.storage import children, exists, materialize, write_marker
@@ -40,7 +40,7 @@ class CellStore:
     def merge(self, batch: str, late_cells: DataFrame) -> None:
         """Add the cells of a named batch. A batch that was merged before is ignored."""
         if not is_table_name(batch):
-            raise ValueError(f"a batch name has only ASCII letters, digits and underscores: {batch}")
+            raise ValueError(f"{batch!r} is not a name of ASCII letters, digits and underscores")
         self._apply_staged()
         if not exists(self.spark, f"{self.folder}/applied/{batch}"):
             self._stage(batch, materialize(late_cells))
@@ -57,7 +57,7 @@ class CellStore:
 
     def _stage(self, batch: str, late_cells: DataFrame) -> None:
         touched = late_cells.select(folder_name("ProjectID").alias(PROJECT_FOLDER))
-        stored = keep_partitions(self._stored(), touched).withColumn("Late", F.lit(False))
+        stored = keep_keys(self._stored(), touched).withColumn("Late", F.lit(False))
         pooled = stored.unionByName(late_cells.withColumn("Late", F.lit(True)), True)
         merged = pooled.groupBy("ProjectID", "SampleID", "OTU").agg(
             F.expr("sum(Sum) / sum(Readings) AS Value"),

@@ -7,27 +7,13 @@ registered in a shape that doesn't, so that a downstream step can rely on it.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gutlake.operators.sets import union_all
-from gutlake.plans.otu_tables import unpivot_matrix
+from gutlake.plans.otu_matrix import unpivot_matrix
 from gutlake.plans.sample_tables import MeasureColumns
-from gutlake.publishing.project import InvalidRequest, Request, publish_request
-from gutlake.session import concurrently
+from gutlake.publishing.project import Request, publish_request
 from gutlake.sinks.tables import Destination
 from gutlake.sources.warehouse import Source, open_warehouse
 
-# Project, type and OTU flag as they were submitted, mistakes included.
-REQUEST_QUEUE = (
-    ("P000003", "prod", False),
-    ("P000003", "prod", True),
-    ("P000004", "pets", False),
-    ("P000004", "pets", True),
-    ("NOSUCH", "prod", True),
-    ("P000003", "Prod", False),
-    ("P3/x", "pets", False),
-)
-
 
 def publish_prod_full_data(
     spark: SparkSession,
@@ -72,55 +58,8 @@ def publish_pets_otu_matrix(
     return unpivot_matrix(_publish(spark, source, destination, Request(projects, "pets", otu=True)))
 
 
-def publish_queue(
-    spark: SparkSession,
-    source: Source,
-    destination: Destination | None = None,
-    queue: Sequence[tuple[str, str, bool]] = REQUEST_QUEUE,
-) -> DataFrame:
-    """Work through a queue of requests and report on each: rejected, or where it was published.
-
-    Requests for different tables run side by side, and those for the same table in their order.
-    A failure to read, write or register is not a rejection and reaches the caller.
-    """
-    warehouse = open_warehouse(spark, source)
-    destination = destination or Destination.scratch(spark, "requests")
-    rejected, by_table = [], {}
-    for number, (project, kind, otu) in enumerate(queue, start=1):
-        try:
-            request = Request([project], kind, otu)
-        except InvalidRequest:
-            rejected.append(_report(spark, number, "rejected"))
-        else:
-            by_table.setdefault(request.table.lower(), []).append((number, request))
-
-    def run(number: int, request: Request) -> DataFrame:
-        rows = publish_request(warehouse, destination, request).count()
-        return _report(spark, number, "published", request.folder, request.table, rows)
-
-    published = concurrently(spark, lambda jobs: [run(*job) for job in jobs], by_table.values())
-    return union_all([*(report for reports in published for report in reports), *rejected])
-
-
 def _publish(
     spark: SparkSession, source: Source, destination: Destination | None, request: Request
 ) -> DataFrame:
     destination = destination or Destination.scratch(spark, request.table)
     return publish_request(open_warehouse(spark, source), destination, request)
-
-
-def _report(
-    spark: SparkSession,
-    number: int,
-    status: str,
-    folder: str | None = None,
-    table: str | None = None,
-    rows: int | None = None,
-) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
-        F.lit(number).alias("Request"),
-        F.lit(status).alias("Status"),
-        F.lit(folder).cast("string").alias("Folder"),
-        F.lit(table).cast("string").alias("TableName"),
-        F.lit(rows).cast("long").alias("RowCount"),
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.sets import union_all
 from gutlake.session import concurrently
 from gutlake.sources.schemas import TABLES, Table, source_name
@@ -50,7 +51,7 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Few keys repeat, so they are found by 8-byte digests before any whole rows are compared."""
     keyed = rows.where(f"{table.key} IS NOT NULL").withColumn("Digest", F.xxhash64(table.key))
-    suspects = keyed.groupBy("Digest").count().where("count > 1")
+    suspects = broadcast_if_small(keyed.groupBy("Digest").count().where("count > 1").drop("count"))
     versions = keyed.join(suspects, "Digest", "left_semi").groupBy(*table.columns).count()
     disagreements = ", ".join(
         f"""if(min(`{name}`) < max(`{name}`) OR count(`{name}`) NOT IN (0, count(*)),

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gutlake.functions.ids import is_well_formed, sample_of
-from gutlake.operators.joins import salted_join
+from gutlake.functions.ids import is_control, is_well_formed, sample_of
+from gutlake.operators.filters import keep_keys
+from gutlake.operators.joins import broadcast_if_small, salted_join
 from gutlake.operators.ranking import median_of_ranks, running_totals
 from gutlake.operators.sets import union_all
 from gutlake.plans.abundance import present
 from gutlake.plans.cohorts import KINDS, as_each_kind
-from gutlake.sinks.tables import Destination
+from gutlake.sinks.tables import Destination, write_partitioned
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
-from gutlake.storage import materialize
 
 LOW_DEPTH = 1000
 
-# How the IDs of negative controls begin.
-CONTROL_ID = "^(BLANK|NTC)"
-
 
 def screen_counts(warehouse: Warehouse) -> DataFrame:
     """Every count row with the first ``Reason`` why no matrix uses it, or null if one does.
@@ -46,8 +43,7 @@ def quarantine_otu_counts(
     screened = screen_counts(open_warehouse(spark, source)).selectExpr(
         "*", "if(Reason IS NULL, 'accepted', 'quarantine') AS Outcome"
     )
-    writer = screened.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("Outcome").parquet(path)
+    write_partitioned(screened, path, "Outcome")
     stored = spark.read.schema(screened.schema).parquet(path)
     return stored.where("Outcome = 'quarantine'").drop("Outcome")
 
@@ -61,13 +57,14 @@ def rerun_concordance(spark: SparkSession, source: Source) -> DataFrame:
         "OTU",
         "Value",
     )
+    resequenced = broadcast_if_small(sequencings.where("IsRerun").select("SampleID").distinct())
     cells = (
-        sequencings.groupBy("SampleID", "OTU")
+        sequencings.join(resequenced, "SampleID", "left_semi")
+        .groupBy("SampleID", "OTU")
         .agg(
             F.expr("nullif(greatest(avg(Value) FILTER (WHERE NOT IsRerun), 0), 0) AS First"),
             F.expr("nullif(greatest(avg(Value) FILTER (WHERE IsRerun), 0), 0) AS Rerun"),
         )
-        .join(sequencings.where("IsRerun").select("SampleID").distinct(), "SampleID", "left_semi")
     )
     first, rerun = (
         F.expr(f"zeroifnull({reads} / sum({reads}) OVER (PARTITION BY SampleID))")
@@ -91,7 +88,9 @@ def sequencing_run_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Depth and richness per run. A run is suspect below half the median depth of all samples."""
     warehouse = open_warehouse(spark, source)
     cells = present(warehouse.rows("otucount", finite=True).where("OTU IS NOT NULL"))
-    yields = cells.groupBy("SampleID").agg(F.expr("sum(Value) AS Depth"), F.expr("count(*) AS Otus"))
+    yields = cells.groupBy("SampleID").agg(
+        F.expr("sum(Value) AS Depth"), F.expr("count(*) AS Otus")
+    )
     sequenced = warehouse.table("microbiome", "SampleID", "RunID").where("RunID IS NOT NULL")
     # Each sample counts in its own run and in the null run, which stands for all of them.
     samples = sequenced.join(yields, "SampleID", "left").selectExpr(
@@ -115,24 +114,23 @@ def sequencing_run_quality(spark: SparkSession, source: Source) -> DataFrame:
 def reagent_contaminants(spark: SparkSession, source: Source) -> DataFrame:
     """The OTUs of the negative controls; contaminants are commoner there than in real samples."""
     counts = open_warehouse(spark, source).rows("otucount", finite=True)
-    # Every sample also holds the null OTU, whose prevalence is thus the number of samples.
-    found = counts.where("OTU IS NOT NULL AND Value > 0").selectExpr(
-        "SampleID", "explode(array(OTU, NULL)) AS OTU"
-    )
-    is_control = F.col("SampleID").rlike(CONTROL_ID)
-    prevalence = materialize(
-        found.distinct()
-        .groupBy("OTU")
-        .agg(F.count_if(is_control).alias("InControls"), F.count_if(~is_control).alias("InSamples"))
-    )
-    totals = prevalence.where("OTU IS NULL").select(F.struct("InControls", "InSamples")).scalar()
+    found = counts.where("OTU IS NOT NULL AND Value > 0").select("SampleID", "OTU")
+    control = is_control("SampleID")
+    tallies = F.count_if(control).alias("InControls"), F.count_if(~control).alias("InSamples")
+    controls, samples = found.select("SampleID").distinct().agg(*tallies).first()
+    suspects = keep_keys(found, found.where(control).select("OTU"))
+    commoner = f"InControls::DECIMAL(19) * {samples} > InSamples::DECIMAL(19) * {controls}"
     return (
-        prevalence.where("OTU IS NOT NULL AND InControls > 0")
-        .withColumns({"Controls": totals["InControls"], "Samples": totals["InSamples"]})
+        suspects.distinct()
+        .groupBy("OTU")
+        .agg(*tallies)
         .selectExpr(
-            *("OTU", "InControls", "Controls", "InSamples", "Samples"),
-            """InControls >= 2 AND CAST(InControls AS DECIMAL(19)) * Samples
-                                 > CAST(InSamples AS DECIMAL(19)) * Controls AS Contaminant""",
+            "OTU",
+            "InControls",
+            f"{controls}L AS Controls",
+            "InSamples",
+            f"{samples}L AS Samples",
+            f"InControls >= 2 AND {commoner} AS Contaminant",
         )
     )
 

@@ -8,26 +8,31 @@ by OTU over several files, which bounds what a task holds.
 import re
 import uuid
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gutlake.functions.names import distinct_names, folder_name
-from gutlake.operators.arrow import first, flatten, owners, with_keys
+from gutlake.functions.names import folder_name
+from gutlake.operators.arrow import first, flatten, with_keys
+from gutlake.operators.joins import broadcast_if_small
+from gutlake.plans.otu_matrix import dense_columns, sparse_rows
 from gutlake.session import task_count
-from gutlake.sources.matrix_files import PROJECT_METADATA, SAMPLE_METADATA, open_location
-from gutlake.sources.schemas import RANKS
+from gutlake.sources.matrix_files import PROJECT_ENTRY, SCHEMA_ENTRY
+from gutlake.sources.schemas import matrix_schema
 from gutlake.storage import materialize, qualified
 
 MATRIX_SUMMARY = "ProjectID string, Otus bigint, Samples bigint, NonZeroCells bigint, Total double"
 CELLS_PER_FILE = 16_000_000
 FILE_NAME = re.compile(r"part-(\d+)\.parquet")
 
+# Hadoop's URI schemes that Arrow knows under another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_matrices(
     cells: DataFrame, taxonomy: DataFrame, root: str, cells_per_file: int = CELLS_PER_FILE
@@ -36,34 +41,22 @@ def write_matrices(
 
     The files are written when the result, one summary row per project, is computed. Each file
     appears at once under a fixed name, so a task that is retried or run twice does no harm.
-    ``cells`` is read twice and should be materialized.
+    Both inputs are read twice and should be materialized.
     """
-    spark = cells.sparkSession
-    layouts = materialize(
-        cells.groupBy("ProjectID")
-        .agg(
-            F.expr("sort_array(collect_set(SampleID)) AS Samples"),
-            F.expr("hll_sketch_estimate(hll_sketch_agg(OTU)) AS Otus"),
-        )
-        .withColumn("Files", F.expr(f"int(ceil(Otus * size(Samples) / {cells_per_file}))"))
+    spark, file = cells.sparkSession, ["ProjectID", "File"]
+    layouts = materialize(_layouts(cells, taxonomy.count(), cells_per_file))
+    headers = (
+        layouts.select("*", folder_name("ProjectID"), F.expr("explode(sequence(0, Files - 1))"))
+        .toDF(*layouts.columns, "Folder", "File")
+        .repartition(task_count(spark), *file)
     )
-    file_numbers = F.expr("sequence(0, Files - 1)")
-    headers = layouts.select(
-        "ProjectID", folder_name("ProjectID"), "Samples", "Files", F.explode(file_numbers)
-    ).toDF("ProjectID", "Folder", "Samples", "Files", "File")
-    rows = (
-        cells.groupBy("ProjectID", "OTU")
-        .agg(F.expr("collect_list(struct(SampleID, Value)) AS Cells"))
-        .join(taxonomy, "OTU")
-        .join(layouts.select("ProjectID", "Files"), "ProjectID")
+    dealt = (
+        cells.join(broadcast_if_small(layouts.select("ProjectID", "Files")), "ProjectID")
         .withColumn("File", F.expr("pmod(hash(OTU), Files)"))
+        .repartition(task_count(spark), *file)
     )
-    by_file = [
-        side.repartition(task_count(spark), "ProjectID", "File").groupBy("ProjectID", "File")
-        for side in (headers, rows)
-    ]
-    write = partial(_write_file, qualified(spark, root))
-    written = by_file[0].cogroup(by_file[1]).applyInArrow(write, MATRIX_SUMMARY)
+    files = headers.groupBy(*file).cogroup(sparse_rows(dealt, taxonomy, *file).groupBy(*file))
+    written = files.applyInArrow(partial(_write_file, qualified(spark, root)), MATRIX_SUMMARY)
     return written.groupBy("ProjectID").agg(
         F.expr("sum(Otus) AS Otus"),
         F.expr("max(Samples) AS Samples"),
@@ -72,17 +65,23 @@ def write_matrices(
     )
 
 
+def _layouts(cells: DataFrame, known_otus: int, cells_per_file: int) -> DataFrame:
+    """Each project's ``Samples``, and enough ``Files`` for the most rows that it can have."""
+    samples = cells.groupBy("ProjectID", "SampleID").agg(F.expr("count(*) AS Cells"))
+    most_cells = F.least(F.sum("Cells"), F.lit(known_otus)) * F.count("*")
+    return samples.groupBy("ProjectID").agg(
+        F.expr("sort_array(collect_list(SampleID)) AS Samples"),
+        F.ceil(most_cells / cells_per_file).cast("int").alias("Files"),
+    )
+
+
 def _write_file(root: str, header: pa.Table, rows: pa.Table) -> pa.Table:
-    samples = flatten(header["Samples"])[1]
-    rows = rows.sort_by("OTU")
-    offsets, cells = flatten(rows["Cells"])
-    values = cells.field("Value").to_numpy()
-    columns = np.zeros((len(samples), rows.num_rows))
-    columns[pc.index_in(cells.field("SampleID"), samples).to_numpy(), owners(offsets)] = values
-    schema = _matrix_schema(first(header, "ProjectID"), samples.to_pylist())
-    matrix = pa.table([rows["OTU"], *columns, *(rows[rank] for rank in RANKS)], schema=schema)
-
-    file_system, folder = open_location(f"{root}/{first(header, 'Folder')}")
+    samples = first(header, "Samples")
+    schema = matrix_schema(samples)
+    footer = {SCHEMA_ENTRY: schema.json(), PROJECT_ENTRY: first(header, "ProjectID")}
+    matrix = pa.table(dense_columns(rows.sort_by("OTU"), samples), schema.names, metadata=footer)
+
+    file_system, folder = _open_location(f"{root}/{first(header, 'Folder')}")
     file_system.create_dir(folder)
     earlier = _earlier_files(file_system, folder)
     _put(file_system, folder, first(header, "File"), matrix)
@@ -90,6 +89,7 @@ def _write_file(root: str, header: pa.Table, rows: pa.Table) -> pa.Table:
         # An interrupted attempt on other data may have used more files; they now hold no rows.
         for surplus in earlier - set(range(first(header, "Files"))):
             _put(file_system, folder, surplus, matrix.slice(0, 0))
+    values = flatten(rows["Cells"])[1].field("value").to_numpy()
     return with_keys(
         header,
         ["ProjectID"],
@@ -100,13 +100,12 @@ def _write_file(root: str, header: pa.Table, rows: pa.Table) -> pa.Table:
     )
 
 
-def _matrix_schema(project: str, samples: list[str]) -> pa.Schema:
-    sample_fields = [
-        pa.field(name, pa.float64(), metadata=None if name == sample else {SAMPLE_METADATA: sample})
-        for sample, name in zip(samples, distinct_names(samples, ("OTU", *RANKS)))
-    ]
-    fields = [("OTU", pa.string()), *sample_fields, *((rank, pa.string()) for rank in RANKS)]
-    return pa.schema(fields, metadata={PROJECT_METADATA: project})
+def _open_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop spells it."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
 
 
 def _earlier_files(file_system: FileSystem, folder: str) -> set[int]:

@@ -63,21 +63,23 @@ def publish(frame: DataFrame, path: str, table: str) -> DataFrame:
     return register(frame.sparkSession, table, path, frame.schema)
 
 
-def write_by_project(
-    frame: DataFrame, path: str, project: str = "ProjectID", keep_others: bool = False
-) -> None:
-    """Write one folder per project, replacing the dataset or, with ``keep_others``, those folders.
+def write_partitioned(frame: DataFrame, path: str, column: str, keep_others: bool = False) -> None:
+    """Write a folder per value, replacing the dataset or, with ``keep_others``, those folders."""
+    mode = "dynamic" if keep_others else "static"
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(column).parquet(path)
+
+
+def by_project(frame: DataFrame, project: str = "ProjectID") -> DataFrame:
+    """Give the rows their project's folder, and bring those of a folder together for writing.
 
     Rebalancing gives a small project one file and lets many tasks share a large one.
     """
-    (
-        frame.withColumn(PROJECT_FOLDER, folder_name(project))
-        .hint("rebalance", PROJECT_FOLDER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(PROJECT_FOLDER)
-        .parquet(path)
-    )
+    return frame.withColumn(PROJECT_FOLDER, folder_name(project)).hint("rebalance", PROJECT_FOLDER)
+
+
+def write_by_project(frame: DataFrame, path: str, keep_others: bool = False) -> None:
+    write_partitioned(by_project(frame), path, PROJECT_FOLDER, keep_others)
 
 
 def read_by_project(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -85,16 +87,14 @@ def read_by_project(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(with_folder).parquet(path)
 
 
-def publish_by_project(
-    frame: DataFrame, path: str, table: str, project: str = "ProjectID"
-) -> DataFrame:
-    """Write a folder per project, register them as one table and return the published rows."""
-    spark = frame.sparkSession
-    write_by_project(frame, path, project)
+def publish_by_project(frame: DataFrame, path: str, table: str) -> DataFrame:
+    """Write rows that are arranged :func:`by_project`, register them and return what was stored."""
+    spark, columns = frame.sparkSession, frame.drop(PROJECT_FOLDER).schema.toNullable().toDDL()
+    write_partitioned(frame, path, PROJECT_FOLDER)
     _unregister(spark, table)
     location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {table} ({frame.schema.toNullable().toDDL()}) USING PARQUET "
+        f"CREATE TABLE {table} ({columns}) USING PARQUET "
         f"PARTITIONED BY ({PROJECT_FOLDER} STRING) LOCATION '{location}' "
         "TBLPROPERTIES ('classification' = 'parquet')"
     )

@@ -22,7 +22,7 @@ Boundary = tuple[str | None, ...]
 class Database:
     """A JDBC connection. ``properties`` carry the user, the password and any other options.
 
-    ``slices`` is the number of connections that read one large table side by side, and ``random``
+    ``slices`` is the number of connections that read one table side by side, and ``random``
     is the dialect's expression for a uniform number between 0 and 1.
     """
 
@@ -33,13 +33,13 @@ class Database:
     random: str = "RANDOM()"
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """All rows of a table, each once. The tables of readings are read in disjoint slices."""
+        """All rows of a table, each once, read in disjoint slices."""
         name = f"{self.schema}.{table.name}" if self.schema else table.name
         options = {"fetchsize": str(FETCH_SIZE), **self.properties}
-        if table.entity or self.slices == 1:
+        if self.slices == 1:
             return spark.read.jdbc(self.url, name, properties=options)
-        # The key can be null or repeat, so two more columns divide the rows that share it.
-        columns = [source_name(column) for column in (table.key, *table.columns[:2])]
+        # The key can be null or repeat, so the first columns divide the rows that share it.
+        columns = list(dict.fromkeys(map(source_name, (table.key, *table.columns[:2]))))
         predicates = slice_predicates(columns, self._boundaries(spark, name, columns))
         return spark.read.jdbc(self.url, name, predicates=predicates, properties=options)
 

@@ -1,75 +1,68 @@
 """Published OTU matrices, of which every project has its own columns, as one DataFrame.
 
-Merging the schemas would give a column for every sample in the warehouse. Instead Spark lists and
-deals out the files, and each task turns the files it is given into rows of a fixed shape.
+Merging the schemas would give a column for every sample in the warehouse. Instead Spark reads the
+files as they are, and each task turns the ones it is given into rows of a fixed shape.
 """
 
-import posixpath
-import re
+import json
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from gutlake.sources.schemas import RANKS
+from gutlake.sources.schemas import matrix_samples
 
-MATRIX_ROWS = "ProjectID string, OTU string, Samples array<string>, Values array<double>"
+MATRIX_ROWS = "ProjectID string, OTU string, Cells array<struct<SampleID:string,Value:double>>"
 CELLS_PER_READ = 4_000_000
 
-# Parquet metadata for the IDs that a folder name or a column name can't spell.
-PROJECT_METADATA, SAMPLE_METADATA = b"project", b"sample"
-
-# Hadoop's URI schemes that Arrow knows under another name.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The entries of a Parquet footer that hold Spark's schema, and the project's ID, which a folder
+# name can't always spell.
+SCHEMA_ENTRY, PROJECT_ENTRY = b"org.apache.spark.sql.parquet.row.metadata", b"project"
 
 
 def read_matrices(spark: SparkSession, root: str) -> DataFrame:
-    """One row per row of each matrix under ``root``, with its non-zero cells as two lists."""
-    files = spark.read.load(root, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(_read_files, MATRIX_ROWS)
+    """One row per row of each matrix under ``root``, with a list of its non-zero ``Cells``."""
+    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    folder = "split_part(path, '/', -2) AS Folder"
+    files = reader.load(root, "binaryFile").selectExpr(folder, "content")
+    return files.mapInArrow(_decode_files, MATRIX_ROWS)
 
 
-def open_location(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+def non_zero_cells(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`read_matrices` in long form."""
+    cells = rows.selectExpr("ProjectID", "OTU", "inline(Cells)")
+    return cells.select("ProjectID", "SampleID", "OTU", "Value")
 
 
-def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for listing in listings:
-        for uri in listing["path"].to_pylist():
-            file_system, path = open_location(uri)
-            with file_system.open_input_file(path) as stream:
-                folder = posixpath.basename(posixpath.dirname(path))
-                yield from _matrix_rows(pq.ParquetFile(stream), folder)
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        for folder, content in zip(files["Folder"].to_pylist(), files["content"]):
+            yield from _matrix_rows(pq.ParquetFile(pa.BufferReader(content.as_buffer())), folder)
 
 
 def _matrix_rows(matrix: pq.ParquetFile, folder: str) -> Iterator[pa.RecordBatch]:
-    schema = matrix.schema_arrow
-    project = _noted(schema.metadata, PROJECT_METADATA, folder)
-    fields = [field for field in schema if field.name not in ("OTU", *RANKS)]
-    samples = pa.array([_noted(f.metadata, SAMPLE_METADATA, f.name) for f in fields], pa.string())
-    for batch in matrix.iter_batches(1 + CELLS_PER_READ // len(schema), use_threads=False):
-        cells = np.empty((batch.num_rows, len(fields)), order="F")
-        for slot, field in enumerate(fields):
-            cells[:, slot] = batch[field.name].to_numpy()
-        rows, slots = np.nonzero(cells)
+    footer = matrix.metadata.metadata or {}
+    project = footer[PROJECT_ENTRY].decode() if PROJECT_ENTRY in footer else folder
+    if SCHEMA_ENTRY in footer:
+        columns = matrix_samples(StructType.fromJson(json.loads(footer[SCHEMA_ENTRY])))
+    else:
+        columns = matrix_samples(from_arrow_schema(matrix.schema_arrow))
+    samples = pa.array(list(columns), pa.string())
+    for batch in matrix.iter_batches(1 + CELLS_PER_READ // (len(columns) + 1), use_threads=False):
+        values = np.empty((batch.num_rows, len(columns)), order="F")
+        for slot, name in enumerate(columns.values()):
+            values[:, slot] = batch[name].to_numpy()
+        rows, slots = np.nonzero(values)
         offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+        cells = pa.record_batch({"SampleID": samples.take(slots), "Value": values[rows, slots]})
         yield pa.record_batch(
             {
                 "ProjectID": pa.repeat(project, batch.num_rows),
                 "OTU": batch["OTU"],
-                "Samples": pa.ListArray.from_arrays(offsets, samples.take(slots)),
-                "Values": pa.ListArray.from_arrays(offsets, cells[rows, slots]),
+                "Cells": pa.ListArray.from_arrays(offsets, cells.to_struct_array()),
             }
         )
-
-
-def _noted(metadata: dict | None, key: bytes, default: str) -> str:
-    return metadata[key].decode() if metadata and key in metadata else default

@@ -1,7 +1,11 @@
-"""The ten warehouse tables: their columns under the published names, their types and keys."""
+"""The columns, types and keys of the ten warehouse tables, and the columns of an OTU matrix."""
 
 from dataclasses import dataclass, field
 
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from gutlake.functions.names import distinct_names
+
 # A warehouse column is its published name in any case, except for these.
 SOURCE_NAMES = {"GroupingVariable": "groupingvar", "Class": "tclass", "Order": "torder"}
 
@@ -115,3 +119,23 @@ TABLES = {
         Table("taxonomy", ("OTU", *reversed(RANKS))),
     )
 }
+
+
+def matrix_schema(samples: list[str]) -> StructType:
+    """``OTU``, a column for each sample, and the ranks.
+
+    A column is called after its sample. Where that would clash with another column, it gets a
+    number and keeps the sample's ID in its metadata.
+    """
+    values = [
+        StructField(name, DoubleType(), metadata={} if name == sample else {"sample": sample})
+        for sample, name in zip(samples, distinct_names(samples, ("OTU", *RANKS)))
+    ]
+    ranks = [StructField(rank, StringType()) for rank in RANKS]
+    return StructType([StructField("OTU", StringType()), *values, *ranks])
+
+
+def matrix_samples(schema: StructType) -> dict[str, str]:
+    """The samples of a matrix in order, each with the name of its column."""
+    values = (column for column in schema if column.name not in ("OTU", *RANKS))
+    return {column.metadata.get("sample", column.name): column.name for column in values}

@@ -45,11 +45,17 @@ class Warehouse:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Warehouse":
         return cls(spark, lambda table: frames[table.name])
 
+    def replacing(self, frames: Mapping[str, DataFrame]) -> "Warehouse":
+        """This warehouse with other rows in some of its tables."""
+
+        def load(table: Table) -> DataFrame:
+            return frames[table.name] if table.name in frames else self._scan(table.name)
+
+        return Warehouse(self.spark, load)
+
     def rows(self, name: str, finite: bool = False) -> DataFrame:
         """Every row of a table. NaN becomes null; with ``finite``, so do the infinities."""
-        if name not in self._scans:
-            self._scans[name] = self._load(TABLES[name])
-        return conform(self._scans[name], TABLES[name], finite)
+        return conform(self._scan(name), TABLES[name], finite)
 
     def table(self, name: str, *columns: str, finite: bool = False) -> DataFrame:
         """A table as the jobs use it: an entity table keeps the smallest row of a repeated key.
@@ -65,6 +71,12 @@ class Warehouse:
             rows = smallest_row_per_key(rows, declared.key, deciding)
         return rows.select(*wanted)
 
+    def _scan(self, name: str) -> DataFrame:
+        """Each table is opened once, so that all steps of a job see the same files."""
+        if name not in self._scans:
+            self._scans[name] = self._load(TABLES[name])
+        return self._scans[name]
+
 
 Source = Warehouse | str
 
@@ -89,7 +101,8 @@ def conform(frame: DataFrame, table: Table, finite: bool = False) -> DataFrame:
         name, kind = found
         if kind not in READABLE_AS[declared]:
             raise SchemaError(f"{table.name}.{name} is {kind}, but {declared} is declared")
-        value = f"CAST(`{name}` AS {declared})"
+        # Even a cast to the same type can keep a filter from reaching the source.
+        value = f"`{name}`" if kind == declared else f"CAST(`{name}` AS {declared})"
         if declared == "double":
             usable = f"abs({value}) < double('inf')" if finite else f"NOT isnan({value})"
             value = f"CASE WHEN {usable} THEN {value} END"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gutlake.ecology.distances import BLOCK_SIZE, Tile, in_blocks, per_tile, site_samples
 from gutlake.operators.arrow import first, per_group, sum_arrays, to_lists
+from gutlake.operators.joins import joinable
 from gutlake.operators.ranking import numbered
 from gutlake.operators.resampling import (
     block_share,
@@ -42,7 +43,7 @@ def permanova_treatment(
         F.xxhash64(F.lit(seed), *SITE_GROUP).alias("Seed"),
     )
     tiles = per_tile(
-        samples.join(designs.where("size(Arms) > 1"), list(SITE_GROUP)),
+        samples.join(joinable(designs.where("size(Arms) > 1")), list(SITE_GROUP)),
         partial(_sums_of_squares, permutations, block_size),
         "Samples bigint, Groups bigint, Sums array<double>",
         block_size,

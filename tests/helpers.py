@@ -80,6 +80,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_exact_part)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and multisets of rows; doubles may differ by summation order."""
     names = sorted(actual.column_names)

@@ -50,7 +50,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
     specimens = []
     for animal in [f"A{number}" for number in range(110)] + ["a1", "", "OT", "A.`1", "A\n1"]:
-        kit = f"K{rng.randrange(10 if rng.random() < 0.7 else 26)}" if animal[1:].isdigit() else "K0"
+        kit = "K0"
+        if animal[1:].isdigit():
+            kit = f"K{rng.randrange(10 if rng.random() < 0.7 else 26)}"
         kit = "K0" if animal in ("A1", "a1") else kit
         place = text("Male"), pick(["H1", "H2"]), rng.randrange(4)
         tables["animals_prod"].append((animal, text("01"), kit, *place, text("MGH", "M", "gh")))

@@ -33,5 +33,6 @@ def test_run_command_puts_everything_under_the_output_root(spark, tmp_path, job,
 
 def test_jobs_command_says_what_each_job_does(capsys):
     main(["jobs"])
-    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    lines = capsys.readouterr().out.splitlines()
+    listed = dict(line.split(maxsplit=1) for line in lines if line.startswith(" "))
     assert list(listed) == list(JOBS)

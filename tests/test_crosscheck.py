@@ -5,7 +5,7 @@ import pytest
 from gutlake.crosscheck import PACKAGE, statement
 from gutlake.jobs import JOBS
 from gutlake.session import concurrently
-from tests.helpers import assert_same_rows, given_tables, run_sql, write_tables
+from tests.helpers import assert_same_rows, executed_plan, given_tables, run_sql, write_tables
 
 STATED = sorted(path.stem for path in PACKAGE.glob("*/sql/[a-z]*.sql"))
 
@@ -24,7 +24,7 @@ def outcomes(spark, folder) -> dict:
     def run(job):
         try:
             result = job(spark, folder)
-            return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+            return result.toArrow(), executed_plan(result)
         except Exception as error:
             return error
 

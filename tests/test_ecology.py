@@ -1,7 +1,6 @@
 """Distances, maps, trees and subsamples against brute force, in one task and across many."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from gutlake.crosscheck import statement

@@ -1,16 +1,17 @@
 """Models against exact solutions, planted structure and held-out rows."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gutlake.models.communities import community_types, genus_principal_components
-from gutlake.models.expression import impute_gene_readings, plate_effects
+from gutlake.models.expression import impute_gene_readings, plate_corrected_readings, plate_effects
 from gutlake.models.factors import FactorModel, joint_assay_factors
 from gutlake.models.mixed import mixed_model_treatment_effects, two_sided_t_p
 from gutlake.models.prediction import GUT_SITES, predict_microbiome_age, predict_sample_location
-from gutlake.sources.schemas import TABLES
 from gutlake.sources.warehouse import Warehouse
 from tests.helpers import ask, given_tables, tuples
 from tests.studies import farm_study, genus_profiles
@@ -24,9 +25,8 @@ def folder(request, odd) -> str:
 def altered(spark, folder: str, table: str, column: str, expression: str) -> Warehouse:
     """The warehouse with one column replaced."""
     warehouse = Warehouse.from_parquet(spark, folder)
-    frames = {name: warehouse.rows(name) for name in TABLES}
-    frames[table] = frames[table].withColumn(column, F.expr(expression))
-    return Warehouse.from_frames(spark, frames)
+    rows = warehouse.rows(table).withColumn(column, F.expr(expression))
+    return warehouse.replacing({table: rows})
 
 
 def rms(errors) -> float:
@@ -96,6 +96,23 @@ def test_plate_effects_minimise_the_penalised_squares(spark, folder):
     assert np.allclose(found.ResidualRms, residuals.agg(rms))
 
 
+def test_correction_brings_a_shifted_plate_into_line(spark, tables):
+    shifts = {"Low": -2.0, "High": 2.0, None: 5.0}
+    rows = [
+        (f"A{n}C-G", plate, None, None, gene, level + shift, "k")
+        for plate, shift in shifts.items()
+        for gene, level in (("IL10", 3.0), ("MUC2", 8.0))
+        for n in range(50)
+    ]
+    failed = [("A0C-G", "Low", None, None, "IL10", value, "k") for value in (None, np.nan, np.inf)]
+
+    found = plate_corrected_readings(spark, tables(geneexpression=rows + failed))
+
+    assert found.count() == len(rows)
+    of_one_gene = tuples(found.where("TargetGene = 'IL10'"), "PlateCode", "CorrectedDeltaCq")
+    assert dict(of_one_gene) == pytest.approx({"Low": 3 - 2 / 101, "High": 3 + 2 / 101, None: 8})
+
+
 def test_location_beats_guessing_and_ignores_held_out_labels(spark):
     folder = given_tables("sf0.01")
     found = predict_sample_location(spark, folder).toPandas().sort_values("SampleID")
@@ -127,10 +144,12 @@ def test_age_of_held_out_animals_is_not_learned(spark, tables):
 
 def test_predictions_cover_every_odd_sample(spark, odd):
     held_out = "coalesce(right(animalid, 1) IN ('0', '5'), false)"
-    locations = f"""SELECT DISTINCT c.SampleID, if(samplelocation IN {GUT_SITES}, samplelocation, NULL),
-        {held_out} FROM cells c JOIN clean_microbiome m ON m.sampleid = c.SampleID || '-M'"""
-    ages = f"""SELECT SampleID, if(regexp_full_match(age, '[0-9]{{1,4}}'), try_cast(age AS INT), NULL),
-        {held_out} FROM placed JOIN farm ON animalid = left(SampleID, -1)"""
+    locations = f"""SELECT DISTINCT c.SampleID,
+        if(samplelocation IN {GUT_SITES}, samplelocation, NULL), {held_out}
+        FROM cells c JOIN clean_microbiome m ON m.sampleid = c.SampleID || '-M'"""
+    ages = f"""SELECT SampleID,
+        if(regexp_full_match(age, '[0-9]{{1,4}}'), try_cast(age AS INT), NULL), {held_out}
+        FROM placed JOIN farm ON animalid = left(SampleID, -1)"""
     for job, expected in ((predict_sample_location, locations), (predict_microbiome_age, ages)):
         rows = tuples(job(spark, odd))
         assert [row[:3] for row in rows] == sorted(tuple(r.values()) for r in ask(odd, expected))
@@ -139,8 +158,8 @@ def test_predictions_cover_every_odd_sample(spark, odd):
 
 def test_imputation_beats_the_gene_means(spark):
     found = impute_gene_readings(spark, given_tables("sf0.01")).toPandas().dropna()
-    held_out, means = found[found.HeldOut], found[~found.HeldOut].groupby("TargetGene").DeltaCq.mean()
-    guesses = held_out.TargetGene.map(means)
+    held_out, training = found[found.HeldOut], found[~found.HeldOut]
+    guesses = held_out.TargetGene.map(training.groupby("TargetGene").DeltaCq.mean())
     assert len(held_out) >= 200
     assert rms(held_out.Predicted - held_out.DeltaCq) < 0.75 * rms(guesses - held_out.DeltaCq)
 
@@ -231,7 +250,7 @@ def test_shared_factor_is_found_beside_a_stronger_private_one(spark, tables):
         **study,
         taxonomy=[(f"OTU{n:04d}", None, f"Genus{n:02d}") for n in range(12)],
         geneexpression=[
-            (f"{specimens[n]}-G", None, None, None, gene, load * health[n] + rng.normal(0, 0.5), "k")
+            (f"{specimens[n]}-G", None, None, None, gene, rng.normal(load * health[n], 0.5), "k")
             for n in range(100, 600)
             for gene, load in (("Up", 1), ("Down", -1), ("Idle", 0))
         ],
@@ -243,7 +262,7 @@ def test_shared_factor_is_found_beside_a_stronger_private_one(spark, tables):
     model = FactorModel.fit(Warehouse.from_parquet(spark, folder), factors=2)
 
     scores = model.scores().toPandas().sort_values("SampleID").assign(Health=health)
-    assert scores.Assays.value_counts().to_dict() == {"MGH": 300, "M": 100, "MG": 100, "GH": 50, "G": 50}
+    assert Counter(scores.Assays) == {"MGH": 300, "M": 100, "MG": 100, "GH": 50, "G": 50}
     for _, alike in scores.groupby("Assays"):
         assert abs(alike.Factor1.corr(alike.Health)) > 0.85
     loadings = model.loadings().toPandas().set_index("Label").Factor1

@@ -6,12 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gutlake.operators import features
+from gutlake.operators import features, filters, joins
 from gutlake.operators.graph import connected_components
-from gutlake.operators.joins import broadcast_if_few, keep_partitions, salted_join
-from gutlake.operators.ranking import median_of_ranks, numbered, value_ranks
+from gutlake.operators.ranking import ROWS_PER_WINDOW, median_of_ranks, numbered, value_ranks
 from gutlake.operators.resampling import block_share, with_replacement, without_replacement
-from tests.helpers import settings, tuples
+from tests.helpers import executed_plan, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,14 +20,15 @@ def busiest_share(frame) -> float:
     return max(sizes.values()) / sum(sizes.values())
 
 
-def test_numbering_is_exact_and_divides_a_hot_group(spark):
-    rows = [("hot" if n % 10 else [None, "a", "z"][n % 3], f"m{n}") for n in range(3000)]
+@pytest.mark.parametrize("size", [300, 2 * ROWS_PER_WINDOW])
+def test_numbering_is_exact_and_divides_a_group_that_is_too_large_for_a_task(spark, size):
+    rows = [("hot" if n % 10 else [None, "a", "z"][n % 3], f"m{n}") for n in range(size)]
     frame = spark.createDataFrame(rows, "g string, member string")
     groups = {g: sorted(m for own, m in rows if own == g) for g in ("hot", None, "a", "z")}
 
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         result = numbered(frame, ["g"], ["member"])
-        assert busiest_share(result) < 0.5
+        assert (busiest_share(result) < 0.5) == (size > ROWS_PER_WINDOW)
         assert set(tuples(result, "g", "member", "Position", "Total")) == {
             (g, member, position, len(members))
             for g, members in groups.items()
@@ -53,23 +53,48 @@ def test_salted_join_equals_a_null_safe_join_and_divides_the_hot_key(spark, how)
     plain = rows.join(other, rows.key.eqNullSafe(other.key), how).select("id", "name")
 
     with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "32"}):
-        joined = salted_join(rows, other, ["key"], how, hot_key_rows=100)
+        joined = joins.salted_join(rows, other, ["key"], how, hot_key_rows=100)
         assert tuples(joined, "id", "name") == tuples(plain)
         assert busiest_share(joined) < 0.5
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, limit, broadcast):
+def test_group_totals_reach_a_hot_group_in_several_tasks(spark):
+    rows = spark.range(20_000, numPartitions=16).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
+    small_is_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, NO_BROADCAST | small_is_skewed):
+        sized = joins.with_group_totals(rows, ["key"], F.expr("count(*) AS size"))
+        assert busiest_share(sized) < 0.5
+        assert Counter(tuples(sized, "size")) == {(1,): 2000, (18_000,): 18_000}
+
+
+@pytest.mark.parametrize(("length", "broadcast"), [(10, True), (1000, False)])
+def test_side_is_broadcast_only_if_its_bytes_are_few(spark, monkeypatch, length, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
     with settings(spark, NO_BROADCAST):
-        kept = spark.range(100).join(broadcast_if_few(spark.range(10), limit), "id", "left_semi")
-        assert len(kept.collect()) == 10
-        assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == broadcast
+        joined = spark.range(100).join(joins.broadcast_if_small(side), "id")
+        assert len(joined.collect()) == 10
+        assert ("Broadcast" in executed_plan(joined)) == broadcast
 
 
 @pytest.mark.parametrize("limit", [1, 100])
-def test_partitions_are_kept_alike_by_filter_and_by_join(spark, limit):
-    wanted = spark.range(6).selectExpr("id % 3 AS id")
-    assert tuples(keep_partitions(spark.range(10), wanted, limit)) == [(0,), (1,), (2,)]
+def test_keys_are_kept_alike_by_filter_and_by_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(filters, "LISTED_KEYS", limit)
+    keys = ["", "${env:HOME}", "it's\\", "Ünï"]
+    rows, wanted = (
+        spark.createDataFrame([(key,) for key in (*keys, None, extra)], "key string")
+        for extra in ("other", "")
+    )
+    assert tuples(filters.keep_keys(rows, wanted)) == [(key,) for key in keys]
+
+
+@pytest.mark.parametrize("values", [set(), {None}, {"a"}, {"a", None}])
+def test_null_in_a_list_of_keys_matches_null(spark, values):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
+    assert {row.key for row in rows.where(filters.one_of("key", values)).collect()} == values
 
 
 @pytest.mark.parametrize("edges_per_task", [5, 1000])
@@ -97,7 +122,7 @@ def test_sums_over_many_tasks_are_added_in_a_tree(spark, monkeypatch):
 
 def test_blocks_share_draws_with_replacement_binomially():
     draws = np.full(20_000, 25)
-    shares = np.array([block_share(draws, with_replacement, 7, block, 10, 25) for block in range(3)])
+    shares = np.array([block_share(draws, with_replacement, 7, b, 10, 25) for b in range(3)])
 
     assert (shares.sum(axis=0) == 25).all()
     assert shares.mean(axis=1) == pytest.approx([10, 10, 5], abs=0.1)

@@ -4,18 +4,24 @@ import pandas as pd
 import pytest
 
 from gutlake.operators.reshape import TooManyLabels
+from gutlake.plans import otu_matrix as matrices
 from gutlake.plans.cohorts import PETS, PROD
-from gutlake.plans.otu_tables import otu_matrix, unpivot_matrix
+from gutlake.plans.otu_matrix import otu_matrix, unpivot_matrix
 from gutlake.plans.views import otu_site_matrix
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Warehouse
-from tests.helpers import ask, settings, tuples
+from tests.helpers import ask, tuples
+from tests.studies import farm_study, sparse_reads
 
 TAXONOMY = [("o1", None, "Genus one"), ("o2",), ("o3",)]
 
 
-@pytest.fixture
-def farm(spark, tables):
+@pytest.fixture(params=["pivoted", "laid out in tasks"])
+def farm(spark, tables, request, monkeypatch):
+    if request.param == "laid out in tasks":
+        monkeypatch.setattr(matrices, "PIVOTED_SAMPLES", 1)
+        monkeypatch.setattr(matrices, "CELLS_PER_TASK", 2)
+
     def warehouse(*counts: tuple) -> Warehouse:
         animals = [(animal, None, "K1") for animal in ("A1", "A2", "a1", "OT")]
         folder = tables(
@@ -64,12 +70,23 @@ def test_samples_whose_names_clash_keep_their_own_columns(farm):
     assert cells == [("A1C", 1.0), ("OTU", 3.0), ("a1C", 2.0)]
 
 
-def test_matrix_that_is_too_wide_is_refused_rather_than_cut(spark, farm):
+def test_matrix_that_is_too_wide_is_refused_rather_than_cut(farm, monkeypatch):
     warehouse = farm(("A1C-M", "o1", 1), ("A1I-M", "o1", 2), ("A2C-M", "o1", 3))
-    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(TooManyLabels):
+    monkeypatch.setattr(matrices, "MAX_SAMPLES", 2)
+    with pytest.raises(TooManyLabels):
         otu_matrix(warehouse, PROD, ["P1"])
 
 
+def test_wide_matrix_holds_every_cell(spark, tables):
+    reads = sparse_reads(0, samples=matrices.PIVOTED_SAMPLES + 50)
+    taxonomy = [(f"OTU{otu:04d}",) for otu in range(reads.shape[1])]
+    warehouse = Warehouse.from_parquet(spark, tables(**farm_study(reads), taxonomy=taxonomy))
+
+    matrix = otu_matrix(warehouse, PROD, ["P1"]).toPandas().set_index("OTU").sort_index()
+
+    assert (matrix.drop(columns=list(RANKS)).to_numpy() == reads.T).all()
+
+
 @pytest.mark.parametrize(
     ("strict", "cells"),
     [(False, {"D1_01F": 4.0, "D1_02F": 6.0}), (True, {"D1_01F": 4.0, "D1_01FF": 1.0})],
@@ -87,7 +104,7 @@ def test_pet_matrix_follows_the_pet_or_strictly_the_visit(spark, tables, strict,
 
 
 def test_site_matrix_equals_a_pandas_pivot(spark, odd):
-    means = "SELECT OTU, right(SampleID, 1) AS Site, avg(Value) AS Mean FROM kept_counts GROUP BY ALL"
+    means = "SELECT OTU, right(SampleID, 1) Site, avg(Value) Mean FROM kept_counts GROUP BY ALL"
     expected = pd.DataFrame(ask(odd, means)).set_index(["OTU", "Site"]).Mean.unstack(fill_value=0)
 
     matrix = otu_site_matrix(spark, odd).drop(*RANKS).toPandas().set_index("OTU").sort_index()

@@ -3,15 +3,19 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from gutlake.crosscheck import statement
+from gutlake.operators import joins
 from gutlake.plans.cohorts import PROD
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing import reruns
 from gutlake.publishing.all_projects import prod_otu_cells_all_projects
-from gutlake.publishing.backfill import backfill
+from gutlake.publishing.audit import audit_matrices
+from gutlake.publishing.backfill import Backfill
 from gutlake.publishing.combine import COMBINED_FOLDER, combine_matrices
 from gutlake.publishing.copies import export_gene_expression_csv, ingest_warehouse_tables
 from gutlake.publishing.definitions import describe_matrix
@@ -22,6 +26,7 @@ from gutlake.publishing.project import (
     publish_project,
     publish_request,
 )
+from gutlake.publishing.queue import publish_queue
 from gutlake.sinks import tables as table_sink
 from gutlake.sinks.matrix_files import write_matrices
 from gutlake.sinks.tables import Destination, publish
@@ -49,7 +54,7 @@ def files(folder: str) -> dict[Path, int]:
 
 @pytest.mark.parametrize(
     ("project", "kind"),
-    [("P1", "Prod"), ("P1", ""), ("P1/..", "prod"), ("P1-B", "pets"), ("P1\n", "prod"), ("", "prod")],
+    [("P1", "Prod"), ("P1", ""), *((project, "pets") for project in ("P1/..", "P1-B", "P1\n", ""))],
 )
 def test_bad_request_is_refused_before_anything_is_read(spark, destination, project, kind):
     with pytest.raises(InvalidRequest):
@@ -73,6 +78,19 @@ def test_request_can_name_its_output_and_database(spark, studies, destination):
     assert pq.read_table(destination.path("projects/otu-data/Both")).num_rows == 2
 
 
+def test_queue_reports_rejections_but_raises_failures(spark, studies, destination):
+    queue = [("P1", "prod", True), ("P1", "Prod", True), ("P1", "pets", True), ("P2", "prod", True)]
+
+    assert tuples(publish_queue(studies(COUNTS), destination, queue)) == [
+        (1, "published", "projects/otu-data/P1", "P1_otu_count", 1),
+        (2, "rejected", None, None, None),
+        (3, "published", "projects/otu-data/P1", "P1_otu_count", 0),
+        (4, "published", "projects/otu-data/P2", "P2_otu_count", 1),
+    ]
+    with pytest.raises(Stop):
+        publish_queue(Warehouse(spark, stop), destination, queue)
+
+
 def test_unportable_type_is_refused_before_writing(spark, destination):
     with pytest.raises(TypeError, match="bigint"):
         publish(spark.range(3), destination.path("numbers"), "numbers")
@@ -117,6 +135,12 @@ def test_rerun_of_all_projects_replaces_rows_and_folders(spark, studies, destina
     assert [path.parent.name for path in files(destination.root)] == ["ProjectFolder=P1"]
 
 
+def test_cells_get_their_ranks_from_a_taxonomy_too_large_to_broadcast(spark, odd, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    published = prod_otu_cells_all_projects(spark, odd).toArrow()
+    assert_same_rows(published, run_sql(odd, statement("prod_otu_cells_all_projects")))
+
+
 def test_backfill_resumes_without_touching_finished_projects(spark, odd, destination):
     warehouse, root = Warehouse.from_parquet(spark, odd), destination.path(MATRIX_FOLDER)
     expected = run_sql(odd, statement("backfill_otu_matrices"))
@@ -126,9 +150,10 @@ def test_backfill_resumes_without_touching_finished_projects(spark, odd, destina
     min(files(root)).write_bytes(b"torn")
     attempt = files(root)
 
-    finished = backfill(warehouse, destination, waves=3, stop_after=1, cells_per_file=2000).count()
+    backfill = Backfill(warehouse, destination, waves=3, cells_per_file=2000)
+    finished = backfill.run(stop_after=1).count()
     rewritten = files(root).items() - attempt.items()
-    manifest = backfill(warehouse, destination, waves=1, cells_per_file=2000)
+    manifest = Backfill(warehouse, destination, waves=1, cells_per_file=2000).run()
 
     assert 0 < finished < expected.num_rows
     assert rewritten and rewritten <= files(root).items()
@@ -141,11 +166,57 @@ def test_backfill_resumes_without_touching_finished_projects(spark, odd, destina
         assert [matrix.column_names[0], *matrix.column_names[-7:]] == ["OTU", *RANKS]
 
 
+def test_resumed_backfill_reads_no_counts_and_a_later_one_finds_new_projects(
+    spark, odd, studies, destination
+):
+    warehouse = Warehouse.from_parquet(spark, odd)
+    Backfill(warehouse, destination, waves=2).run(stop_after=1)
+    only_taxonomy = Warehouse.from_frames(spark, {"taxonomy": warehouse.rows("taxonomy")})
+
+    resumed = set(tuples(Backfill(only_taxonomy, destination).run(), "ProjectID"))
+    later = set(tuples(Backfill(studies(COUNTS), destination, waves=1).run(), "ProjectID"))
+
+    assert resumed == {(row["ProjectID"],) for row in ask(odd, "FROM farm_cells")}
+    assert later == resumed | {("P1",), ("P2",)}
+
+
+def test_backfill_leaves_files_of_another_job_alone(studies, destination):
+    publish_project(studies(COUNTS), destination, "P1", "prod", otu=True)
+    published = files(destination.path(f"{MATRIX_FOLDER}/P1"))
+
+    with pytest.raises(PythonException, match="another job wrote"):
+        Backfill(studies(COUNTS), destination, waves=1).run()
+
+    assert files(destination.path(f"{MATRIX_FOLDER}/P1")) == published
+
+
+def test_audit_tells_current_stale_and_unpublished_matrices_apart(studies, destination):
+    earlier = studies([*COUNTS, ("A1I-M", "o1", 1)])
+    publish_project(earlier, destination, "P1", "prod", otu=True)
+    later = studies([*COUNTS, ("A1C-R", "o1", 60), ("A1C-R", "o2", 5), ("A1J-M", "o2", 5)])
+
+    assert tuples(audit_matrices(earlier, destination)) == [
+        ("P1", 2, 0, 0, 0, "current"),
+        ("P2", 0, 1, 0, 0, "unpublished"),
+    ]
+    assert tuples(audit_matrices(later, destination))[0] == ("P1", 2, 2, 1, 1, "stale")
+
+
+def test_matrix_from_another_tool_is_combined_under_its_folder_name(spark, destination):
+    folder = Path(destination.path(f"{MATRIX_FOLDER}/P8"))
+    folder.mkdir(parents=True)
+    matrix = pa.table({"OTU": ["o1", "o2"], "A8C": [0.0, 3.0], "Genus": ["One", None]})
+    pq.write_table(matrix, folder / "P8.parquet")
+
+    assert tuples(combine_matrices(spark, destination)) == [("o1", 1, 0, 0.0), ("o2", 1, 1, 3.0)]
+    assert tuples(spark.read.parquet(destination.path(COMBINED_FOLDER))) == [("P8", "A8C", "o2", 3)]
+
+
 def test_backfilled_matrix_equals_the_one_published_alone(spark, studies, destination, tmp_path):
     warehouse = studies([*COUNTS, ("A1I-M", "o2", 0), ("A1A-M", "o1", -1)])
     alone = publish_project(warehouse, Destination(str(tmp_path)), "P1", "prod", otu=True)
 
-    backfill(warehouse, destination, waves=1)
+    Backfill(warehouse, destination, waves=1).run()
 
     backfilled = spark.read.parquet(destination.path(f"{MATRIX_FOLDER}/P1"))
     assert backfilled.dtypes == alone.dtypes
@@ -154,7 +225,7 @@ def test_backfilled_matrix_equals_the_one_published_alone(spark, studies, destin
 
 def test_combined_matrices_give_back_every_non_zero_cell(spark, odd, destination):
     warehouse = Warehouse.from_parquet(spark, odd)
-    backfill(warehouse, destination, waves=1, cells_per_file=2000)
+    Backfill(warehouse, destination, waves=1, cells_per_file=2000).run()
     publish_project(warehouse, destination, "P000001", "prod", otu=True)
 
     totals = combine_matrices(spark, destination)
@@ -162,7 +233,8 @@ def test_combined_matrices_give_back_every_non_zero_cell(spark, odd, destination
     non_zero = "SELECT * EXCLUDE (Readings) FROM farm_cells WHERE Value != 0"
     combined = pq.read_table(destination.path(COMBINED_FOLDER))
     assert_same_rows(combined, combined.from_pylist(ask(odd, non_zero)))
-    counted = "SELECT OTU, count(DISTINCT ProjectID), count_if(Value > 0) FROM farm_cells GROUP BY 1"
+    counted = """SELECT OTU, count(DISTINCT ProjectID), count_if(Value > 0)
+        FROM farm_cells GROUP BY OTU"""
     assert tuples(totals, "OTU", "Projects", "FoundIn") == sorted(
         tuple(row.values()) for row in ask(odd, counted)
     )

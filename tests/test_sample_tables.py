@@ -72,6 +72,16 @@ def test_gene_sample_with_and_without_suffix_gives_two_rows(spark, tables):
     assert tuples(table.where("SampleID = 'A1C'"), "IL10") == [(2.5,), (8.0,)]
 
 
+def test_label_is_a_column_only_if_a_complete_sample_has_it(spark, tables):
+    genes = [
+        ("A1C-G", "PL1", None, "Cecum", "Split", 1.0, "g1"),
+        ("A1C-G", None, "A1", None, "Failed", None, "g2"),
+        ("A2C-G", None, "A2", "Cecum", "Unplated", 2.0, "g3"),
+    ]
+    warehouse = Warehouse.from_parquet(spark, tables(geneexpression=genes, histo=SCORES))
+    assert MeasureColumns.discover(warehouse) == MeasureColumns.of(["Split"], ["Villus Height"])
+
+
 def test_labels_never_share_a_column():
     columns = MeasureColumns.of(["Age", "IL 10", "IL10", "MUC2", "il10"], [" ", "IL10_2", "MUC2"])
     assert list(columns.genes.values()) == ["Age_2", "IL10", "IL10_3", "MUC2_x", "il10_4"]

@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from gutlake.operators.filters import one_of
 from gutlake.publishing.copies import extract_counts
 from gutlake.sinks.tables import publish
 from gutlake.sources.database import Database, slice_predicates
 from gutlake.sources.warehouse import SchemaError, Warehouse
-from tests.helpers import raw_table, tuples
+from tests.helpers import executed_plan, raw_table, tuples
 
 NAN, INF = float("nan"), float("inf")
 
@@ -61,8 +62,7 @@ def test_repeated_key_keeps_its_smallest_row_after_numbers_are_cleaned(spark, ta
 
 def test_columns_that_cannot_decide_a_repeat_are_not_read(spark, odd):
     kits = Warehouse.from_parquet(spark, odd).table("kits_prod", "KitID", "ProjectID")
-    plan = kits._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<kitid:string,projectid:string>" in plan
+    assert "ReadSchema: struct<kitid:string,projectid:string>" in executed_plan(kits)
 
 
 def test_tables_can_come_from_a_catalog(spark, odd, destination):
@@ -106,7 +106,8 @@ def derby(spark) -> tuple[str, list[tuple]]:
         return "NULL" if value is None else str(value)
 
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log = "java.io.OutputStream.nullOutputStream"
+    java.lang.System.setProperty("derby.stream.error.method", no_log)
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     sql = connection.createStatement()
     sql.execute(
@@ -129,6 +130,16 @@ def test_database_is_read_whole_in_balanced_slices(spark, derby):
     assert max(sizes) < len(rows) / 4
 
 
+def test_database_answers_a_filter_by_keys_itself(spark, derby):
+    url, _ = derby
+    counts = Warehouse.from_database(spark, Database(url, schema="lab")).rows("otucount")
+
+    chosen = counts.where(one_of("SampleID", {"A2C-M", "it's"}))
+
+    assert "PushedFilters: [*In(SAMPLEID," in executed_plan(chosen)
+    assert chosen.count() == 152
+
+
 def test_extract_reports_control_totals_of_what_it_stored(spark, derby, destination):
     url, rows = derby
     totals = extract_counts(spark, Database(url, schema="lab", slices=3), destination)
