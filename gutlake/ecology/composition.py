@@ -12,9 +12,10 @@ from gutlake.plans.abundance import (
     sample_cells,
     with_shares,
 )
+from gutlake.plans.otu_tables import classified
 from gutlake.quality.sequencing import reagent_contaminants
 from gutlake.sources.schemas import RANKS
-from gutlake.sources.warehouse import Source, open_warehouse
+from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
 
 
@@ -54,23 +55,25 @@ def taxon_rollup(spark: SparkSession, source: Source) -> DataFrame:
     A taxon is named by its whole lineage, because one genus name can lie under several families.
     """
     warehouse = open_warehouse(spark, source)
-    names = [f"coalesce(`{rank}`, '')" for rank in RANKS]
-    lineages = ", ".join(
-        f"'{rank.lower()}', concat_ws(';', {', '.join(names[:depth])})"
-        for depth, rank in enumerate(RANKS, start=1)
+    lineages = _lineages(warehouse)
+    # Lineages are long, so the cells are summed under a number that stands for each.
+    taxa = broadcast_if_small(
+        lineages.drop("OTU").distinct().withColumn("Taxon", F.monotonically_increasing_id())
     )
+    taxa_of_otus = lineages.join(taxa, ["TaxonRank", "Lineage"]).select("OTU", "Taxon")
     # The window leaves the cells partitioned by sample, so the sevenfold rows are never shuffled.
     return (
-        sample_cells(warehouse)
-        .join(warehouse.table("taxonomy"), "OTU")
+        classified(warehouse, sample_cells(warehouse))
         .withColumn("Depth", F.expr("sum(Value) OVER (PARTITION BY SampleID)"))
-        .selectExpr("*", f"stack({len(RANKS)}, {lineages}) AS (TaxonRank, Lineage)")
-        .groupBy("SampleID", "TaxonRank", "Lineage")
+        .join(broadcast_if_small(taxa_of_otus), "OTU")
+        .groupBy("SampleID", "Taxon")
         .agg(
             F.expr("count(*) AS Otus"),
             F.expr("sum(Value) AS Total"),
             F.expr("sum(Value) / max(Depth) AS Share"),
         )
+        .join(taxa, "Taxon")
+        .select("SampleID", "TaxonRank", "Lineage", "Otus", "Total", "Share")
     )
 
 
@@ -116,3 +119,14 @@ def core_otus(spark: SparkSession, source: Source, prevalence: float = 0.25) ->
     return core.selectExpr(
         *habitat, "OTU", "Samples", "FoundIn", "Projects", "Shares / Samples AS MeanShare"
     )
+
+
+def _lineages(warehouse: Warehouse) -> DataFrame:
+    """Seven rows for each known OTU, with its names from the kingdom down to that rank."""
+    names = [F.coalesce(rank, F.lit("")) for rank in RANKS]
+    lineages = (
+        F.concat_ws(";", *names[:depth]).alias(rank.lower())
+        for depth, rank in enumerate(RANKS, start=1)
+    )
+    by_rank = warehouse.table("taxonomy").select("OTU", *lineages)
+    return by_rank.unpivot("OTU", None, "TaxonRank", "Lineage")

@@ -23,10 +23,7 @@ def smallest_row_per_key(frame: DataFrame, key: str, columns: Sequence[str]) ->
 
 
 def earliest(column: str, order: str = "UniqueKey") -> Column:
-    """Aggregate to ``(key, value)``: the non-null value with the smallest ``order``, then value.
-
-    The minimum of such pairs is again such a pair, so finer groups can be rolled up.
-    """
+    """Aggregate to ``(key, value)``: the non-null value with the smallest ``order``, then value."""
     pair = f"named_struct('key', {order}, 'value', {quoted(column)})"
     return F.expr(f"min(CASE WHEN {quoted(column)} IS NOT NULL THEN {pair} END)")
 

@@ -21,7 +21,7 @@ def sorted_labels(frame: DataFrame, column: str, limit: int | None = None) -> li
     limit = limit or int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = frame.select(column).dropna().distinct().orderBy(column).limit(limit + 1).collect()
     if len(found) > limit:
-        raise TooManyLabels(f"{column} has more than {limit} distinct values; use the long form")
+        raise TooManyLabels(f"{column} has more than the {limit} distinct values that can be held")
     return [row[0] for row in found]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import sample_of
-from gutlake.operators.keys import earliest, first_non_null
+from gutlake.operators.keys import first_non_null
 from gutlake.operators.reshape import sorted_labels
 from gutlake.operators.sets import union_all
 from gutlake.sources.warehouse import Warehouse
@@ -61,46 +61,35 @@ def sample_attributes(rows: DataFrame, assay: Assay, *more: Column) -> DataFrame
     return per_sample.agg(*map(first_non_null, assay.attributes), *more)
 
 
+def first_readings(rows: DataFrame) -> DataFrame:
+    """The ``Value`` that counts for each ``RawSampleID`` and ``Label`` that has one."""
+    measured = rows.dropna(subset=["RawSampleID", "Label", "Value"])
+    return measured.groupBy("RawSampleID", "Label").agg(first_non_null("Value"))
+
+
 def specimen_readings(warehouse: Warehouse, assay: Assay) -> DataFrame:
     """``SampleID``, ``Label`` and the first finite ``Value``, for IDs with the assay's suffix."""
-    return (
-        readings(warehouse, assay, finite=True)
-        .where(F.col("RawSampleID").endswith(f"-{assay.letter}"))
-        .dropna(subset=["Label", "Value"])
-        .groupBy(sample_of("RawSampleID").alias("SampleID"), "Label")
-        .agg(first_non_null("Value"))
-    )
+    rows = readings(warehouse, assay, finite=True)
+    agreed = first_readings(rows.where(F.col("RawSampleID").endswith(f"-{assay.letter}")))
+    return agreed.select(sample_of("RawSampleID").alias("SampleID"), "Label", "Value")
 
 
-def assay_samples(rows: DataFrame, assay: Assay) -> DataFrame:
-    """One row per sample: first attributes, smallest ``UniqueKey`` and sorted ``Measurements``.
+def measured_samples(rows: DataFrame, assay: Assay) -> DataFrame:
+    """The samples with readings: first attributes, least ``UniqueKey``, sorted ``Measurements``.
 
     Rows are reduced per label first, so the list of a sample with any number of rows is no longer
     than the panel of labels.
     """
-    per_label = (
-        rows.where("RawSampleID IS NOT NULL")
-        .groupBy("RawSampleID", "Label")
-        .agg(
-            *(earliest(name).alias(name) for name in assay.attributes),
-            F.expr("min(UniqueKey) AS UniqueKey"),
-            first_non_null("Value"),
-        )
-    )
-    return per_label.groupBy("RawSampleID").agg(
-        *(F.expr(f"min({name}).value AS {name}") for name in assay.attributes),
-        F.expr("min(UniqueKey) AS UniqueKey"),
-        F.expr(
-            "sort_array(collect_list(named_struct('label', Label, 'value', Value)) "
-            "FILTER (WHERE Label IS NOT NULL AND Value IS NOT NULL)) AS Measurements"
-        ),
-    )
+    listed = "sort_array(collect_list(named_struct('label', Label, 'value', Value)))"
+    # Lists don't shrink by being started before the shuffle, so they are made after it.
+    per_sample = first_readings(rows).repartition("RawSampleID").groupBy("RawSampleID")
+    attributes = sample_attributes(rows, assay, F.expr("min(UniqueKey) AS UniqueKey"))
+    return attributes.join(per_sample.agg(F.expr(f"{listed} AS Measurements")), "RawSampleID")
 
 
 def complete_samples(rows: DataFrame, assay: Assay) -> DataFrame:
     """The samples that are published: those with every attribute and some measurement."""
-    samples = assay_samples(rows, assay)
-    return samples.dropna(subset=list(assay.attributes)).where("size(Measurements) > 0")
+    return measured_samples(rows, assay).dropna(subset=list(assay.attributes))
 
 
 def published_labels(warehouse: Warehouse, *assays: Assay) -> list[list[str]]:

@@ -16,9 +16,9 @@ from gutlake.plans.cohorts import PETS, PROD, Kind
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing.project import MATRIX_FOLDER
 from gutlake.sinks.matrix_files import CELLS_PER_FILE, MATRIX_SUMMARY, write_matrices
-from gutlake.sinks.tables import Destination, write_partitioned
+from gutlake.sinks.tables import Destination
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
-from gutlake.storage import exists, write_marker
+from gutlake.storage import children, exists, write_marker
 
 MANIFEST_FOLDER, STAGING_FOLDER = "projects/otu-manifest", "projects/otu-staging"
 STAGED_COLUMNS = "ProjectID string, SampleID string, OTU string, Value double, Wave int"
@@ -40,14 +40,15 @@ class Backfill:
         ``stop_after`` ends the run after so many waves, for instance to fit a maintenance window.
         Returns the manifest.
         """
-        waves = self._open_waves()
+        staged = self._latest_staging()
+        waves = [] if staged is None else self._open_waves(staged)
         if not waves:
-            self._stage()
-            waves = self._open_waves()
+            staged = self._stage()
+            waves = self._open_waves(staged)
         taxonomy = broadcast_if_small(self.warehouse.table("taxonomy"))
         root, manifest = map(self.destination.path, (MATRIX_FOLDER, MANIFEST_FOLDER))
         for wave in waves[:stop_after]:
-            cells = self._staged().where(F.col("Wave") == wave)
+            cells = staged.where(F.col("Wave") == wave)
             written = write_matrices(cells, taxonomy, root, self.cells_per_file)
             self._unfinished(written).write.mode("append").parquet(manifest)
         return self.manifest()
@@ -59,29 +60,33 @@ class Backfill:
             return spark.createDataFrame([], MATRIX_SUMMARY).limit(0)
         return spark.read.schema(MATRIX_SUMMARY).parquet(path)
 
-    def _stage(self) -> None:
+    def _stage(self) -> DataFrame:
+        spark, path = self.warehouse.spark, self._staging_folder(later=1)
         cells = self._unfinished(project_cells(self.warehouse, self.kind))
         wave = F.pmod(F.xxhash64("ProjectID"), self.waves).alias("Wave")
         staged = cells.select("ProjectID", "SampleID", "OTU", "Value", wave)
-        write_partitioned(staged, self._staging, "Wave")
-        write_marker(self.warehouse.spark, f"{self._staging}/_STAGED")
-
-    def _open_waves(self) -> list[int]:
-        if not exists(self.warehouse.spark, f"{self._staging}/_STAGED"):
-            return []
-        projects = self._staged().select("ProjectID", "Wave").distinct()
+        staged.write.partitionBy("Wave").parquet(path)
+        write_marker(spark, f"{path}/_STAGED")
+        return spark.read.schema(STAGED_COLUMNS).parquet(path)
+
+    def _latest_staging(self) -> DataFrame | None:
+        spark, path = self.warehouse.spark, self._staging_folder()
+        is_whole = exists(spark, f"{path}/_STAGED")
+        return spark.read.schema(STAGED_COLUMNS).parquet(path) if is_whole else None
+
+    def _staging_folder(self, later: int = 0) -> str:
+        """Every staging has a numbered folder of its own; this is the latest or a later one."""
+        parent = self.destination.path(f"{STAGING_FOLDER}/{self.kind.name}")
+        latest = max(map(int, children(self.warehouse.spark, parent)), default=0)
+        return f"{parent}/{latest + later}"
+
+    def _open_waves(self, staged: DataFrame) -> list[int]:
+        projects = staged.select("ProjectID", "Wave").distinct()
         return sorted_labels(self._unfinished(projects), "Wave")
 
     def _unfinished(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.manifest().select("ProjectID"), "ProjectID", "left_anti")
 
-    def _staged(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(STAGED_COLUMNS).parquet(self._staging)
-
-    @property
-    def _staging(self) -> str:
-        return self.destination.path(f"{STAGING_FOLDER}/{self.kind.name}")
-
 
 def backfill_otu_matrices(
     spark: SparkSession, source: Source, destination: Destination | None = None, sittings: int = 2

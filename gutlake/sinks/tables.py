@@ -71,11 +71,13 @@ def write_partitioned(frame: DataFrame, path: str, column: str, keep_others: boo
 
 
 def by_project(frame: DataFrame, project: str = "ProjectID") -> DataFrame:
-    """Give the rows their project's folder, and bring those of a folder together for writing.
+    """Give rows with a ``SampleID`` their project's folder, and arrange them for writing.
 
-    Rebalancing gives a small project one file and lets many tasks share a large one.
+    Ranges give a small project one or two files and let many tasks share a large one. Rebalancing
+    would cut any oversized partition across all its projects, and multiply their files.
     """
-    return frame.withColumn(PROJECT_FOLDER, folder_name(project)).hint("rebalance", PROJECT_FOLDER)
+    placed = frame.withColumn(PROJECT_FOLDER, folder_name(project))
+    return placed.repartitionByRange(PROJECT_FOLDER, "SampleID")
 
 
 def write_by_project(frame: DataFrame, path: str, keep_others: bool = False) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import stem
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.keys import earliest
 from gutlake.operators.sets import union_all
 from gutlake.plans.assays import ASSAY_LETTERS
@@ -75,7 +76,7 @@ def track_project_progress(sequenced: DataFrame, warehouse: Warehouse, folder: s
         "LatestRun string"
     )
     table = UpsertTable(sequenced.sparkSession, f"{folder}/projects", columns, ["ProjectID"])
-    animals = materialize(cohort(warehouse, PROD))
+    animals = broadcast_if_small(cohort(warehouse, PROD))
     registered = materialize(animals.groupBy("ProjectID").agg(F.expr("count(*) AS Registered")))
     nothing_yet = "0L Sequenced", "0L Samples", "0L Runs", "string(NULL) LatestRun"
     table.upsert(registered.selectExpr("*", *nothing_yet), version=0)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import assign_projects, classified, tally, usable_counts
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.storage import materialize
 from gutlake.streaming.jobs import RunningJob, append_stream, upsert_stream
 
 
@@ -20,7 +20,7 @@ def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) ->
     """
     columns = "ProjectID string, SampleID string, OTU string, Value double, Readings bigint"
     table = UpsertTable(counts.sparkSession, f"{folder}/cells", columns, ["SampleID", "OTU"])
-    animals = materialize(cohort(warehouse, PROD))
+    animals = broadcast_if_small(cohort(warehouse, PROD))
 
     def place(cells: DataFrame) -> DataFrame:
         return assign_projects(classified(warehouse, cells), animals, PROD)
