@@ -1,4 +1,4 @@
-"""Publish a project or run a job from a scheduler or from ``spark-submit``."""
+"""Publish a project, run a job or follow a stream, from a scheduler or a shell."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from gutlake.session import start_session
 from gutlake.sinks.tables import Destination
 from gutlake.sources.database import Database
 from gutlake.sources.warehouse import Warehouse
+from gutlake.streaming.catalog import STREAMS, start_stream
 
 # The JDBC properties that are read from the environment, to keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "GUTLAKE_JDBC_USER", "password": "GUTLAKE_JDBC_PASSWORD"}
@@ -47,6 +48,16 @@ def _run(options: argparse.Namespace) -> None:
         print(f"{options.job}: written to {path}")
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark = start_session(f"gutlake {options.stream}")
+    folder = Destination(options.output).path(f"streams/{options.stream}")
+    with start_stream(options.stream, _warehouse(spark, options), options.landing, folder) as job:
+        job.catch_up()
+        print(f"{options.stream}: caught up, {job.table.read().count()} rows in {job.table.folder}")
+        if not options.once:
+            spark.streams.awaitAnyTermination()
+
+
 def _list(options: argparse.Namespace) -> None:
     for area, jobs in AREAS.items():
         print(area)
@@ -89,5 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[places], help="run a job on the whole warehouse")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.set_defaults(command=_run)
+    stream = commands.add_parser("stream", parents=[places], help="keep a table current")
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="has a folder of arrivals per table")
+    stream.add_argument("--once", action="store_true", help="stop after catching up")
+    stream.set_defaults(command=_stream)
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list)
     return parser

@@ -40,7 +40,7 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """An inner or left join in which null keys match and hot keys of ``rows`` use many tasks.
 
@@ -49,8 +49,8 @@ def salted_join(
     """
     key = F.struct(*keys)
     counts = rows.groupBy(F.xxhash64(key).alias("digest")).count()
-    hottest = counts.where(F.col("count") > hot_key_rows).orderBy(F.desc("count")).limit(HOT_KEYS)
-    digests = [row.digest for row in hottest.collect()]
+    hot = counts.where(F.col("count") > (hot_key_rows or HOT_KEY_ROWS))
+    digests = [row.digest for row in hot.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
     left, right, on = rows.withColumn("_key", key), other.withColumn("_key", key), ["_key"]
     if digests:
         is_hot = F.xxhash64("_key").isin(digests)

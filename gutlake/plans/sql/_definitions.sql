@@ -11,7 +11,8 @@ clean_visits AS (
 ),
 clean_microbiome AS (
     SELECT DISTINCT ON (sampleid) sampleid, animalid, runid, samplelocation,
-           if(isnan(alphashannon), NULL, alphashannon) AS shannon, if(isnan(alphaobserved), NULL, alphaobserved) AS observed
+           if(isnan(alphashannon), NULL, alphashannon) AS shannon,
+           if(isnan(alphaobserved), NULL, alphaobserved) AS observed
     FROM microbiome ORDER BY ALL NULLS FIRST
 ),
 finite_microbiome AS (
@@ -98,7 +99,8 @@ pet_samples AS (
 
 -- The counts that are published.
 all_counts AS (
-    SELECT sampleid AS SampleID, otu AS OTU, if(isnan(value), NULL, value) AS Value, uniquekey AS UniqueKey
+    SELECT sampleid AS SampleID, otu AS OTU, if(isnan(value), NULL, value) AS Value,
+           uniquekey AS UniqueKey
     FROM otucount
 ),
 kept_counts AS (

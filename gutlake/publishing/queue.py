@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from gutlake.plans.cohorts import PROD
+from gutlake.plans.sample_tables import MeasureColumns
 from gutlake.publishing.project import InvalidRequest, Request, publish_request
 from gutlake.session import concurrently
 from gutlake.sinks.tables import Destination
@@ -29,8 +31,12 @@ def publish_queue(
         else:
             by_table.setdefault(request.table.lower(), []).append((number, request))
 
+    accepted = [request for requests in by_table.values() for _, request in requests]
+    needs_measures = any(request.kind == PROD.name and not request.otu for request in accepted)
+    measures = MeasureColumns.discover(warehouse) if needs_measures else None
+
     def run(number: int, request: Request) -> tuple:
-        rows = publish_request(warehouse, destination, request).count()
+        rows = publish_request(warehouse, destination, request, measures).count()
         return number, "published", request.folder, request.table, rows
 
     def run_in_turn(requests: list[tuple[int, Request]]) -> list[tuple]:

@@ -12,7 +12,8 @@ WITH without_nan AS (
     UNION ALL
     SELECT 'microbiome', sampleid, to_json(t)
     FROM (SELECT * REPLACE (if(isnan(alphashannon), NULL, alphashannon) AS alphashannon,
-                            if(isnan(alphaobserved), NULL, alphaobserved) AS alphaobserved) FROM microbiome) t
+                            if(isnan(alphaobserved), NULL, alphaobserved) AS alphaobserved)
+          FROM microbiome) t
     UNION ALL
     SELECT 'histo', uniquekey, to_json(t)
     FROM (SELECT * REPLACE (if(isnan(value), NULL, value) AS value) FROM histo) t
@@ -35,7 +36,8 @@ fields AS (
 ),
 per_column AS (
     SELECT TableName, KeyValue, name, place, count(*) AS RowCount,
-           count(DISTINCT record) AS Versions, count(DISTINCT json_extract(record, name)) AS variants
+           count(DISTINCT record) AS Versions,
+           count(DISTINCT json_extract(record, name)) AS variants
     FROM fields
     GROUP BY ALL
 )

@@ -14,7 +14,7 @@ from gutlake.plans.cohorts import PROD, cohort
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
 from gutlake.storage import materialize
-from gutlake.streaming.jobs import RunningJob, upsert_stream
+from gutlake.streaming.jobs import RunningJob, first_sightings, upsert_stream
 
 
 def keep_gene_readings_current(rows: DataFrame, folder: str) -> RunningJob:
@@ -85,8 +85,7 @@ def track_project_progress(sequenced: DataFrame, warehouse: Warehouse, folder: s
         "ProjectID", "stack(3, 'animal', AnimalID, 'sample', SampleID, 'run', RunID) (Thing, Name)"
     )
     progress = (
-        sightings.dropna()
-        .dropDuplicates()
+        first_sightings(sightings.dropna())
         .groupBy("ProjectID")
         .agg(
             F.expr("count_if(Thing = 'animal') AS Sequenced"),

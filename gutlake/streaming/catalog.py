@@ -1,0 +1,34 @@
+"""The streaming jobs by name, each wired to the tables that it follows."""
+
+from gutlake.plans.assays import ASSAY_LETTERS
+from gutlake.sources.warehouse import Warehouse
+from gutlake.streaming.assays import keep_gene_readings_current, pair_assays, track_project_progress
+from gutlake.streaming.counts import keep_cells_current, take_in_counts
+from gutlake.streaming.jobs import RunningJob, arrivals
+
+# The tables whose arriving files each job reads.
+STREAMS = {
+    "otu_cells": ("otucount",),
+    "count_intake": ("otucount",),
+    "gene_readings": ("geneexpression",),
+    "assay_pairing": tuple(ASSAY_LETTERS),
+    "project_progress": ("microbiome",),
+}
+
+
+def start_stream(name: str, warehouse: Warehouse, landing: str, folder: str) -> RunningJob:
+    """Start or resume a job in ``folder`` on the files that land in ``<landing>/<table>``."""
+    streams = {
+        table: arrivals(warehouse.spark, table, f"{landing}/{table}") for table in STREAMS[name]
+    }
+    match name:
+        case "otu_cells":
+            return keep_cells_current(streams["otucount"], warehouse, folder)
+        case "count_intake":
+            return take_in_counts(streams["otucount"], folder)
+        case "gene_readings":
+            return keep_gene_readings_current(streams["geneexpression"], folder)
+        case "assay_pairing":
+            return pair_assays(streams, folder)
+        case "project_progress":
+            return track_project_progress(streams["microbiome"], warehouse, folder)

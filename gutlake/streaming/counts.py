@@ -9,7 +9,7 @@ from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import assign_projects, classified, tally, usable_counts
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.streaming.jobs import RunningJob, append_stream, upsert_stream
+from gutlake.streaming.jobs import RunningJob, append_stream, first_sightings, upsert_stream
 
 
 def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) -> RunningJob:
@@ -39,7 +39,7 @@ def take_in_counts(counts: DataFrame, folder: str) -> RunningJob:
     accepted = counts.where(valid)
     # Every row is an event, and a valid row that was never seen before is a second one.
     events = counts.withColumn("Event", F.when(valid, "valid").otherwise("rejected")).unionByName(
-        accepted.dropDuplicates().withColumn("Event", F.lit("new"))
+        first_sightings(accepted).withColumn("Event", F.lit("new"))
     )
     totals = events.groupBy(F.col("SampleID").alias("RawSampleID")).agg(
         F.expr("count_if(Event != 'new') AS RowCount"),

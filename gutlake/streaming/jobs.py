@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BYTES_PER_BATCH = 8 << 30
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -49,7 +52,7 @@ class RunningJob:
 
 
 def arrivals(
-    spark: SparkSession, table: str, folder: str, bytes_per_batch: int = 8 << 30
+    spark: SparkSession, table: str, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The rows of a warehouse table as a stream, from Parquet files that land under ``folder``."""
     declared = TABLES[table]
@@ -58,6 +61,21 @@ def arrivals(
     return conform(reader.parquet(folder, recursiveFileLookup=True), declared)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The rows of a stream that equal no earlier one.
+
+    Unlike in a batch, Spark removes no copies before the shuffle, and all copies of a row would go
+    through one task. Every task therefore thins out its own first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def upsert_stream(
     updates: DataFrame, table: UpsertTable, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> StreamingQuery:

@@ -3,7 +3,7 @@ import pytest
 
 from gutlake.cli import main
 from gutlake.jobs import JOBS
-from tests.helpers import given_tables
+from tests.helpers import given_tables, raw_table
 
 
 def test_publish_command_writes_and_registers_a_project(spark, tmp_path, capsys):
@@ -31,6 +31,19 @@ def test_run_command_puts_everything_under_the_output_root(spark, tmp_path, job,
     assert pq.read_table(tmp_path / folder).num_rows > 0
 
 
+def test_stream_command_resumes_where_it_stopped(spark, tmp_path, capsys):
+    landing = tmp_path / "landing" / "geneexpression"
+    landing.mkdir(parents=True)
+    places = ["--parquet", "none", "--landing", str(landing.parent), "--output", str(tmp_path)]
+    for rows, gene in enumerate(["IL10", "MUC2"], start=1):
+        reading = ("A1C-G", None, None, None, gene, 1.0, "k")
+        pq.write_table(raw_table("geneexpression", [reading]), landing / f"{gene}.parquet")
+
+        main(["stream", "gene_readings", "--once", *places])
+
+        assert f"caught up, {rows} rows" in capsys.readouterr().out
+
+
 def test_jobs_command_says_what_each_job_does(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()

@@ -1,24 +1,55 @@
 """Every job whose result SQL can state returns exactly the rows of that statement."""
 
+from contextlib import contextmanager, nullcontext
+
 import pytest
 
 from gutlake.crosscheck import PACKAGE, statement
 from gutlake.jobs import JOBS
+from gutlake.operators import filters, joins, ranking
+from gutlake.plans import otu_matrix
 from gutlake.session import concurrently
-from tests.helpers import assert_same_rows, executed_plan, given_tables, run_sql, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    executed_plan,
+    given_tables,
+    run_sql,
+    settings,
+    write_tables,
+)
+from tests.odd_tables import odd_tables
 
 STATED = sorted(path.stem for path in PACKAGE.glob("*/sql/[a-z]*.sql"))
 
 
-@pytest.fixture(scope="module", params=["given", "odd", "empty"])
-def folder(request, odd, tmp_path_factory) -> str:
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"))
-    return odd if request.param == "odd" else given_tables("sf0.001")
+@pytest.fixture(scope="module", params=["given", "odd", "empty", "as if huge"])
+def case(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folder(case, odd, tmp_path_factory) -> str:
+    if case in ("given", "odd"):
+        return odd if case == "odd" else given_tables("sf0.001")
+    rows = {} if case == "empty" else odd_tables(seed=2)
+    return write_tables(tmp_path_factory.mktemp("warehouse"), **rows)
+
+
+@contextmanager
+def as_if_huge(spark):
+    """Make the jobs salt, slice and shuffle as they do where nothing is small."""
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, no_broadcast):
+        patch.setattr(filters, "LISTED_KEYS", 1)
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 2)
+        patch.setattr(ranking, "ROWS_PER_WINDOW", 1)
+        patch.setattr(otu_matrix, "PIVOTED_SAMPLES", 1)
+        yield
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, folder) -> dict:
+def outcomes(spark, case, folder) -> dict:
     """The rows and the executed plan of each job, or its error. The jobs run side by side."""
 
     def run(job):
@@ -28,7 +59,8 @@ def outcomes(spark, folder) -> dict:
         except Exception as error:
             return error
 
-    return dict(zip(JOBS, concurrently(spark, run, JOBS.values())))
+    with as_if_huge(spark) if case == "as if huge" else nullcontext():
+        return dict(zip(JOBS, concurrently(spark, run, JOBS.values())))
 
 
 def outcome(outcomes: dict, name: str) -> tuple:
