@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gutlake.operators.arrow import first, flatten, owners
 from gutlake.operators.graph import connected_components
-from gutlake.operators.joins import with_group_totals
+from gutlake.operators.joins import broadcast_if_small, with_group_totals
 from gutlake.operators.ranking import numbered
 from gutlake.plans.abundance import sample_cells
 from gutlake.session import task_count
@@ -40,9 +40,10 @@ def shared_samples(
     samples = found.select("SampleID").distinct().count()
     shards = min(tasks, 1 + samples // samples_per_shard)
     common = found.groupBy("OTU").count().where(F.col("count") >= min_shared)
-    otus = materialize(numbered(common, [], ["OTU"]).select("OTU", "Position", "count"))
+    otus = broadcast_if_small(numbered(common, [], ["OTU"]).select("OTU", "Position", "count"))
     strips = (
         found.join(otus, "OTU")
+        .repartition("SampleID")
         .groupBy("SampleID", F.expr(f"Position div {width} AS Block"))
         .agg(F.expr(f"collect_list(int(Position % {width})) AS Slots"))
     )
@@ -60,7 +61,7 @@ def shared_samples(
     tile = ["BlockA", "BlockB", "Shard"]
     return (
         strips.toDF("SampleID", "BlockA", "SlotsA")
-        .join(strips.toDF("SampleID", "BlockB", "SlotsB"), "SampleID")
+        .join(strips.toDF("SampleID", "BlockB", "SlotsB").hint("merge"), "SampleID")
         .where("BlockA <= BlockB")
         .withColumn("Shard", F.pmod(F.xxhash64("SampleID"), shards))
         .drop("SampleID")

@@ -74,8 +74,8 @@ def _similar_sets(samples: DataFrame, threshold: float, block_size: int) -> Data
     )
     candidates = _colliding(materialize(bands), block_size).select("MemberA", "MemberB").distinct()
     return (
-        candidates.join(sets.toDF("DigestA", "MemberA", "OtusA"), "MemberA")
-        .join(sets.toDF("DigestB", "MemberB", "OtusB"), "MemberB")
+        candidates.join(sets.toDF("DigestA", "MemberA", "OtusA").hint("merge"), "MemberA")
+        .join(sets.toDF("DigestB", "MemberB", "OtusB").hint("merge"), "MemberB")
         .selectExpr(
             "DigestA",
             "DigestB",

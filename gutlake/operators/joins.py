@@ -44,21 +44,20 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which null keys match and hot keys of ``rows`` use many tasks.
 
-    The rows of a hot key are dealt out over salts by their content, and only the partners of hot
-    keys are copied to every salt. Without hot keys this is a plain join.
+    If ``other`` is small, it is broadcast. Otherwise the rows of a hot key are dealt out over salts
+    by their content, and only the partners of hot keys are copied to every salt.
     """
-    key = F.struct(*keys)
-    counts = rows.groupBy(F.xxhash64(key).alias("digest")).count()
+    other, key = materialize(other), F.struct(*keys)
+    left, right = rows.withColumn("_key", key), other.withColumn("_key", key).drop(*keys)
+    if fits_broadcast(other):
+        return left.join(F.broadcast(right), "_key", how).drop("_key")
+    counts = left.groupBy(F.xxhash64("_key").alias("digest")).count()
     hot = counts.where(F.col("count") > (hot_key_rows or HOT_KEY_ROWS))
     digests = [row.digest for row in hot.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
-    left, right, on = rows.withColumn("_key", key), other.withColumn("_key", key), ["_key"]
-    if digests:
-        is_hot = F.xxhash64("_key").isin(digests)
-        salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
-        left = left.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        on.append("_salt")
-    return left.join(right.drop(*keys), on, how).drop(*on)
+    salts = F.when(F.xxhash64("_key").isin(digests), task_count(rows.sparkSession)).otherwise(1)
+    left = left.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

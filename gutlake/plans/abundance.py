@@ -71,6 +71,7 @@ def sample_vectors(warehouse: Warehouse) -> DataFrame:
 
 def on_farms(warehouse: Warehouse, samples: DataFrame, *columns: str) -> DataFrame:
     """The rows of production samples, with ``Site``, animal, project and more of their columns."""
-    animals = members(warehouse, PROD, "AnimalID", *columns)
+    # The samples are already partitioned by animal, so a broadcast would save nothing.
+    animals = members(warehouse, PROD, "AnimalID", *columns).hint("merge")
     placed = samples.withColumnRenamed("Donor", "AnimalID").join(animals, "AnimalID")
     return placed.withColumn("Site", site_of("SampleID"))

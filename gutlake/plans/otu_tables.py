@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed, sample_of, sampling_of
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.sets import union_all
 from gutlake.plans.cohorts import KINDS, PETS, Kind, as_each_kind, cohort, members
 from gutlake.sources.warehouse import Warehouse
@@ -44,7 +45,8 @@ def project_cells(warehouse: Warehouse, kind: Kind, counts: DataFrame | None = N
     """The cells of classified OTUs for all projects of a kind, from all counts or ``counts``."""
     counts = warehouse.rows("otucount") if counts is None else counts
     cells = classified(warehouse, tally(usable_counts(counts)))
-    return assign_projects(cells, cohort(warehouse, kind), kind).select(*CELL_COLUMNS, "Sum")
+    animals = broadcast_if_small(cohort(warehouse, kind))
+    return assign_projects(cells, animals, kind).select(*CELL_COLUMNS, "Sum")
 
 
 def project_samples(warehouse: Warehouse) -> DataFrame:
@@ -60,8 +62,9 @@ def project_samples(warehouse: Warehouse) -> DataFrame:
 def visit_cells(warehouse: Warehouse) -> DataFrame:
     """Pet cells that go only to the project whose visit gave the sample."""
     cells = classified(warehouse, tally(usable_counts(warehouse.rows("otucount"))))
+    visits = broadcast_if_small(members(warehouse, PETS, "AnimalSampleID", "AnimalID"))
     return (
         cells.withColumn("AnimalSampleID", sampling_of("SampleID"))
-        .join(members(warehouse, PETS, "AnimalSampleID", "AnimalID"), "AnimalSampleID")
+        .join(visits, "AnimalSampleID")
         .select("ProjectID", "AnimalSampleID", "AnimalID", "SampleID", "OTU", "Value")
     )

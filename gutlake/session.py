@@ -11,8 +11,12 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Counts take ten bytes a row in Parquet; larger splits would make their first average spill.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Split a hot join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that work in passes or batches would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark free a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

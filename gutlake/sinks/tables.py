@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gutlake.functions.names import folder_name, quoted
+from gutlake.session import task_count
 from gutlake.storage import fresh_folder, qualified
 
 # The column types that every reader of a project's table understands.
@@ -77,7 +78,7 @@ def by_project(frame: DataFrame, project: str = "ProjectID") -> DataFrame:
     would cut any oversized partition across all its projects, and multiply their files.
     """
     placed = frame.withColumn(PROJECT_FOLDER, folder_name(project))
-    return placed.repartitionByRange(PROJECT_FOLDER, "SampleID")
+    return placed.repartitionByRange(task_count(frame.sparkSession), PROJECT_FOLDER, "SampleID")
 
 
 def write_by_project(frame: DataFrame, path: str, keep_others: bool = False) -> None:

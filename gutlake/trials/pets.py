@@ -23,10 +23,9 @@ def pet_community_turnover(spark: SparkSession, source: Source) -> DataFrame:
         SampleID, bigint(SampleTime) AS Visit, map_from_arrays(Otus, Values) AS Cells,
         aggregate(Values, 0D, (total, value) -> total + value) AS Depth)"""
     series = numbered(samples, ["AnimalID"], ["SampleTime", "SampleID"])
-    steps = series.selectExpr("AnimalID", "Position", f"{sample} AS Now").join(
-        series.selectExpr("AnimalID", "Position + 1 AS Position", f"{sample} AS Previous"),
-        ["AnimalID", "Position"],
-    )
+    now = series.selectExpr("AnimalID", "Position", f"{sample} AS Now")
+    previous = series.selectExpr("AnimalID", "Position + 1 AS Position", f"{sample} AS Previous")
+    steps = now.join(previous.hint("merge"), ["AnimalID", "Position"])
     overlaps = """array_compact(map_values(map_zip_with(Now.Cells, Previous.Cells,
         (otu, a, b) -> if(a + b IS NULL, NULL, least(a / Now.Depth, b / Previous.Depth)))))"""
     return steps.selectExpr("*", f"{overlaps} AS Common").selectExpr(

@@ -94,7 +94,7 @@ def bootstrap_diversity_effect(
     tail = int(0.025 * resamples)
     return (
         arms.where(f"TreatmentNumber > {CONTROL}")
-        .join(controls, site)
+        .join(controls.hint("merge"), site)
         .withColumn("Effects", F.zip_with("Means", "ControlMeans", lambda own, other: own - other))
         .withColumn("Resampled", F.sort_array(F.slice("Effects", 2, resamples)))
         .selectExpr(

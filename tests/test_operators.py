@@ -46,7 +46,11 @@ def test_medians_are_exact_for_odd_even_and_tied_groups(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_null_safe_join_and_divides_the_hot_key(spark, how):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_salted_join_equals_a_null_safe_join_and_divides_the_hot_key(
+    spark, monkeypatch, how, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = spark.range(2000).selectExpr("if(id % 10 = 0, id, NULL) AS key", "id")
     partners = [(None, "a"), (None, "b"), (10, "c"), (5, "d")]
     other = spark.createDataFrame(partners, "key long, name string")
