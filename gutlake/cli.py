@@ -14,7 +14,7 @@ from gutlake.session import start_session
 from gutlake.sinks.tables import Destination
 from gutlake.sources.database import Database
 from gutlake.sources.warehouse import Warehouse
-from gutlake.streaming.catalog import STREAMS, start_stream
+from gutlake.streaming.jobs import STREAMS, start_stream
 
 # The JDBC properties that are read from the environment, to keep them off the command line.
 CREDENTIAL_VARIABLES = {"user": "GUTLAKE_JDBC_USER", "password": "GUTLAKE_JDBC_PASSWORD"}
@@ -38,13 +38,18 @@ def _publish(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, spark = JOBS[options.job], start_session(f"gutlake {options.job}")
-    destination = Destination(options.output, options.database)
-    if "destination" in inspect.signature(job).parameters:
-        job(spark, _warehouse(spark, options), destination).show()
+    job, destination = JOBS[options.job], Destination(options.output, options.database)
+    parameters = inspect.signature(job).parameters
+    if options.projects and "projects" not in parameters:
+        raise InvalidRequest(f"{options.job} always covers all projects")
+    scope = {"projects": options.projects} if options.projects else {}
+    spark = start_session(f"gutlake {options.job}")
+    warehouse = _warehouse(spark, options)
+    if "destination" in parameters:
+        job(spark, warehouse, destination, **scope).show()
     else:
         path = destination.path(f"results/{options.job}")
-        job(spark, _warehouse(spark, options)).write.mode("overwrite").parquet(path)
+        job(spark, warehouse, **scope).write.mode("overwrite").parquet(path)
         print(f"{options.job}: written to {path}")
 
 
@@ -59,10 +64,10 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
+    lines = []
     for area, jobs in AREAS.items():
-        print(area)
-        for job in jobs:
-            print(f"  {job.__name__:36}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [area, *(f"  {job.__name__:36}{job.__doc__.splitlines()[0]}" for job in jobs)]
+    print("\n".join(lines))
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -97,8 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--name", help="the name of the output, by default the first project")
     publish.add_argument("--strict", action="store_true", help="omit visits for other projects")
     publish.set_defaults(command=_publish)
-    run = commands.add_parser("run", parents=[places], help="run a job on the whole warehouse")
+    run = commands.add_parser("run", parents=[places], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--projects", nargs="+", help="for jobs that can be limited to some projects")
     run.set_defaults(command=_run)
     stream = commands.add_parser("stream", parents=[places], help="keep a table current")
     stream.add_argument("stream", choices=STREAMS)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gutlake.functions.ids import stem
 from gutlake.operators.joins import broadcast_if_small
@@ -13,8 +14,8 @@ from gutlake.plans.assays import ASSAY_LETTERS
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.storage import materialize
-from gutlake.streaming.jobs import RunningJob, first_sightings, upsert_stream
+from gutlake.storage import materialize, write_marker
+from gutlake.streaming.running import RunningJob, upsert_stream
 
 
 def keep_gene_readings_current(rows: DataFrame, folder: str) -> RunningJob:
@@ -70,7 +71,10 @@ def pair_assays(streams: Mapping[str, DataFrame], folder: str) -> RunningJob:
 
 
 def track_project_progress(sequenced: DataFrame, warehouse: Warehouse, folder: str) -> RunningJob:
-    """Maintain, per production project, the exact number of animals, samples and runs so far."""
+    """Maintain, per production project, the exact number of animals, samples and runs so far.
+
+    A stream can't count distinct values, but it can count the first sighting of each.
+    """
     columns = (
         "ProjectID string, Registered bigint, Sequenced bigint, Samples bigint, Runs bigint, "
         "LatestRun string"
@@ -80,12 +84,9 @@ def track_project_progress(sequenced: DataFrame, warehouse: Warehouse, folder: s
     registered = materialize(animals.groupBy("ProjectID").agg(F.expr("count(*) AS Registered")))
     nothing_yet = "0L Sequenced", "0L Samples", "0L Runs", "string(NULL) LatestRun"
     table.upsert(registered.selectExpr("*", *nothing_yet), version=0)
-    # A stream can't count distinct values, but it can count the first sighting of each.
-    sightings = sequenced.join(animals, "AnimalID").selectExpr(
-        "ProjectID", "stack(3, 'animal', AnimalID, 'sample', SampleID, 'run', RunID) (Thing, Name)"
-    )
+    sighting, sightings = _sight(sequenced, animals, f"{folder}/sightings")
     progress = (
-        first_sightings(sightings.dropna())
+        sightings.dropDuplicates()
         .groupBy("ProjectID")
         .agg(
             F.expr("count_if(Thing = 'animal') AS Sequenced"),
@@ -94,5 +95,27 @@ def track_project_progress(sequenced: DataFrame, warehouse: Warehouse, folder: s
             F.expr("max(if(Thing = 'run', Name, NULL)) AS LatestRun"),
         )
     )
-    query = upsert_stream(progress, table, lambda changed: changed.join(registered, "ProjectID"))
-    return RunningJob(table, [query])
+    counting = upsert_stream(progress, table, lambda changed: changed.join(registered, "ProjectID"))
+    return RunningJob(table, [sighting, counting])
+
+
+def _sight(
+    sequenced: DataFrame, animals: DataFrame, folder: str
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start listing the animals, samples and runs of each batch by project; stream those lists.
+
+    Only a query without state can split the join of a hot animal and drop copies before its
+    shuffle. A replayed batch is listed twice, which changes no first sighting.
+    """
+    spark = sequenced.sparkSession
+    things = "stack(3, 'animal', AnimalID, 'sample', SampleID, 'run', RunID) AS (Thing, Name)"
+
+    def append(batch: DataFrame, number: int) -> None:
+        seen = batch.join(animals, "AnimalID").selectExpr("ProjectID", things)
+        seen.dropna().distinct().write.mode("append").parquet(folder)
+
+    # A stream can't start on a folder that doesn't exist yet.
+    write_marker(spark, f"{folder}/_OPEN")
+    writer = sequenced.writeStream.foreachBatch(append)
+    lists = spark.readStream.schema("ProjectID string, Thing string, Name string").parquet(folder)
+    return writer.start(checkpointLocation=f"{folder}-progress"), lists

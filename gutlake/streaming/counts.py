@@ -9,7 +9,7 @@ from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import assign_projects, classified, tally, usable_counts
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.streaming.jobs import RunningJob, append_stream, first_sightings, upsert_stream
+from gutlake.streaming.running import RunningJob, append_stream, first_sightings, upsert_stream
 
 
 def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) -> RunningJob:

@@ -31,6 +31,18 @@ def test_run_command_puts_everything_under_the_output_root(spark, tmp_path, job,
     assert pq.read_table(tmp_path / folder).num_rows > 0
 
 
+def test_run_command_limits_to_projects_only_where_the_job_can(spark, tmp_path, capsys):
+    places = ["--parquet", given_tables("sf0.001"), "--output", str(tmp_path)]
+
+    main(["run", "project_kits", "--projects", "P000002", *places])
+    with pytest.raises(SystemExit):
+        main(["run", "core_otus", "--projects", "P000002", *places])
+
+    kits = pq.read_table(tmp_path / "results/project_kits")
+    assert set(kits["ProjectID"].to_pylist()) == {"P000002"}
+    assert "always covers all projects" in capsys.readouterr().err
+
+
 def test_stream_command_resumes_where_it_stopped(spark, tmp_path, capsys):
     landing = tmp_path / "landing" / "geneexpression"
     landing.mkdir(parents=True)

@@ -60,6 +60,7 @@ def test_salted_join_equals_a_null_safe_join_and_divides_the_hot_key(
         joined = joins.salted_join(rows, other, ["key"], how, hot_key_rows=100)
         assert tuples(joined, "id", "name") == tuples(plain)
         assert busiest_share(joined) < 0.5
+        assert tuples(joins.salted_join(rows, other, ["key"], how), "id", "name") == tuples(plain)
 
 
 def test_group_totals_reach_a_hot_group_in_several_tasks(spark):

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from gutlake.operators.filters import one_of
 from gutlake.publishing.copies import extract_counts
+from gutlake.publishing.project import publish_project
 from gutlake.sinks.tables import publish
 from gutlake.sources.database import Database, slice_predicates
 from gutlake.sources.warehouse import SchemaError, Warehouse
 from tests.helpers import executed_plan, raw_table, tuples
 
 NAN, INF = float("nan"), float("inf")
+SQL_TYPES = {"string": "VARCHAR(20)", "int32": "INT", "double": "DOUBLE"}
 
 
 def test_columns_are_found_in_any_case_and_order(spark):
@@ -90,34 +92,53 @@ def test_connection_settings_stay_out_of_logs():
     assert "db.invalid" not in repr(database)
 
 
-@pytest.fixture(scope="module")
-def derby(spark) -> tuple[str, list[tuple]]:
-    """An in-process database in which a third of the counts have no key and a third share one."""
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    rows = [
-        (["A1C-M", "A1C-M ", "a1c-m", "it's"][n % 4], f"o{n}", n / 2, [None, "k", f"k{n}"][n % 3])
-        for n in range(600)
-    ]
-    rows += [("A2C-M", None, None, None)] * 2
+def in_process_database(spark, **tables: list[tuple]) -> str:
+    """Load rows into the schema ``lab`` of a new in-memory database, and return its URL."""
 
     def literal(value) -> str:
         if isinstance(value, str):
             return "'" + value.replace("'", "''") + "'"
         return "NULL" if value is None else str(value)
 
-    java = spark._jvm.java
+    url, java = f"jdbc:derby:memory:test{uuid.uuid4().hex}", spark._jvm.java
     no_log = "java.io.OutputStream.nullOutputStream"
     java.lang.System.setProperty("derby.stream.error.method", no_log)
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     sql = connection.createStatement()
-    sql.execute(
-        "CREATE TABLE lab.otucount "
-        "(sampleid VARCHAR(20), otu VARCHAR(20), value DOUBLE, uniquekey VARCHAR(20))"
-    )
-    for row in rows:
-        sql.execute(f"INSERT INTO lab.otucount VALUES ({', '.join(map(literal, row))})")
+    for name, rows in tables.items():
+        table = raw_table(name, rows)
+        columns = ", ".join(f"{field.name} {SQL_TYPES[str(field.type)]}" for field in table.schema)
+        sql.execute(f"CREATE TABLE lab.{name} ({columns})")
+        for row in table.to_pylist():
+            sql.execute(f"INSERT INTO lab.{name} VALUES ({', '.join(map(literal, row.values()))})")
     connection.close()
-    return url, rows
+    return url
+
+
+@pytest.fixture(scope="module")
+def derby(spark) -> tuple[str, list[tuple]]:
+    """A database in which a third of the counts have no key and a third share one."""
+    rows = [
+        (["A1C-M", "A1C-M ", "a1c-m", "it's"][n % 4], f"o{n}", n / 2, [None, "k", f"k{n}"][n % 3])
+        for n in range(600)
+    ]
+    rows += [("A2C-M", None, None, None)] * 2
+    return in_process_database(spark, otucount=rows), rows
+
+
+def test_project_is_published_straight_from_a_database(spark, destination):
+    url = in_process_database(
+        spark,
+        kits_prod=[("K1", "P1"), ("K2", "P2")],
+        animals_prod=[("A1", "1", "K1"), ("A2", "2", "K1"), ("A2", "1", "K2")],
+        otucount=[("A1C-M", "o1", 10), ("A1C-R", "o1", 20), ("A2C-M", "o1", 7)],
+        taxonomy=[("o1", None, "Genus one")],
+    )
+    warehouse = Warehouse.from_database(spark, Database(url, schema="lab"))
+
+    matrix = publish_project(warehouse, destination, "P1", "prod", otu=True)
+
+    assert tuples(matrix) == [("o1", 15.0, None, None, None, None, None, "Genus one", None)]
 
 
 def test_database_is_read_whole_in_balanced_slices(spark, derby):

@@ -12,7 +12,7 @@ from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
 from gutlake.streaming.assays import keep_gene_readings_current, pair_assays, track_project_progress
 from gutlake.streaming.counts import keep_cells_current, take_in_counts
-from gutlake.streaming.jobs import STATE_SETTINGS, arrivals
+from gutlake.streaming.running import STATE_SETTINGS, arrivals
 from tests.helpers import Stop, ask, assert_same_rows, raw_table, tuples
 
 NAN = float("nan")
