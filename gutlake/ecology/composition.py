@@ -8,10 +8,12 @@ from gutlake.plans.abundance import (
     SITE_GROUP,
     by_sample,
     genus_shares,
+    of_animals,
     on_farms,
     sample_cells,
     with_shares,
 )
+from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import classified
 from gutlake.quality.sequencing import reagent_contaminants
 from gutlake.sources.schemas import RANKS
@@ -104,8 +106,7 @@ def core_otus(spark: SparkSession, source: Source, prevalence: float = 0.25) ->
     typed = warehouse.table("projects", "ProjectID", "AnimalType").dropna()
     habitat = ["AnimalType", "Site"]
     otus = materialize(
-        on_farms(warehouse, shares)
-        .join(typed, "ProjectID")
+        of_animals(shares, cohort(warehouse, PROD).join(typed, "ProjectID"))
         .groupBy(*habitat, "OTU")
         .agg(
             F.expr("sum(Counted) AS Counted"),

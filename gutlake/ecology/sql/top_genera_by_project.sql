@@ -6,7 +6,8 @@ WITH genera AS (
     GROUP BY ALL
 )
 SELECT ProjectID, Site,
-       row_number() OVER (PARTITION BY ProjectID, Site ORDER BY round(MeanShare, 12) DESC, Genus)::INT
+       row_number() OVER (PARTITION BY ProjectID, Site
+                          ORDER BY round(MeanShare, 12) DESC, Genus)::INT
            AS Position,
        Genus, MeanShare, FoundIn
 FROM genera

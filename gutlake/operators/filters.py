@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gutlake.functions.literals import text_list
 from gutlake.functions.names import quoted
-from gutlake.operators.joins import joinable
+from gutlake.operators.joins import salted_join
 
 LISTED_KEYS = 10_000
 
@@ -39,5 +39,5 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     try:
         (values,) = listed_keys(wanted.dropna(), column)
     except TooManyKeys:
-        return rows.join(joinable(wanted.distinct()), column, "left_semi")
+        return salted_join(rows, wanted.dropna().distinct(), [column])
     return rows.where(one_of(column, values))

@@ -61,8 +61,10 @@ def salted_join(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of text and numbers, and tell whether every executor can hold a copy."""
-    texts = (quoted(name) for name, kind in frame.dtypes if kind == "string")
+    """Whether a frame measures small enough for every executor to hold; never if it is nested."""
+    if any(kind.startswith(("array", "map", "struct")) for _, kind in frame.dtypes):
+        return False
+    texts = (quoted(name) for name, kind in frame.dtypes if kind in ("string", "binary"))
     fixed = F.lit(BYTES_PER_FIELD * len(frame.columns))
     row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

@@ -71,7 +71,11 @@ def sample_vectors(warehouse: Warehouse) -> DataFrame:
 
 def on_farms(warehouse: Warehouse, samples: DataFrame, *columns: str) -> DataFrame:
     """The rows of production samples, with ``Site``, animal, project and more of their columns."""
+    return of_animals(samples, members(warehouse, PROD, "AnimalID", *columns))
+
+
+def of_animals(samples: DataFrame, animals: DataFrame) -> DataFrame:
+    """The rows of the samples of some farm animals, with ``Site`` and the animals' columns."""
     # The samples are already partitioned by animal, so a broadcast would save nothing.
-    animals = members(warehouse, PROD, "AnimalID", *columns).hint("merge")
-    placed = samples.withColumnRenamed("Donor", "AnimalID").join(animals, "AnimalID")
+    placed = samples.withColumnRenamed("Donor", "AnimalID").join(animals.hint("merge"), "AnimalID")
     return placed.withColumn("Site", site_of("SampleID"))

@@ -11,23 +11,27 @@ from gutlake.sources.warehouse import Source, open_warehouse
 DIVERSITY_BY_TREATMENT = """
 WITH samples AS (
     SELECT struct(ProjectID, TreatmentNumber, Age, SampleLocation) AS Arm, AnimalID,
-           AlphaShannon, AlphaObserved, rint(AlphaShannon * 4096) AS Band
+           AlphaShannon, AlphaObserved
     FROM IDENTIFIER(:published)
 ),
-bands AS (
-    SELECT Arm, Band, count(*) AS Inside,
-           sum(count(*)) OVER (PARTITION BY Arm ORDER BY Band) - count(*) AS Below,
-           sum(count(*)) OVER (PARTITION BY Arm) AS Total
+tallies AS (
+    SELECT Arm, AlphaShannon, rint(AlphaShannon * 4096) AS Band, count(*) AS Ties
     FROM samples
-    WHERE Band IS NOT NULL
+    WHERE AlphaShannon IS NOT NULL
+    GROUP BY Arm, AlphaShannon
+),
+bands AS (
+    SELECT Arm, Band, sum(Ties) AS Inside,
+           sum(sum(Ties)) OVER (PARTITION BY Arm ORDER BY Band) - sum(Ties) AS Below,
+           sum(sum(Ties)) OVER (PARTITION BY Arm) AS Total
+    FROM tallies
     GROUP BY Arm, Band
 ),
 near_middle AS (
-    SELECT Arm, AlphaShannon, Total, count(*) AS Ties,
-           Below + sum(count(*)) OVER (PARTITION BY Arm, Band ORDER BY AlphaShannon) AS Through
-    FROM samples JOIN bands USING (Arm, Band)
+    SELECT Arm, AlphaShannon, Total, Ties,
+           Below + sum(Ties) OVER (PARTITION BY Arm, Band ORDER BY AlphaShannon) AS Through
+    FROM tallies JOIN bands USING (Arm, Band)
     WHERE Total BETWEEN 2 * Below AND 2 * (Below + Inside)
-    GROUP BY Arm, Band, Below, Total, AlphaShannon
 ),
 medians AS (
     SELECT Arm, avg(AlphaShannon) AS MedianShannon

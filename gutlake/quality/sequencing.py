@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_control, is_well_formed, sample_of
 from gutlake.operators.filters import keep_keys
-from gutlake.operators.joins import broadcast_if_small, salted_join
+from gutlake.operators.joins import salted_join
 from gutlake.operators.ranking import median_of_ranks, running_totals
 from gutlake.operators.sets import union_all
 from gutlake.plans.abundance import present
@@ -57,9 +57,9 @@ def rerun_concordance(spark: SparkSession, source: Source) -> DataFrame:
         "OTU",
         "Value",
     )
-    resequenced = broadcast_if_small(sequencings.where("IsRerun").select("SampleID").distinct())
+    resequenced = sequencings.where("IsRerun").select("SampleID").distinct()
     cells = (
-        sequencings.join(resequenced, "SampleID", "left_semi")
+        salted_join(sequencings, resequenced, ["SampleID"])
         .groupBy("SampleID", "OTU")
         .agg(
             F.expr("nullif(greatest(avg(Value) FILTER (WHERE NOT IsRerun), 0), 0) AS First"),

@@ -75,10 +75,13 @@ def test_group_totals_reach_a_hot_group_in_several_tasks(spark):
         assert Counter(tuples(sized, "size")) == {(1,): 2000, (18_000,): 18_000}
 
 
-@pytest.mark.parametrize(("length", "broadcast"), [(10, True), (1000, False)])
-def test_side_is_broadcast_only_if_its_bytes_are_few(spark, monkeypatch, length, broadcast):
+@pytest.mark.parametrize(
+    ("payload", "broadcast"),
+    [("repeat('x', 10)", True), ("repeat('x', 1000)", False), ("sequence(1, 1000)", False)],
+)
+def test_side_is_broadcast_only_if_its_bytes_are_few(spark, monkeypatch, payload, broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
-    side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
+    side = spark.range(10).withColumn("payload", F.expr(payload))
     with settings(spark, NO_BROADCAST):
         joined = spark.range(100).join(joins.broadcast_if_small(side), "id")
         assert len(joined.collect()) == 10

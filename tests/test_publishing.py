@@ -1,6 +1,7 @@
 """Writing and registering: what ends up on disk and in the catalog, also after a stop."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ from gutlake.sinks.matrix_files import write_matrices
 from gutlake.sinks.tables import Destination, publish
 from gutlake.sources.schemas import RANKS, TABLES
 from gutlake.sources.warehouse import SchemaError, Warehouse
-from tests.helpers import Stop, ask, assert_same_rows, raw_table, run_sql, stop, tuples
+from tests.helpers import Stop, ask, assert_same_rows, raw_table, run_sql, settings, stop, tuples
 
 STUDIES = {
     "kits_prod": [("K1", "P1"), ("K2", "P2")],
@@ -135,6 +136,18 @@ def test_rerun_of_all_projects_replaces_rows_and_folders(spark, studies, destina
     assert [path.parent.name for path in files(destination.root)] == ["ProjectFolder=P1"]
 
 
+def test_large_project_is_written_by_many_tasks_and_a_small_one_by_few(spark, destination):
+    project = "if(id % 2 = 0, 'Large', concat('Small', id % 20)) AS ProjectID"
+    rows = spark.range(20_000, numPartitions=16).selectExpr(project, "string(id) AS SampleID")
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        table_sink.write_by_project(rows, destination.root)
+
+    per_folder = Counter(path.parent.name for path in files(destination.root))
+    assert per_folder.pop("ProjectFolder=Large") >= 3
+    assert len(per_folder) == 10 and max(per_folder.values()) <= 2
+
+
 def test_cells_get_their_ranks_from_a_taxonomy_too_large_to_broadcast(spark, odd, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     published = prod_otu_cells_all_projects(spark, odd).toArrow()
