@@ -4,6 +4,10 @@ Parquet skips the row groups and folders that such a filter rules out, and a SQL
 itself.
 """
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from gutlake.functions.names import quoted
 from gutlake.operators.joins import salted_join
 
 LISTED_KEYS = 10_000
+LISTED_PREFIXES = 32
 
 
 class TooManyKeys(ValueError):
@@ -33,6 +38,18 @@ def one_of(column: str, values: set[str | None]) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
+def may_start_with(column: str, values: set[str | None]) -> Column:
+    """A filter of a few prefixes that passes at least all text that starts with one of ``values``.
+
+    The prefixes keep to letters and digits, which no SQL dialect treats specially in a pattern.
+    """
+    prefixes = {re.match("[A-Za-z0-9]*", value)[0] for value in values - {None}}
+    while len(prefixes) > LISTED_PREFIXES:
+        length = max(map(len, prefixes)) - 1
+        prefixes = {prefix[:length] for prefix in prefixes}
+    return reduce(or_, map(F.col(column).startswith, sorted(prefixes)), F.lit(False))
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """A semi join with the one-column frame ``wanted``, done as a filter if it has few values."""
     (column,) = wanted.columns

@@ -33,8 +33,9 @@ def otu_matrix(
 
     A pet brings its samples of other projects along unless ``strict`` is set.
     """
-    warehouse = scope.for_matrix(warehouse, kind, projects)
-    if strict and kind is PETS:
+    by_visit = strict and kind is PETS
+    warehouse = scope.for_matrix(warehouse, kind, projects, by_visit)
+    if by_visit:
         key, owner = kind.member_key, sampling_of("SampleID")
     else:
         key, owner = "AnimalID", kind.animal_of("SampleID")

@@ -9,7 +9,7 @@ datasets apply their own rules afterwards, and projects too large to list use th
 from pyspark.sql import DataFrame
 
 from gutlake.functions.ids import sample_of, sampling_of, stem
-from gutlake.operators.filters import TooManyKeys, listed_keys, one_of
+from gutlake.operators.filters import TooManyKeys, listed_keys, may_start_with, one_of
 from gutlake.plans.assays import ASSAYS
 from gutlake.plans.cohorts import PETS, Kind, Projects, in_projects
 from gutlake.sources.schemas import TABLES
@@ -34,8 +34,10 @@ def for_sample_table(warehouse: Warehouse, kind: Kind, projects: Projects) -> Wa
     return warehouse.replacing(_rows_of(warehouse, keys))
 
 
-def for_matrix(warehouse: Warehouse, kind: Kind, projects: Projects) -> Warehouse:
-    """What the OTU matrix of the projects needs."""
+def for_matrix(
+    warehouse: Warehouse, kind: Kind, projects: Projects, by_visit: bool = False
+) -> Warehouse:
+    """What the projects' OTU matrix needs: the counts of their animals, or of their visits."""
     if projects is None:
         return warehouse
     try:
@@ -43,11 +45,13 @@ def for_matrix(warehouse: Warehouse, kind: Kind, projects: Projects) -> Warehous
     except TooManyKeys:
         return warehouse
     sample = sample_of("SampleID")
-    origins = {"AnimalID": kind.animal_of(sample), "Visit": sampling_of(sample)}
-    in_scope = one_of("AnimalID", animals)
-    if kind is PETS:
-        in_scope |= one_of("Visit", keys[kind.members])
-    counts = warehouse.rows("otucount").withColumns(origins).where(in_scope)
+    if by_visit:
+        owner, owners = sampling_of(sample), keys[kind.members]
+    else:
+        owner, owners = kind.animal_of(sample), animals
+    # The first filter adds nothing to the second, but it is the one that the source can apply.
+    in_scope = may_start_with("SampleID", owners) & one_of("Owner", owners)
+    counts = warehouse.rows("otucount").withColumn("Owner", owner).where(in_scope)
     return warehouse.replacing(_rows_of(warehouse, keys) | {"otucount": counts})
 
 

@@ -1,7 +1,7 @@
 """Publish every project in one pass, as one registered dataset with a folder per project.
 
-The warehouse tables have no project column, so publishing a single project still scans them
-whole. These jobs pay for that scan once.
+The warehouse isn't divided by project, so publishing a single project opens all its files. These
+jobs read them once for all projects.
 """
 
 from pyspark.sql import DataFrame, SparkSession

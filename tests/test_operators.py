@@ -105,6 +105,21 @@ def test_null_in_a_list_of_keys_matches_null(spark, values):
     assert {row.key for row in rows.where(filters.one_of("key", values)).collect()} == values
 
 
+@pytest.mark.parametrize(
+    ("values", "passed"),
+    [
+        ({f"A{number}" for number in range(1200, 1400)}, ["A1200C", "A1399C"]),
+        ({"B%_\\", None}, ["B%_\\C"]),
+        ({"Ü"}, ["A1200C", "A1399C", "A1400C", "B%_\\C", "ÜC"]),
+        (set(), []),
+    ],
+)
+def test_prefix_filter_passes_all_text_that_starts_with_a_value(spark, values, passed):
+    keys = ["A1200C", "A1399C", "A1400C", "B%_\\C", "ÜC", None]
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    assert tuples(rows.where(filters.may_start_with("key", values))) == [(key,) for key in passed]
+
+
 @pytest.mark.parametrize("edges_per_task", [5, 1000])
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = [f"c{n:03d}" for n in random.Random(0).sample(range(150), 150)]

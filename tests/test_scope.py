@@ -60,3 +60,9 @@ def test_key_keeps_all_its_rows_if_any_is_in_scope(spark, tables):
 def test_keys_are_pushed_into_the_scan(spark, odd, kind, table, key):
     narrowed = scope.for_sample_table(Warehouse.from_parquet(spark, odd), kind, ["P000003"])
     assert f"PushedFilters: [In({key}," in executed_plan(narrowed.table(table))
+
+
+def test_counts_are_skipped_by_the_start_of_their_ids(spark, tables):
+    folder = tables(kits_prod=[("K1", "P1")], animals_prod=[("A17", None, "K1")])
+    counts = scope.for_matrix(Warehouse.from_parquet(spark, folder), PROD, ["P1"]).rows("otucount")
+    assert "StringStartsWith(sampleid,A17)" in executed_plan(counts)
