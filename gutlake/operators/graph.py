@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders))
-    roots = edges.repartition(1).mapInArrow(_roots, "Node string, Root string")
+    kind = dict(edges.dtypes)["Node"]
+    roots = edges.repartition(1).mapInArrow(_roots, f"Node {kind}, Root {kind}")
     for leaders in reversed(contractions):
         # A component that has shrunk to one node has no edge left, and that node is its root.
         lifted = leaders.join(roots.toDF("Leader", "Root"), "Leader", "left")

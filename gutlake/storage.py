@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
@@ -34,6 +38,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for large results that are read by column."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, purpose)
+    with releasing_shuffles(spark):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write when it ends, not at a later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that it names the same place on every machine."""
     file_system, location = _resolve(spark, path)
