@@ -21,12 +21,14 @@ from gutlake.llm.exchange import per_bucket
 from gutlake.operators.arrow import flatten, owners
 from gutlake.storage import materialize
 
-PROJECTIONS = 64
+PROJECTIONS = 128
+PAGES = 128
 # Half a window, in units of the search radius, and the chance that it holds a vector at that radius.
 HALF_WIDTH = 1.0
 COLLISION_RATE = math.erf(HALF_WIDTH / math.sqrt(2))
-# The collision threshold lies this many standard deviations below the mean at the radius.
-MARGIN = 2.0
+# The collision threshold lies two standard deviations below the mean at the radius.
+MEAN_COLLISIONS = PROJECTIONS * COLLISION_RATE
+THRESHOLD = math.floor(MEAN_COLLISIONS - 2 * math.sqrt(MEAN_COLLISIONS * (1 - COLLISION_RATE)))
 FIRST_RADIUS = 0.25
 GROWTH = 2.0
 
@@ -90,7 +92,11 @@ def _search_tile(tile: pa.Table, k: int) -> dict:
 
 
 class CollisionIndex:
-    """The sorted projections of one shard, laid end to end so that one search serves them all."""
+    """The sorted projections of one shard.
+
+    A sorted array is read in whole pages. Each page has a bitmap of the vectors before it, so the
+    vectors in a window are the difference of two bitmaps.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
@@ -99,29 +105,24 @@ class CollisionIndex:
         lift = np.sqrt(1 - np.square(norms / self._longest))
         self._lines = np.random.default_rng(0).standard_normal((PROJECTIONS, vectors.shape[1] + 1))
         projected = self._lines @ np.column_stack([vectors / self._longest, lift]).T
-        self._origins = (np.ptp(projected) + 1) * np.arange(PROJECTIONS)
-        self._members = np.argsort(projected, axis=1).astype(np.min_scalar_type(len(ids))).ravel()
-        self._sorted = (np.sort(projected, axis=1) + self._origins[:, None]).ravel()
-        self._starts = len(ids) * np.arange(PROJECTIONS)
-        spread = math.sqrt(PROJECTIONS * COLLISION_RATE * (1 - COLLISION_RATE))
-        self._threshold = math.floor(PROJECTIONS * COLLISION_RATE - MARGIN * spread)
+        order = np.argsort(projected, axis=1)
+        edges = np.unique(np.linspace(0, len(ids), PAGES + 1).astype(int))
+        self._firsts = np.take_along_axis(projected, order[:, edges[:-1]], axis=1)
+        self._lasts = np.take_along_axis(projected, order[:, edges[1:] - 1], axis=1)
+        numbers, pages = np.arange(len(edges), dtype=np.uint8), np.empty(order.shape, np.uint8)
+        np.put_along_axis(pages, order, np.repeat(numbers[:-1], np.diff(edges)), axis=1)
+        self._before = np.stack([np.packbits(page < numbers[:, None], axis=1) for page in pages])
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors that pass the collision threshold."""
         length = np.linalg.norm(query)
-        centres = self._lines[:, :-1] @ (query / length) + self._origins
-        low = high = self._place(centres)
-        # A vector that is settled gets a count from which it can't pass the threshold again.
-        collisions = np.where(self._ids == own_id, -PROJECTIONS, 0)
-        wanted = min(k, np.count_nonzero(collisions == 0))
+        centres = self._lines[:, :-1] @ (query / length)
+        unverified = self._ids != own_id
+        wanted = min(k, np.count_nonzero(unverified))
         ids, scores, radius = self._ids[:0], np.zeros(0), FIRST_RADIUS
         while wanted:
-            lower, higher = (self._place(centres + side * HALF_WIDTH * radius) for side in (-1, 1))
-            gained = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            entered = np.concatenate([self._members[start:end] for start, end in gained])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            passed = np.flatnonzero(collisions > self._threshold)
-            collisions[passed], low, high = -PROJECTIONS, lower, higher
+            passed = np.flatnonzero((self._collisions(centres, radius) > THRESHOLD) & unverified)
+            unverified[passed] = False
             exact = np.einsum("ij,j->i", self._vectors.take(passed, axis=0), query)
             ids, scores = _best(np.append(ids, self._ids[passed]), np.append(scores, exact), k)
             reach = math.inf
@@ -132,9 +133,13 @@ class CollisionIndex:
             radius = min(reach, GROWTH * radius)
         return ids, scores
 
-    def _place(self, values: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._sorted, values)
-        return np.minimum(np.maximum(places, self._starts), self._starts + len(self._ids))
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows around ``centres`` each vector lies."""
+        lines, half = np.arange(PROJECTIONS), HALF_WIDTH * radius
+        low = np.count_nonzero(self._lasts < centres[:, None] - half, axis=1)
+        high = -1 - np.count_nonzero(self._firsts > centres[:, None] + half, axis=1)
+        windows = self._before[lines, high] ^ self._before[lines, low]
+        return np.unpackbits(windows, axis=1).sum(axis=0, dtype=np.uint8)[: len(self._ids)]
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
