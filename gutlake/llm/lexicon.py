@@ -6,20 +6,32 @@ where the pattern would split it anyway gives segments that can be encoded once
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gutlake.llm.arrays import as_binary, as_lists, is_letter, is_space, offsets_of, utf8
+from gutlake.llm.arrays import (
+    as_binary,
+    as_lists,
+    bucket_of,
+    is_letter,
+    is_space,
+    offsets_of,
+    span_hashes,
+    utf8,
+)
 from gutlake.llm.tasks import per_worker
 
 BLOCK_BYTES = 8 << 20
 LEXICON_BYTES = 32 << 20
-SEGMENTS_PER_CALL = 2000
+SEGMENTS_PER_CALL = 500
+SEPARATOR = b" \x01 "
 # Has each kind of cut, to find out whether a tokenizer encodes segments as it does whole texts.
 PROBE = "One, two.\nIt's  3 a.m.,\tdéjà... vu, 文字 (x) \n\n é.\r\nEnd. "
 
@@ -29,21 +41,32 @@ class Lexicon:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = LEXICON_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
-        self._segments = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._segments = pa.array([b""])
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        # By hash, the place of the latest segment with that hash.
+        self._places = np.zeros(max_bytes // 4, dtype=np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         offsets, data = utf8(texts)
-        cuts, known = _cuts(offsets, data), len(self._segments)
-        numbered = pa.concat_arrays([self._segments, as_binary(cuts, data)]).dictionary_encode()
-        self._segments = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._segments[known:])])
-        found = self._ids.take(numbered.indices[known:])
+        cuts = _cuts(offsets, data)
+        numbered = as_binary(cuts, data).dictionary_encode()
+        found = self._look_up(numbered.dictionary).take(numbered.indices)
+        return as_lists(found.offsets.to_numpy()[np.searchsorted(cuts, offsets)], found.values)
+
+    def _look_up(self, segments: pa.Array) -> pa.ListArray:
+        offsets, data = utf8(segments)
+        slots = bucket_of(span_hashes(data, offsets[:-1], offsets[1:]), len(self._places))
+        places = np.minimum(self._places[slots], len(self._segments) - 1)
+        new = np.flatnonzero(pc.not_equal(self._segments.take(places), segments))
+        places[new] = self._places[slots[new]] = len(self._segments) + np.arange(len(new))
+        self._segments = pa.concat_arrays([self._segments, segments.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode(segments.take(new))])
+        ids = self._ids.take(places)
         # Frequent segments turn up early, so the later ones are forgotten first.
-        while len(self._ids) and self._segments.nbytes + self._ids.nbytes > self._max_bytes:
+        while len(self._ids) > 1 and self._segments.nbytes + self._ids.nbytes > self._max_bytes:
             kept = len(self._ids) * 3 // 4
             self._segments, self._ids = self._segments[:kept], self._ids[:kept]
-        return as_lists(found.offsets.to_numpy()[np.searchsorted(cuts, offsets)], found.values)
+        return ids
 
 
 def tokenizer_file(name: str) -> str:
@@ -79,26 +102,44 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), SEGMENTS_PER_CALL):
-            some = strings(texts[start : start + SEGMENTS_PER_CALL])
-            ids = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            values = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(as_lists(offsets_of(list(map(len, ids))), values))
-        return pa.concat_arrays(parts)
+    def separately(texts: pa.Array) -> pa.ListArray:
+        encoded = tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)
+        ids = [one.ids for one in encoded]
+        return as_lists(offsets_of(list(map(len, ids))), np.fromiter(chain(*ids), np.int32))
+
+    marks = separately(pa.array([SEPARATOR])).values.to_numpy()
+
+    def joined(segments: pa.Array) -> pa.ListArray:
+        """Much faster, as one text; but only a tokenizer that drops white space allows it."""
+        text = pc.binary_join(as_lists([0, len(segments)], segments), SEPARATOR)
+        ids = separately(text).values.to_numpy()
+        borders = np.flatnonzero(ids == marks[0])
+        if len(borders) != len(segments) - 1:
+            return separately(segments)
+        kept = np.delete(ids, borders)
+        return as_lists(np.r_[0, borders - np.arange(len(borders)), len(kept)], kept)
+
+    probe, whole = pa.array([PROBE]), partial(_in_calls, separately)
+    lexicon = Lexicon(partial(_in_calls, joined) if len(marks) == 1 else whole)
+    return lexicon if lexicon(probe).equals(whole(probe)) else whole
+
 
-    lexicon, probe = Lexicon(encode), pa.array([PROBE])
-    return lexicon if lexicon(probe).equals(encode(probe)) else encode
+def _in_calls(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    starts = range(0, len(texts), SEGMENTS_PER_CALL)
+    parts = [encode(texts[start : start + SEGMENTS_PER_CALL]) for start in starts]
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
 
 def _cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Where white space follows a visible character, or a comma or full stop an ASCII letter."""
+    """Where white space follows a visible character, or a comma or full stop a Latin letter."""
     visible = data[:-1] - np.uint8(0x21) < 0x5E
     # No character of two bytes from U+00C0 upwards is white space.
     visible[1:] |= data[:-2] - np.uint8(0xC3) < 0x1D
+    letter = is_letter(data[:-1])
+    # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    letter[1:] |= (data[:-2] == 0xC3) & (data[1:-1] & 0x1F != 0x17)
     stop = (data[1:] == ord(",")) | (data[1:] == ord("."))
     cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[1:-1] = visible & is_space(data[1:]) | is_letter(data[:-1]) & stop
+    cuts[1:-1] = visible & is_space(data[1:]) | letter & stop
     cuts[offsets] = True
     return np.flatnonzero(cuts)

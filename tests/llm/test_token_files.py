@@ -41,7 +41,7 @@ def tokenizers(spark, request):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(" \n\t.,'stAΣİ1é×́  \x85\x1f文", max_size=30), min_size=1))
+@given(st.lists(st.text(" \n\t.,'stAΣİ1é×́  \x85\x01\x1f文", max_size=30), min_size=1))
 def test_segments_get_the_ids_of_whole_texts(tokenizers, texts):
     tokenize, ids_of = tokenizers
     assert tokenize(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
