@@ -1,7 +1,5 @@
 """Structure across all samples: the main directions of variation, and types of community."""
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.functions.literals import double_array
+from gutlake.models.low_rank import moments, principal_axes
 from gutlake.models.profiles import GenusProfiles, root_shares
 from gutlake.operators.arrow import to_lists
-from gutlake.operators.features import annotated, dense, slabs, summed
+from gutlake.operators.features import annotated, dense, summed
+from gutlake.operators.krylov import NotConverged
 from gutlake.operators.resampling import generator
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
 
+SEEDING_PASSES, DRAWS_PER_PASS = 3, 128
 STARTS = 32
-MAX_PASSES = 100
+MAX_PASSES = 300
 # Clustering ends when a pass would move no more than this share of the samples.
 SETTLED = 0.01
 
@@ -28,25 +29,23 @@ def genus_principal_components(
 ) -> DataFrame:
     """Each sample's score on the leading principal components of the genus profiles."""
     profiles = GenusProfiles.of(open_warehouse(spark, source))
-    rows, width = materialize(profiles.rows), max(profiles.width, components)
-
-    def moments(slab: pa.RecordBatch) -> tuple:
-        points = root_shares(dense(slab, width))
-        return len(points), points.sum(axis=0), points.T @ points
-
-    count, sums, products = summed(rows, moments, (), (width,), (width, width))
-    mean = sums / max(count, 1)
-    variances, axes = np.linalg.eigh((products - np.outer(sums, mean)) / max(count - 1, 1))
-    exists = variances[::-1][:components] > 1e-13
-    variances = np.where(exists, variances[::-1][:components], 0)
-    axes = axes[:, ::-1][:, :components] * exists
+    rows, width = materialize(profiles.rows), profiles.width
+    counts, mean, _ = moments(rows, partial(_points, width), width)
+
+    def centred(slab: pa.RecordBatch) -> np.ndarray:
+        return _points(width, slab) - mean
+
+    squares, axes = principal_axes(rows, centred, width, components)
+    missing = 0, components - len(squares)
+    variances = np.pad(squares / max(counts[0] - 1, 1), missing)
+    axes = np.pad(axes, [(0, 0), missing])
     # The sign of an axis is free; pointing it towards its strongest genus makes reruns agree.
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(components)])
 
     def project(slab: pa.RecordBatch) -> dict:
-        return {"Scores": to_lists((root_shares(dense(slab, width)) - mean) @ axes)}
+        return {"Scores": to_lists(centred(slab) @ axes)}
 
-    scores = annotated(rows, ["SampleID"], project, "Scores array<double>")
+    scores = annotated(rows, ["SampleID"], project, "Scores array<double>", width)
     return scores.selectExpr("SampleID", "posexplode(Scores) AS (Slot, Score)").select(
         "SampleID",
         F.expr("Slot + 1 AS Component"),
@@ -60,47 +59,67 @@ def community_types(
 ) -> DataFrame:
     """Cluster the genus profiles by k-means; ``Distance`` is to the mean of the sample's type.
 
-    Tasks propose starting centres from the rows they hold. All starts are then improved together
-    on all samples, so trying many of them costs no more passes over the data than trying one.
+    A weighted summary of all samples gives many starts. They are improved together on all samples,
+    so trying many of them costs no more passes over the data than trying one.
     """
     profiles = GenusProfiles.of(open_warehouse(spark, source))
-    rows = materialize(profiles.rows.sortWithinPartitions(F.xxhash64("SampleID")))
-    width, starts_per_task = profiles.width, math.ceil(STARTS / max(rows.rdd.getNumPartitions(), 1))
-    proposals = rows.mapInArrow(
-        partial(_propose, width, types, starts_per_task, seed), "Seen bigint, Centres binary"
-    )
-    starts = proposals.orderBy(F.desc("Seen"), F.hash("Centres")).limit(STARTS).collect()
-    if not starts:
+    rows, width = materialize(profiles.rows), profiles.width
+    points, weights = _summary(rows, width, seed)
+    if not len(points):
         return spark.createDataFrame([], "SampleID string, CommunityType int, Distance double")
-    centres = np.array([np.frombuffer(start.Centres).reshape(types, width) for start in starts])
-    centres, means = _settle(rows, centres)
+    starts = [_start(points, weights, types, generator(seed, start)) for start in range(STARTS)]
+    centres, means = _settle(rows, np.array(starts))
 
     def classify(slab: pa.RecordBatch) -> dict:
-        points = root_shares(dense(slab, width))
+        points = _points(width, slab)
         own = _nearest(points, centres)
         distances = np.linalg.norm(points - means[own], axis=1)
         return {"CommunityType": own.astype(np.int32), "Distance": distances}
 
-    return annotated(rows, ["SampleID"], classify, "CommunityType int, Distance double")
+    return annotated(rows, ["SampleID"], classify, "CommunityType int, Distance double", width)
+
+
+def _points(width: int, slab: pa.RecordBatch) -> np.ndarray:
+    return root_shares(dense(slab, width))
+
+
+def _summary(rows: DataFrame, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of many small clusters, seeded by k-means|| (Bahmani and others 2012).
+
+    Each pass draws from all samples, by their squared distance to those drawn before.
+    """
+    seeds = np.zeros((1, width))
+    for number in range(SEEDING_PASSES):
+        gaps = annotated(rows, rows.columns, partial(_gaps, seeds), "Gap double", width)
+        chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "SampleID"), 2**52) + 0.5) / 2**52
+        drawn = gaps.where("Gap > 1e-12").orderBy(-F.log(chance) / F.col("Gap"))
+        seeds = np.vstack([seeds, _points(width, drawn.limit(DRAWS_PER_PASS).toArrow())])
+    tally = partial(_tally, seeds[None], seeds[None])
+    counts, sums, _ = summed(rows, tally, (len(seeds),), seeds.shape, (), width=width)
+    return _means(counts, sums, seeds)[counts > 0], counts[counts > 0]
+
+
+def _gaps(seeds: np.ndarray, slab: pa.RecordBatch) -> dict:
+    products = _points(seeds.shape[1], slab) @ seeds.T
+    return {"Gap": (1 + (seeds**2).sum(axis=1) - 2 * products).min(axis=1)}
 
 
 def _settle(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's passes until the best start settles: its centres, and the means of their samples."""
-    starts, types, _ = centres.shape
-    earlier = centres
+    starts, types, width = centres.shape
+    earlier, shapes = centres, ((starts, types), centres.shape, (starts,))
     for done in range(MAX_PASSES):
-        tally = partial(_tally, earlier, centres)
-        counts, sums, moved = summed(rows, tally, (starts, types), centres.shape, (starts,))
+        counts, sums, moved = summed(rows, partial(_tally, earlier, centres), *shapes, width=width)
         means = _means(counts, sums, centres)
         best = (means * sums).sum(axis=(1, 2)).argmax()
         if done and moved[best] <= SETTLED * counts[best].sum():
-            break
+            return earlier[best], centres[best]
         earlier, centres = centres, means
-    return earlier[best], centres[best]
+    raise NotConverged(f"the community types did not settle in {MAX_PASSES} passes")
 
 
 def _tally(earlier: np.ndarray, centres: np.ndarray, slab: pa.RecordBatch) -> tuple:
-    points = root_shares(dense(slab, centres.shape[-1]))
+    points = _points(centres.shape[-1], slab)
     own = _nearest(points, centres)
     membership = np.eye(centres.shape[1])[own].reshape(len(points), -1)
     moved = (own != _nearest(points, earlier)).sum(axis=0)
@@ -118,30 +137,19 @@ def _means(counts: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndar
     return np.divide(sums, counts[..., None], out=centres.copy(), where=counts[..., None] > 0)
 
 
-def _propose(
-    width: int, types: int, starts: int, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Cluster the task's first slab from k-means++ seeds (Arthur and Vassilvitskii 2007)."""
-    for position, slab in enumerate(slabs(batches)):
-        if position == 0:
-            points = root_shares(dense(slab, width))
-            for start in range(starts):
-                centres = _converge(points, _seed_centres(points, types, generator(seed, start)))
-                yield pa.record_batch({"Seen": [len(points)], "Centres": [centres.tobytes()]})
-
-
-def _seed_centres(points: np.ndarray, types: int, rng: np.random.Generator) -> np.ndarray:
+def _start(
+    points: np.ndarray, weights: np.ndarray, types: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Cluster weighted points from k-means++ seeds (Arthur and Vassilvitskii 2007)."""
     gaps, chosen = np.full(len(points), 2.0), []
     for _ in range(types):
-        chosen.append(rng.choice(len(points), p=gaps / gaps.sum()))
-        gaps = np.clip(2 - 2 * points @ points[chosen[-1]], 1e-300, gaps)
-    return points[chosen]
-
-
-def _converge(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
-        membership = np.eye(len(centres))[_nearest(points, centres)]
-        earlier, centres = centres, _means(membership.sum(axis=0), membership.T @ points, centres)
-        if np.array_equal(earlier, centres):
-            break
-    return centres
+        chosen.append(rng.choice(len(points), p=weights * gaps / (weights @ gaps)))
+        gaps = np.clip(((points - points[chosen[-1]]) ** 2).sum(axis=1), 1e-300, gaps)
+    centres, explained = points[chosen], 0.0
+    while True:
+        membership = np.eye(types)[_nearest(points, centres)] * weights[:, None]
+        sums = membership.T @ points
+        centres = _means(membership.sum(axis=0), sums, centres)
+        before, explained = explained, (centres * sums).sum()
+        if explained <= before:
+            return centres

@@ -5,32 +5,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gutlake.models.gaussian import Gaussian
-from gutlake.operators.arrow import to_lists
-from gutlake.operators.features import (
-    MAX_FEATURES,
-    annotated,
-    dense,
-    gather_features,
-    slot_of,
-    summed,
-)
+from gutlake.models.low_rank import FactorAnalysis
+from gutlake.operators import krylov
+from gutlake.operators.arrow import flatten, owners
+from gutlake.operators.features import annotated, dense, gather_features, summed, with_slots
 from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.keys import first_non_null
-from gutlake.operators.reshape import sorted_labels
 from gutlake.plans.assays import GENE, readings
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
 
 # The effect of a gut location or a plate is shrunk as if this many more readings had shown none.
 PRIOR_READINGS = 5
+GENE_FACTORS = 6
 
 
 def plate_effects(spark: SparkSession, source: Source, penalty: float = 1.0) -> DataFrame:
     """Each plate's shift, fitted together with a level per gene by penalised least squares.
 
     For given levels, a plate's best effect has a closed form. Substituting it leaves one equation
-    per gene, whose terms are sums over plates, so the exact minimum needs no iteration.
+    per gene, whose terms are sums over plates, and those are solved in passes over the plates.
     """
     rows = readings(open_warehouse(spark, source), GENE, finite=True)
     cells = materialize(
@@ -42,18 +36,31 @@ def plate_effects(spark: SparkSession, source: Source, penalty: float = 1.0) ->
             F.expr("var_pop(Value) AS Spread"),
         )
     )
-    genes = sorted_labels(cells, "Label", MAX_FEATURES)
-    width, slotted = len(genes), cells.withColumn("Slot", slot_of("Label", genes))
+    slotted, genes = with_slots(cells, "Label")
     plates = materialize(slotted.groupBy("PlateCode").agg(gather_features("Readings", "Spread")))
+    width = len(genes)
 
-    def equations(slab: pa.RecordBatch) -> tuple:
+    def terms(slab: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         counts = dense(slab, width, field="Readings")
+        return counts, counts / (counts.sum(axis=1, keepdims=True) + penalty)
+
+    def right_side(slab: pa.RecordBatch) -> tuple:
+        counts, pull = terms(slab)
         sums = counts * dense(slab, width)
-        pull = counts / (counts.sum(axis=1, keepdims=True) + penalty)
-        left = np.diag(counts.sum(axis=0)) - pull.T @ counts
-        return left, sums.sum(axis=0) - pull.T @ sums.sum(axis=1)
+        return sums.sum(axis=0) - pull.T @ sums.sum(axis=1), counts.sum(axis=0)
+
+    # In units of each gene's root of readings, rare genes converge as fast as common ones.
+    right, totals = summed(plates, right_side, (width, 1), (width, 1), width=width)
+    unit = 1 / np.sqrt(totals)
+
+    def left_side(vectors: np.ndarray) -> np.ndarray:
+        def absorbed(slab: pa.RecordBatch) -> list:
+            counts, pull = terms(slab)
+            return [pull.T @ (counts @ (unit * vectors))]
+
+        return vectors - unit * summed(plates, absorbed, vectors.shape, width=width)[0]
 
-    levels = np.linalg.solve(*summed(plates, equations, (width, width), (width,)))
+    levels = (unit * krylov.solve(left_side, unit * right))[:, 0]
 
     def effects(slab: pa.RecordBatch) -> dict:
         counts, gaps = dense(slab, width, field="Readings"), dense(slab, width) - levels
@@ -67,7 +74,7 @@ def plate_effects(spark: SparkSession, source: Source, penalty: float = 1.0) ->
         }
 
     columns = "Readings bigint, PlateEffect double, ResidualRms double"
-    return annotated(plates, ["PlateCode"], effects, columns)
+    return annotated(plates, ["PlateCode"], effects, columns, width)
 
 
 def plate_corrected_readings(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,11 +115,11 @@ def impute_gene_readings(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("Known", F.expr("if(HeldOut, NULL, DeltaCq)"))
     )
-    genes = sorted_labels(pairs, "Label", MAX_FEATURES)
+    slotted, genes = with_slots(pairs, "Label")
     width = len(genes)
     samples = materialize(
-        _with_baseline(pairs)
-        .withColumns({"Slot": slot_of("Label", genes), "Value": F.expr("Known - Baseline")})
+        _with_baseline(slotted)
+        .withColumn("Value", F.expr("Known - Baseline"))
         .groupBy("RawSampleID")
         .agg(gather_features("Label", "DeltaCq", "HeldOut", "Baseline"))
     )
@@ -120,19 +127,22 @@ def impute_gene_readings(spark: SparkSession, source: Source) -> DataFrame:
     def departures(slab: pa.RecordBatch) -> np.ndarray:
         return dense(slab, width, absent=np.nan)
 
-    model = Gaussian.fit(samples, departures, width)
-    estimated = annotated(
-        samples,
-        ["RawSampleID", "Features"],
-        lambda slab: {"Departures": to_lists(model.from_the_others(departures(slab)))},
-        "Departures array<double>",
-    )
-    return estimated.selectExpr("*", "inline(Features)").selectExpr(
+    model = FactorAnalysis.fit(samples, departures, width, GENE_FACTORS)
+
+    def estimate(slab: pa.RecordBatch) -> dict:
+        offsets, features = flatten(slab["Features"])
+        own = owners(offsets), features.field("Slot").to_numpy()
+        estimates = model.from_the_others(departures(slab))[own]
+        return {"Departures": pa.ListArray.from_arrays(offsets.astype(np.int32), estimates)}
+
+    kept = ["RawSampleID", "Features"]
+    estimated = annotated(samples, kept, estimate, "Departures array<double>", width)
+    return estimated.selectExpr("*", "posexplode(Features) AS (Place, Gene)").selectExpr(
         "RawSampleID",
-        "Label AS TargetGene",
-        "DeltaCq",
-        "HeldOut",
-        "Baseline + Departures[Slot] AS Predicted",
+        "Gene.Label AS TargetGene",
+        "Gene.DeltaCq",
+        "Gene.HeldOut",
+        "Gene.Baseline + Departures[Place] AS Predicted",
     )
 
 

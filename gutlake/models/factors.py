@@ -2,11 +2,11 @@
 
 Principal components would follow the hundreds of genera and ignore the few host measures. The
 factors here are instead the directions in which the three assays agree most: a regularised
-multi-set canonical correlation analysis (Kettenring 1971). A specimen that lacks measures, or
-whole assays, gets the value that its remaining measures lead one to expect.
+multi-set canonical correlation analysis (Kettenring 1971) of each assay's leading components. A
+specimen that lacks whole assays gets the value that its remaining ones lead one to expect.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,50 +15,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.models.gaussian import Gaussian
+from gutlake.models.low_rank import moments, principal_axes
 from gutlake.models.profiles import GenusProfiles, log_shares
-from gutlake.operators.features import MAX_FEATURES, annotated, dense, slot_of
-from gutlake.operators.reshape import sorted_labels
+from gutlake.operators.features import annotated, dense, with_slots
 from gutlake.operators.sets import union_all
 from gutlake.plans.assays import ASSAYS, HISTO, specimen_readings
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
 
+COMPONENTS_PER_ASSAY = 32
 MIN_RIDGE = 0.1
 
 
+@dataclass(frozen=True)
+class AssayComponents:
+    """The principal ``axes`` of each assay. The other fields have an entry per measure."""
+
+    assays: np.ndarray
+    specimens: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    axes: dict[str, np.ndarray]
+
+    @classmethod
+    def fit(cls, specimens: DataFrame, assays: np.ndarray) -> "AssayComponents":
+        counts, mean, variance = moments(specimens, partial(_measured, assays), len(assays))
+        centring, axes = cls(assays, counts, mean, np.sqrt(np.maximum(variance, 1e-9)), {}), {}
+        for letter, width in zip(*np.unique(assays, return_counts=True)):
+            filled = partial(centring.filled, letter)
+            _, axes[letter] = principal_axes(specimens, filled, width, COMPONENTS_PER_ASSAY, 1e-3)
+        return replace(centring, axes=axes)
+
+    @property
+    def unit(self) -> np.ndarray:
+        """Genera share a scale, on which rare ones vary little; other measures have their own."""
+        return np.where(self.assays == "M", 1, self.spread)
+
+    @property
+    def letters(self) -> np.ndarray:
+        """The assay of each component."""
+        return np.repeat(list(self.axes), [axes.shape[1] for axes in self.axes.values()])
+
+    def filled(self, letter: str, slab: pa.RecordBatch) -> np.ndarray:
+        return np.nan_to_num(self._centred(slab)[:, self.assays == letter])
+
+    def __call__(self, slab: pa.RecordBatch) -> np.ndarray:
+        """The components. A gap within an assay counts as average, and a missing assay is NaN."""
+        centred, parts = self._centred(slab), []
+        for letter, axes in self.axes.items():
+            own = centred[:, self.assays == letter]
+            missing = np.isnan(own).all(axis=1, keepdims=True)
+            parts.append(np.where(missing, np.nan, np.nan_to_num(own) @ axes))
+        return np.hstack(parts)
+
+    def correlations(self, covariances: np.ndarray) -> np.ndarray:
+        """From the components' covariances with unit factors, the measures' correlations."""
+        found = np.zeros((len(self.assays), covariances.shape[1]))
+        for letter, axes in self.axes.items():
+            found[self.assays == letter] = axes @ covariances[self.letters == letter]
+        return found * (self.unit / self.spread)[:, None]
+
+    def _centred(self, slab: pa.RecordBatch) -> np.ndarray:
+        return (_measured(self.assays, slab) - self.mean) / self.unit
+
+
 @dataclass(frozen=True)
 class FactorModel:
-    """Fitted factors. ``measures`` has the assay letter and label of each row of ``weights``."""
+    """Fitted factors. ``measures`` has each measure's assay letter and label."""
 
     specimens: DataFrame
     measures: list[tuple[str, str | None]]
+    components: AssayComponents
     gaussian: Gaussian
     weights: np.ndarray
 
     @classmethod
     def fit(cls, warehouse: Warehouse, factors: int) -> "FactorModel":
         specimens, measures = _specimens(warehouse)
-        assays = np.array([letter for letter, _ in measures])
-        gaussian = Gaussian.fit(specimens, partial(_measured, assays), len(measures))
-        return cls(specimens, measures, gaussian, _shared_directions(gaussian, assays, factors))
+        components = AssayComponents.fit(specimens, np.array([letter for letter, _ in measures]))
+        gaussian = Gaussian.fit(specimens, components, len(measures), len(components.letters))
+        weights = _shared_directions(gaussian, components.letters, factors)
+        return cls(specimens, measures, components, gaussian, weights)
 
     def scores(self) -> DataFrame:
         """A row per specimen. Among fully measured specimens, a factor has mean 0, variance 1."""
-        assays = np.array([letter for letter, _ in self.measures])
-        gaussian, weights, names = self.gaussian, self.weights, self._factor_names()
+        components, gaussian, weights = self.components, self.gaussian, self.weights
+        names = self._factor_names()
 
         def score(slab: pa.RecordBatch) -> dict:
-            return dict(zip(names, (gaussian.completed(_measured(assays, slab)) @ weights).T))
+            return dict(zip(names, (gaussian.completed(components(slab)) @ weights).T))
 
         columns = ", ".join(f"{name} double" for name in names)
-        return annotated(self.specimens, ["SampleID", "Assays"], score, columns)
+        return annotated(self.specimens, ["SampleID", "Assays"], score, columns, len(self.measures))
 
     def loadings(self) -> DataFrame:
         """A row per measure, with its correlation with each factor: what the factors mean."""
-        loadings = (self.gaussian.correlation @ self.weights).tolist()
+        covariances = self.gaussian.scale[:, None] * (self.gaussian.correlation @ self.weights)
+        loadings = self.components.correlations(covariances).tolist()
         rows = [
             (*measure, int(specimens), *row)
-            for measure, specimens, row in zip(self.measures, self.gaussian.rows, loadings)
+            for measure, specimens, row in zip(self.measures, self.components.specimens, loadings)
         ]
         factors = ", ".join(f"{name} double" for name in self._factor_names())
         schema = f"Assay string, Label string, Specimens bigint, {factors}"
@@ -78,11 +134,10 @@ def _specimens(warehouse: Warehouse) -> tuple[DataFrame, list[tuple[str, str | N
     parts = [profiles.rows.selectExpr("SampleID", "Features", "'M' AS Assay")]
     measures = [("M", genus) for genus in (*profiles.genera, None)]
     for assay in ASSAYS:
-        rows = specimen_readings(warehouse, assay)
-        labels = sorted_labels(rows, "Label", MAX_FEATURES)
+        rows, labels = with_slots(specimen_readings(warehouse, assay), "Label")
         # Tissue scores range from grades to sizes in the hundreds, and are skewed.
         value = F.asinh("Value") if assay is HISTO else F.col("Value")
-        slot = slot_of("Label", labels) + len(measures)
+        slot = F.col("Slot") + len(measures)
         feature = F.array(F.struct(slot.alias("Slot"), value.alias("Value"))).alias("Features")
         parts.append(rows.select("SampleID", feature, F.lit(assay.letter).alias("Assay")))
         measures += [(assay.letter, label) for label in labels]
@@ -110,6 +165,6 @@ def _shared_directions(gaussian: Gaussian, assays: np.ndarray, factors: int) ->
     agreement, turns = np.linalg.eigh(whitening @ between @ whitening.T)
     shared = (whitening.T @ turns[:, agreement > 1e-9])[:, ::-1][:, :factors]
     loadings = gaussian.correlation @ shared
-    signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(shared.shape[1])])
+    signs = np.where(loadings.max(axis=0, initial=0) >= -loadings.min(axis=0, initial=0), 1, -1)
     shared = shared * signs / np.sqrt((shared * loadings).sum(axis=0))
     return np.pad(shared, [(0, 0), (0, factors - shared.shape[1])])

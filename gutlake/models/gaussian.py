@@ -29,16 +29,23 @@ class Gaussian:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, encode: Callable[[pa.RecordBatch], np.ndarray], width: int
+        cls,
+        rows: DataFrame,
+        encode: Callable[[pa.RecordBatch], np.ndarray],
+        features: int,
+        width: int,
     ) -> "Gaussian":
-        """Estimate each correlation from the rows that have both measures, in one pass."""
+        """Estimate each correlation from the rows that have both measures, in one pass.
+
+        ``encode`` reduces the rows' many ``features`` to the few measures, ``width`` in all.
+        """
 
         def moments(slab: pa.RecordBatch) -> list:
             values = encode(slab)
             known, values = np.isfinite(values).astype(float), np.nan_to_num(values)
             return [known.T @ known, values.T @ known, values.T @ values]
 
-        together, sums, products = summed(rows, moments, *[(width, width)] * 3)
+        together, sums, products = summed(rows, moments, *[(width, width)] * 3, width=features)
         means = sums / np.maximum(together, 1)
         covariance = products / np.maximum(together, 1) - means * means.T
         scale = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
@@ -63,15 +70,6 @@ class Gaussian:
             scores[np.ix_(rows, gaps)] = scores[np.ix_(rows, known)] @ weights
         return scores
 
-    def from_the_others(self, values: np.ndarray) -> np.ndarray:
-        """Every entry, measured or not, as the row's other measures alone would predict it."""
-        scores = self.completed(values)
-        for rows, known, _ in _patterns(values):
-            precision = np.linalg.inv(self.correlation[np.ix_(known, known)])
-            given = scores[np.ix_(rows, known)]
-            scores[np.ix_(rows, known)] = given - given @ precision / np.diag(precision)
-        return self.mean + scores * self.scale
-
 
 def _patterns(values: np.ndarray) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """The rows that have the same measures, with the indices of those and of the gaps."""

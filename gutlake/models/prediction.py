@@ -1,10 +1,10 @@
 """What a sample's microbes tell about its host: the gut site it came from, and the animal's age.
 
-Both models are ridge regressions, which one pass over the samples determines. A fifth of the
+Both models are ridge regressions, solved in a few passes over the samples. A fifth of the
 animals is held out whole, so that accuracy is judged on animals that the model has never seen.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from string import ascii_uppercase
 
 import numpy as np
@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gutlake.models.low_rank import Encoder, cross_product, moments
 from gutlake.models.profiles import GenusProfiles, log_shares
+from gutlake.operators import krylov
 from gutlake.operators.features import annotated, dense, summed
 from gutlake.plans.abundance import on_farms
 from gutlake.sources.warehouse import Source, open_warehouse
@@ -23,8 +25,6 @@ GUT_SITES = ("Cecum", "Ileum", "Jejunum", "Feces")
 HELD_OUT = "coalesce(right(AnimalID, 1) IN ('0', '5'), false) AS HeldOut"
 PENALTIES = np.geomspace(0.1, 1e5, 25)
 
-Encoder = Callable[[pa.RecordBatch], np.ndarray]
-
 
 def predict_sample_location(spark: SparkSession, source: Source) -> DataFrame:
     """The gut site that each sample's microbes point to, beside the one on its label."""
@@ -48,6 +48,7 @@ def predict_sample_location(spark: SparkSession, source: Source) -> DataFrame:
         ["SampleID", "Label", "HeldOut"],
         lambda slab: {"Predicted": pa.array(GUT_SITES).take(predict(slab).argmax(axis=1))},
         "Predicted string",
+        width,
     )
 
 
@@ -79,6 +80,7 @@ def predict_microbiome_age(spark: SparkSession, source: Source) -> DataFrame:
         ["SampleID", "AgeDays", "HeldOut"],
         lambda slab: {"PredictedDays": np.maximum(predict(slab)[:, 0], 0)},
         "PredictedDays double",
+        width,
     )
 
 
@@ -87,30 +89,37 @@ def fit_ridge(
 ) -> Encoder:
     """Fit a linear model, of ``shape`` features and targets, and return its predictor.
 
-    The penalty is chosen by generalised cross-validation (Golub, Heath and Wahba 1979), which
-    needs nothing beyond the cross products. Without training rows the model predicts 0.
+    The penalty is chosen by generalised cross-validation (Golub, Heath and Wahba 1979), from the
+    eigenvalues that the solver finds anyway. Without training rows the model predicts 0.
     """
-    x, y, size = slice(shape[0]), slice(shape[0], -1), sum(shape) + 1
-
-    def cross_products(slab: pa.RecordBatch) -> list:
-        stacked = np.hstack([features(slab), targets(slab), np.ones((slab.num_rows, 1))])
-        return [stacked.T @ stacked]
-
-    (products,) = summed(training, cross_products, (size, size))
-    count = max(products[-1, -1], 1)
-    means = products[-1] / count
-    centred = products - np.outer(means, products[-1])
-    spreads, axes = np.linalg.eigh(centred[x, x])
-    spreads, aligned = np.maximum(spreads, 0)[:, None], axes.T @ centred[x, y]
-
-    def validation_error(penalty: float) -> float:
-        explained = (aligned**2 * (spreads + 2 * penalty) / (spreads + penalty) ** 2).sum()
-        freedom = count - 1 - (spreads / (spreads + penalty)).sum()
-        return (np.trace(centred[y, y]) - explained) / max(freedom, 1e-9) ** 2
-
-    weights = axes @ (aligned / (spreads + min(PENALTIES, key=validation_error)))
-    intercept = means[y] - means[x] @ weights
-    return lambda slab: features(slab) @ weights + intercept
+    width = shape[0]
+    counts, means, variances = moments(
+        training, lambda slab: np.hstack([features(slab), targets(slab)]), sum(shape)
+    )
+    count, (x_mean, y_mean) = counts[0], np.split(means, [width])
+    x_squares, y_squares = (count * part.sum() for part in np.split(variances, [width]))
+
+    def centred(slab: pa.RecordBatch) -> np.ndarray:
+        return features(slab) - x_mean
+
+    def best_penalty(spreads: np.ndarray, aligned: np.ndarray) -> float:
+        spreads, penalties = np.maximum(spreads, 0), PENALTIES[:, None]
+        gains = (spreads + 2 * penalties) / (spreads + penalties) ** 2
+        explained = gains @ (aligned**2).sum(axis=1)
+        # The directions that the solver hasn't needed share what is left of the variance.
+        unseen = max(min(width, count - 1) - len(spreads), 1)
+        rest = max(x_squares - spreads.sum(), 0)
+        used = (spreads / (spreads + penalties)).sum(axis=1) + rest / (rest / unseen + PENALTIES)
+        errors = (y_squares - explained) / np.maximum(count - 1 - used, 1e-9) ** 2
+        return PENALTIES[errors.argmin()]
+
+    (right,) = summed(
+        training, lambda slab: [centred(slab).T @ (targets(slab) - y_mean)], shape, width=width
+    )
+    weights = krylov.solve(
+        lambda vectors: cross_product(training, centred, vectors), right, best_penalty, 1e-6
+    )
+    return lambda slab: centred(slab) @ weights + y_mean
 
 
 def _one_hot(values: pa.Array, levels: Sequence[str]) -> np.ndarray:

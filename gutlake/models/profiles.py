@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gutlake.operators.features import MAX_FEATURES, gather_features, slot_of
-from gutlake.operators.reshape import sorted_labels
+from gutlake.operators.features import gather_features, with_slots
 from gutlake.plans.abundance import SAMPLE, by_sample, sample_cells
 from gutlake.sources.warehouse import Warehouse
 
@@ -21,11 +20,10 @@ class GenusProfiles:
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "GenusProfiles":
-        taxonomy = warehouse.table("taxonomy", "OTU", "Genus")
-        genera = sorted_labels(taxonomy, "Genus", MAX_FEATURES)
+        taxonomy, genera = with_slots(warehouse.table("taxonomy", "OTU", "Genus"), "Genus")
         cells = (
             sample_cells(warehouse)
-            .join(taxonomy.select("OTU", slot_of("Genus", genera)), "OTU", "left")
+            .join(taxonomy.select("OTU", "Slot"), "OTU", "left")
             .fillna({"Slot": len(genera)})
         )
         rows = (

@@ -6,8 +6,6 @@ their covariance. If most pairs are unrelated, those ratios determine the varian
 the correlations. Pairs that turn out to be related are then left out and the variances refitted.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,106 +13,124 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gutlake.functions.literals import double_array, text_array
-from gutlake.operators.features import MAX_FEATURES, dense, gather_features, slabs
-from gutlake.operators.reshape import sorted_labels
+from gutlake.networks.cooccurrence import pair_sums
+from gutlake.operators.features import annotated, summed
+from gutlake.operators.joins import broadcast_if_small, with_group_totals
+from gutlake.operators.krylov import NotConverged
+from gutlake.operators.ranking import numbered
 from gutlake.plans.abundance import sample_cells
 from gutlake.sources.warehouse import Source, open_warehouse
-from gutlake.storage import materialize
+from gutlake.storage import materialize, stored
 
-EDGES = "OtuA string, OtuB string, Shared bigint, Correlation double"
-
-# With fewer samples an OTU's variance is guesswork, and with fewer OTUs no variance is determined.
-MIN_SAMPLES, MIN_OTUS = 10, 4
-MIN_VARIANCE = 1e-6
-TOLERANCE, MAX_PASSES = 0.005, 20
+MIN_VARIANCE = 1e-15
+# Which pairs are related is decided anew in this many passes; the later ones refine the variances.
+EXCLUSION_PASSES = 8
+TOLERANCE, MAX_PASSES = 0.005, 200
 
 
 def compositional_correlation_network(
-    spark: SparkSession,
-    source: Source,
-    prevalence: float = 0.02,
-    exclude_from: float = 0.2,
-    report_from: float = 0.2,
+    spark: SparkSession, source: Source, exclude_from: float = 0.2, report_from: float = 0.2
 ) -> DataFrame:
     """The pairs of OTUs whose inferred correlation is at least ``report_from`` in size.
 
-    All samples are used, and the OTUs that are found in a share ``prevalence`` of them; the ratios
-    of rarer ones would only reflect the read that is added to every count before taking logs.
+    All samples and all OTUs are used, and ``Shared`` says how many samples a pair rests on. Two
+    OTUs count as unrelated if they share no sample and chance would not give them one either.
     """
     cells = materialize(
         sample_cells(open_warehouse(spark, source)).withColumn("Value", F.log1p("Value"))
     )
     samples = max(cells.select("SampleID").distinct().count(), 1)
-    moments = f"struct(OTU, sum(Value) / {samples}, sum(Value * Value) / {samples}) AS Moments"
-    common = cells.groupBy("OTU").agg(F.expr(moments), F.expr("count(*) AS FoundIn"))
-    enough = F.col("FoundIn") >= max(MIN_SAMPLES, math.ceil(prevalence * samples))
-    otus = sorted_labels(common.where(enough), "Moments", MAX_FEATURES)
-    if len(otus) < MIN_OTUS:
-        return spark.createDataFrame([], EDGES)
-    names, means, squares = zip(*otus)
-
-    slots = spark.range(1).select(F.posexplode(text_array(names)).alias("Slot", "OTU"))
-    products = (
-        cells.join(F.broadcast(slots), "OTU")
-        .groupBy("SampleID")
-        .agg(gather_features())
-        .mapInArrow(partial(_products, len(names)), "A int, B int, Product double, Shared bigint")
+    otus = broadcast_if_small(_otu_moments(cells, samples))
+    pairs = stored(_variations(cells, otus, samples), "otu-pairs")
+    variances = _fit_variances(otus, pairs, exclude_from)
+    edges = annotated(
+        pairs,
+        ["A", "B", "Shared"],
+        lambda slab: {"Correlation": _related(variances, slab)[1]},
+        "Correlation double",
+    )
+    names = otus.select("Position", "OTU")
+    return (
+        edges.where(F.abs("Correlation") >= report_from)
+        .join(names.toDF("A", "OtuA"), "A")
+        .join(names.toDF("B", "OtuB"), "B")
+        .select("OtuA", "OtuB", "Shared", "Correlation")
     )
-    mean, square = double_array(means), double_array(squares)
-    one, two = F.col("A"), F.col("B")
-    variation = (
-        square[one] + square[two] - 2 * F.sum("Product") / samples - (mean[one] - mean[two]) ** 2
+
+
+def _otu_moments(cells: DataFrame, samples: int) -> DataFrame:
+    """Each OTU's ``Position`` from 0, mean, variance and covariance with the sum of all OTUs."""
+    moments = (
+        with_group_totals(cells, ["SampleID"], F.expr("sum(Value) AS Sum"))
+        .groupBy("OTU")
+        .agg(
+            F.expr("count(*) AS FoundIn"),
+            F.expr(f"sum(Value) / {samples} AS Mean"),
+            F.expr(f"sum(Value * Value) / {samples} - pow(sum(Value) / {samples}, 2) AS Spread"),
+            F.expr(f"sum(Value * Sum) / {samples} AS WithSum"),
+        )
     )
-    pairs = materialize(
-        products.groupBy("A", "B").agg(variation.alias("Variation"), F.expr("sum(Shared) Shared"))
+    return numbered(moments, [], ["OTU"]).withColumn("Position", F.col("Position") - 1)
+
+
+def _variations(cells: DataFrame, otus: DataFrame, samples: int) -> DataFrame:
+    """The variance of the log ratio of the pairs that share a sample or are expected to."""
+    placed = cells.join(otus.select("OTU", "Position"), "OTU")
+    # Bands of doubling prevalence find the expected pairs without trying all.
+    band = "floor(log2(FoundIn))"
+    bands = f"sequence(floor(log2({samples} / FoundIn)), floor(log2({samples})))"
+    expected = (
+        otus.selectExpr("Position AS A", "FoundIn AS InA", f"explode({bands}) AS Band")
+        .join(otus.selectExpr("Position AS B", "FoundIn AS InB", f"{band} AS Band"), "Band")
+        .where(f"A < B AND double(InA) * InB >= {samples}")
     )
-    edges = _correlate(pairs, _fit_variances(pairs, len(names), exclude_from))
-    return edges.where(F.abs("Correlation") >= report_from).select(
-        text_array(names)[one].alias("OtuA"),
-        text_array(names)[two].alias("OtuB"),
-        "Shared",
-        "Correlation",
+    moments = otus.select("Position", "Mean", "Spread")
+    covariance = f"Product / {samples} - MeanA * MeanB"
+    return (
+        pair_sums(placed, samples, products=True)
+        .join(expected.select("A", "B"), ["A", "B"], "full")
+        .fillna(0)
+        .join(moments.toDF("A", "MeanA", "SpreadA"), "A")
+        .join(moments.toDF("B", "MeanB", "SpreadB"), "B")
+        .selectExpr("A", "B", "Shared", f"SpreadA + SpreadB - 2 * ({covariance}) AS Variation")
     )
 
 
-def _fit_variances(pairs: DataFrame, otus: int, exclude_from: float) -> np.ndarray:
+def _fit_variances(otus: DataFrame, pairs: DataFrame, exclude_from: float) -> np.ndarray:
     """The log variance of each OTU at which its unrelated pairs have no covariance on average.
 
-    A pass sums each OTU's covariances over the pairs that still look unrelated, and corrects the
-    variances by the closed-form solution for all pairs, which never overshoots.
+    An OTU's covariances with all others add up in closed form, and a pass takes off those of its
+    related pairs. It corrects the variances by the solution for all pairs, which never overshoots.
     """
-    variances, unrelated = np.zeros(otus), pairs.withColumn("Covariance", F.expr("-Variation / 2"))
-    for _ in range(MAX_PASSES):
-        ends = unrelated.selectExpr("explode(array(A, B)) AS Slot", "Covariance")
-        sums = ends.groupBy("Slot").agg(F.expr("-2 * sum(Covariance) AS Excess")).toArrow()
-        excess = np.bincount(sums["Slot"].to_numpy(), sums["Excess"].to_numpy(), minlength=otus)
-        step = (excess - excess.sum() / (2 * otus - 2)) / (otus - 2)
+    moments = otus.select("Position", "Mean", "Spread", "WithSum").toArrow().sort_by("Position")
+    means, spreads, with_sum = (column.to_numpy() for column in moments.columns[1:])
+    count = len(means)
+    variations = count * spreads + spreads.sum() - 2 * (with_sum - means * means.sum())
+    variances, related = np.zeros((2, count))
+    for done in range(MAX_PASSES):
+        excess = variations - (count - 2) * variances - variances.sum() + 2 * related
+        step = (excess - excess.sum() / max(2 * count - 2, 1)) / max(count - 2, 1)
         previous, variances = variances, np.maximum(variances + step, MIN_VARIANCE)
-        if np.allclose(previous, variances, rtol=TOLERANCE):
-            break
-        unrelated = _correlate(pairs, variances).where(F.abs("Correlation") < exclude_from)
-    return variances
-
-
-def _correlate(pairs: DataFrame, variances: np.ndarray) -> DataFrame:
-    one, two = (double_array(variances)[F.col(end)] for end in "AB")
-    covariance = (one + two - F.col("Variation")) / 2
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), covariance / F.sqrt(one * two)))
-    both_vary = F.least(one, two) > MIN_VARIANCE
-    return pairs.withColumns(
-        {"Covariance": covariance, "Correlation": F.when(both_vary, correlation).otherwise(0.0)}
-    )
-
-
-def _products(otus: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's sums of products and of shared samples, for every two OTUs."""
-    products, shared = np.zeros((2, otus, otus))
-    for slab in slabs(batches):
-        logs = dense(slab, otus)
-        found = (logs > 0).astype(np.float32)
-        products += logs.T @ logs
-        shared += found.T @ found
-    one, two = (index.astype(np.int32) for index in np.triu_indices(otus, 1))
-    sums = {"Product": products[one, two], "Shared": shared[one, two].astype(np.int64)}
-    yield pa.record_batch({"A": one, "B": two} | sums)
+        if (np.abs(variances - previous) <= TOLERANCE * np.maximum(variances, spreads)).all():
+            return variances
+        if done < EXCLUSION_PASSES:
+            judged_by = variances
+        sums = partial(_related_sums, variances, judged_by, exclude_from)
+        (related,) = summed(pairs, sums, (count,))
+    raise NotConverged(f"the variances did not settle in {MAX_PASSES} passes")
+
+
+def _related_sums(
+    variances: np.ndarray, judged_by: np.ndarray, exclude_from: float, pairs: pa.RecordBatch
+) -> list[np.ndarray]:
+    strong = np.abs(_related(judged_by, pairs)[1]) >= exclude_from
+    covariances = _related(variances, pairs)[0] * strong
+    return [sum(np.bincount(pairs[end].to_numpy(), covariances, len(variances)) for end in "AB")]
+
+
+def _related(variances: np.ndarray, pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The covariance and the correlation of each pair."""
+    one, two = (variances[pairs[end].to_numpy()] for end in "AB")
+    covariance = (one + two - pairs["Variation"].to_numpy()) / 2
+    both_vary = np.minimum(one, two) > MIN_VARIANCE
+    return covariance, (covariance / np.sqrt(one * two)).clip(-1, 1) * both_vary

@@ -22,55 +22,69 @@ SAMPLES_PER_SHARD = 200_000
 INCREMENTS_PER_STEP = 1_000_000
 
 
-def shared_samples(
+def pair_sums(
     cells: DataFrame,
-    min_shared: int,
+    samples: int,
+    min_shared: int = 1,
+    products: bool = False,
     width: int = OTUS_PER_BLOCK,
     samples_per_shard: int = SAMPLES_PER_SHARD,
 ) -> DataFrame:
-    """The OTUs ``OtuA < OtuB`` that are ``Shared`` by at least ``min_shared`` samples, exactly.
+    """The OTU positions ``A < B`` that are ``Shared`` by at least ``min_shared`` samples, exactly.
 
-    The result also has ``SamplesA``, ``SamplesB`` and ``AllSamples``. It is the product of the
-    presence matrix with itself, computed in blocks of ``width`` OTUs: a task adds one shard of the
-    samples into the counters of one pair of blocks. No row per sample and pair ever exists, and
-    even a sample that has every OTU is divided among the tasks.
+    ``cells`` has ``SampleID`` and ``Position``. With ``products`` it has a ``Value`` too, and a
+    pair gets the sum of the ``Product`` of its values. This is the product of the sparse matrix
+    with itself, computed in blocks of ``width`` OTUs: a task adds one shard of the samples into the
+    counters of one pair of blocks. No row per sample and pair ever exists, and even a sample that
+    has every OTU is divided among the tasks.
     """
     tasks = task_count(cells.sparkSession)
-    found = materialize(cells.select("SampleID", "OTU"))
-    samples = found.select("SampleID").distinct().count()
     shards = min(tasks, 1 + samples // samples_per_shard)
-    common = found.groupBy("OTU").count().where(F.col("count") >= min_shared)
-    otus = broadcast_if_small(numbered(common, [], ["OTU"]).select("OTU", "Position", "count"))
+    sums = ["Shared", "Product"] if products else ["Shared"]
+    entry = F.struct(F.expr(f"int(Position % {width}) AS Slot"), *["Value"] * products)
     strips = (
-        found.join(otus, "OTU")
-        .repartition("SampleID")
+        cells.repartition("SampleID")
         .groupBy("SampleID", F.expr(f"Position div {width} AS Block"))
-        .agg(F.expr(f"collect_list(int(Position % {width})) AS Slots"))
+        .agg(F.collect_list(entry).alias("Entries"))
+        .select("SampleID", "Block", F.struct("Entries.Slot", *["Entries.Value"] * products))
     )
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(width * width, dtype=np.int64)
+        counters = np.zeros((len(sums), width * width))
         for batch in batches:
             _count_into(counters, width, batch)
         # With a single shard the counts are final, so the task can leave out rare pairs itself.
-        (cell,) = np.nonzero(counters >= (min_shared if shards == 1 else 1))
+        (cell,) = np.nonzero(counters[0] >= (min_shared if shards == 1 else 1))
         one = first(batch, "BlockA") * width + cell // width
         two = first(batch, "BlockB") * width + cell % width
-        yield pa.record_batch({"A": one, "B": two, "Shared": counters[cell]}).filter(one < two)
+        found = {"A": one, "B": two} | dict(zip(sums, counters[:, cell]))
+        yield pa.record_batch(found).filter(one < two)
 
     tile = ["BlockA", "BlockB", "Shard"]
     return (
-        strips.toDF("SampleID", "BlockA", "SlotsA")
-        .join(strips.toDF("SampleID", "BlockB", "SlotsB").hint("merge"), "SampleID")
+        strips.toDF("SampleID", "BlockA", "StripA")
+        .join(strips.toDF("SampleID", "BlockB", "StripB").hint("merge"), "SampleID")
         .where("BlockA <= BlockB")
         .withColumn("Shard", F.pmod(F.xxhash64("SampleID"), shards))
         .drop("SampleID")
         .repartition(tasks, *tile)
         .groupBy(*tile)
-        .applyInArrow(count_tile, "A bigint, B bigint, Shared bigint")
+        .applyInArrow(count_tile, "A bigint, B bigint" + "".join(f", {s} double" for s in sums))
         .groupBy("A", "B")
-        .agg(F.expr("sum(Shared) AS Shared"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumn("Shared", F.col("Shared").cast("long"))
         .where(F.col("Shared") >= min_shared)
+    )
+
+
+def shared_samples(cells: DataFrame, min_shared: int, **blocks: int) -> DataFrame:
+    """:func:`pair_sums` of ``OtuA < OtuB``, with ``SamplesA``, ``SamplesB``, ``AllSamples``."""
+    found = materialize(cells.select("SampleID", "OTU"))
+    samples = found.select("SampleID").distinct().count()
+    common = found.groupBy("OTU").count().where(F.col("count") >= min_shared)
+    otus = broadcast_if_small(numbered(common, [], ["OTU"]).select("OTU", "Position", "count"))
+    return (
+        pair_sums(found.join(otus, "OTU"), samples, min_shared, **blocks)
         .join(otus.toDF("OtuA", "A", "SamplesA"), "A")
         .join(otus.toDF("OtuB", "B", "SamplesB"), "B")
         .selectExpr("OtuA", "OtuB", "Shared", "SamplesA", "SamplesB", f"{samples}L AS AllSamples")
@@ -102,9 +116,9 @@ def cooccurrence_modules(spark: SparkSession, source: Source, min_shared: int =
 
 
 def _count_into(counters: np.ndarray, width: int, strips: pa.RecordBatch) -> None:
-    """Add 1 for each slot of a sample's first strip with each of its second, in bounded steps."""
-    offsets_a, slots_a = flatten(strips["SlotsA"])
-    offsets_b, slots_b = flatten(strips["SlotsB"])
+    """Count each slot of a sample's first strip with each of its second, in bounded steps."""
+    (offsets_a, slots_a), *values_a = map(flatten, strips["StripA"].flatten())
+    (offsets_b, slots_b), *values_b = map(flatten, strips["StripB"].flatten())
     sample, rows, columns = owners(offsets_a), slots_a.to_numpy() * width, slots_b.to_numpy()
     partners = np.diff(offsets_b)[sample]
     ends = np.cumsum(partners)
@@ -113,4 +127,8 @@ def _count_into(counters: np.ndarray, width: int, strips: pa.RecordBatch) -> Non
     for low, high in pairwise([*cuts, len(ends)]):
         shifts = np.repeat(offsets_b[sample[low:high]] - starts[low:high], partners[low:high])
         partner = np.arange(starts[low], ends[high - 1]) + shifts
-        np.add.at(counters, np.repeat(rows[low:high], partners[low:high]) + columns[partner], 1)
+        own = np.repeat(np.arange(low, high), partners[low:high])
+        cells = rows[own] + columns[partner]
+        np.add.at(counters[0], cells, 1.0)
+        for (_, one), (_, two) in zip(values_a, values_b):
+            np.add.at(counters[1], cells, one.to_numpy()[own] * two.to_numpy()[partner])

@@ -1,6 +1,6 @@
 """Passes over sparse feature rows, which is all that the models need of the data.
 
-A feature row has a column ``Features``, an array of ``(Slot, Value)``. Fitting sums small matrices
+A feature row has a column ``Features``, an array of ``(Slot, Value)``. Fitting sums a few vectors
 over the rows, and applying a model adds columns to them; the rows themselves stay in the cluster.
 """
 
@@ -12,19 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gutlake.functions.literals import text_array
 from gutlake.operators.arrow import declaration, flatten, owners
+from gutlake.operators.joins import BROADCAST_BYTES, BYTES_PER_FIELD
 
-# Models hold a square matrix over their features, which is 128 MB at this width.
-MAX_FEATURES = 4096
-ROWS_PER_SLAB = 2048
+CELLS_PER_SLAB = 1 << 19
 BYTES_PER_REDUCER = 256 << 20
 
 
-def slot_of(label: str, labels: Sequence[str]) -> Column:
-    """The position from 0 of a label among ``labels``; a null label comes after them all."""
-    position = F.array_position(text_array(labels), F.col(label)) - 1
-    return F.coalesce(position, F.lit(len(labels))).cast("int").alias("Slot")
+def with_slots(rows: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
+    """The rows that have a label, with its ``Slot`` from 0, and the labels in ascending order."""
+    labels = rows.select(label).dropna().distinct().toArrow().sort_by(label)
+    numbers = pa.array(np.arange(len(labels), dtype=np.int32))
+    slots = rows.sparkSession.createDataFrame(labels.append_column("Slot", numbers))
+    if labels.nbytes + 2 * BYTES_PER_FIELD * len(labels) <= BROADCAST_BYTES:
+        slots = F.broadcast(slots)
+    return rows.join(slots, label), labels[label].to_pylist()
 
 
 def gather_features(*more: str) -> Column:
@@ -43,15 +45,19 @@ def dense(
     return matrix
 
 
-def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are short enough to be made dense."""
+def slabs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Batches that are short enough to be made dense at ``width`` features."""
+    rows = 1 + CELLS_PER_SLAB // (width + 1)
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_PER_SLAB):
-            yield batch.slice(start, ROWS_PER_SLAB)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def summed(
-    rows: DataFrame, statistics: Callable[[pa.RecordBatch], Sequence], *shapes: tuple[int, ...]
+    rows: DataFrame,
+    statistics: Callable[[pa.RecordBatch], Sequence],
+    *shapes: tuple[int, ...],
+    width: int = 0,
 ) -> list[np.ndarray]:
     """Sum arrays of the given shapes over all slabs of materialized rows.
 
@@ -63,7 +69,7 @@ def summed(
         yield pa.record_batch({"Sum": [sum(parts, np.zeros(sum(sizes))).tobytes()]})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(np.concatenate(statistics(slab), axis=None) for slab in slabs(batches))
+        return pack(np.concatenate(statistics(slab), axis=None) for slab in slabs(batches, width))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pack(np.frombuffer(part.as_py()) for batch in batches for part in batch["Sum"])
@@ -78,12 +84,16 @@ def summed(
 
 
 def annotated(
-    rows: DataFrame, keep: Sequence[str], model: Callable[[pa.RecordBatch], dict], columns: str
+    rows: DataFrame,
+    keep: Sequence[str],
+    model: Callable[[pa.RecordBatch], dict],
+    columns: str,
+    width: int = 0,
 ) -> DataFrame:
     """The columns ``keep`` of every row, and the ``columns`` that ``model`` computes per slab."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
+        for slab in slabs(batches, width):
             yield pa.record_batch({name: slab[name] for name in keep} | model(slab))
 
     return rows.mapInArrow(apply, f"{declaration(rows, keep)}, {columns}")

@@ -7,15 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gutlake.models import communities
 from gutlake.models.communities import community_types, genus_principal_components
 from gutlake.models.expression import impute_gene_readings, plate_corrected_readings, plate_effects
 from gutlake.models.factors import FactorModel, joint_assay_factors
 from gutlake.models.mixed import mixed_model_treatment_effects, two_sided_t_p
 from gutlake.models.prediction import GUT_SITES, predict_microbiome_age, predict_sample_location
+from gutlake.operators import krylov
 from gutlake.sources.warehouse import Warehouse
-from tests.helpers import ask, given_tables, tuples
+from tests.helpers import ask, given_tables, tuples, write_tables
 from tests.studies import farm_study, genus_profiles
 
+WIDE = 5000
+
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request, odd) -> str:
@@ -223,6 +227,21 @@ def test_mixed_model_equals_the_dense_restricted_likelihood_fit(spark, tables):
     assert list(found.PValue < 0.01) == [True, False]
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.001, 0])
+def test_pens_that_differ_far_more_than_their_animals_are_the_units(spark, tables, noise):
+    rng, pen = np.random.default_rng(1), np.repeat(np.arange(40), 10)
+    value = rng.normal(0, 10, 40)[pen] + rng.normal(0, noise, 400)
+    layout = {"treatment": 1 + pen % 2, "age": "7", "house": "H", "pen": pen, "value": value}
+    arms = value.reshape(20, 2, 10).mean(axis=2)
+    effect, error = np.diff(arms.mean(axis=0))[0], np.sqrt(arms.var(axis=0, ddof=1).sum() / 20)
+
+    found = mixed_model_treatment_effects(spark, tables(**trial_tables(pd.DataFrame(layout))))
+
+    assert tuples(found, "Effect", "StandardError", "PValue") == [
+        pytest.approx((effect, error, two_sided_t_p(effect / error, 38)), rel=2e-3)
+    ]
+
+
 def test_treatment_given_only_at_another_age_has_no_effect_reported(spark, tables):
     trial = pd.DataFrame(
         {
@@ -274,3 +293,83 @@ def test_every_odd_specimen_gets_finite_factors(spark, odd):
     found = joint_assay_factors(spark, odd).toPandas()
     assert found.SampleID.is_unique and set(genus_profiles(odd).index) <= set(found.SampleID)
     assert np.isfinite(found[["Factor1", "Factor2", "Factor3"]]).all(axis=None)
+
+
+@pytest.fixture(scope="module")
+def wide(tmp_path_factory) -> tuple[str, np.ndarray, pd.DataFrame]:
+    """Thousands of genera and genes, with four kinds of sample and one factor behind all genes."""
+    rng, kind = np.random.default_rng(0), np.arange(600) // 7 % 4
+    reads = rng.integers(1, 50, (600, WIDE)) * (rng.random((600, WIDE)) < 0.008)
+    reads[np.arange(600), WIDE - 1 - kind] = 300 * (1 + kind)
+    study = farm_study(reads, treatments=kind)
+    study["kits_prod"] = [(f"P1K{k}", "P1", str(7 + 7 * k)) for k in range(4)]
+    panel = np.tile(WIDE - 1 - np.arange(8), (600, 1))
+    gene = np.column_stack([panel, np.arange(6000).reshape(600, 10)])
+    sample, gene = np.repeat(np.arange(600), 18), gene.ravel() % WIDE
+    value = gene % 5 + rng.normal(size=12)[sample % 12] + rng.normal(size=600)[sample]
+    genes = pd.DataFrame({"sample": sample, "gene": gene, "value": rng.normal(value, 0.3)})
+    folder = write_tables(
+        tmp_path_factory.mktemp("wide"),
+        **study,
+        taxonomy=[(f"OTU{n:04d}", None, f"Genus{n:04d}") for n in range(WIDE)],
+        microbiome=[
+            (f"P1A{n:04d}C-M", f"P1A{n:04d}", None, GUT_SITES[k]) for n, k in enumerate(kind)
+        ],
+        geneexpression=[
+            (f"P1A{s:04d}C-G", f"{s % 12:02d}", None, None, f"G{g:04d}", v, str(rng.integers(10)))
+            for s, g, v in genes.itertuples(index=False)
+        ],
+    )
+    return folder, np.sqrt(reads / reads.sum(axis=1, keepdims=True)), genes
+
+
+def test_components_and_types_of_thousands_of_genera(spark, wide):
+    folder, points, _ = wide
+    left, strengths, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
+    found = genus_principal_components(spark, folder).toPandas()
+    scores = found.pivot(index="SampleID", columns="Component", values="Score")
+    assert np.allclose(scores.abs(), np.abs(left * strengths)[:, :3], atol=1e-6)
+    cost = (community_types(spark, folder).toPandas().Distance ** 2).sum()
+    assert cost <= 1.02 * min(plain_k_means_cost(points, seed) for seed in range(2))
+
+
+def test_predictions_from_thousands_of_genera(spark, wide):
+    sites = predict_sample_location(spark, wide[0]).where("HeldOut").toPandas()
+    ages = predict_microbiome_age(spark, wide[0]).where("HeldOut").toPandas()
+    assert (sites.Predicted == sites.Label).mean() > 0.95
+    assert rms(ages.PredictedDays - ages.AgeDays) < 0.5 * ages.AgeDays.std()
+
+
+def test_plate_effects_of_thousands_of_genes(spark, wide):
+    folder, _, genes = wide
+    terms = pd.get_dummies(genes["sample"] % 12, dtype=float).assign(value=genes.value)
+    centred = (terms - terms.groupby(genes.gene).transform("mean")).to_numpy()
+    products = centred.T @ centred
+    expected = np.linalg.solve(products[:-1, :-1] + np.eye(12), products[:-1, -1])
+    found = plate_effects(spark, folder).toPandas().sort_values("PlateCode")
+    assert np.allclose(found.PlateEffect, expected, atol=1e-6)
+
+
+def test_imputation_and_factors_of_thousands_of_genes(spark, wide):
+    found = impute_gene_readings(spark, wide[0]).where(f"HeldOut AND TargetGene >= 'G{WIDE - 8}'")
+    errors = found.selectExpr("Predicted - DeltaCq").toPandas()
+    assert len(errors) > 300 and rms(errors) < 0.5
+    factors = joint_assay_factors(spark, wide[0]).toPandas()
+    assert len(factors) == 600 and factors.Factor1.std() == pytest.approx(1, abs=0.1)
+
+
+def test_solvers_converge_across_restarts_or_say_that_they_did_not(monkeypatch):
+    monkeypatch.setattr(krylov, "BLOCK", 4)
+    monkeypatch.setattr(krylov, "MAX_VECTORS", 24)
+    diagonal = np.linspace(1, 30, 400)[:, None]
+    assert np.allclose(krylov.solve(diagonal.__mul__, np.ones((400, 1))), 1 / diagonal)
+    assert np.allclose(krylov.leading_eigenpairs(diagonal.__mul__, 400, 2)[0], diagonal[:-3:-1, 0])
+    monkeypatch.setattr(krylov, "MAX_PASSES", 2)
+    with pytest.raises(krylov.NotConverged):
+        krylov.solve(diagonal.__mul__, np.ones((400, 1)))
+
+
+def test_unsettled_community_types_are_an_error(spark, odd, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_PASSES", 1)
+    with pytest.raises(krylov.NotConverged):
+        community_types(spark, odd)

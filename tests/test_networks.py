@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from gutlake.crosscheck import statement
-from gutlake.networks import cooccurrence
+from gutlake.networks import compositional, cooccurrence
 from gutlake.networks.compositional import compositional_correlation_network
 from gutlake.networks.duplicates import MISS_CHANCE, banding, near_duplicate_samples
 from gutlake.networks.neighbours import nearest_samples
+from gutlake.operators.krylov import NotConverged
 from gutlake.plans.abundance import sample_cells
 from gutlake.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, given_tables, run_sql, tuples
@@ -93,3 +94,23 @@ def test_true_correlations_are_recovered_where_shares_mislead(spark, tables):
         for a, b in combinations(range(16), 2)
         if truth[a, b]
     ]
+
+
+def test_a_rare_pair_and_a_pair_that_never_meets_are_reported(spark, tables):
+    reads = sparse_reads(0, samples=2000, otus=64)
+    reads[:, 60:] = 0
+    reads[::200, 60:62] = 300
+    reads[::2, 62] = reads[1::2, 63] = 300
+
+    edges = compositional_correlation_network(spark, tables(**farm_study(reads)))
+
+    assert tuples(edges) == [
+        ("OTU0060", "OTU0061", 10, pytest.approx(1, abs=0.01)),
+        ("OTU0062", "OTU0063", 0, pytest.approx(-1, abs=0.01)),
+    ]
+
+
+def test_unsettled_variances_are_an_error(spark, odd, monkeypatch):
+    monkeypatch.setattr(compositional, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        compositional_correlation_network(spark, odd)
