@@ -5,13 +5,12 @@ changing the tree. A group that fits one task finds such pairs by following chai
 neighbours. A larger group is first shrunk across the cluster by :mod:`gutlake.ecology.linkage`.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.ecology.distances import BLOCK_SIZE, SAMPLES_PER_TASK, Tile, site_samples
-from gutlake.ecology.linkage import Forest, assemble
+from gutlake.ecology.linkage import Forest, assemble, link
 from gutlake.operators.arrow import declaration, per_group, with_keys
 from gutlake.operators.ranking import numbered
 from gutlake.operators.sets import union_all
@@ -40,13 +39,13 @@ def sample_dendrogram(
 
 def _cluster_samples(samples: pa.Table) -> dict:
     tile = Tile.square(samples)
-    return _link(tile.samples, tile.distances())
+    return link(tile.samples, tile.distances())
 
 
 def _cluster_in_passes(samples: DataFrame, samples_per_task: int, block_size: int) -> DataFrame:
     forest, passes = Forest.of_samples(samples, block_size), []
     while not forest.clusters.where(F.col("Total") > samples_per_task).isEmpty():
-        forest, merges = forest.merge_mutual_pairs()
+        forest, merges = forest.merge_nearest(samples_per_task)
         passes.append(merges)
     rest = forest.clusters.groupBy(*SITE_GROUP).cogroup(forest.strips.groupBy(*SITE_GROUP))
     last = rest.applyInArrow(_cluster_rest, f"{declaration(samples, SITE_GROUP)}, {MERGES}")
@@ -58,35 +57,5 @@ def _cluster_in_passes(samples: DataFrame, samples_per_task: int, block_size: in
 def _cluster_rest(clusters: pa.Table, strips: pa.Table) -> pa.Table:
     if clusters.num_rows == 1:
         return pa.table({})
-    merges = _link(clusters.sort_by("Position"), assemble(strips, clusters.num_rows))
+    merges = link(clusters.sort_by("Position"), assemble(strips, clusters.num_rows))
     return with_keys(clusters, SITE_GROUP, **merges)
-
-
-def _link(clusters: pa.Table, distances: np.ndarray) -> dict:
-    """Merge clusters, given in order of their IDs, into one. ``distances`` is used up."""
-    sizes, heights = (clusters[name].to_numpy().copy() for name in ("ClusterSize", "Height"))
-    np.fill_diagonal(distances, np.inf)
-    chain, merges = [], []
-    while len(merges) < len(sizes) - 1:
-        chain = chain or [0]
-        reach = distances[chain[-1]]
-        nearest = int(reach.argmin())
-        if len(chain) == 1 or reach[nearest] < reach[chain[-2]]:
-            chain.append(nearest)
-            continue
-        kept, gone = sorted((chain.pop(), chain.pop()))
-        size = sizes[kept] + sizes[gone]
-        # Floating-point error must not put a merge below the merges that it builds on.
-        heights[kept] = max(distances[kept, gone], heights[kept], heights[gone])
-        mean = (sizes[kept] * distances[kept] + sizes[gone] * distances[gone]) / size
-        distances[kept], distances[:, kept], sizes[kept] = mean, mean, size
-        distances[gone] = distances[:, gone] = np.inf
-        merges.append((heights[kept], size, kept, gone))
-    height, size, kept, gone = map(np.array, zip(*sorted(merges)))
-    return {
-        "Step": np.arange(1, len(merges) + 1, dtype=np.int32),
-        "SampleA": clusters["SampleID"].take(kept),
-        "SampleB": clusters["SampleID"].take(gone),
-        "Height": height,
-        "ClusterSize": size,
-    }

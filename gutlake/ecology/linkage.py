@@ -1,7 +1,10 @@
 """Average linkage for groups whose distance matrix is too large for one task.
 
-Every pass merges all pairs of clusters that are each other's nearest (Sumengen et al. 2021). The
-matrix is a table of strips, each holding the distances from one cluster to one block of clusters.
+Every pass merges all pairs of clusters that are each other's nearest (Sumengen et al. 2021). A
+chain has only one such pair, so a pass also gives one task the clusters with the nearest
+neighbours, to merge for as long as no other cluster can be nearer.
+
+The matrix is a table of strips, each holding the distances from one cluster to one block of them.
 Merging averages its rows, transposes it and averages the rows again, a tile to a task.
 """
 
@@ -10,13 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.ecology.distances import Tile, per_tile
-from gutlake.operators.arrow import first, flatten, per_group, to_lists, to_matrix
+from gutlake.operators.arrow import (
+    declaration,
+    first,
+    flatten,
+    per_group,
+    to_lists,
+    to_matrix,
+    with_keys,
+)
 from gutlake.operators.joins import broadcast_if_small
-from gutlake.operators.ranking import numbered
+from gutlake.operators.ranking import numbered, running_totals
 from gutlake.plans.abundance import SITE_GROUP
 from gutlake.storage import materialize
 
@@ -24,6 +36,10 @@ CLUSTER = (*SITE_GROUP, "Position", "Total", "SampleID", "ClusterSize", "Height"
 
 # ``Start`` is the position of the strip's first column, and ``Nearest`` that of its least distance.
 STRIPS = "Position bigint, Start bigint, Distances array<double>, Nearest bigint, Least double"
+CLOSE_MERGES = (
+    "SampleA string, SampleB string, Height double, ClusterSize bigint, Position bigint, "
+    "Target bigint"
+)
 
 # Turns a tile of distances, with the positions of its rows and of its columns, into strips.
 Cutter = Callable[[np.ndarray, np.ndarray, np.ndarray], dict]
@@ -46,12 +62,14 @@ class Forest:
         strips = materialize(per_tile(samples, cut, STRIPS, block_size))
         return cls(materialize(samples.select(*CLUSTER)), strips, block_size)
 
-    def merge_mutual_pairs(self) -> tuple["Forest", DataFrame]:
+    def merge_nearest(self, clusters_per_task: int) -> tuple["Forest", DataFrame]:
         """The forest after one pass, and the merges of that pass."""
-        moves = materialize(self._moves())
+        choices = materialize(self._choices(clusters_per_task))
+        close = materialize(self._merge_close(choices.where("Least < Limit")))
+        moves = materialize(self._moves(choices.where("Least >= Limit"), close))
         merged = moves.groupBy(*SITE_GROUP, "Target").agg(
             F.expr("min(SampleID) AS SampleID"),
-            F.expr("max(SampleID) AS SampleB"),
+            F.expr("max(if(Paired, SampleID, NULL)) AS SampleB"),
             F.expr("max(greatest(Height, Least)) AS Height"),
             F.expr("sum(ClusterSize) AS ClusterSize"),
         )
@@ -73,14 +91,37 @@ class Forest:
         merges = clusters.where("SampleID < SampleB").selectExpr(
             *SITE_GROUP, "SampleID AS SampleA", "SampleB", "Height", "ClusterSize"
         )
+        merges = merges.unionByName(close.select(*merges.columns))
         return Forest(clusters.select(*CLUSTER), strips, self.block_size), merges
 
-    def _moves(self) -> DataFrame:
-        """Every cluster with the ``Target`` that it goes into: itself or an earlier one."""
+    def _choices(self, clusters_per_task: int) -> DataFrame:
+        """Each cluster's nearest, and a ``Limit`` that no more than a task's clusters lie below."""
         choices = self.strips.groupBy(*SITE_GROUP, "Position").agg(
             F.expr("min(Least) AS Least"),
             F.expr("min_by(Nearest, struct(Least, Position ^ Nearest)) AS Nearest"),
         )
+        ranked = running_totals(choices, SITE_GROUP, ["Least", "Position"], F.lit(1))
+        last = ranked.where(F.col("Before") == clusters_per_task)
+        limits = last.selectExpr(*SITE_GROUP, "Least AS Limit")
+        return ranked.drop("Total").join(limits, list(SITE_GROUP), "left").fillna({"Limit": 0.0})
+
+    def _merge_close(self, choices: DataFrame) -> DataFrame:
+        """The merges below the limit, in which only the clusters of ``choices`` can take part."""
+        cluster, place = [*SITE_GROUP, "Position"], f"(Position - 1) % {self.block_size}"
+        columns = choices.groupBy(*SITE_GROUP, F.expr(f"Position - {place} AS Start")).agg(
+            F.expr(f"sort_array(collect_list(int({place}))) AS Places")
+        )
+        strips = (
+            self.strips.join(broadcast_if_small(choices.select(*cluster)), cluster)
+            .join(columns, [*SITE_GROUP, "Start"])
+            .selectExpr(*cluster, "Start", "transform(Places, at -> Distances[at]) AS Distances")
+        )
+        close = materialize(self.clusters.join(choices, cluster))
+        both = close.groupBy(*SITE_GROUP).cogroup(strips.toDF(*strips.columns).groupBy(*SITE_GROUP))
+        return both.applyInArrow(_link_close, f"{declaration(close, SITE_GROUP)}, {CLOSE_MERGES}")
+
+    def _moves(self, choices: DataFrame, close: DataFrame) -> DataFrame:
+        """Every cluster with the ``Target`` that it goes into: itself or an earlier one."""
         pairs = choices.selectExpr(
             *SITE_GROUP,
             "greatest(Position, Nearest) AS Position",
@@ -88,10 +129,59 @@ class Forest:
             "Least",
         )
         mutual = pairs.groupBy(*pairs.columns).count().where("count = 2").drop("count")
-        joined = self.clusters.join(mutual, [*SITE_GROUP, "Position"], "left")
+        moved = mutual.withColumn("Paired", F.lit(True)).unionByName(
+            close.selectExpr(*SITE_GROUP, "Position", "Target", "Height Least", "false Paired")
+        )
+        joined = self.clusters.join(moved, [*SITE_GROUP, "Position"], "left")
         return joined.withColumn("Target", F.coalesce("Target", "Position"))
 
 
+def link(clusters: pa.Table, distances: np.ndarray) -> dict:
+    """Merge clusters, given in order of their IDs, into one. ``distances`` is used up."""
+    sizes, heights = (clusters[name].to_numpy().copy() for name in ("ClusterSize", "Height"))
+    np.fill_diagonal(distances, np.inf)
+    chain, merges = [], []
+    while len(merges) < len(sizes) - 1:
+        chain = chain or [0]
+        reach = distances[chain[-1]]
+        nearest = int(reach.argmin())
+        if len(chain) == 1 or reach[nearest] < reach[chain[-2]]:
+            chain.append(nearest)
+            continue
+        kept, gone = sorted((chain.pop(), chain.pop()))
+        size = sizes[kept] + sizes[gone]
+        # Floating-point error must not put a merge below the merges that it builds on.
+        heights[kept] = max(distances[kept, gone], heights[kept], heights[gone])
+        mean = (sizes[kept] * distances[kept] + sizes[gone] * distances[gone]) / size
+        distances[kept], distances[:, kept], sizes[kept] = mean, mean, size
+        distances[gone] = distances[:, gone] = np.inf
+        merges.append((heights[kept], size, kept, gone))
+    height, size, kept, gone = map(np.array, zip(*sorted(merges)))
+    return {
+        "Step": np.arange(1, len(merges) + 1, dtype=np.int32),
+        "SampleA": clusters["SampleID"].take(kept),
+        "SampleB": clusters["SampleID"].take(gone),
+        "Height": height,
+        "ClusterSize": size,
+    }
+
+
+def _link_close(clusters: pa.Table, strips: pa.Table) -> pa.Table:
+    clusters = clusters.sort_by("Position")
+    strips = strips.sort_by([("Position", "ascending"), ("Start", "ascending")])
+    distances = flatten(strips["Distances"])[1].to_numpy().reshape(len(clusters), -1)
+    merges = pa.table(link(clusters, distances.copy())).drop_columns("Step")
+    merges = merges.filter(pc.field("Height") < first(clusters, "Limit"))
+    kept, gone = (pc.index_in(merges[f"Sample{end}"], clusters["SampleID"]) for end in "AB")
+    targets = np.arange(len(clusters))
+    targets[gone] = kept
+    while (targets != targets[targets]).any():
+        targets = targets[targets]
+    positions = clusters["Position"].to_numpy()
+    moves = {"Position": positions[gone], "Target": positions[targets[gone]]}
+    return with_keys(clusters, SITE_GROUP, **dict(zip(merges.column_names, merges)), **moves)
+
+
 def assemble(strips: pa.Table, clusters: int) -> np.ndarray:
     """The whole distance matrix of a group that has shrunk enough."""
     matrix = np.empty((clusters, clusters))

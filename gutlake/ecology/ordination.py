@@ -1,10 +1,12 @@
 """Principal coordinates (Gower 1966): a flat map of the dissimilarities of a group of samples.
 
 A group that fits one task is decomposed directly. A larger one is solved by subspace iteration,
-in which the distance matrix exists only tile by tile and every sample carries its own row of the
-basis.
+in which the distances are computed once and stored as tiles, and every sample carries its own row
+of the basis.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +20,29 @@ from gutlake.ecology.distances import (
     per_tile,
     site_samples,
 )
-from gutlake.operators.arrow import first, per_group, sum_arrays, to_lists, to_matrix
-from gutlake.operators.joins import joinable
+from gutlake.operators.arrow import (
+    declaration,
+    first,
+    per_group,
+    sum_arrays,
+    to_lists,
+    to_matrix,
+    with_keys,
+)
+from gutlake.operators.joins import broadcast_if_small, joinable
 from gutlake.operators.resampling import generator
 from gutlake.plans.abundance import SITE_GROUP
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
 
 COORDINATES = "SampleID string, Axis1 double, Axis2 double, Eigenvalue1 double, Eigenvalue2 double"
+# A tile goes by the positions of its first row and column, and a block by that of its first sample.
+TILES = "FirstRow bigint, FirstColumn bigint, Matrix binary"
 
 # Directions beyond the two wanted ones cost little and make the iteration converge faster.
 DIRECTIONS = 32
-TOLERANCE = 2e-7
+# The most by which any sample may miss the eigenvector equation of an axis.
+TOLERANCE = 1e-7
 MAX_PASSES = 500
 
 
@@ -87,35 +100,65 @@ def _coordinates(samples: pa.Table, values: np.ndarray, unit_vectors: np.ndarray
 
 def _iterate(samples: DataFrame, block_size: int) -> DataFrame:
     """Improve the bases of all large groups together until none of them moves any more."""
-    samples = materialize(samples)
+    tiles = materialize(per_tile(samples, _store, TILES, block_size))
+    samples = materialize(in_blocks(samples.drop("Otus", "Values"), block_size))
     noise = ", ".join(f"xxhash64(SampleID, {k}) / 9e18" for k in range(DIRECTIONS))
     # Taking a random basis for its own image only centres and normalises it.
     start = samples.selectExpr("*", f"array({noise}) AS Basis").withColumn("Image", F.col("Basis"))
     estimate = _refine(start, block_size)
-    sums = F.expr(f"array({', '.join(f'sum(Image[{k}])' for k in range(DIRECTIONS))}) AS Image")
+    block = [*SITE_GROUP, "Block"]
     for _ in range(MAX_PASSES):
         current = samples.join(estimate.select("SampleID", "Basis"), "SampleID")
-        products = per_tile(current, _multiply, "SampleID string, Image array<double>", block_size)
-        images = products.groupBy("SampleID").agg(sums)
-        estimate = _refine(current.join(images, "SampleID"), block_size)
+        bases = per_group(current, block, _pack, "First bigint, Basis binary").drop("Block")
+        images = _images(tiles, broadcast_if_small(bases))
+        estimate = _refine(current.join(images, [*SITE_GROUP, "Position"]), block_size)
         if estimate.where("NOT Converged").isEmpty():
             return estimate
     raise ArithmeticError(f"the principal coordinates didn't converge in {MAX_PASSES} passes")
 
 
-def _multiply(tile: Tile) -> dict:
-    """The tile's part of the product of the basis with minus half the squared distances."""
-    matrix, basis = -0.5 * tile.distances() ** 2, to_matrix(tile.samples["Basis"])
-    image = matrix @ basis[tile.columns]
-    if not tile.on_diagonal:
-        image = np.vstack([image, matrix.T @ basis[tile.rows]])
-    return {"SampleID": tile.samples["SampleID"], "Image": to_lists(image)}
+def _store(tile: Tile) -> dict:
+    positions = tile.samples["Position"]
+    return {
+        "FirstRow": positions[tile.rows][:1],
+        "FirstColumn": positions[tile.columns][:1],
+        "Matrix": [(-0.5 * tile.distances() ** 2).tobytes()],
+    }
+
+
+def _pack(block: pa.Table) -> dict:
+    block = block.sort_by("Position")
+    return {"First": block["Position"][:1], "Basis": [to_matrix(block["Basis"]).tobytes()]}
+
+
+def _images(tiles: DataFrame, bases: DataFrame) -> DataFrame:
+    """Each sample's row of the product of minus half the squared distances with the basis."""
+    for side in "Row", "Column":
+        block = [*SITE_GROUP, f"First{side}"]
+        tiles = tiles.join(bases.toDF(*block, f"{side}Basis"), block)
+    columns = f"{declaration(tiles, SITE_GROUP)}, Position bigint, Image array<double>"
+    sums = F.expr(f"array({', '.join(f'sum(Image[{k}])' for k in range(DIRECTIONS))}) AS Image")
+    return tiles.mapInArrow(_multiply, columns).groupBy(*SITE_GROUP, "Position").agg(sums)
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        rows, columns = (
+            np.frombuffer(first(tile, name)).reshape(-1, DIRECTIONS)
+            for name in ("RowBasis", "ColumnBasis")
+        )
+        matrix = np.frombuffer(first(tile, "Matrix")).reshape(len(rows), -1)
+        # On the diagonal both have the same key, and the tile counts once.
+        top, left = first(tile, "FirstRow"), first(tile, "FirstColumn")
+        for start, image in {top: matrix @ columns, left: matrix.T @ rows}.items():
+            part = {"Position": start + np.arange(len(image)), "Image": to_lists(image)}
+            yield from with_keys(tile, SITE_GROUP, **part).to_batches()
 
 
 def _refine(samples: DataFrame, block_size: int) -> DataFrame:
     """One Rayleigh-Ritz step: sum small cross products per group, then rotate every block."""
     block = [*SITE_GROUP, "Block"]
-    rows = materialize(in_blocks(samples.drop("Otus", "Values"), block_size))
+    rows = materialize(samples)
     products = per_group(rows, block, _cross_products, "Products array<double>")
     totals = sum_arrays(products, SITE_GROUP, "Products")
     once_per_block = F.expr(f"if((Position - 1) % {block_size} = 0, Products, NULL)")
@@ -142,11 +185,12 @@ def _rotate(block: pa.Table) -> dict:
     values, turn = np.linalg.eigh(whitening.T @ centred[basis, image] @ whitening)
     values, ritz = values[::-1], whitening @ turn[:, ::-1]
     lengths = np.sqrt(np.maximum(np.diag(ritz.T @ centred[image, image] @ ritz), 0))
-    residuals = np.sqrt(np.maximum(lengths**2 - values**2, 0))
 
     scales = _reciprocal(lengths, floor=1e-7 * lengths.max())
-    improved = (to_matrix(block["Image"]) - means[image]) @ ritz * scales
-    converged = residuals[:2].max() <= TOLERANCE * lengths.max()
+    images = (to_matrix(block["Image"]) - means[image]) @ ritz
+    residuals = images - (to_matrix(block["Basis"]) - means[basis]) @ ritz * values
+    converged = np.abs(residuals * np.sqrt(np.maximum(values, 1)))[:, :2].max() <= TOLERANCE
+    improved = images * scales
     return _coordinates(block, values, improved) | {
         "Basis": to_lists(improved),
         "Converged": np.full(block.num_rows, converged),

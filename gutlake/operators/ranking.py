@@ -1,7 +1,7 @@
 """Exact positions, ranks and medians within groups of any size.
 
-A window sorts each group in one task, so it is used only after the groups were found to be small.
-Otherwise the rows are cut into sorted slices of similar size, whatever their groups. Each slice is
+A window sorts each group in one task, so it is used only for groups that were found to be small.
+The other rows are cut into sorted slices of similar size, whatever their groups. Each slice is
 ranked by itself and then shifted by the totals of the slices before it.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.storage import materialize
 
 ROWS_PER_WINDOW = 20_000
@@ -23,9 +24,23 @@ def running_totals(
     ``order`` must tell the rows of a group apart. Null is a group value like any other.
     """
     rows = materialize(frame)
-    if group and largest_group(rows, group) <= ROWS_PER_WINDOW:
-        total = F.sum(weight).over(Window.partitionBy(*group))
-        return rows.withColumns({"Before": _before(weight, group, order), "Total": total})
+    if not group:
+        return _in_slices(rows, group, order, weight)
+    total = F.sum(weight).over(Window.partitionBy(*group))
+    windowed = {"Before": _before(weight, group, order), "Total": total}
+    if largest_group(rows, group) <= ROWS_PER_WINDOW:
+        return rows.withColumns(windowed)
+    sizes = rows.groupBy(F.xxhash64(*group).alias("_digest")).count()
+    large = broadcast_if_small(sizes.where(F.col("count") > ROWS_PER_WINDOW).select("_digest"))
+    is_large = F.xxhash64(*group) == F.col("_digest")
+    small = rows.join(large, is_large, "left_anti").withColumns(windowed)
+    sliced = _in_slices(rows.join(large, is_large, "left_semi"), group, order, weight)
+    return small.unionByName(sliced)
+
+
+def _in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column
+) -> DataFrame:
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_part", F.struct("_slice", F.struct(*group).alias("group")))
@@ -39,7 +54,7 @@ def running_totals(
         )
     )
     before = F.col("_offset") + _before(weight, ["_part"], order)
-    return sliced.join(offsets, "_part").select(*frame.columns, before.alias("Before"), "Total")
+    return sliced.join(offsets, "_part").select(*rows.columns, before.alias("Before"), "Total")
 
 
 def largest_group(frame: DataFrame, group: Sequence[str]) -> int:

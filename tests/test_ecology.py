@@ -7,6 +7,7 @@ from gutlake.crosscheck import statement
 from gutlake.ecology import distances
 from gutlake.ecology.dendrogram import sample_dendrogram
 from gutlake.ecology.diversity import approx_otu_richness, rarefaction_curves, rarefy_counts
+from gutlake.ecology.linkage import Forest
 from gutlake.ecology.ordination import principal_coordinates
 from tests.helpers import ask, assert_same_rows, given_tables, run_sql, tuples, write_tables
 from tests.odd_tables import odd_tables
@@ -124,3 +125,16 @@ def test_estimated_richness_is_close_at_every_level(spark, odd, scale):
     estimates = {(*key,): otus for *key, otus in approx_otu_richness(spark, folder).collect()}
 
     assert estimates == pytest.approx(expected, rel=0.03)
+
+
+def test_a_chain_merges_many_clusters_in_a_pass(spark, tables, monkeypatch):
+    # Each sample is further from all others than the one before, so only two are ever mutual.
+    own = np.arange(1.0, 41)
+    folder = tables(**farm_study(np.column_stack([100 - own, np.diag(own)])))
+    passes, merge = [], Forest.merge_nearest
+    monkeypatch.setattr(Forest, "merge_nearest", lambda *args: passes.append(1) or merge(*args))
+
+    merges = sample_dendrogram(spark, folder, samples_per_task=16, block_size=25)
+
+    assert len(passes) == 2
+    assert_same_rows(merges.toArrow(), sample_dendrogram(spark, folder).toArrow())
