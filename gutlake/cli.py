@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 from gutlake.jobs import AREAS, JOBS
 from gutlake.plans.cohorts import KINDS
 from gutlake.publishing.project import InvalidRequest, Request, publish_request
-from gutlake.session import start_session
-from gutlake.sinks.tables import Destination
+from gutlake.session import metastore_settings, start_session
+from gutlake.sinks.tables import Destination, TableConflict, replace_folder
 from gutlake.sources.database import Database
 from gutlake.sources.warehouse import Warehouse
 from gutlake.streaming.jobs import STREAMS, start_stream
@@ -25,16 +26,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except InvalidRequest as error:
+    except (InvalidRequest, TableConflict) as error:
         parser.error(str(error))
 
 
 def _publish(options: argparse.Namespace) -> None:
-    request = Request(options.projects, options.type, options.otu, options.name, options.strict)
-    spark = start_session(f"gutlake {request.table}")
+    choices = options.name, options.strict, options.sorted, options.max_samples
+    request = Request(options.projects, options.type, options.otu, *choices)
+    spark = _session(request.table, options)
     destination = Destination(options.output, options.database)
     table = publish_request(_warehouse(spark, options), destination, request)
     print(f"{request.table}: {table.count()} rows in {destination.path(request.folder)}")
+    _warn_of_lost_tables(spark, destination)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -43,18 +46,22 @@ def _run(options: argparse.Namespace) -> None:
     if options.projects and "projects" not in parameters:
         raise InvalidRequest(f"{options.job} always covers all projects")
     scope = {"projects": options.projects} if options.projects else {}
-    spark = start_session(f"gutlake {options.job}")
+    if options.client is not None and "client" not in parameters:
+        raise InvalidRequest(f"{options.job} always covers all clients")
+    scope |= {key: getattr(options, key) for key in ("client", "metastore") if key in parameters}
+    spark = _session(options.job, options)
     warehouse = _warehouse(spark, options)
     if "destination" in parameters:
         job(spark, warehouse, destination, **scope).show()
+        _warn_of_lost_tables(spark, destination)
     else:
         path = destination.path(f"results/{options.job}")
-        job(spark, warehouse, **scope).write.mode("overwrite").parquet(path)
+        replace_folder(job(spark, warehouse, **scope), path)
         print(f"{options.job}: written to {path}")
 
 
 def _stream(options: argparse.Namespace) -> None:
-    spark = start_session(f"gutlake {options.stream}")
+    spark = _session(options.stream, options)
     folder = Destination(options.output).path(f"streams/{options.stream}")
     with start_stream(options.stream, _warehouse(spark, options), options.landing, folder) as job:
         job.catch_up()
@@ -70,6 +77,23 @@ def _list(options: argparse.Namespace) -> None:
     print("\n".join(lines))
 
 
+def _session(purpose: str, options: argparse.Namespace) -> SparkSession:
+    catalog = metastore_settings(options.metastore) if options.metastore else {}
+    return start_session(f"gutlake {purpose}", catalog | dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _warn_of_lost_tables(spark: SparkSession, destination: Destination) -> None:
+    database = destination.database or spark.catalog.currentDatabase()
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and spark.catalog.databaseExists(database) and spark.catalog.listTables(database):
+        print("the files stay, but the tables end with this run; see --metastore", file=sys.stderr)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.parquet:
         return Warehouse.from_parquet(spark, options.parquet)
@@ -92,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     places.add_argument("--jdbc-slices", type=int, default=8, help="connections per table")
     places.add_argument("--output", required=True, help="the root folder of all that is written")
     places.add_argument("--database", help="the Spark database to register tables in")
+    places.add_argument("--metastore", metavar="FOLDER", help="keep the catalog of tables there")
+    places.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
 
     parser = argparse.ArgumentParser(prog="gutlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -101,10 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--otu", action="store_true", help="the OTU matrix, not the sample table")
     publish.add_argument("--name", help="the name of the output, by default the first project")
     publish.add_argument("--strict", action="store_true", help="omit visits for other projects")
+    publish.add_argument("--sorted", action="store_true", help="store a matrix in OTU order")
+    publish.add_argument("--max-samples", type=int, help="refuse a matrix with more samples")
     publish.set_defaults(command=_publish)
     run = commands.add_parser("run", parents=[places], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--projects", nargs="+", help="for jobs that can be limited to some projects")
+    run.add_argument("--client", help="for jobs that are about one client")
     run.set_defaults(command=_run)
     stream = commands.add_parser("stream", parents=[places], help="keep a table current")
     stream.add_argument("stream", choices=STREAMS)

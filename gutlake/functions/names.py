@@ -19,6 +19,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_parts(table: str) -> list[str]:
+    """The unquoted parts of a dotted name: a table's database, if given, and then its own."""
+    parts = re.findall(r"`((?:[^`]|``)*)`|([^.`]+)", table)
+    return [plain or escaped.replace("``", "`") for escaped, plain in parts]
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a string literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def distinct_names(wanted: list[str], taken: Iterable[str]) -> list[str]:
     """Column names for ``wanted`` that differ from each other and from ``taken`` in any case.
 

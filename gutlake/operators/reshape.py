@@ -1,5 +1,6 @@
 """Between long and wide form, where values of the data become columns."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,16 @@ class TooManyLabels(ValueError):
     """The data has more distinct labels than can be columns."""
 
 
-def sorted_labels(frame: DataFrame, column: str, limit: int | None = None) -> list:
-    """The distinct non-null values of a column, ascending, to serve as columns or features.
+def sorted_labels(frame: DataFrame, column: str, limit: float | None = None) -> list:
+    """The distinct non-null values of a column, ascending, to serve as columns.
 
     More than ``limit`` of them, by default ``spark.sql.pivotMaxValues``, is an error.
     """
     limit = limit or int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = frame.select(column).dropna().distinct().orderBy(column).limit(limit + 1).collect()
+    labels = frame.select(column).dropna().distinct()
+    if math.isinf(limit):
+        return sorted(row[0] for row in labels.collect())
+    found = labels.orderBy(column).limit(limit + 1).collect()
     if len(found) > limit:
         raise TooManyLabels(f"{column} has more than the {limit} distinct values that can be held")
     return [row[0] for row in found]

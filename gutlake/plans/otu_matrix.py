@@ -21,17 +21,21 @@ from gutlake.storage import materialize
 
 # Spark plans and compiles a pivot column by column, which takes minutes for thousands of samples.
 PIVOTED_SAMPLES = 300
-# No table format copes with more columns than this. The long form has no such limit.
-MAX_SAMPLES = 100_000
 CELLS_PER_TASK = 8_000_000
 
 
 def otu_matrix(
-    warehouse: Warehouse, kind: Kind, projects: Projects, strict: bool = False
+    warehouse: Warehouse,
+    kind: Kind,
+    projects: Projects,
+    strict: bool = False,
+    by_otu: bool = False,
+    max_samples: int | None = None,
 ) -> DataFrame:
     """One row per OTU: a zero-filled column per sample in ascending order, then the ranks.
 
-    A pet brings its samples of other projects along unless ``strict`` is set.
+    A pet brings its samples of other projects along unless ``strict`` is set. ``by_otu`` sorts the
+    rows, in ranges over many tasks. With ``max_samples``, a wider matrix is an error.
     """
     by_visit = strict and kind is PETS
     warehouse = scope.for_matrix(warehouse, kind, projects, by_visit)
@@ -42,21 +46,23 @@ def otu_matrix(
     owners = members(warehouse, kind, key, projects=projects)
     cells = tally(usable_counts(warehouse.rows("otucount"))).select("OTU", "SampleID", "Value")
     owned = classified(warehouse, cells.join(owners, owner == F.col(key), "left_semi"))
-    return pivot_cells(materialize(owned), warehouse.table("taxonomy"))
+    return pivot_cells(materialize(owned), warehouse.table("taxonomy"), by_otu, max_samples)
 
 
-def pivot_cells(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def pivot_cells(
+    cells: DataFrame, taxonomy: DataFrame, by_otu: bool = False, max_samples: int | None = None
+) -> DataFrame:
     """Spread ``(OTU, SampleID, Value)`` into the matrix. Absent cells are 0; ranks stay null.
 
     ``cells`` is read more than once and should be materialized.
     """
-    samples = sorted_labels(cells, "SampleID", MAX_SAMPLES)
+    samples = sorted_labels(cells, "SampleID", max_samples or math.inf)
     if len(samples) > PIVOTED_SAMPLES:
-        return _spread_in_tasks(cells, taxonomy, samples)
+        return _spread_in_tasks(cells, taxonomy, samples, by_otu)
     # Sample IDs can differ in case alone, so the pivoted columns go by position until the end.
     positions = list(range(1, len(samples) + 1))
     schema = matrix_schema(samples)
-    return (
+    matrix = (
         cells.withColumn("Position", F.array_position(text_array(samples), F.col("SampleID")))
         .join(taxonomy, "OTU")
         .groupBy("OTU", *RANKS)
@@ -66,6 +72,7 @@ def pivot_cells(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .toDF(*schema.names)
         .to(schema)
     )
+    return matrix.orderBy("OTU") if by_otu else matrix
 
 
 def unpivot_matrix(matrix: DataFrame) -> DataFrame:
@@ -88,7 +95,9 @@ def dense_columns(rows: pa.Table | pa.RecordBatch, samples: list[str]) -> list:
     return [rows["OTU"], *spread(rows["Cells"], samples), *(rows[rank] for rank in RANKS)]
 
 
-def _spread_in_tasks(cells: DataFrame, taxonomy: DataFrame, samples: list[str]) -> DataFrame:
+def _spread_in_tasks(
+    cells: DataFrame, taxonomy: DataFrame, samples: list[str], by_otu: bool
+) -> DataFrame:
     """Divide a wide matrix by OTU, and let each task lay out its rows with numpy."""
     schema = matrix_schema(samples)
     names = schema.names
@@ -98,4 +107,9 @@ def _spread_in_tasks(cells: DataFrame, taxonomy: DataFrame, samples: list[str])
         for rows in batches:
             yield pa.record_batch(dense_columns(rows, samples), names=names)
 
-    return sparse_rows(cells, taxonomy).repartition(tasks, "OTU").mapInArrow(lay_out, schema)
+    rows = sparse_rows(cells, taxonomy)
+    if by_otu:
+        dealt = rows.repartitionByRange(tasks, "OTU").sortWithinPartitions("OTU")
+    else:
+        dealt = rows.repartition(tasks, "OTU")
+    return dealt.mapInArrow(lay_out, schema)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gutlake.functions.ids import site_of, specimen_at_location
+from gutlake.functions.ids import is_control, site_of, specimen_at_location
 from gutlake.functions.names import distinct_names
 from gutlake.operators.joins import salted_join
 from gutlake.operators.ranking import numbered
@@ -42,10 +42,14 @@ def pets_full_data(spark: SparkSession, source: Source, projects: Projects = Non
 
 
 def otu_site_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole warehouse as one narrow matrix: each OTU's mean count where found, by gut site."""
+    """The whole warehouse as one narrow matrix: each OTU's mean count where found, by gut site.
+
+    A sample counts once however often it was sequenced, and negative controls don't count.
+    """
     warehouse = open_warehouse(spark, source)
-    counts = usable_counts(warehouse.rows("otucount")).withColumn("SampleID", site_of("SampleID"))
-    cells = materialize(classified(warehouse, tally(counts)))
+    samples = tally(usable_counts(warehouse.rows("otucount").where(~is_control("SampleID"))))
+    sites = tally(samples.withColumn("SampleID", site_of("SampleID")))
+    cells = materialize(classified(warehouse, sites))
     return pivot_cells(cells, warehouse.table("taxonomy"))
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gutlake.operators.joins import broadcast_if_small
 from gutlake.plans.cohorts import PROD, Kind
 from gutlake.plans.otu_tables import project_cells
+from gutlake.publishing.backfill import matrix_folders
 from gutlake.publishing.project import MATRIX_FOLDER
 from gutlake.sinks.tables import Destination
 from gutlake.sources.matrix_files import non_zero_cells, read_matrices
@@ -22,6 +24,9 @@ def audit_matrices(warehouse: Warehouse, destination: Destination, kind: Kind =
     """
     cell = ["ProjectID", "SampleID", "OTU"]
     files = read_matrices(warehouse.spark, destination.path(MATRIX_FOLDER))
+    # Matrices of both kinds share the root.
+    of_kind = broadcast_if_small(matrix_folders(warehouse, kind).select("Folder"))
+    files = files.join(of_kind, "Folder", "left_semi")
     published = non_zero_cells(files).selectExpr(*cell, "Value AS Old")
     current = project_cells(warehouse, kind).where("Value != 0").selectExpr(*cell, "Value AS New")
     differs = f"Old != New AND abs(Old - New) > {TOLERANCE} * least(abs(Old), abs(New))"
@@ -40,6 +45,4 @@ def audit_matrices(warehouse: Warehouse, destination: Destination, kind: Kind =
         WHEN Missing + Surplus + Changed > 0 THEN 'stale'
         ELSE 'current'
     END AS Status"""
-    # Matrices of both kinds share the folder.
-    of_kind = warehouse.rows(kind.kits).select("ProjectID")
-    return projects.join(of_kind, "ProjectID", "left_semi").selectExpr("*", status)
+    return projects.selectExpr("*", status)

@@ -10,18 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gutlake.functions.names import folder_name
 from gutlake.operators.joins import broadcast_if_small
-from gutlake.operators.reshape import sorted_labels
 from gutlake.plans.cohorts import PETS, PROD, Kind
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing.project import MATRIX_FOLDER
-from gutlake.sinks.matrix_files import CELLS_PER_FILE, MATRIX_SUMMARY, write_matrices
+from gutlake.sinks.matrix_files import (
+    CELLS_PER_FILE,
+    MATRIX_SUMMARY,
+    matrix_digests,
+    write_matrices,
+)
 from gutlake.sinks.tables import Destination
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import children, exists, write_marker
 
 MANIFEST_FOLDER, STAGING_FOLDER = "projects/otu-manifest", "projects/otu-staging"
-STAGED_COLUMNS = "ProjectID string, SampleID string, OTU string, Value double, Wave int"
+STAGED_COLUMNS = "ProjectID string, Folder string, SampleID string, OTU string, Value double"
 
 
 @dataclass(frozen=True)
@@ -34,58 +39,85 @@ class Backfill:
     waves: int = 8
     cells_per_file: int = CELLS_PER_FILE
 
-    def run(self, stop_after: int | None = None) -> DataFrame:
+    def run(self, stop_after: int | None = None, redo: DataFrame | None = None) -> DataFrame:
         """Finish the staged projects or, if there are none, all that the manifest doesn't list.
 
         ``stop_after`` ends the run after so many waves, for instance to fit a maintenance window.
-        Returns the manifest.
+        ``redo`` has the ``ProjectID`` of finished projects to write again. Whatever is in a
+        project's folder is replaced, also if it was published singly. Returns the manifest.
         """
-        staged = self._latest_staging()
-        waves = [] if staged is None else self._open_waves(staged)
-        if not waves:
-            staged = self._stage()
-            waves = self._open_waves(staged)
+        if redo is not None or not self._open_waves():
+            self._stage(redo)
+        spark, staging = self.warehouse.spark, self._latest_staging()
         taxonomy = broadcast_if_small(self.warehouse.table("taxonomy"))
-        root, manifest = map(self.destination.path, (MATRIX_FOLDER, MANIFEST_FOLDER))
-        for wave in waves[:stop_after]:
-            cells = staged.where(F.col("Wave") == wave)
+        root = self.destination.path(MATRIX_FOLDER)
+        for wave in self._open_waves()[:stop_after]:
+            cells = spark.read.schema(STAGED_COLUMNS).parquet(wave)
             written = write_matrices(cells, taxonomy, root, self.cells_per_file)
-            self._unfinished(written).write.mode("append").parquet(manifest)
+            recorded = written.withColumn("Staging", F.lit(staging))
+            recorded.write.mode("append").parquet(self._own(MANIFEST_FOLDER))
+            write_marker(spark, f"{wave}/_WRITTEN")
         return self.manifest()
 
+    def refresh(self) -> DataFrame:
+        """Write the matrices that are missing or no longer match the warehouse, and no others."""
+        warehouse, root = self.warehouse, self.destination.path(MATRIX_FOLDER)
+        wanted = matrix_digests(project_cells(warehouse, self.kind), warehouse.table("taxonomy"))
+        present = warehouse.spark.createDataFrame(children(warehouse.spark, root), "string")
+        in_place = matrix_folders(warehouse, self.kind).join(present.toDF("Folder"), "Folder")
+        current = self._records().join(in_place, "ProjectID", "left_semi")
+        return self.run(redo=wanted.join(current, ["ProjectID", "Digest"], "left_anti"))
+
     def manifest(self) -> DataFrame:
         """One summary row for each project whose matrix is finished."""
-        spark, path = self.warehouse.spark, self.destination.path(MANIFEST_FOLDER)
+        return self._records().drop("Digest", "Staging")
+
+    def _records(self) -> DataFrame:
+        spark, path = self.warehouse.spark, self._own(MANIFEST_FOLDER)
         if not exists(spark, path):
             return spark.createDataFrame([], MATRIX_SUMMARY).limit(0)
-        return spark.read.schema(MATRIX_SUMMARY).parquet(path)
-
-    def _stage(self) -> DataFrame:
-        spark, path = self.warehouse.spark, self._staging_folder(later=1)
-        cells = self._unfinished(project_cells(self.warehouse, self.kind))
+        records = spark.read.schema(f"{MATRIX_SUMMARY}, Staging int").parquet(path)
+        latest = records.groupBy("ProjectID").agg(F.expr("max_by(struct(*), Staging) AS Latest"))
+        return latest.select("Latest.*")
+
+    def _stage(self, redo: DataFrame | None) -> None:
+        finished = self.manifest().select("ProjectID")
+        if redo is not None:
+            finished = finished.join(redo.select("ProjectID"), "ProjectID", "left_anti")
+        folders = matrix_folders(self.warehouse, self.kind)
+        projects = folders.join(finished, "ProjectID", "left_anti")
+        cells = project_cells(self.warehouse, self.kind)
         wave = F.pmod(F.xxhash64("ProjectID"), self.waves).alias("Wave")
-        staged = cells.select("ProjectID", "SampleID", "OTU", "Value", wave)
+        staged = cells.join(broadcast_if_small(projects), "ProjectID").select(
+            "ProjectID", "Folder", "SampleID", "OTU", "Value", wave
+        )
+        path = f"{self._own(STAGING_FOLDER)}/{self._latest_staging() + 1}"
         staged.write.partitionBy("Wave").parquet(path)
-        write_marker(spark, f"{path}/_STAGED")
-        return spark.read.schema(STAGED_COLUMNS).parquet(path)
-
-    def _latest_staging(self) -> DataFrame | None:
-        spark, path = self.warehouse.spark, self._staging_folder()
-        is_whole = exists(spark, f"{path}/_STAGED")
-        return spark.read.schema(STAGED_COLUMNS).parquet(path) if is_whole else None
-
-    def _staging_folder(self, later: int = 0) -> str:
-        """Every staging has a numbered folder of its own; this is the latest or a later one."""
-        parent = self.destination.path(f"{STAGING_FOLDER}/{self.kind.name}")
-        latest = max(map(int, children(self.warehouse.spark, parent)), default=0)
-        return f"{parent}/{latest + later}"
-
-    def _open_waves(self, staged: DataFrame) -> list[int]:
-        projects = staged.select("ProjectID", "Wave").distinct()
-        return sorted_labels(self._unfinished(projects), "Wave")
-
-    def _unfinished(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.manifest().select("ProjectID"), "ProjectID", "left_anti")
+        write_marker(self.warehouse.spark, f"{path}/_STAGED")
+
+    def _open_waves(self) -> list[str]:
+        """The folders of the waves that are staged but not written."""
+        spark, path = self.warehouse.spark, f"{self._own(STAGING_FOLDER)}/{self._latest_staging()}"
+        names = children(spark, path) if exists(spark, f"{path}/_STAGED") else []
+        waves = sorted(f"{path}/{name}" for name in names if name.startswith("Wave="))
+        return [wave for wave in waves if not exists(spark, f"{wave}/_WRITTEN")]
+
+    def _latest_staging(self) -> int:
+        """Every staging has a numbered folder of its own."""
+        return max(map(int, children(self.warehouse.spark, self._own(STAGING_FOLDER))), default=0)
+
+    def _own(self, folder: str) -> str:
+        return self.destination.path(f"{folder}/{self.kind.name}")
+
+
+def matrix_folders(warehouse: Warehouse, kind: Kind) -> DataFrame:
+    """Each ``ProjectID`` of a kind and its ``Folder``; pets give way if it has farm kits too."""
+    projects = warehouse.rows(kind.kits).select("ProjectID").dropna().distinct()
+    if kind is PROD:
+        return projects.withColumn("Folder", folder_name("ProjectID"))
+    mixed = warehouse.rows(PROD.kits).selectExpr("ProjectID", f"'{kind.name}' AS Ending").distinct()
+    folder = F.concat_ws(".", folder_name("ProjectID"), "Ending").alias("Folder")
+    return projects.join(mixed, "ProjectID", "left").select("ProjectID", folder)
 
 
 def backfill_otu_matrices(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gutlake.operators.ranking import numbered
 from gutlake.publishing.project import MATRIX_FOLDER
 from gutlake.sinks.tables import Destination, write_dataset
 from gutlake.sources.matrix_files import non_zero_cells, read_matrices
@@ -25,3 +26,11 @@ def combine_matrices(spark: SparkSession, destination: Destination) -> DataFrame
         F.expr("sum(size(Values)) AS FoundIn"),
         F.expr("sum(aggregate(Values, 0D, (total, value) -> total + value)) AS Total"),
     )
+
+
+def row_totals(spark: SparkSession, destination: Destination) -> DataFrame:
+    """Each matrix row's stored ``Position`` from 1 and the ``Total`` of its cells, as of now."""
+    rows = read_matrices(spark, destination.path(MATRIX_FOLDER))
+    total = F.expr("aggregate(Cells.Value, 0D, (total, value) -> total + value)")
+    placed = numbered(rows.withColumn("Sum", total).drop("Cells"), ["Folder"], ["File", "Row"])
+    return placed.selectExpr("ProjectID", "OTU", "Position", "Sum AS Total")

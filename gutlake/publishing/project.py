@@ -26,7 +26,8 @@ class Request:
     """What to publish. Creating a request checks it, so a bad one reads and writes nothing.
 
     The output is called ``name``, or else after the first project. ``strict`` leaves out the
-    visits that the projects' pets made for other projects.
+    visits that the projects' pets made for other projects. ``by_otu`` stores a matrix in OTU order,
+    and ``max_samples`` refuses one with more sample columns than its readers cope with.
     """
 
     projects: Sequence[str]
@@ -34,6 +35,8 @@ class Request:
     otu: bool = False
     name: str | None = None
     strict: bool = False
+    by_otu: bool = False
+    max_samples: int | None = None
 
     def __post_init__(self):
         if self.kind not in KINDS:
@@ -65,7 +68,8 @@ def build(
     """The dataset of a request. ``measures`` fixes the gene and score columns and saves a scan."""
     kind = KINDS[request.kind]
     if request.otu:
-        return otu_matrix(warehouse, kind, request.projects, request.strict)
+        layout = request.by_otu, request.max_samples
+        return otu_matrix(warehouse, kind, request.projects, request.strict, *layout)
     if kind is PETS:
         return pet_samples(warehouse, request.projects, request.strict)
     measures = measures or MeasureColumns.discover(warehouse)

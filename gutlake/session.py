@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Iterable
+import os
+import re
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +32,33 @@ def start_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def metastore_settings(folder: str) -> dict[str, str]:
+    """The settings for a catalog that lasts in a mounted folder, for one process at a time."""
+    path = re.sub(r"^file:(//)?", "", folder)
+    if re.match(r"\w+:/", path):
+        raise ValueError(f"an embedded metastore needs a mounted folder, not {folder}")
+    path = os.path.abspath(path)
+    return {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.sql.warehouse.dir": f"{path}/databases",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{path}/catalog;create=true",
+    }
+
+
+@contextmanager
+def metastore_session(spark: SparkSession, folder: str) -> Iterator[SparkSession]:
+    """A session on the same cluster that shares no state with ``spark``, and has that catalog."""
+    settings = {k.removeprefix("spark.hadoop."): v for k, v in metastore_settings(folder).items()}
+    sessions = SparkSession._get_j_spark_session_class(spark._jvm)
+    # Derby would leave a log in the working directory.
+    quiet = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.setProperty(*quiet)
+    try:
+        yield SparkSession(spark.sparkContext, sessions(spark._jsc.sc(), settings))
+    finally:
+        sessions.setActiveSession(spark._jsparkSession)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that computes much more than its input bytes suggest.
 

@@ -2,122 +2,98 @@
 
 A DataFrame has one schema, so Spark's writer would need a job per project. Here Spark groups the
 cells by file, and each task lays out and writes its files with Arrow. A large project is divided
-by OTU over several files, which bounds what a task holds.
+into ranges of OTUs, a file each, which bounds what a task holds and keeps the rows in OTU order.
 """
 
-import re
 import uuid
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gutlake.functions.names import folder_name
 from gutlake.operators.arrow import first, flatten, with_keys
-from gutlake.operators.joins import broadcast_if_small
+from gutlake.operators.joins import joinable
+from gutlake.operators.ranking import numbered
 from gutlake.plans.otu_matrix import dense_columns, sparse_rows
 from gutlake.session import task_count
-from gutlake.sources.matrix_files import PROJECT_ENTRY, SCHEMA_ENTRY
-from gutlake.sources.schemas import matrix_schema
-from gutlake.storage import materialize, qualified
-
-MATRIX_SUMMARY = "ProjectID string, Otus bigint, Samples bigint, NonZeroCells bigint, Total double"
+from gutlake.sources.matrix_files import PROJECT_ENTRY, SCHEMA_ENTRY, open_location
+from gutlake.sources.schemas import RANKS, matrix_schema
+from gutlake.storage import children, materialize, qualified, staging, swap_in
+
+MATRIX_SUMMARY = (
+    "ProjectID string, Otus bigint, Samples bigint, NonZeroCells bigint, Total double, "
+    "Digest bigint"
+)
 CELLS_PER_FILE = 16_000_000
-FILE_NAME = re.compile(r"part-(\d+)\.parquet")
-
-# Hadoop's URI schemes that Arrow knows under another name.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_matrices(
     cells: DataFrame, taxonomy: DataFrame, root: str, cells_per_file: int = CELLS_PER_FILE
 ) -> DataFrame:
-    """Plan a folder under ``root`` for each project of ``(ProjectID, SampleID, OTU, Value)``.
+    """Replace each ``Folder`` under ``root`` by the matrix of its cells, and summarise them.
 
-    The files are written when the result, one summary row per project, is computed. Each file
-    appears at once under a fixed name, so a task that is retried or run twice does no harm.
-    Both inputs are read twice and should be materialized.
+    ``cells`` also has ``ProjectID, SampleID, OTU, Value`` and is read more than once. All matrices
+    are staged before any is swapped in, so a failed write leaves every earlier one as it was.
     """
     spark, file = cells.sparkSession, ["ProjectID", "File"]
-    layouts = materialize(_layouts(cells, taxonomy.count(), cells_per_file))
-    headers = (
-        layouts.select("*", folder_name("ProjectID"), F.expr("explode(sequence(0, Files - 1))"))
-        .toDF(*layouts.columns, "Folder", "File")
-        .repartition(task_count(spark), *file)
+    samples = cells.select("ProjectID", "SampleID").distinct()
+    widths = joinable(samples.groupBy("ProjectID").agg(F.expr("count(*) AS Width")))
+    rows = (
+        numbered(sparse_rows(cells, taxonomy, "ProjectID", "Folder"), ["ProjectID"], ["OTU"])
+        .join(widths, "ProjectID")
+        .withColumn("File", F.expr(f"(Position - 1) div greatest({cells_per_file} div Width, 1)"))
+        .withColumn("Digest", _row_digest())
     )
-    dealt = (
-        cells.join(broadcast_if_small(layouts.select("ProjectID", "Files")), "ProjectID")
-        .withColumn("File", F.expr("pmod(hash(OTU), Files)"))
-        .repartition(task_count(spark), *file)
+    headers = samples.join(joinable(rows.select(*file).distinct()), "ProjectID")
+    headers, rows = (
+        side.toDF(*side.columns).repartition(task_count(spark), *file).groupBy(*file)
+        for side in (headers, rows)
     )
-    files = headers.groupBy(*file).cogroup(sparse_rows(dealt, taxonomy, *file).groupBy(*file))
-    written = files.applyInArrow(partial(_write_file, qualified(spark, root)), MATRIX_SUMMARY)
-    return written.groupBy("ProjectID").agg(
+    with staging(spark, root) as staged:
+        write = partial(_write_file, qualified(spark, staged))
+        files = materialize(headers.cogroup(rows).applyInArrow(write, MATRIX_SUMMARY))
+        swap_in(spark, staged, root, children(spark, staged))
+    return files.groupBy("ProjectID").agg(
         F.expr("sum(Otus) AS Otus"),
         F.expr("max(Samples) AS Samples"),
         F.expr("sum(NonZeroCells) AS NonZeroCells"),
         F.expr("sum(Total) AS Total"),
+        F.expr("bit_xor(Digest) AS Digest"),
     )
 
 
-def _layouts(cells: DataFrame, known_otus: int, cells_per_file: int) -> DataFrame:
-    """Each project's ``Samples``, and enough ``Files`` for the most rows that it can have."""
-    samples = cells.groupBy("ProjectID", "SampleID").agg(F.expr("count(*) AS Cells"))
-    most_cells = F.least(F.sum("Cells"), F.lit(known_otus)) * F.count("*")
-    return samples.groupBy("ProjectID").agg(
-        F.expr("sort_array(collect_list(SampleID)) AS Samples"),
-        F.ceil(most_cells / cells_per_file).cast("int").alias("Files"),
-    )
+def matrix_digests(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The ``Digest`` that each project's matrix would have in the summary, were it written."""
+    rows = sparse_rows(cells, taxonomy, "ProjectID")
+    return rows.groupBy("ProjectID").agg(F.bit_xor(_row_digest()).alias("Digest"))
+
+
+def _row_digest() -> Column:
+    return F.xxhash64("OTU", F.sort_array("Cells"), F.to_json(F.struct(*RANKS)))
 
 
 def _write_file(root: str, header: pa.Table, rows: pa.Table) -> pa.Table:
-    samples = first(header, "Samples")
+    samples = sorted(header["SampleID"].to_pylist())
     schema = matrix_schema(samples)
-    footer = {SCHEMA_ENTRY: schema.json(), PROJECT_ENTRY: first(header, "ProjectID")}
+    footer = {SCHEMA_ENTRY: schema.json(), PROJECT_ENTRY: first(rows, "ProjectID")}
     matrix = pa.table(dense_columns(rows.sort_by("OTU"), samples), schema.names, metadata=footer)
 
-    file_system, folder = _open_location(f"{root}/{first(header, 'Folder')}")
+    # A file appears whole under a fixed name, so a task that is retried or run twice does no harm.
+    file_system, folder = open_location(f"{root}/{first(rows, 'Folder')}")
     file_system.create_dir(folder)
-    earlier = _earlier_files(file_system, folder)
-    _put(file_system, folder, first(header, "File"), matrix)
-    if first(header, "File") == 0:
-        # An interrupted attempt on other data may have used more files; they now hold no rows.
-        for surplus in earlier - set(range(first(header, "Files"))):
-            _put(file_system, folder, surplus, matrix.slice(0, 0))
+    unfinished = f"{folder}/_{uuid.uuid4().hex}.tmp"
+    pq.write_table(matrix, unfinished, filesystem=file_system)
+    file_system.move(unfinished, f"{folder}/part-{first(rows, 'File'):08d}.parquet")
     values = flatten(rows["Cells"])[1].field("value").to_numpy()
     return with_keys(
-        header,
+        rows,
         ["ProjectID"],
         Otus=[rows.num_rows],
         Samples=[len(samples)],
         NonZeroCells=[np.count_nonzero(values)],
         Total=[values.sum()],
+        Digest=[np.bitwise_xor.reduce(rows["Digest"].to_numpy())],
     )
-
-
-def _open_location(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
-
-
-def _earlier_files(file_system: FileSystem, folder: str) -> set[int]:
-    """The numbers of this writer's files in a folder. Anyone else's would mix with the matrix."""
-    names = [entry.base_name for entry in file_system.get_file_info(FileSelector(folder))]
-    matches = [FILE_NAME.fullmatch(name) for name in names if not name.startswith(("_", "."))]
-    if not all(matches):
-        raise FileExistsError(f"{folder} holds files that another job wrote")
-    return {int(match[1]) for match in matches}
-
-
-def _put(file_system: FileSystem, folder: str, number: int, matrix: pa.Table) -> None:
-    unfinished = f"{folder}/_{uuid.uuid4().hex}.tmp"
-    pq.write_table(matrix, unfinished, filesystem=file_system)
-    file_system.move(unfinished, f"{folder}/part-{number:05d}.parquet")

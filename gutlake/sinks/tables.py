@@ -1,17 +1,19 @@
 """Parquet datasets and the external tables over them.
 
-Writing and registering are separate steps that each replace what was there, so running a job
-again repairs a stop at any point.
+A dataset is written beside its folder and swapped in when it is complete, so a failed write leaves
+the last good one readable. Registering is a separate step that replaces what was there too, so
+running a job again repairs a stop at any point.
 """
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gutlake.functions.names import folder_name, quoted
+from gutlake.functions.names import folder_name, name_parts, quoted, sql_text
 from gutlake.session import task_count
-from gutlake.storage import fresh_folder, qualified
+from gutlake.storage import fresh_folder, qualified, staging, swap_in
 
 # The column types that every reader of a project's table understands.
 PORTABLE_TYPES = ("string", "int", "double")
@@ -19,10 +21,17 @@ PORTABLE_TYPES = ("string", "int", "double")
 # The partition column of datasets with a folder per project. For ordinary IDs it equals the ID.
 PROJECT_FOLDER = "ProjectFolder"
 
+# The table property that keeps the name as it was published, since a catalog ignores case.
+EXACT_NAME = "published_as"
+
+
+class TableConflict(ValueError):
+    """A table's name is taken by something that publishing must not replace."""
+
 
 @dataclass(frozen=True)
 class Destination:
-    """Where jobs publish: a root folder, and an existing database or else the current one."""
+    """Where jobs publish: a root folder, and a database or else the current one."""
 
     root: str
     database: str | None = None
@@ -45,21 +54,56 @@ def check_portable(frame: DataFrame) -> None:
         raise TypeError(f"only {', '.join(PORTABLE_TYPES)} can be published: {', '.join(refused)}")
 
 
+def replace_folder(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet that takes the place of the folder at ``path`` once it is complete."""
+    spark = frame.sparkSession
+    parent, name = posixpath.split(qualified(spark, path))
+    with staging(spark, parent) as staged:
+        frame.write.parquet(f"{staged}/{name}", partitionBy=partition_by)
+        swap_in(spark, staged, parent, [name])
+
+
 def write_dataset(frame: DataFrame, path: str) -> None:
     """Replace the Parquet folder at ``path``, once the column types have passed."""
     check_portable(frame)
-    frame.write.mode("overwrite").parquet(path)
-
-
-def register(spark: SparkSession, table: str, path: str, schema: StructType) -> DataFrame:
-    """Point ``table`` at a Parquet folder with exactly the given columns, and return its rows."""
-    _unregister(spark, table)
-    spark.catalog.createTable(table, qualified(spark, path), "parquet", schema)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('classification' = 'parquet')")
+    replace_folder(frame, path)
+
+
+def claim(spark: SparkSession, table: str) -> None:
+    """Before anything is written, create the table's database and refuse a name that is taken."""
+    *database, name = name_parts(table)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {'.'.join(map(quoted, database))}")
+    if not spark.catalog.tableExists(table):
+        return
+    # Dropping a managed table would take its files along.
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise TableConflict(f"{table} already exists and is not an external table")
+    holder = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(EXACT_NAME, name)
+    if holder != name:
+        raise TableConflict(f"{name} would replace {holder}, as the catalog ignores case")
+
+
+def register(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: str | None = None
+) -> DataFrame:
+    """Point a claimed ``table`` at a Parquet folder with exactly these columns; return its rows."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if partition_by:
+        spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING PARQUET "
+            f"PARTITIONED BY ({partition_by}) LOCATION {sql_text(qualified(spark, path))}"
+        )
+        spark.catalog.recoverPartitions(table)
+    else:
+        spark.catalog.createTable(table, qualified(spark, path), "parquet", schema)
+    properties = f"classification = 'parquet', {EXACT_NAME} = {sql_text(name_parts(table)[-1])}"
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({properties})")
     return spark.table(table)
 
 
 def publish(frame: DataFrame, path: str, table: str) -> DataFrame:
+    claim(frame.sparkSession, table)
     write_dataset(frame, path)
     return register(frame.sparkSession, table, path, frame.schema)
 
@@ -92,22 +136,7 @@ def read_by_project(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def publish_by_project(frame: DataFrame, path: str, table: str) -> DataFrame:
     """Write rows that are arranged :func:`by_project`, register them and return what was stored."""
-    spark, columns = frame.sparkSession, frame.drop(PROJECT_FOLDER).schema.toNullable().toDDL()
-    write_partitioned(frame, path, PROJECT_FOLDER)
-    _unregister(spark, table)
-    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING PARQUET "
-        f"PARTITIONED BY ({PROJECT_FOLDER} STRING) LOCATION '{location}' "
-        "TBLPROPERTIES ('classification' = 'parquet')"
-    )
-    spark.catalog.recoverPartitions(table)
-    return spark.table(table).drop(PROJECT_FOLDER)
-
-
-def _unregister(spark: SparkSession, table: str) -> None:
-    """Forget an earlier definition. Dropping a managed table would take its files along."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} already exists and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
+    claim(frame.sparkSession, table)
+    replace_folder(frame, path, PROJECT_FOLDER)
+    registered = register(frame.sparkSession, table, path, frame.schema, PROJECT_FOLDER)
+    return registered.drop(PROJECT_FOLDER)

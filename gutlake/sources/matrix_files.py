@@ -1,35 +1,53 @@
 """Published OTU matrices, of which every project has its own columns, as one DataFrame.
 
-Merging the schemas would give a column for every sample in the warehouse. Instead Spark reads the
-files as they are, and each task turns the ones it is given into rows of a fixed shape.
+Merging the schemas would give a column for every sample in the warehouse. Instead Spark lists the
+files and deals out their row groups, and each task turns its own into rows of a fixed shape.
 """
 
 import json
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from gutlake.session import task_count
 from gutlake.sources.schemas import matrix_samples
 
-MATRIX_ROWS = "ProjectID string, OTU string, Cells array<struct<SampleID:string,Value:double>>"
+MATRIX_ROWS = (
+    "ProjectID string, Folder string, File string, Row bigint, OTU string, "
+    "Cells array<struct<SampleID:string,Value:double>>"
+)
 CELLS_PER_READ = 4_000_000
 
+# Hadoop's URI schemes that Arrow knows under another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 # The entries of a Parquet footer that hold Spark's schema, and the project's ID, which a folder
 # name can't always spell.
 SCHEMA_ENTRY, PROJECT_ENTRY = b"org.apache.spark.sql.parquet.row.metadata", b"project"
 
 
 def read_matrices(spark: SparkSession, root: str) -> DataFrame:
-    """One row per row of each matrix under ``root``, with a list of its non-zero ``Cells``."""
+    """One row per ``Row`` of each matrix file under ``root``, with its non-zero ``Cells``."""
     reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    folder = "split_part(path, '/', -2) AS Folder"
-    files = reader.load(root, "binaryFile").selectExpr(folder, "content")
-    return files.mapInArrow(_decode_files, MATRIX_ROWS)
+    paths = reader.load(root, "binaryFile").select("path")
+    groups = paths.mapInArrow(_list_row_groups, "path string, group bigint, first_row bigint")
+    return groups.repartition(task_count(spark)).mapInArrow(_read_row_groups, MATRIX_ROWS)
+
+
+def open_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop spells it."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
 
 
 def non_zero_cells(rows: DataFrame) -> DataFrame:
@@ -38,13 +56,30 @@ def non_zero_cells(rows: DataFrame) -> DataFrame:
     return cells.select("ProjectID", "SampleID", "OTU", "Value")
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        for folder, content in zip(files["Folder"].to_pylist(), files["content"]):
-            yield from _matrix_rows(pq.ParquetFile(pa.BufferReader(content.as_buffer())), folder)
+def _open(uri: str) -> pq.ParquetFile:
+    file_system, path = open_location(uri)
+    return pq.ParquetFile(path, filesystem=file_system)
+
+
+def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open(path) as matrix:
+            groups = np.arange(matrix.num_row_groups)
+            sizes = np.array([matrix.metadata.row_group(n).num_rows for n in groups], np.int64)
+        paths, first_rows = pa.repeat(path, len(groups)), np.cumsum(sizes) - sizes
+        yield pa.record_batch({"path": paths, "group": groups, "first_row": first_rows})
+
+
+def _read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with _open(part["path"]) as matrix:
+            yield from _matrix_rows(matrix, **part)
 
 
-def _matrix_rows(matrix: pq.ParquetFile, folder: str) -> Iterator[pa.RecordBatch]:
+def _matrix_rows(
+    matrix: pq.ParquetFile, path: str, group: int, first_row: int
+) -> Iterator[pa.RecordBatch]:
+    *_, folder, file = path.split("/")
     footer = matrix.metadata.metadata or {}
     project = footer[PROJECT_ENTRY].decode() if PROJECT_ENTRY in footer else folder
     if SCHEMA_ENTRY in footer:
@@ -52,7 +87,8 @@ def _matrix_rows(matrix: pq.ParquetFile, folder: str) -> Iterator[pa.RecordBatch
     else:
         columns = matrix_samples(from_arrow_schema(matrix.schema_arrow))
     samples = pa.array(list(columns), pa.string())
-    for batch in matrix.iter_batches(1 + CELLS_PER_READ // (len(columns) + 1), use_threads=False):
+    rows_per_read = 1 + CELLS_PER_READ // (len(columns) + 1)
+    for batch in matrix.iter_batches(rows_per_read, [group], use_threads=False):
         values = np.empty((batch.num_rows, len(columns)), order="F")
         for slot, name in enumerate(columns.values()):
             values[:, slot] = batch[name].to_numpy()
@@ -62,7 +98,11 @@ def _matrix_rows(matrix: pq.ParquetFile, folder: str) -> Iterator[pa.RecordBatch
         yield pa.record_batch(
             {
                 "ProjectID": pa.repeat(project, batch.num_rows),
+                "Folder": pa.repeat(folder, batch.num_rows),
+                "File": pa.repeat(file, batch.num_rows),
+                "Row": first_row + np.arange(batch.num_rows),
                 "OTU": batch["OTU"],
                 "Cells": pa.ListArray.from_arrays(offsets, cells.to_struct_array()),
             }
         )
+        first_row += batch.num_rows

@@ -49,13 +49,13 @@ class Warehouse:
         """This warehouse with other rows in some of its tables."""
 
         def load(table: Table) -> DataFrame:
-            return frames[table.name] if table.name in frames else self._scan(table.name)
+            return frames[table.name] if table.name in frames else self.scan(table.name)
 
         return Warehouse(self.spark, load)
 
     def rows(self, name: str, finite: bool = False) -> DataFrame:
         """Every row of a table. NaN becomes null; with ``finite``, so do the infinities."""
-        return conform(self._scan(name), TABLES[name], finite)
+        return conform(self.scan(name), TABLES[name], finite)
 
     def table(self, name: str, *columns: str, finite: bool = False) -> DataFrame:
         """A table as the jobs use it: an entity table keeps the smallest row of a repeated key.
@@ -71,8 +71,8 @@ class Warehouse:
             rows = smallest_row_per_key(rows, declared.key, deciding)
         return rows.select(*wanted)
 
-    def _scan(self, name: str) -> DataFrame:
-        """Each table is opened once, so that all steps of a job see the same files."""
+    def scan(self, name: str) -> DataFrame:
+        """A table as it is stored. It is opened once, so all steps of a job see the same files."""
         if name not in self._scans:
             self._scans[name] = self._load(TABLES[name])
         return self._scans[name]

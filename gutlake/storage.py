@@ -1,14 +1,16 @@
-"""The cluster's shared folder, reliable checkpoints and small file system lookups."""
+"""The cluster's shared folder, reliable checkpoints and small file system operations."""
 
 import re
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SUPERSEDED = "_superseded"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,6 +85,37 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that readers ignore, and that is removed at the end."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def swap_in(spark: SparkSession, staged: str, parent: str, names: Iterable[str]) -> None:
+    """Move complete folders from ``staged`` into ``parent``, each by one rename.
+
+    A folder that is in the way goes to ``parent/_superseded``, where it stays for readers to roll
+    back to and for a retention job to remove.
+    """
+    attic = f"{parent}/{SUPERSEDED}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    file_system, attic_location = _resolve(spark, attic)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        new, current, old = (path(f"{folder}/{name}") for folder in (staged, parent, attic))
+        if in_the_way := file_system.exists(current):
+            if not (file_system.mkdirs(attic_location) and file_system.rename(current, old)):
+                raise OSError(f"could not set {current} aside")
+        if not file_system.rename(new, current):
+            if in_the_way:
+                file_system.rename(old, current)
+            raise OSError(f"could not move {new} to {current}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,3 +1,8 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +18,27 @@ def test_publish_command_writes_and_registers_a_project(spark, tmp_path, capsys)
 
     rows = pq.read_table(tmp_path / "projects/otu-data/P000004").num_rows
     assert rows == spark.table("P000004_otu_count").count() > 0
-    assert "P000004_otu_count" in capsys.readouterr().out
+    said = capsys.readouterr()
+    assert "P000004_otu_count" in said.out and "see --metastore" in said.err
+
+
+def test_a_later_process_finds_a_table_in_the_metastore(tmp_path):
+    def python(*arguments: str) -> str:
+        env = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+        command = [sys.executable, *arguments]
+        return subprocess.check_output(command, cwd=tmp_path, env=env, text=True, timeout=300)
+
+    request = "-m gutlake publish P000004 --type pets --database lab --metastore catalog"
+    places = "--parquet", given_tables("sf0.001"), "--output", "out"
+    python(*request.split(), *places, "--conf", "spark.master=local[2]")
+    found = python(
+        "-c",
+        "from gutlake.session import metastore_settings, start_session\n"
+        "spark = start_session('reader', metastore_settings('catalog'))\n"
+        "print(spark.sql('SELECT count(*) FROM lab.P000004_full_data').first()[0])",
+    )
+
+    assert int(found) == pq.read_table(tmp_path / "out/projects/full-data/P000004").num_rows > 0
 
 
 def test_publish_command_explains_a_bad_request(tmp_path, capsys):

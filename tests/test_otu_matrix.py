@@ -70,11 +70,10 @@ def test_samples_whose_names_clash_keep_their_own_columns(farm):
     assert cells == [("A1C", 1.0), ("OTU", 3.0), ("a1C", 2.0)]
 
 
-def test_matrix_that_is_too_wide_is_refused_rather_than_cut(farm, monkeypatch):
+def test_matrix_that_is_wider_than_the_caller_allows_is_refused_rather_than_cut(farm):
     warehouse = farm(("A1C-M", "o1", 1), ("A1I-M", "o1", 2), ("A2C-M", "o1", 3))
-    monkeypatch.setattr(matrices, "MAX_SAMPLES", 2)
     with pytest.raises(TooManyLabels):
-        otu_matrix(warehouse, PROD, ["P1"])
+        otu_matrix(warehouse, PROD, ["P1"], max_samples=2)
 
 
 def test_wide_matrix_holds_every_cell(spark, tables):
@@ -104,9 +103,17 @@ def test_pet_matrix_follows_the_pet_or_strictly_the_visit(spark, tables, strict,
 
 
 def test_site_matrix_equals_a_pandas_pivot(spark, odd):
-    means = "SELECT OTU, right(SampleID, 1) Site, avg(Value) Mean FROM kept_counts GROUP BY ALL"
+    means = """SELECT OTU, right(SampleID, 1) Site, avg(cell) Mean
+        FROM (SELECT OTU, SampleID, avg(Value) AS cell FROM kept_counts GROUP BY ALL)
+        WHERE NOT regexp_matches(SampleID, '^(BLANK|NTC)') GROUP BY ALL"""
     expected = pd.DataFrame(ask(odd, means)).set_index(["OTU", "Site"]).Mean.unstack(fill_value=0)
 
     matrix = otu_site_matrix(spark, odd).drop(*RANKS).toPandas().set_index("OTU").sort_index()
 
     pd.testing.assert_frame_equal(matrix, expected, check_names=False)
+
+
+def test_site_means_skip_controls_and_count_a_rerun_sample_once(spark, farm):
+    rerun = [("A1C-M", "o1", 10)] * 8 + [("A1C-R", "o1", 100)]
+    warehouse = farm(*rerun, ("A2C-M", "o1", 40), ("NTC-M", "o1", 999), ("A1I-M", "o1", 7))
+    assert tuples(otu_site_matrix(spark, warehouse), "OTU", "C", "I") == [("o1", 30.0, 7.0)]

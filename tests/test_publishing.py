@@ -11,12 +11,13 @@ from pyspark.errors import PythonException
 
 from gutlake.crosscheck import statement
 from gutlake.operators import joins
-from gutlake.plans.cohorts import PROD
+from gutlake.plans import otu_matrix
+from gutlake.plans.cohorts import PETS, PROD
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing import reruns
 from gutlake.publishing.all_projects import prod_otu_cells_all_projects
 from gutlake.publishing.audit import audit_matrices
-from gutlake.publishing.backfill import Backfill
+from gutlake.publishing.backfill import Backfill, matrix_folders
 from gutlake.publishing.combine import COMBINED_FOLDER, combine_matrices
 from gutlake.publishing.copies import export_gene_expression_csv, ingest_warehouse_tables
 from gutlake.publishing.definitions import describe_matrix
@@ -28,12 +29,15 @@ from gutlake.publishing.project import (
     publish_request,
 )
 from gutlake.publishing.queue import publish_queue
+from gutlake.publishing.withdrawal import withdraw_client_data
+from gutlake.sinks import matrix_files
 from gutlake.sinks import tables as table_sink
 from gutlake.sinks.matrix_files import write_matrices
-from gutlake.sinks.tables import Destination, publish
+from gutlake.sinks.tables import Destination, TableConflict, publish
 from gutlake.sources.schemas import RANKS, TABLES
 from gutlake.sources.warehouse import SchemaError, Warehouse
 from tests.helpers import Stop, ask, assert_same_rows, raw_table, run_sql, settings, stop, tuples
+from tests.studies import farm_study, sparse_reads
 
 STUDIES = {
     "kits_prod": [("K1", "P1"), ("K2", "P2")],
@@ -63,7 +67,6 @@ def test_bad_request_is_refused_before_anything_is_read(spark, destination, proj
 
 
 def test_request_can_name_its_output_and_database(spark, studies, destination):
-    spark.sql("CREATE DATABASE IF NOT EXISTS clients")
     request = Request(["P0-B", "P1", "P2"], "prod", otu=True, name="Both")
 
     publish_request(studies(COUNTS), Destination(destination.root, "clients"), request)
@@ -105,6 +108,43 @@ def test_managed_table_of_the_same_name_is_left_alone(spark, destination):
     assert spark.table("precious").count() == 3
 
 
+def test_project_that_differs_only_in_case_cannot_take_a_table(spark, studies, destination):
+    publish_project(studies(COUNTS), destination, "P1", "prod", otu=True)
+    published = files(destination.root)
+
+    with pytest.raises(TableConflict, match="would replace P1_otu_count"):
+        publish_project(studies(COUNTS), destination, "p1", "prod", otu=True)
+
+    assert spark.table("P1_otu_count").count() == 1 and files(destination.root) == published
+
+
+def test_failed_write_leaves_the_last_publication_readable(spark, destination):
+    numbers, path = spark.range(8, numPartitions=4), destination.path("numbers")
+    publish(numbers.selectExpr("string(id) AS text"), path, "kept_numbers")
+    published = files(destination.root)
+
+    failing = numbers.selectExpr("if(id = 7, raise_error('torn'), 'new') AS text")
+    with pytest.raises(Exception, match="torn"):
+        publish(failing.coalesce(1), path, "kept_numbers")
+
+    assert tuples(spark.table("kept_numbers")) == [(str(n),) for n in range(8)]
+    assert files(destination.root) == published
+
+
+@pytest.mark.parametrize("pivoted", [300, 1])
+def test_matrix_is_stored_in_otu_order_on_request(spark, tables, destination, monkeypatch, pivoted):
+    monkeypatch.setattr(otu_matrix, "PIVOTED_SAMPLES", pivoted)
+    monkeypatch.setattr(otu_matrix, "CELLS_PER_TASK", 50)
+    otus = [f"OTU{n:04d}" for n in range(40)]
+    folder = tables(**farm_study(sparse_reads(0, 5, density=1)), taxonomy=[(otu,) for otu in otus])
+    request = Request(["P1"], "prod", otu=True, by_otu=True)
+
+    publish_request(Warehouse.from_parquet(spark, folder), destination, request)
+
+    stored = [pq.read_table(path)["OTU"].to_pylist() for path in sorted(files(destination.root))]
+    assert len(stored) > 1 and sum(stored, []) == otus
+
+
 def test_rerun_repairs_a_stop_between_writing_and_registering(
     spark, studies, destination, monkeypatch
 ):
@@ -133,7 +173,8 @@ def test_rerun_of_all_projects_replaces_rows_and_folders(spark, studies, destina
     prod_otu_cells_all_projects(spark, studies(COUNTS[:2]), destination)
 
     assert tuples(spark.table("prod_otu_cells"), "ProjectID", "Value") == [("P1", 15.0)]
-    assert [path.parent.name for path in files(destination.root)] == ["ProjectFolder=P1"]
+    dataset = files(destination.path("datasets/prod_otu_cells"))
+    assert [path.parent.name for path in dataset] == ["ProjectFolder=P1"]
 
 
 def test_large_project_is_written_by_many_tasks_and_a_small_one_by_few(spark, destination):
@@ -158,8 +199,8 @@ def test_backfill_resumes_without_touching_finished_projects(spark, odd, destina
     warehouse, root = Warehouse.from_parquet(spark, odd), destination.path(MATRIX_FOLDER)
     expected = run_sql(odd, statement("backfill_otu_matrices"))
     # An earlier attempt in smaller files stopped before it recorded anything, and tore one file.
-    cells = project_cells(warehouse, PROD).checkpoint()
-    write_matrices(cells, warehouse.table("taxonomy"), root, cells_per_file=500).collect()
+    cells = project_cells(warehouse, PROD).join(matrix_folders(warehouse, PROD), "ProjectID")
+    write_matrices(cells.checkpoint(), warehouse.table("taxonomy"), root, cells_per_file=500)
     min(files(root)).write_bytes(b"torn")
     attempt = files(root)
 
@@ -171,12 +212,13 @@ def test_backfill_resumes_without_touching_finished_projects(spark, odd, destina
     assert 0 < finished < expected.num_rows
     assert rewritten and rewritten <= files(root).items()
     assert_same_rows(manifest.toArrow(), expected)
-    for folder in Path(root).iterdir():
+    for folder in Path(root).glob("[!_]*"):
         matrix = pq.read_table(folder)
         project = matrix.schema.metadata[b"project"].decode()
         (summary,) = (row for row in expected.to_pylist() if row["ProjectID"] == project)
         assert matrix.shape == (summary["Otus"], summary["Samples"] + 8)
         assert [matrix.column_names[0], *matrix.column_names[-7:]] == ["OTU", *RANKS]
+        assert matrix["OTU"].to_pylist() == sorted(matrix["OTU"].to_pylist())
 
 
 def test_resumed_backfill_reads_no_counts_and_a_later_one_finds_new_projects(
@@ -193,14 +235,42 @@ def test_resumed_backfill_reads_no_counts_and_a_later_one_finds_new_projects(
     assert later == resumed | {("P1",), ("P2",)}
 
 
-def test_backfill_leaves_files_of_another_job_alone(studies, destination):
-    publish_project(studies(COUNTS), destination, "P1", "prod", otu=True)
-    published = files(destination.path(f"{MATRIX_FOLDER}/P1"))
+def test_backfill_replaces_a_single_publication(studies, destination):
+    publish_project(studies([("A1I-M", "o2", 1)]), destination, "P1", "prod", otu=True)
 
-    with pytest.raises(PythonException, match="another job wrote"):
-        Backfill(studies(COUNTS), destination, waves=1).run()
+    Backfill(studies(COUNTS), destination, waves=1).run()
 
-    assert files(destination.path(f"{MATRIX_FOLDER}/P1")) == published
+    matrix = pq.read_table(destination.path(f"{MATRIX_FOLDER}/P1"))
+    assert matrix.drop_columns(list(RANKS)).to_pylist() == [{"OTU": "o1", "A1C": 15.0}]
+
+
+def test_refresh_rewrites_only_stale_matrices_and_survives_a_failure(
+    studies, destination, monkeypatch
+):
+    root = destination.path(MATRIX_FOLDER)
+    Backfill(studies(COUNTS), destination, waves=1).run()
+    before = files(root)
+    later = Backfill(studies([*COUNTS, ("A1C-R", "o2", 0)]), destination, waves=1)
+    with monkeypatch.context() as patch, pytest.raises(PythonException):
+        patch.setattr(matrix_files, "_write_file", lambda root, header, rows: 1 / 0)
+        later.refresh()
+    assert files(root) == before
+
+    assert tuples(later.run(), "ProjectID", "Otus") == [("P1", 2), ("P2", 1)]
+    assert files(f"{root}/P2").items() <= before.items()
+    assert pq.read_table(f"{root}/P1")["A1C"].to_pylist() == [15, 0]
+
+
+def test_project_with_kits_of_both_kinds_gets_both_matrices(spark, tables, destination):
+    pets = {"kits_pets": [("Q1", "P1")], "animals_pets": [("D1_01", "D1", "Q1")]}
+    folder = tables(**STUDIES, **pets, otucount=[*COUNTS, ("D1_01F-M", "o2", 3)])
+    warehouse = Warehouse.from_parquet(spark, folder)
+
+    manifests = [Backfill(warehouse, destination, kind, waves=1).run() for kind in (PROD, PETS)]
+
+    assert [tuples(one, "Total") for one in manifests] == [[(7.0,), (15.0,)], [(3.0,)]]
+    for kind in PROD, PETS:
+        assert set(tuples(audit_matrices(warehouse, destination, kind), "Status")) == {("current",)}
 
 
 def test_audit_tells_current_stale_and_unpublished_matrices_apart(studies, destination):
@@ -219,7 +289,7 @@ def test_matrix_from_another_tool_is_combined_under_its_folder_name(spark, desti
     folder = Path(destination.path(f"{MATRIX_FOLDER}/P8"))
     folder.mkdir(parents=True)
     matrix = pa.table({"OTU": ["o1", "o2"], "A8C": [0.0, 3.0], "Genus": ["One", None]})
-    pq.write_table(matrix, folder / "P8.parquet")
+    pq.write_table(matrix, folder / "P8.parquet", row_group_size=1)
 
     assert tuples(combine_matrices(spark, destination)) == [("o1", 1, 0, 0.0), ("o2", 1, 1, 3.0)]
     assert tuples(spark.read.parquet(destination.path(COMBINED_FOLDER))) == [("P8", "A8C", "o2", 3)]
@@ -330,3 +400,27 @@ def test_csv_export_keeps_any_text(spark, tables, destination):
     (path,) = Path(destination.path("geneexpression")).glob("*.csv")
     header = b"Sample ID,Plate Code,Animal ID,Sample Location,Target Gene,Delta Cq,Unique Key\n"
     assert path.read_bytes().startswith(header)
+
+
+def test_withdrawal_splits_every_table_without_changing_a_row(spark, tables, destination):
+    folder = tables(
+        **STUDIES,
+        projects=[{"projectid": "P1", "client": "Leaving"}, {"projectid": "P2", "client": "Loyal"}],
+        otucount=[*COUNTS, ("a1i-m ", None, float("nan")), ("A11C-M", "o1", 1), ("NTC-M", "o1", 1)],
+        histo=[{"animalid": "A1"}, {"animalid": "a1"}, {"sampleid": "A2C-H", "animalid": "A1"}],
+    )
+
+    record = withdraw_client_data(spark, folder, destination, client="Leaving")
+
+    assert tuples(record) == [
+        ("animals_prod", "A1", 1),
+        ("histo", None, 1),
+        ("kits_prod", "K1", 1),
+        ("otucount", "A1C-M", 2),
+        ("otucount", "a1i-m ", 1),
+        ("projects", "P1", 1),
+    ]
+    for name in set(TABLES) - {"taxonomy"}:
+        parts = (f"withdrawal/{part}/{name}.parquet" for part in ("handover", "warehouse"))
+        together = pa.concat_tables(pq.read_table(destination.path(part)) for part in parts)
+        assert_same_rows(together, pq.read_table(f"{folder}/{name}.parquet"))
