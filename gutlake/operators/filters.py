@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from gutlake.functions.literals import text_list
 from gutlake.functions.names import quoted
 from gutlake.operators.joins import salted_join
+from gutlake.storage import materialize
 
 LISTED_KEYS = 10_000
 LISTED_PREFIXES = 32
+SIEVE_BITS = 1 << 26
 
 
 class TooManyKeys(ValueError):
@@ -58,3 +60,20 @@ def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     except TooManyKeys:
         return salted_join(rows, wanted.dropna().distinct(), [column])
     return rows.where(one_of(column, values))
+
+
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``, and few others, without a shuffle.
+
+    Each key sets one of ``SIEVE_BITS`` bits, so the broadcast is bounded however many there are.
+    """
+
+    def bit(value: Column) -> tuple[Column, Column]:
+        number = F.pmod(F.hash(value), SIEVE_BITS)
+        return F.shiftright(number, 6), F.call_function("shiftleft", F.expr("1L"), number % 64)
+
+    word, mask = bit(keys[0])
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    word, mask = bit(key)
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

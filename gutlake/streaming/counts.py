@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed
+from gutlake.operators.filters import sift
 from gutlake.operators.joins import broadcast_if_small
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import assign_projects, classified, tally, usable_counts
+from gutlake.sinks.tables import replace_folder
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.streaming.running import RunningJob, append_stream, first_sightings, upsert_stream
+from gutlake.storage import exists, write_marker
+from gutlake.streaming.running import RunningJob, upsert_stream
+
+# The rows of a batch, with equal valid rows as one. Invalid rows have no digest.
+SIGHTINGS = "RawSampleID string, Digest binary, RowCount bigint, Total double"
 
 
 def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) -> RunningJob:
     """Maintain the abundance table of all production projects as counts and reruns arrive.
 
-    A batch is reduced to its changed cells before they meet the animals, which are read once when
-    the job starts.
+    Counts of other animals and of unknown OTUs are sifted out first, so that they take no state.
+    The rest is reduced to the changed cells before any shuffled join. The animals and the taxonomy
+    are read when the job starts.
     """
     columns = "ProjectID string, SampleID string, OTU string, Value double, Readings bigint"
     table = UpsertTable(counts.sparkSession, f"{folder}/cells", columns, ["SampleID", "OTU"])
@@ -25,31 +32,51 @@ def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) ->
     def place(cells: DataFrame) -> DataFrame:
         return assign_projects(classified(warehouse, cells), animals, PROD)
 
-    return RunningJob(table, [upsert_stream(tally(usable_counts(counts)), table, place)])
+    wanted = sift(usable_counts(counts), F.col("OTU"), warehouse.rows("taxonomy").select("OTU"))
+    wanted = sift(wanted, PROD.animal_of("SampleID"), animals.select("AnimalID"))
+    return RunningJob(table, [upsert_stream(tally(wanted), table, place)])
 
 
 def take_in_counts(counts: DataFrame, folder: str) -> RunningJob:
     """Append arriving counts to ``accepted`` or ``quarantine``, and keep totals for each sample.
 
-    ``Repeats`` counts the valid rows that equal an earlier one, which reveals a double load.
+    ``Repeats`` counts the valid rows that equal an earlier one, which reveals a double load. A
+    batch is read once, and the state holds a 128-bit digest for each distinct valid row.
     """
+    spark = counts.sparkSession
     columns = "RawSampleID string, RowCount bigint, Rejected bigint, Repeats bigint, Total double"
-    table = UpsertTable(counts.sparkSession, f"{folder}/samples", columns, ["RawSampleID"])
-    valid = is_well_formed("SampleID") & F.expr("OTU IS NOT NULL AND Value IS NOT NULL")
-    accepted = counts.where(valid)
-    # Every row is an event, and a valid row that was never seen before is a second one.
-    events = counts.withColumn("Event", F.when(valid, "valid").otherwise("rejected")).unionByName(
-        first_sightings(accepted).withColumn("Event", F.lit("new"))
+    table = UpsertTable(spark, f"{folder}/samples", columns, ["RawSampleID"])
+    write_marker(spark, f"{folder}/sightings/_OPEN")
+    reader = spark.readStream.schema(SIGHTINGS).option("recursiveFileLookup", True)
+    sightings = reader.parquet(f"{folder}/sightings")
+    new = sightings.dropna(subset="Digest").dropDuplicates(["Digest"])
+    events = sightings.unionByName(new.selectExpr("RawSampleID", "1 AS New"), True)
+    totals = events.groupBy("RawSampleID").agg(
+        F.expr("sum(RowCount) AS RowCount"),
+        F.expr("sum(if(Digest IS NULL, RowCount, 0)) AS Rejected"),
+        F.expr("sum(if(Digest IS NULL, 0, RowCount)) - count(New) AS Repeats"),
+        F.expr("sum(Total) AS Total"),
     )
-    totals = events.groupBy(F.col("SampleID").alias("RawSampleID")).agg(
-        F.expr("count_if(Event != 'new') AS RowCount"),
-        F.expr("count_if(Event = 'rejected') AS Rejected"),
-        F.expr("count_if(Event = 'valid') - count_if(Event = 'new') AS Repeats"),
-        F.expr("sum(if(Event = 'valid', Value, 0)) AS Total"),
-    )
-    queries = [
-        upsert_stream(totals, table),
-        append_stream(accepted, f"{folder}/accepted"),
-        append_stream(counts.where(~valid), f"{folder}/quarantine"),
-    ]
+    routing = counts.writeStream.foreachBatch(lambda batch, number: _route(batch, number, folder))
+    queries = [routing.start(checkpointLocation=f"{folder}/progress"), upsert_stream(totals, table)]
     return RunningJob(table, queries)
+
+
+def _route(batch: DataFrame, number: int, folder: str) -> None:
+    """Give each output a folder for the batch, which appears whole and only once."""
+    valid = is_well_formed("SampleID") & F.expr("OTU IS NOT NULL AND Value IS NOT NULL")
+    valid = valid.eqNullSafe(True)
+    row = "to_json(struct(SampleID, OTU, if(Value = 0, 0, Value), UniqueKey))"
+    digest = F.when(valid, F.expr(f"unhex(left(sha2({row}, 256), 32))")).alias("Digest")
+    sightings = batch.groupBy(F.col("SampleID").alias("RawSampleID"), digest).agg(
+        F.count("*").alias("RowCount"),
+        F.sum(F.when(valid, F.col("Value")).otherwise(0)).alias("Total"),
+    )
+    outputs = {"accepted": batch.where(valid), "quarantine": batch.where(~valid)}
+    batch.persist()
+    try:
+        for name, rows in (outputs | {"sightings": sightings}).items():
+            if not exists(batch.sparkSession, f"{folder}/{name}/Batch={number}"):
+                replace_folder(rows, f"{folder}/{name}/Batch={number}")
+    finally:
+        batch.unpersist()

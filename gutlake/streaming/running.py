@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,21 +60,6 @@ def arrivals(
     return conform(reader.parquet(folder, recursiveFileLookup=True), declared)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """The rows of a stream that equal no earlier one.
-
-    Unlike in a batch, Spark removes no copies before the shuffle, and all copies of a row would go
-    through one task. Every task therefore thins out its own first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
-
-
 def upsert_stream(
     updates: DataFrame, table: UpsertTable, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> StreamingQuery:
@@ -92,11 +76,6 @@ def upsert_stream(
         return writer.start(checkpointLocation=f"{table.folder}-progress")
 
 
-def append_stream(rows: DataFrame, folder: str) -> StreamingQuery:
-    """Start appending a stream to a Parquet folder, exactly once."""
-    return rows.writeStream.start(folder, "parquet", checkpointLocation=f"{folder}-progress")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session hasn't made itself. A query copies them as it starts."""

@@ -84,6 +84,17 @@ def test_cells_survive_a_crash_between_upsert_and_saved_progress(spark, odd, lan
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_pet_and_unclassified_counts_take_no_cell_state(spark, tables, landing):
+    folder = tables(kits_prod=[("K1", "P1")], animals_prod=[("A1", None, "K1")], taxonomy=[("o1",)])
+    warehouse = Warehouse.from_parquet(spark, folder)
+    with keep_cells_current(landing.stream("otucount"), warehouse, landing.job) as job:
+        landing.deliver("otucount", [("A1C-M", "o1", 1), ("A1C-M", "o9", 2), ("D1_01F-M", "o1", 3)])
+        job.catch_up()
+
+    state = spark.read.load(f"{landing.job}/cells-progress", "statestore")
+    assert tuples(state, "key.*") == [("A1C", "o1")]
+
+
 def test_intake_routes_every_row_once_and_sees_repeats_across_a_restart(spark, landing):
     valid = [("A1C-M", "o1", 5.0, None), ("A1C-M", "o2", 0.0, "k")]
     invalid = [("A1C-M", "o1", NAN, "k"), ("A1C-M", None, 1.0, "k"), ("BLANK", "o1", 1.0, "k")]
@@ -91,9 +102,13 @@ def test_intake_routes_every_row_once_and_sees_repeats_across_a_restart(spark, l
         with take_in_counts(landing.stream("otucount"), landing.job) as job:
             landing.deliver("otucount", rows)
             job.catch_up()
+        sources = [one for q in job.queries for batch in q.recentProgress for one in batch.sources]
+        read = sum(one.numInputRows for one in sources if "/otucount" in one.description)
+        assert read == len(rows)
 
     assert tuples(job.table.read()) == [("A1C-M", 7, 3, 2, 15.0), ("BLANK", 1, 1, 0, 0.0)]
-    assert tuples(spark.read.parquet(f"{landing.job}/accepted")) == valid[:1] * 3 + valid[1:]
+    accepted = spark.read.parquet(f"{landing.job}/accepted").drop("Batch")
+    assert tuples(accepted) == valid[:1] * 3 + valid[1:]
     assert spark.read.parquet(f"{landing.job}/quarantine").count() == 4
 
 
