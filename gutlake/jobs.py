@@ -4,10 +4,19 @@ from gutlake.ecology import composition, dendrogram, distances, diversity, ordin
 from gutlake.models import communities, expression, factors, mixed, prediction
 from gutlake.networks import compositional, cooccurrence, duplicates, neighbours, projects
 from gutlake.plans import steps, views
-from gutlake.publishing import all_projects, backfill, copies, definitions, reports, standing
-from gutlake.quality import assays, datasets, integrity, sequencing, vocabulary
+from gutlake.publishing import (
+    all_projects,
+    backfill,
+    copies,
+    definitions,
+    lasting,
+    reports,
+    standing,
+    withdrawal,
+)
+from gutlake.quality import assays, datasets, drift, integrity, sequencing, vocabulary
 from gutlake.sources import scans
-from gutlake.trials import benchmarks, correlation, pets, resampled, treatments
+from gutlake.trials import benchmarks, correlation, pets, pooling, resampled, treatments
 
 AREAS = {
     "Publishing": (
@@ -27,6 +36,8 @@ AREAS = {
         copies.export_gene_expression_csv,
         definitions.otu_matrix_catalog,
         reports.query_published_treatments,
+        lasting.publish_lasting_catalog,
+        withdrawal.withdraw_client_data,
     ),
     "Tables": (
         scans.scan_projects,
@@ -76,6 +87,7 @@ AREAS = {
         sequencing.rerun_concordance,
         sequencing.sequencing_run_quality,
         sequencing.reagent_contaminants,
+        drift.reference_sample_drift,
         datasets.dataset_sample_mismatches,
         vocabulary.spelling_variants,
         vocabulary.taxonomy_conflicts,
@@ -98,6 +110,7 @@ AREAS = {
         treatments.gene_fold_change,
         treatments.histo_by_treatment,
         treatments.differential_genus_abundance,
+        pooling.treatment_meta_analysis,
         resampled.permanova_treatment,
         resampled.bootstrap_diversity_effect,
         correlation.gene_histo_correlation,
