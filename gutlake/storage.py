@@ -4,7 +4,7 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SUPERSEDED = "_superseded"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
@@ -42,11 +44,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: for large results that are read by column."""
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, purpose)
-    with releasing_shuffles(spark):
-        frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _write_and_read(frame, fresh_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`stored`, whose results are removed when the block ends."""
+    with staging(spark, f"{shared_folder(spark)}/gutlake") as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager
@@ -116,6 +121,12 @@ def swap_in(spark: SparkSession, staged: str, parent: str, names: Iterable[str])
             raise OSError(f"could not move {new} to {current}")
 
 
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

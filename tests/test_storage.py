@@ -5,7 +5,14 @@ from unittest.mock import Mock
 import pytest
 
 from gutlake.session import concurrently
-from gutlake.storage import fresh_folder, materialize, shared_folder
+from gutlake.storage import (
+    SHUFFLE_CLEANUP,
+    exists,
+    fresh_folder,
+    materialize,
+    shared_folder,
+    temporary_store,
+)
 from tests.helpers import settings
 
 
@@ -42,3 +49,12 @@ def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_temporary_results_are_readable_within_their_block_only(spark):
+    with temporary_store(spark) as store:
+        numbers = store(spark.range(10).repartition(3))
+        files = numbers.inputFiles()
+        assert numbers.count() == 10
+    assert files and not any(exists(spark, file) for file in files)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
