@@ -45,7 +45,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes of each row's ``ids``. Null is empty; an unknown id is an error."""
+    """Add ``decoded``, the bytes of each row's ``ids``. Null is empty; an unknown id raises."""
     codec = _shared_codec(encoded, ranks_path)
 
     def kernel(block: pa.RecordBatch) -> dict:

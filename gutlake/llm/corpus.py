@@ -75,7 +75,8 @@ def ranked(frame: DataFrame, *order: Column | str) -> DataFrame:
 
     Only the row count of each range is collected and broadcast.
     """
-    numbered = materialize(frame.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+    ordered = frame.orderBy(*order)
+    numbered = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
     part = F.shiftright("rank", ROW_BITS)
     sizes = numbered.groupBy(part.alias("part")).count().toArrow().sort_by("part")
     parts, counts = sizes["part"].to_numpy(), sizes["count"].to_numpy()

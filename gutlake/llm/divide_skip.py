@@ -34,7 +34,7 @@ class InvertedIndex:
         lists = as_binary(4 * np.append(starts, len(order)), holders.view(np.uint8))
         numbered = lists.dictionary_encode()
         self._shingles, self._list_of = shingles[order[starts]], numbered.indices.to_numpy()
-        self._lists = [memoryview(one).cast("i").tolist() for one in numbered.dictionary.to_pylist()]
+        self._lists = [memoryview(one.as_py()).cast("i").tolist() for one in numbered.dictionary]
 
     def divide(self, query: np.ndarray, needed: int) -> tuple[WeightedLists, WeightedLists]:
         """The short and the long lists of a query; the long ones weigh less than ``needed``."""

@@ -32,7 +32,7 @@ class HashArrays:
     width: int
 
     def write(self, rows: DataFrame, reduce: Callable[[pa.Table], tuple]) -> None:
-        """Write a shard per ``bucket`` of ``rows``; ``reduce`` gives its sorted hashes and counts."""
+        """Write a shard per ``bucket``, whose sorted hashes and counts ``reduce`` gives."""
 
         def shard(bucket: pa.Table) -> dict:
             content = _serialized(*reduce(bucket), self.shards).view(np.uint8)
@@ -87,7 +87,8 @@ class MappedArrays:
     def _shard(self, shard: int) -> tuple[np.ndarray, int, np.ndarray]:
         if shard not in self._open:
             if path := next(self._folder.glob(f"shard={shard}/part-*"), None):
-                content = np.asarray(np.memmap(path, np.uint64, "r", shape=path.stat().st_size // 8))
+                # The writer ends the file with a line break.
+                content = np.asarray(np.memmap(path, mode="r"))[:-1].view(np.uint64)
             else:
                 content = _serialized(np.zeros(1, np.uint64), np.zeros((1, self._width)), 1)
             size, row_bits, width = content[:HEADER].tolist()

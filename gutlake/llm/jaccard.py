@@ -26,7 +26,7 @@ from gutlake.llm.tasks import with_columns
 from gutlake.operators.graph import connected_components
 from gutlake.operators.joins import joinable, with_group_totals
 from gutlake.session import task_count
-from gutlake.storage import materialize, stored
+from gutlake.storage import Store, materialize, temporary_store
 
 WIDTH = 5
 THRESHOLD = Fraction(3, 4)
@@ -49,19 +49,9 @@ def near_duplicate_groups(
     in proportion to its size. A first search tries one cell per prefix shingle; a second tries
     every cell that could still join two components.
     """
-    members, sets = _classes_and_sets(docs, width, threshold)
-    probes, entries = _prefixes(sets, threshold)
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct("size", "cell", "reach")).alias("to"))
-    likely = _visits(probes.join(joinable(leaders), "shingle"))
-    links = materialize(_search(sets, likely, threshold, spanning=True, residents_ask=True))
-    components = _components(links)
-
-    labelled = sets.join(components, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    remaining = materialize(_foreign_visits(labelled, threshold))
-    if not remaining.isEmpty():
-        more = _search(sets, remaining, threshold, spanning=True, residents_ask=False)
-        components = _components(links.unionByName(more))
+    with temporary_store(docs.sparkSession) as store:
+        members, sets = _classes_and_sets(docs, width, threshold, store)
+        components = _connect(sets, threshold)
     grouped = members.join(components.toDF("class_id", "component"), "class_id", "left")
     component = F.coalesce("component", "class_id").alias("component_id")
     return grouped.select("doc_id", "n_shingles", component)
@@ -75,9 +65,11 @@ def similar_pairs(
     The members are ``doc_id, n_shingles, class_id``, and the pairs ``doc_id, other_id, overlap``
     with the smaller id first. There can be as many pairs as the square of a group of near copies.
     """
-    members, sets = _classes_and_sets(docs, width, threshold)
-    visits = _foreign_visits(sets.withColumn("component", F.col("cell")), threshold)
-    return members, _search(sets, visits, threshold, spanning=False, residents_ask=True).distinct()
+    with temporary_store(docs.sparkSession) as store:
+        members, sets = _classes_and_sets(docs, width, threshold, store)
+        visits = _foreign_visits(sets.withColumn("component", F.col("cell")), threshold)
+        links = _search(sets, visits, threshold, spanning=False, residents_ask=True)
+        return members, materialize(links.distinct())
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +87,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _classes_and_sets(
-    docs: DataFrame, width: int, threshold: Fraction
+    docs: DataFrame, width: int, threshold: Fraction, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The class of every document, and the sets of the classes that could have a link."""
     if not 0 < threshold <= 1:
@@ -117,8 +109,26 @@ def _classes_and_sets(
     total = members.agg(F.sum("size")).first()[0] or 0
     shared = recurring(texts, lambda column: shingle_sets(column, width), total)
     sets = shared.toDF("doc_id", "shingles").join(members.where("doc_id = class_id"), "doc_id")
-    sets = stored(sets.where(f"{_prefix_length(threshold)} > 0"), "shared-shingles")
-    return members.withColumnRenamed("size", "n_shingles"), _in_cells(_by_rarity(sets, threshold))
+    linkable = f"{_prefix_length(threshold)} > 0"
+    ordered = store(_by_rarity(store(sets.where(linkable))).where(linkable))
+    return members.withColumnRenamed("size", "n_shingles"), store(_in_cells(ordered))
+
+
+def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component`` of each set that has a link."""
+    probes, entries = _prefixes(sets, threshold)
+    leaders = entries.groupBy("shingle").agg(F.min(F.struct("size", "cell", "reach")).alias("to"))
+    likely = _visits(probes.join(joinable(leaders), "shingle"))
+    links = materialize(_search(sets, likely, threshold, spanning=True, residents_ask=True))
+    components = _components(links)
+
+    labelled = sets.join(components, "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    remaining = _foreign_visits(labelled, threshold)
+    if not remaining.count():
+        return components
+    more = _search(sets, remaining, threshold, spanning=True, residents_ask=False)
+    return _components(links.unionByName(more))
 
 
 def _prefix_length(share: Fraction) -> str:
@@ -127,17 +137,16 @@ def _prefix_length(share: Fraction) -> str:
     return f"int(greatest(size(shingles) - {needed} + 1, 0))"
 
 
-def _by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _by_rarity(sets: DataFrame) -> DataFrame:
     """Order each set by how many of these sets hold a shingle, and drop what none shares."""
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = (
+    return (
         postings.join(joinable(holders), "shingle")
         .groupBy("doc_id", "size")
         .agg(rarest_first.alias("shingles"), F.min("shingle").alias("anchor"))
     )
-    return stored(ordered.where(f"{_prefix_length(threshold)} > 0"), "ordered-shingles")
 
 
 def _in_cells(sets: DataFrame) -> DataFrame:
@@ -146,7 +155,7 @@ def _in_cells(sets: DataFrame) -> DataFrame:
     tiles = F.ceil(F.sum("size") / POSTINGS_PER_TILE).alias("tiles")
     cell = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))), F.lit(cells))
     placed = with_group_totals(sets, ["anchor"], tiles)
-    return stored(placed.select("doc_id", "size", cell.alias("cell"), "shingles"), "cells")
+    return placed.select("doc_id", "size", cell.alias("cell"), "shingles")
 
 
 def _postings(sets: DataFrame) -> int:
@@ -172,8 +181,9 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFram
 
 def _visits(matches: DataFrame) -> DataFrame:
     """From probes that are joined ``to`` the entries of cells, the other cells to search."""
-    possible = matches.where("to.cell != cell AND to.size <= least(size, reach) AND size <= to.reach")
-    return possible.select("doc_id", "size", "to.cell").distinct()
+    possible = matches.where("to.size <= least(size, reach) AND size <= to.reach")
+    elsewhere = possible.where("to.cell != cell").select("doc_id", "size", "to.cell")
+    return materialize(elsewhere.distinct())
 
 
 def _foreign_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -198,7 +208,6 @@ def _search(
     sets: DataFrame, visits: DataFrame, threshold: Fraction, spanning: bool, residents_ask: bool
 ) -> DataFrame:
     """Search each cell for its visitors. A cell with many of them is copied, and they are split."""
-    visits = materialize(visits.select("doc_id", "size", "cell"))
     copies = visits.groupBy("cell").agg(F.ceil(F.sum("size") / VISITING_POSTINGS).alias("copies"))
     visitors = (
         visits.join(joinable(copies), "cell")

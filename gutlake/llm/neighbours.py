@@ -23,7 +23,7 @@ from gutlake.storage import materialize
 
 PROJECTIONS = 128
 PAGES = 128
-# Half a window, in units of the search radius, and the chance that it holds a vector at that radius.
+# Half a window, in units of the search radius, and its chance to hold a vector at that radius.
 HALF_WIDTH = 1.0
 COLLISION_RATE = math.erf(HALF_WIDTH / math.sqrt(2))
 # The collision threshold lies two standard deviations below the mean at the radius.

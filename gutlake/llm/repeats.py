@@ -12,6 +12,8 @@ an anchor need sorting, and only if the anchor occurs twice:
 3. The other windows of those runs are cut out of their documents.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,7 @@ from gutlake.llm.suffix_sort import sort_suffixes
 from gutlake.llm.tasks import blocks, unused_name, with_columns
 from gutlake.operators.arrow import flatten, owners
 from gutlake.operators.joins import broadcast_if_small
-from gutlake.storage import stored
+from gutlake.storage import Store, stored, temporary_store
 
 MIN_LENGTH = 100
 MAX_MIN_LENGTH = 1000
@@ -64,17 +66,8 @@ def remove_repeats(
     if not ANCHOR_BYTES <= min_length <= MAX_MIN_LENGTH:
         raise ValueError(f"min_length must be from {ANCHOR_BYTES} to {MAX_MIN_LENGTH}")
     docs = identified(docs)
-    texts = docs.select("doc_id", "text")
-    expected = 2 * text_bytes(texts) / (min_length - ANCHOR_BYTES + 2)
-    runs = recurring(texts, lambda column: _anchored_runs(column, min_length), expected, items=True)
-    runs = stored(runs, "recurring-runs")
-    contents = stored(_with_bytes(texts.join(runs, "doc_id"), min_length), "run-bytes")
-    first = F.collect_list(F.struct("start", "windows")).alias("first")
-    firsts = _first_windows(contents, min_length).groupBy("doc_id").agg(first)
     found = unused_name(docs)
-    windows = runs.join(firsts, "doc_id", "left").select(
-        "doc_id", F.struct("items", "first").alias(found)
-    )
+    windows = _recurring_windows(docs.select("doc_id", "text"), min_length).toDF("doc_id", found)
 
     def cut(block: pa.RecordBatch) -> dict:
         offsets, data = utf8(block["text"])
@@ -85,12 +78,23 @@ def remove_repeats(
             ends = edges[np.searchsorted(edges, ends, "right") - 1]
         return _without(offsets, data, starts, ends)
 
-    joined = docs.join(stored(windows, "windows"), "doc_id", "left")
-    joined = joined.select(*map(quoted, docs.columns), found)
+    joined = docs.join(windows, "doc_id", "left").select(*map(quoted, docs.columns), found)
     columns = "removed array<struct<start long, end long>>, kept binary"
     return with_columns(joined, cut, columns, inputs=["text", found]).drop(found)
 
 
+def _recurring_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, its runs whose anchor recurs, and the first occurrences among their windows."""
+    expected = 2 * text_bytes(texts) / (length - ANCHOR_BYTES + 2)
+    with temporary_store(texts.sparkSession) as store:
+        runs = store(recurring(texts, partial(_anchored_runs, length=length), expected, items=True))
+        contents = store(_with_bytes(texts.join(runs, "doc_id"), length))
+        first = F.collect_list(F.struct("start", "windows")).alias("first")
+        firsts = _first_windows(contents, length, store).groupBy("doc_id").agg(first)
+        both = runs.join(firsts, "doc_id", "left")
+        return stored(both.select("doc_id", F.struct("items", "first").alias("both")), "windows")
+
+
 def _anchored_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's runs of windows with one anchor: the anchor's hash, and the run as an integer."""
     offsets, data = utf8(texts)
@@ -149,19 +153,20 @@ def _with_bytes(docs: DataFrame, length: int) -> DataFrame:
                 sizes = windows - 1 + length
                 content = as_binary(offsets_of(sizes), data[ranges(offsets[rows] + starts, sizes)])
                 _, first = np.unique(content.dictionary_encode().indices, return_index=True)
-                yield pa.record_batch({"doc_id": ids[rows], "run": runs, "bytes": content}).take(first)
+                found = pa.record_batch({"doc_id": ids[rows], "run": runs, "bytes": content})
+                yield found.take(first)
 
     anchor = F.expr(f"xxhash64(substring(bytes, int(run & 65535) + 1, {ANCHOR_BYTES}))")
     return docs.mapInArrow(extract, "doc_id long, run long, bytes binary").withColumn("key", anchor)
 
 
-def _first_windows(runs: DataFrame, length: int) -> DataFrame:
+def _first_windows(runs: DataFrame, length: int, store: Store) -> DataFrame:
     """The first occurrence of every window of the runs, as ranges of window starts."""
     crowded = runs.groupBy("key").count().where(F.col("count") > RUNS_PER_ANCHOR)
     crowded = broadcast_if_small(crowded.select("key"))
     buckets = bucket_count(runs.sparkSession, runs.count(), RUNS_PER_TASK)
     if not crowded.isEmpty():
-        single = stored(_single_windows(runs.join(crowded, "key", "left_semi"), length), "singles")
+        single = store(_single_windows(runs.join(crowded, "key", "left_semi"), length))
         buckets += single.count() // RUNS_PER_TASK
         runs = runs.join(crowded, "key", "left_anti").unionByName(single)
     dealt = runs.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
@@ -175,7 +180,7 @@ def _single_windows(runs: DataFrame, length: int) -> DataFrame:
         first = F.min(F.struct("doc_id", "run")).alias("first")
         return rows.groupBy("bytes").agg(first).select("first.*", "bytes")
 
-    steps = earliest(runs).withColumn("step", F.expr("explode(sequence(0, (run >> 16 & 65535) - 1))"))
+    steps = earliest(runs).selectExpr("*", "explode(sequence(0, (run >> 16 & 65535) - 1)) AS step")
     singles = steps.selectExpr(
         "doc_id",
         "((run >> 32) + step << 32) + (1 << 16) + (run & 65535) - step AS run",

@@ -37,7 +37,7 @@ def map_blocks(
     columns: str,
     size: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows that ``kernel`` makes of each block; it returns the arrays that ``columns`` names."""
+    """The rows that ``kernel`` makes of each block; it returns the arrays ``columns`` names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size):

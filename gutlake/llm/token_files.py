@@ -71,7 +71,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (the tokens of all before it), ``n_tokens`` and ``ids``."""
+    """Per document: ``doc_id``, ``start`` (the tokens before it), ``n_tokens`` and ``ids``."""
     manifest = broadcast_if_small(spark.read.schema(MANIFEST).orc(f"{folder}/manifest"))
     placed = _documents(spark, folder).join(manifest, "shard")
     return placed.selectExpr("doc_id", "shard_start + start_in_shard AS start", "n_tokens", "ids")

@@ -63,7 +63,8 @@ def test_digests_of_a_corpus(spark, expected):
     rows = by_id(byte_bpe_digests(spark, folder))
     for doc in table(spark, folder, "documents").collect():
         ids = expected(doc.text)
-        digests = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), doc.text))
+        listed = ",".join(map(str, ids))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, doc.text))
         assert rows[doc.doc_id] == (doc.doc_id, len(ids), *digests)
 
 

@@ -14,13 +14,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy
 
 
 def labels(spark, rows):
-    return spark.createDataFrame([(n, y, y) for n, y in rows], "doc_id long, quality int, toxic int")
+    both = [(doc_id, label, label) for doc_id, label in rows]
+    return spark.createDataFrame(both, "doc_id long, quality int, toxic int")
 
 
 def test_the_label_sample_is_bounded_and_settles_conflicts(spark):
     docs = documents(spark, [str(n) for n in range(400)])
     given = labels(spark, [*((n, 0) for n in range(900)), (7, 1), (8, None), (None, 1)])
-    assert with_labels(docs, given, "toxic", 25).selectExpr("count(*)", "count(label)").first() == (400, 25)
+    sampled = with_labels(docs, given, "toxic", 25)
+    assert sampled.selectExpr("count(*)", "count(label)").first() == (400, 25)
     found = dict(with_labels(docs, given, "toxic", 1000).collect())
     assert (found["7"], found["8"], len(found)) == (1, 0, 400)
 

@@ -73,7 +73,8 @@ def test_pairs_equal_brute_force_at_other_settings(spark, small_cells):
     members, pairs = jaccard.similar_pairs(documents(spark, texts), *settings)
     classes = {row.class_id for row in members.collect()}
     links = brute_force(texts, *settings)[1]
-    assert sorted(pairs.collect()) == [(*pair, n) for pair, n in links.items() if classes >= {*pair}]
+    expected = [(*pair, overlap) for pair, overlap in links.items() if classes >= {*pair}]
+    assert sorted(pairs.collect()) == expected
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):

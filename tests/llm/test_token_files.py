@@ -49,8 +49,8 @@ def test_segments_get_the_ids_of_whole_texts(tokenizers, texts):
 
 def test_a_full_lexicon_forgets_without_changing_results():
     lexicon = Lexicon(lambda new: pa.array(map(list, new.to_pylist()), pa.list_(pa.int32())), 900)
-    for seed in range(5):
-        assert lexicon(pa.array([prose(seed, 300)])).to_pylist() == [list(prose(seed, 300).encode())]
+    for text in (prose(seed, 300) for seed in range(5)):
+        assert lexicon(pa.array([text])).to_pylist() == [list(text.encode())]
 
 
 def test_files_give_back_every_id_in_document_order(spark, tmp_path):
@@ -59,7 +59,8 @@ def test_files_give_back_every_id_in_document_order(spark, tmp_path):
     read = with_checksums(written(documents(spark, list(texts.items())), tmp_path))
     assert sorted(read.collect()) == list(expected_rows(texts))
     files = sorted((tmp_path / "documents").glob("part-*"))
-    assert [n for file in files for n in orc.read_table(file)["doc_id"].to_pylist()] == sorted(texts)
+    stored = [n for file in files for n in orc.read_table(file)["doc_id"].to_pylist()]
+    assert stored == sorted(texts)
 
 
 def test_indexes_and_bloom_filters_spare_a_lookup_most_rows(spark, tmp_path):
