@@ -79,5 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole ``row``, whose columns their results then can't replace."""
+    """What operators read, and the whole ``row``, whose columns their results can't replace."""
     return docs.select("doc_id", "text", F.struct(*map(quoted, docs.columns)).alias("row"))
