@@ -3,7 +3,7 @@
 Each stage takes what the one before it kept, and all but the last return the columns they were
 given. ``sf_dir`` is the folder of the ``documents`` and ``labels`` tables.
 
-The two classifiers judge every row by its text, and take a null text for an empty one, which they
+The two classifiers score every row by its text, and take a null text for an empty one, which they
 keep. From the third stage on, a document is its id: a row without one goes, and of the rows that
 share one, the longest text stays. An empty input gives an empty output.
 """
