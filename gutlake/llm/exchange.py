@@ -7,12 +7,15 @@ bytes of numpy arrays, and Spark moves each bucket to a task of its own.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from gutlake.llm.arrays import as_binary, as_lists, bucket_of, mix, run_starts, utf8
+from gutlake.llm.arrays import as_lists, bucket_of, mix, run_starts
 from gutlake.llm.tasks import map_blocks
 from gutlake.session import task_count
 
@@ -26,20 +29,28 @@ def bucket_count(spark: SparkSession, entries: float, per_bucket: int = ENTRIES_
 
 
 def scatter(buckets: np.ndarray, **columns: np.ndarray) -> dict:
-    """A row per ``bucket``, in which each column holds the bucket's entries in their order."""
+    """A row per ``bucket``, in which each column holds the bucket's entries in their order.
+
+    The first bytes of all entries come first, then the second, and so on. Like bytes together
+    compress well: the high bytes of small numbers, and the part of a hash that names its bucket.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(run_starts(buckets[order]))
     rows = {"bucket": buckets[order[starts]].astype(np.int32)}
+    parts, compress = list(pairwise([*starts, len(order)])), ZstdCompressor(level=1).compress
     for name, values in columns.items():
         width = values.itemsize * math.prod(values.shape[1:])
-        data = values.take(order, axis=0).reshape(-1).view(np.uint8)
-        rows[name] = as_binary(np.append(starts, len(order)) * width, data)
+        entries = values.take(order, axis=0).reshape(-1).view(np.uint8).reshape(-1, width)
+        rows[name] = pa.array([compress(entries[a:b].T.tobytes()) for a, b in parts], pa.binary())
     return rows
 
 
-def gather(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
+def gather(rows: pa.Table, column: str, dtype: DTypeLike) -> np.ndarray:
     """The entries that :func:`scatter` put in one column of a bucket's rows."""
-    return np.concatenate([utf8(chunk)[1] for chunk in rows[column].chunks]).view(dtype)
+    parts = map(ZstdDecompressor().decompress, rows[column].to_pylist())
+    width = np.dtype(dtype).itemsize
+    entries = (np.frombuffer(part, np.uint8).reshape(width, -1).T.tobytes() for part in parts)
+    return np.frombuffer(b"".join(entries), dtype)
 
 
 def per_bucket(

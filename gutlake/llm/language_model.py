@@ -105,7 +105,8 @@ def score_texts(docs: DataFrame, model: list[Level]) -> DataFrame:
                 seen = found[gram, OCCURRENCES]
             if level is not model[-1]:
                 longer = model[model.index(level) + 1]
-                total, freed = found[context, TOTAL], (found[:, ONE:] @ longer.discounts[1:])[context]
+                total = found[context, TOTAL]
+                freed = (found[:, ONE:] @ longer.discounts[1:])[context]
         base = (seen + 0.5) / (unigrams.occurrences + 0.5 * (unigrams.types + 1))
         scores = row_sums(offsets, np.log10(probability))
         return {
@@ -151,13 +152,15 @@ def _count(texts: DataFrame, table: HashArrays, n: int, order: int, above: HashA
 
     def add_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         hashes, places = distinct(gather(rows, "hash", np.uint64))
-        shares = gather(rows, "counts", np.float32).reshape(len(places), -1)
+        # At the highest order one column serves for both the occurrences and the count.
+        shares = gather(rows, "counts", (np.float32, (table.width if above else 1,)))
         counts = np.empty((len(hashes), table.width), dtype=np.int64)
         for column, share in enumerate(np.broadcast_to(shares, (len(places), table.width)).T):
             counts[:, column] = np.rint(np.bincount(places, share))
         return hashes, counts
 
-    table.write(map_blocks(texts, count, "bucket int, hash binary, counts binary", BLOCK_BYTES), add_up)
+    partial = map_blocks(texts, count, "bucket int, hash binary, counts binary", BLOCK_BYTES)
+    table.write(partial, add_up)
 
 
 def _shares(
