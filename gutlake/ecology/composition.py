@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gutlake.functions.ids import is_well_formed, sample_of
 from gutlake.operators.joins import broadcast_if_small, with_group_totals
 from gutlake.plans.abundance import (
     SITE_GROUP,
@@ -15,7 +16,7 @@ from gutlake.plans.abundance import (
 )
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import classified
-from gutlake.quality.sequencing import reagent_contaminants
+from gutlake.quality.sequencing import contaminants_of, sequencing_sums
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
@@ -36,14 +37,17 @@ def decontaminated_abundance(spark: SparkSession, source: Source) -> DataFrame:
     ``RemovedShare`` is the part of the sample's reads that the contaminants had. It is high where
     a sample held little material of its own.
     """
-    warehouse = open_warehouse(spark, source)
-    contaminants = reagent_contaminants(spark, warehouse).where("Contaminant")
+    sums = sequencing_sums(open_warehouse(spark, source))
+    contaminants = contaminants_of(sums).where("Contaminant")
     flags = broadcast_if_small(contaminants.select("OTU", "Contaminant"))
     sample = Window.partitionBy("SampleID")
     kept = F.expr("sum(if(Contaminant, 0, Value))").over(sample)
     removed = F.expr("sum(if(Contaminant, Value, 0))").over(sample)
     return (
-        sample_cells(warehouse)
+        sums.where(is_well_formed("SampleID"))
+        .groupBy(sample_of("SampleID").alias("SampleID"), "OTU")
+        .agg(F.expr("sum(Sum) / sum(Readings) AS Value"))
+        .where("Value > 0")
         .join(flags, "OTU", "left")
         .withColumns({"Kept": kept, "RemovedShare": removed / (kept + removed)})
         .where("Contaminant IS NULL")

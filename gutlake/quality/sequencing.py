@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_control, is_well_formed, sample_of
-from gutlake.operators.filters import keep_keys
 from gutlake.operators.joins import salted_join
 from gutlake.operators.ranking import median_of_ranks, running_totals
 from gutlake.operators.sets import union_all
@@ -12,6 +11,7 @@ from gutlake.plans.abundance import present
 from gutlake.plans.cohorts import KINDS, as_each_kind
 from gutlake.sinks.tables import Destination, write_partitioned
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
+from gutlake.storage import materialize
 
 LOW_DEPTH = 1000
 
@@ -113,17 +113,26 @@ def sequencing_run_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 def reagent_contaminants(spark: SparkSession, source: Source) -> DataFrame:
     """The OTUs of the negative controls; contaminants are commoner there than in real samples."""
-    counts = open_warehouse(spark, source).rows("otucount", finite=True)
-    found = counts.where("OTU IS NOT NULL AND Value > 0").select("SampleID", "OTU")
-    control = is_control("SampleID")
+    return contaminants_of(sequencing_sums(open_warehouse(spark, source)))
+
+
+def sequencing_sums(warehouse: Warehouse) -> DataFrame:
+    """The ``Sum`` and ``Readings`` per raw sample ID and OTU, and if any count ``Found`` it."""
+    counts = warehouse.rows("otucount", finite=True).dropna(subset=["OTU", "Value"])
+    sums = "sum(Value) AS Sum", "count(*) AS Readings", "max(Value) > 0 AS Found"
+    return materialize(counts.groupBy("SampleID", "OTU").agg(*map(F.expr, sums)))
+
+
+def contaminants_of(sums: DataFrame) -> DataFrame:
+    """:func:`reagent_contaminants` from :func:`sequencing_sums`."""
+    found, control = sums.where("Found"), is_control("SampleID")
     tallies = F.count_if(control).alias("InControls"), F.count_if(~control).alias("InSamples")
     controls, samples = found.select("SampleID").distinct().agg(*tallies).first()
-    suspects = keep_keys(found, found.where(control).select("OTU"))
     commoner = f"InControls::DECIMAL(19) * {samples} > InSamples::DECIMAL(19) * {controls}"
     return (
-        suspects.distinct()
-        .groupBy("OTU")
+        found.groupBy("OTU")
         .agg(*tallies)
+        .where("InControls > 0")
         .selectExpr(
             "OTU",
             "InControls",

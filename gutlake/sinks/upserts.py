@@ -1,13 +1,13 @@
 """A Parquet table that a stream upserts into."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gutlake.storage import children, exists, write_marker
+from gutlake.storage import children, exists, remove, write_marker
 
 CHANGES, SNAPSHOTS, COMMITTED = "changes", "snapshots", "_COMMITTED"
 
@@ -20,6 +20,9 @@ class UpsertTable:
     the table every time. An upsert instead stores only its own rows under its version, and every
     ``compact_every`` upserts are folded into a snapshot. Repeating an upsert changes nothing,
     which makes a replayed batch harmless.
+
+    A new snapshot removes the folders that this run made and the snapshot before it superseded. A
+    reader thus has the time between two snapshots to finish.
     """
 
     spark: SparkSession
@@ -27,6 +30,7 @@ class UpsertTable:
     columns: str
     keys: Sequence[str]
     compact_every: int = 32
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which have one row per key. Versions must not decrease."""
@@ -34,7 +38,11 @@ class UpsertTable:
         self._commit(stamped, CHANGES, version)
         live = self._live_folders()
         if len(live) > self.compact_every:
+            expired = self._made.intersection(self.superseded_folders())
             self._commit(self._latest(live), SNAPSHOTS, version)
+            for folder in expired:
+                remove(self.spark, folder)
+                self._made.discard(folder)
 
     def read(self) -> DataFrame:
         live = self._live_folders()
@@ -71,8 +79,11 @@ class UpsertTable:
         return next((v for v in newest_first if self._is_committed(SNAPSHOTS, v)), None)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(kind, version))
-        write_marker(self.spark, f"{self._path(kind, version)}/{COMMITTED}")
+        folder = self._path(kind, version)
+        if not exists(self.spark, folder):
+            self._made.add(folder)
+        rows.write.mode("overwrite").parquet(folder)
+        write_marker(self.spark, f"{folder}/{COMMITTED}")
 
     def _is_committed(self, kind: str, version: int) -> bool:
         return exists(self.spark, f"{self._path(kind, version)}/{COMMITTED}")

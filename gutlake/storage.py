@@ -94,11 +94,16 @@ def write_marker(spark: SparkSession, path: str) -> None:
 def staging(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent`` that readers ignore, and that is removed at the end."""
     folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove(spark, folder)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def swap_in(spark: SparkSession, staged: str, parent: str, names: Iterable[str]) -> None:

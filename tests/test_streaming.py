@@ -53,6 +53,17 @@ def test_upserts_replace_rows_across_replays_and_snapshots(spark, tmp_path):
     assert table.superseded_folders() == [f"{tmp_path}/changes/0", f"{tmp_path}/changes/1"]
 
 
+def test_a_run_removes_its_own_expired_versions_and_no_others(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), "key long", ["key"]).upsert(spark.range(1).toDF("key"), 0)
+    table = UpsertTable(spark, str(tmp_path), "key long", ["key"], compact_every=1)
+    for version in 1, 2, 3:
+        table.upsert(spark.range(version, version + 1).toDF("key"), version)
+
+    kept = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
+    assert kept == ["changes/0", "changes/2", "changes/3", "snapshots/2", "snapshots/3"]
+    assert table.read().count() == 4
+
+
 def test_half_written_upsert_is_not_read(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key long", ["key"])
     table.upsert(spark.range(1).toDF("key"), version=0)
