@@ -30,7 +30,7 @@ from gutlake.operators.arrow import (
 from gutlake.operators.joins import broadcast_if_small
 from gutlake.operators.ranking import numbered, running_totals
 from gutlake.plans.abundance import SITE_GROUP
-from gutlake.storage import materialize
+from gutlake.storage import materialize, stored
 
 CLUSTER = (*SITE_GROUP, "Position", "Total", "SampleID", "ClusterSize", "Height")
 
@@ -66,7 +66,7 @@ class Forest:
         """The forest after one pass, and the merges of that pass."""
         choices = materialize(self._choices(clusters_per_task))
         close = materialize(self._merge_close(choices.where("Least < Limit")))
-        moves = materialize(self._moves(choices.where("Least >= Limit"), close))
+        moves = stored(self._moves(choices.where("Least >= Limit"), close), "moves")
         merged = moves.groupBy(*SITE_GROUP, "Target").agg(
             F.expr("min(SampleID) AS SampleID"),
             F.expr("max(if(Paired, SampleID, NULL)) AS SampleB"),

@@ -33,7 +33,7 @@ from gutlake.operators.joins import broadcast_if_small, joinable
 from gutlake.operators.resampling import generator
 from gutlake.plans.abundance import SITE_GROUP
 from gutlake.sources.warehouse import Source, open_warehouse
-from gutlake.storage import materialize
+from gutlake.storage import materialize, stored
 
 COORDINATES = "SampleID string, Axis1 double, Axis2 double, Eigenvalue1 double, Eigenvalue2 double"
 # A tile goes by the positions of its first row and column, and a block by that of its first sample.
@@ -164,7 +164,7 @@ def _refine(samples: DataFrame, block_size: int) -> DataFrame:
     once_per_block = F.expr(f"if((Position - 1) % {block_size} = 0, Products, NULL)")
     informed = rows.join(joinable(totals), list(SITE_GROUP)).withColumn("Products", once_per_block)
     columns = f"{COORDINATES}, Basis array<double>, Converged boolean"
-    return materialize(per_group(informed, block, _rotate, columns))
+    return stored(per_group(informed, block, _rotate, columns), "coordinates")
 
 
 def _cross_products(block: pa.Table) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.operators.joins import with_group_totals
-from gutlake.storage import materialize
+from gutlake.storage import materialize, stored
 
 EDGES_PER_TASK = 1_000_000
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(edges.toDF("Node", "Other"))
     contractions = []
     while edges.count() > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(contractions)))
+        leaders = stored(_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders))
     kind = dict(edges.dtypes)["Node"]

@@ -43,7 +43,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for large results that are read by column."""
+    """Like :func:`materialize`, but as Parquet: for large results that are read by column.
+
+    A loop of joins needs it too. A checkpoint passes on Spark's estimate of its size, whose digits
+    would multiply with every pass until planning stalls.
+    """
     return _write_and_read(frame, fresh_folder(frame.sparkSession, purpose))
 
 

@@ -138,3 +138,17 @@ def test_a_chain_merges_many_clusters_in_a_pass(spark, tables, monkeypatch):
 
     assert len(passes) == 2
     assert_same_rows(merges.toArrow(), sample_dendrogram(spark, folder).toArrow())
+
+
+def test_coordinates_of_more_samples_than_a_task_holds_meet_the_tolerance(spark, tables):
+    reads = sparse_reads(3, distances.SAMPLES_PER_TASK + 100, otus=12, density=0.8)
+    shares = reads / reads.sum(axis=1, keepdims=True)
+    matrix = -0.5 * np.array([np.abs(shares - own).sum(axis=1) / 2 for own in shares]) ** 2
+
+    found = principal_coordinates(spark, tables(**farm_study(reads))).toPandas()
+
+    axes = found.sort_values("SampleID")[["Axis1", "Axis2"]].to_numpy()
+    values = found[["Eigenvalue1", "Eigenvalue2"]].to_numpy()[0]
+    image = matrix @ (axes - axes.mean(axis=0))
+    assert np.allclose(image - image.mean(axis=0), axes * values, atol=1e-6, rtol=0)
+    assert np.allclose(axes.T @ axes, np.diag(values), atol=1e-6, rtol=0)
