@@ -18,13 +18,15 @@ import regex
 from pyspark.sql import DataFrame
 
 from gutlake.llm.arrays import as_binary, as_lists, offsets_of, ranges, run_starts, utf8
-from gutlake.llm.lexicon import BLOCK_BYTES, Lexicon, strings
+from gutlake.llm.lexicon import Lexicon, strings
 from gutlake.llm.tasks import per_worker, with_columns
 from gutlake.operators.arrow import flatten
 
 # The pattern by which the GPT-2 family of vocabularies splits a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A replay has a fixed cost for every rank, which larger blocks share among more words.
+BLOCK_BYTES = 8 << 20
 NO_MERGE = np.iinfo(np.int32).max
 # In place of a token: the gap between two words, and a position merged into the one before it.
 GAP, MERGED = -1, -2

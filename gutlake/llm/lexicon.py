@@ -28,7 +28,7 @@ from gutlake.llm.arrays import (
 )
 from gutlake.llm.tasks import per_worker
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 LEXICON_BYTES = 32 << 20
 SEGMENTS_PER_CALL = 500
 SEPARATOR = b" \x01 "

@@ -18,6 +18,8 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     """The same rows in the same order, in batches that pass ``size`` bytes by a row at most."""
     held, room = [], size
     for batch in batches:
+        # Arrow's allocator would keep the most that any earlier task of this worker needed.
+        pa.default_memory_pool().release_unused()
         ends, start = np.cumsum(_row_bytes(batch)), 0
         while start < len(batch):
             used = ends[start - 1] if start else 0
