@@ -10,7 +10,6 @@
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
-import math
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +24,6 @@ from gutlake.llm.exchange import bucket_count, recurring
 from gutlake.llm.tasks import with_columns
 from gutlake.operators.graph import connected_components
 from gutlake.operators.joins import joinable, with_group_totals
-from gutlake.session import task_count
 from gutlake.storage import Store, materialize, temporary_store
 
 WIDTH = 5
@@ -208,7 +206,10 @@ def _search(
     sets: DataFrame, visits: DataFrame, threshold: Fraction, spanning: bool, residents_ask: bool
 ) -> DataFrame:
     """Search each cell for its visitors. A cell with many of them is copied, and they are split."""
-    copies = visits.groupBy("cell").agg(F.ceil(F.sum("size") / VISITING_POSTINGS).alias("copies"))
+    visiting = _postings(visits)
+    tasks = bucket_count(sets.sparkSession, visiting, 8 * VISITING_POSTINGS)
+    share = min(max(visiting / tasks, POSTINGS_PER_TILE / 4), VISITING_POSTINGS)
+    copies = visits.groupBy("cell").agg(F.ceil(F.sum("size") / share).alias("copies"))
     visitors = (
         visits.join(joinable(copies), "cell")
         .join(sets.select("doc_id", "shingles"), "doc_id")
@@ -219,7 +220,6 @@ def _search(
         .selectExpr("*", "explode(sequence(0L, nvl(copies, 1) - 1)) AS copy", "true resident")
         .withColumn("asks", (F.col("copy") == 0) & residents_ask)
     )
-    tasks = max(task_count(sets.sparkSession), math.ceil(_postings(visits) / VISITING_POSTINGS / 8))
     cells = residents.unionByName(visitors).repartition(tasks, "cell", "copy")
     return cells.groupBy("cell", "copy").applyInArrow(
         lambda cell: cell_links(cell, threshold, spanning),
