@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from gutlake.llm.arrays import as_lists, bucket_of, mix, run_starts
-from gutlake.llm.tasks import map_blocks
+from gutlake.llm.tasks import in_repeatable_order, map_blocks
 from gutlake.session import task_count
 
 ENTRIES_PER_BUCKET = 1 << 20
@@ -75,7 +75,9 @@ def recurring(
     without a recurring key has no row.
 
     A block sends a key to its bucket only once. Further entries of that key are already known to
-    recur and go to any bucket, so a key that is in every document overloads no task.
+    recur and go to any bucket, so a key that is in every document overloads no task. A task that
+    is run again after its executor was lost must deal them alike, or some buckets would miss
+    entries and others get them twice. Ids must therefore be unique.
     """
     buckets = bucket_count(docs.sparkSession, expected)
     carried = ["key", "item"] if items else ["key"]
@@ -101,15 +103,20 @@ def recurring(
         return {"doc_id": owners[order[starts]], "items": found}
 
     columns = ", ".join(f"{name} binary" for name in ["owner", "known", *carried])
-    dealt = map_blocks(docs.select("doc_id", "text"), deal, f"bucket int, {columns}", BLOCK_BYTES)
+    texts = in_repeatable_order(docs.select("doc_id", "text"), "doc_id")
+    dealt = map_blocks(texts, deal, f"bucket int, {columns}", BLOCK_BYTES)
     sifted = per_bucket(dealt, buckets, sift, "bucket int, owner binary, item binary")
     return per_bucket(sifted, buckets, regroup, "doc_id long, items array<long>")
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs again, and the positions of all but one entry of each key."""
+    """Whether each key occurs again, and the positions of all but the first entry of each key."""
     order = np.argsort(keys)
-    later = np.flatnonzero(~run_starts(keys[order]))
+    first = run_starts(keys[order])
+    tied = np.flatnonzero(~(first & np.roll(first, -1)))
     repeated = np.zeros(len(keys), dtype=bool)
-    repeated[order[later]] = repeated[order[later - 1]] = True
-    return repeated, order[later]
+    repeated[order[tied]] = True
+    # How the sort orders ties depends on the processor.
+    surplus = repeated.copy()
+    surplus[np.minimum.reduceat(order[tied], np.flatnonzero(first[tied]))] = False
+    return repeated, np.flatnonzero(surplus)

@@ -1,5 +1,6 @@
 """Running kernels over the rows of a task, a block of bounded size at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,16 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
         yield pa.concat_batches(held)
 
 
+def in_repeatable_order(frame: DataFrame, key: str) -> DataFrame:
+    """The same partitions, with rows in an order that a retried task meets again.
+
+    Files are read in one order, but a shuffle delivers rows as they arrive. Only then are they
+    sorted, by the unique ``key``.
+    """
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return frame.sortWithinPartitions(key) if re.search(r"\bExchange\b", plan) else frame
+
+
 def map_blocks(
     frame: DataFrame,
     kernel: Callable[[pa.RecordBatch], dict],
