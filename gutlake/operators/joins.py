@@ -45,7 +45,8 @@ def salted_join(
     """An inner or left join in which null keys match and hot keys of ``rows`` use many tasks.
 
     If ``other`` is small, it is broadcast. Otherwise the rows of a hot key are dealt out over salts
-    by their content, and only the partners of hot keys are copied to every salt.
+    by their content and their partition, so that exact copies spread too and a retried task deals
+    alike. Only the partners of hot keys are copied to every salt.
     """
     other, key = materialize(other), F.struct(*keys)
     left, right = rows.withColumn("_key", key), other.withColumn("_key", key).drop(*keys)
@@ -55,7 +56,7 @@ def salted_join(
     hot = counts.where(F.col("count") > (hot_key_rows or HOT_KEY_ROWS))
     digests = [row.digest for row in hot.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
     salts = F.when(F.xxhash64("_key").isin(digests), task_count(rows.sparkSession)).otherwise(1)
-    left = left.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    left = left.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 

@@ -63,6 +63,17 @@ def test_salted_join_equals_a_null_safe_join_and_divides_the_hot_key(
         assert tuples(joins.salted_join(rows, other, ["key"], how), "id", "name") == tuples(plain)
 
 
+def test_salted_join_divides_exact_copies_of_one_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(2000, numPartitions=16).selectExpr("if(id < 10, id, -1) AS key")
+    other = spark.createDataFrame([(-1, "hot"), (5, "rare")], "key long, name string")
+
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.salted_join(rows, other, ["key"], hot_key_rows=100)
+        assert Counter(tuples(joined)) == {(-1, "hot"): 1990, (5, "rare"): 1}
+        assert busiest_share(joined) < 0.5
+
+
 def test_group_totals_reach_a_hot_group_in_several_tasks(spark):
     rows = spark.range(20_000, numPartitions=16).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
     small_is_skewed = {
