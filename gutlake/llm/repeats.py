@@ -46,6 +46,7 @@ ANCHOR_BYTES = 32
 SLAB_WINDOWS = (1 << 16) - MAX_MIN_LENGTH
 RUNS_PER_TASK = 1 << 15
 RUNS_PER_ANCHOR = 1 << 13
+RUNS_WORTH_SPLITTING = 1 << 9
 
 FIRSTS = "doc_id long, start int, windows int"
 
@@ -161,10 +162,15 @@ def _with_bytes(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _first_windows(runs: DataFrame, length: int, store: Store) -> DataFrame:
-    """The first occurrence of every window of the runs, as ranges of window starts."""
-    crowded = runs.groupBy("key").count().where(F.col("count") > RUNS_PER_ANCHOR)
+    """The first occurrence of every window of the runs, as ranges of window starts.
+
+    An anchor is split if it has too many runs for a task's memory, or more than an average task.
+    """
+    total = runs.count()
+    buckets = bucket_count(runs.sparkSession, total, RUNS_PER_TASK)
+    share = min(max(total // buckets, RUNS_WORTH_SPLITTING), RUNS_PER_ANCHOR)
+    crowded = runs.groupBy("key").count().where(F.col("count") > share)
     crowded = broadcast_if_small(crowded.select("key"))
-    buckets = bucket_count(runs.sparkSession, runs.count(), RUNS_PER_TASK)
     if not crowded.isEmpty():
         single = store(_single_windows(runs.join(crowded, "key", "left_semi"), length))
         buckets += single.count() // RUNS_PER_TASK

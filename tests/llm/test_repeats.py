@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -71,6 +72,16 @@ def test_removal_equals_brute_force(spark, monkeypatch, length, runs_per_anchor)
     assert [(row.removed, row.kept) for row in found] == list(brute_force(texts, length))
 
 
+def test_an_anchor_with_more_runs_than_an_average_task_is_split(spark, monkeypatch):
+    splitter = Mock(wraps=repeats._single_windows)
+    monkeypatch.setattr(repeats, "_single_windows", splitter)
+    passage = prose(0, 60)
+    texts = [f"{n:0>9} {passage} {n}" for n in range(3 * repeats.RUNS_WORTH_SPLITTING)]
+    found = sorted(repeats.remove_repeats(documents(spark, texts)).collect())
+    assert splitter.called
+    assert [(row.removed, row.kept) for row in found] == list(brute_force(texts))
+
+
 def test_whole_characters_are_kept_on_request(spark):
     docs = documents(spark, ["ũ" + prose(1, 40) + "é", "é" + prose(1, 40) + "è"])
     assert by_id(repeats.remove_repeats(docs))[1].kept == "é".encode()[:1] + "è".encode()[1:]
