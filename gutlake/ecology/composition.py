@@ -17,6 +17,7 @@ from gutlake.plans.abundance import (
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import classified
 from gutlake.quality.sequencing import contaminants_of, sequencing_sums
+from gutlake.session import tasks_for
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
@@ -67,9 +68,11 @@ def taxon_rollup(spark: SparkSession, source: Source) -> DataFrame:
         lineages.drop("OTU").distinct().withColumn("Taxon", F.monotonically_increasing_id())
     )
     taxa_of_otus = lineages.join(taxa, ["TaxonRank", "Lineage"]).select("OTU", "Taxon")
-    # The window leaves the cells partitioned by sample, so the sevenfold rows are never shuffled.
+    counts = warehouse.rows("otucount").count()
+    # The sevenfold rows are never shuffled, so the partitions of the cells are sized for them.
     return (
-        classified(warehouse, sample_cells(warehouse))
+        classified(warehouse, sample_cells(warehouse, tasks_for(spark, counts)))
+        .repartition(tasks_for(spark, counts * len(RANKS)), "SampleID")
         .withColumn("Depth", F.expr("sum(Value) OVER (PARTITION BY SampleID)"))
         .join(broadcast_if_small(taxa_of_otus), "OTU")
         .groupBy("SampleID", "Taxon")

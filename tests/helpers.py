@@ -80,6 +80,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_exact_part)
 
 
+def largest_partition(frame: DataFrame) -> int:
+    """The most rows that one task of the frame's last stage returns."""
+    return frame.rdd.glom().map(len).max()
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, as adaptive execution left it."""
     return frame._jdf.queryExecution().executedPlan().toString()
