@@ -10,23 +10,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gutlake.operators.arrow import first, flatten, with_keys
-from gutlake.operators.joins import joinable
+from gutlake.operators.arrow import first, with_keys
+from gutlake.operators.joins import broadcast_if_small, joinable
 from gutlake.operators.ranking import numbered
-from gutlake.plans.otu_matrix import dense_columns, sparse_rows
-from gutlake.session import task_count
+from gutlake.session import tasks_for
 from gutlake.sources.matrix_files import PROJECT_ENTRY, SCHEMA_ENTRY, open_location
 from gutlake.sources.schemas import RANKS, matrix_schema
 from gutlake.storage import children, materialize, qualified, staging, swap_in
 
-MATRIX_SUMMARY = (
-    "ProjectID string, Otus bigint, Samples bigint, NonZeroCells bigint, Total double, "
-    "Digest bigint"
-)
+FILE_SUMMARY = "ProjectID string, Otus bigint, Samples bigint, NonZeroCells bigint, Total double"
+MATRIX_SUMMARY = f"{FILE_SUMMARY}, Digest bigint"
 CELLS_PER_FILE = 16_000_000
 
 
@@ -39,61 +37,89 @@ def write_matrices(
     are staged before any is swapped in, so a failed write leaves every earlier one as it was.
     """
     spark, file = cells.sparkSession, ["ProjectID", "File"]
-    samples = cells.select("ProjectID", "SampleID").distinct()
-    widths = joinable(samples.groupBy("ProjectID").agg(F.expr("count(*) AS Width")))
-    rows = (
-        numbered(sparse_rows(cells, taxonomy, "ProjectID", "Folder"), ["ProjectID"], ["OTU"])
-        .join(widths, "ProjectID")
-        .withColumn("File", F.expr(f"(Position - 1) div greatest({cells_per_file} div Width, 1)"))
-        .withColumn("Digest", _row_digest())
-    )
-    headers = samples.join(joinable(rows.select(*file).distinct()), "ProjectID")
-    headers, rows = (
-        side.toDF(*side.columns).repartition(task_count(spark), *file).groupBy(*file)
-        for side in (headers, rows)
+    cells = cells.select("ProjectID", "Folder", "SampleID", "OTU", "Value")
+    samples = materialize(cells.groupBy("ProjectID", "Folder", "SampleID").count())
+    tasks = tasks_for(spark, samples.agg(F.sum("count")).first()[0] or 0)
+    known = cells.drop("Folder").join(taxonomy.select("OTU"), "OTU", "left_semi")
+    rows = _in_files(known, samples, taxonomy.count(), cells_per_file)
+    # The ranks are most of a matrix's bytes, so they are added after the only shuffle.
+    otus = rows.select(*file, "OTU").dropna().repartition(tasks, *file).distinct()
+    taxa, rows = (
+        side.toDF(*side.columns).groupBy(*file)
+        for side in (otus.join(taxonomy, "OTU"), rows.repartition(tasks, *file))
     )
     with staging(spark, root) as staged:
         write = partial(_write_file, qualified(spark, staged))
-        files = materialize(headers.cogroup(rows).applyInArrow(write, MATRIX_SUMMARY))
+        files = materialize(taxa.cogroup(rows).applyInArrow(write, FILE_SUMMARY))
         swap_in(spark, staged, root, children(spark, staged))
-    return files.groupBy("ProjectID").agg(
+    matrices = files.groupBy("ProjectID").agg(
         F.expr("sum(Otus) AS Otus"),
         F.expr("max(Samples) AS Samples"),
         F.expr("sum(NonZeroCells) AS NonZeroCells"),
         F.expr("sum(Total) AS Total"),
-        F.expr("bit_xor(Digest) AS Digest"),
     )
+    return matrices.join(matrix_digests(cells, taxonomy), "ProjectID")
 
 
 def matrix_digests(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """The ``Digest`` that each project's matrix would have in the summary, were it written."""
-    rows = sparse_rows(cells, taxonomy, "ProjectID")
-    return rows.groupBy("ProjectID").agg(F.bit_xor(_row_digest()).alias("Digest"))
+    """The ``Digest`` that each project's matrix would have in the summary, were it written.
 
+    Every cell is digested by itself, so the cells needn't be brought together.
+    """
+    lineages = taxonomy.select("OTU", F.xxhash64(F.to_json(F.struct(*RANKS))).alias("Lineage"))
+    digest = F.expr("bit_xor(xxhash64(OTU, SampleID, Value, Lineage)) AS Digest")
+    return cells.join(broadcast_if_small(lineages), "OTU").groupBy("ProjectID").agg(digest)
 
-def _row_digest() -> Column:
-    return F.xxhash64("OTU", F.sort_array("Cells"), F.to_json(F.struct(*RANKS)))
 
+def _in_files(cells: DataFrame, samples: DataFrame, otus: int, cells_per_file: int) -> DataFrame:
+    """The cells with their ``File``, and in each file a row without OTU for each of its columns.
 
-def _write_file(root: str, header: pa.Table, rows: pa.Table) -> pa.Table:
-    samples = sorted(header["SampleID"].to_pylist())
-    schema = matrix_schema(samples)
-    footer = {SCHEMA_ENTRY: schema.json(), PROJECT_ENTRY: first(rows, "ProjectID")}
-    matrix = pa.table(dense_columns(rows.sort_by("OTU"), samples), schema.names, metadata=footer)
+    Only a project that could outgrow one file has its OTUs numbered.
+    """
+    sizes = samples.groupBy("ProjectID").agg(
+        F.expr(f"greatest({cells_per_file} div count(*), 1) AS OtusPerFile"),
+        F.expr(f"least(sum(count), {otus}) AS MostOtus"),
+    )
+    large = broadcast_if_small(sizes.where("MostOtus > OtusPerFile").drop("MostOtus"))
+    columns = samples.drop("count")
+    if large.isEmpty():
+        return cells.unionByName(columns, True).withColumn("File", F.lit(0))
+    divided = cells.join(large, "ProjectID").select("ProjectID", "OTU", "OtusPerFile").distinct()
+    places = broadcast_if_small(
+        numbered(divided, ["ProjectID"], ["OTU"]).selectExpr(
+            "ProjectID", "OTU", "(Position - 1) div OtusPerFile AS File"
+        )
+    )
+    columns = columns.join(joinable(places.drop("OTU").distinct()), "ProjectID", "left")
+    placed = cells.join(places, ["ProjectID", "OTU"], "left")
+    return placed.unionByName(columns, True).fillna({"File": 0})
 
-    # A file appears whole under a fixed name, so a task that is retried or run twice does no harm.
-    file_system, folder = open_location(f"{root}/{first(rows, 'Folder')}")
-    file_system.create_dir(folder)
-    unfinished = f"{folder}/_{uuid.uuid4().hex}.tmp"
-    pq.write_table(matrix, unfinished, filesystem=file_system)
-    file_system.move(unfinished, f"{folder}/part-{first(rows, 'File'):08d}.parquet")
-    values = flatten(rows["Cells"])[1].field("value").to_numpy()
-    return with_keys(
+
+def _write_file(root: str, taxa: pa.Table, rows: pa.Table) -> pa.Table:
+    columns, cells = rows.filter(rows["OTU"].is_null()), rows.filter(rows["OTU"].is_valid())
+    samples, values = sorted(columns["SampleID"].to_pylist()), cells["Value"].to_numpy()
+    summary = with_keys(
         rows,
         ["ProjectID"],
-        Otus=[rows.num_rows],
+        Otus=[taxa.num_rows],
         Samples=[len(samples)],
         NonZeroCells=[np.count_nonzero(values)],
         Total=[values.sum()],
-        Digest=[np.bitwise_xor.reduce(rows["Digest"].to_numpy())],
     )
+    if not taxa.num_rows:
+        return summary[:0]
+    taxa, schema = taxa.sort_by("OTU"), matrix_schema(samples)
+    dense = np.zeros((len(samples), taxa.num_rows))
+    slots = pc.index_in(cells["SampleID"], pa.array(samples, pa.string())).to_numpy()
+    dense[slots, pc.index_in(cells["OTU"], taxa["OTU"].combine_chunks()).to_numpy()] = values
+    footer = {SCHEMA_ENTRY: schema.json(), PROJECT_ENTRY: first(rows, "ProjectID")}
+    ranks = (taxa[rank] for rank in RANKS)
+    matrix = pa.table([taxa["OTU"], *dense, *ranks], schema.names, metadata=footer)
+
+    # A file appears whole under a fixed name, so a task that is retried or run twice does no harm.
+    file_system, folder = open_location(f"{root}/{first(columns, 'Folder')}")
+    file_system.create_dir(folder)
+    unfinished = f"{folder}/_{uuid.uuid4().hex}.tmp"
+    pq.write_table(matrix, unfinished, filesystem=file_system)
+    file_system.move(unfinished, f"{folder}/part-{first(rows, 'File'):08d}.parquet")
+    return summary
