@@ -14,6 +14,7 @@ from gutlake.operators.resampling import generator
 from gutlake.plans.abundance import sample_cells, sample_vectors
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import usable_counts
+from gutlake.session import tasks_for
 from gutlake.sources.warehouse import Source, open_warehouse
 from gutlake.storage import materialize
 
@@ -53,11 +54,13 @@ def rarefaction_curves(
 
     A curve that is still steep at its end marks a sample that wasn't sequenced deeply enough.
     """
-    cells = sample_cells(open_warehouse(spark, source)).where("Value >= 1")
+    warehouse = open_warehouse(spark, source)
+    counts = warehouse.rows("otucount").count()
+    cells = sample_cells(warehouse, tasks_for(spark, counts)).where("Value >= 1")
     # OTUs with equally many reads are equally likely to be seen, so each chance is computed once.
     spectrum = (
         cells.selectExpr("SampleID", "floor(Value) AS OwnReads")
-        .repartition("SampleID")
+        .repartition(tasks_for(spark, counts * len(depths)), "SampleID")
         .groupBy("SampleID", "OwnReads")
         .agg(F.expr("count(*) AS Otus"))
         .withColumn("Reads", F.expr("sum(OwnReads * Otus) OVER (PARTITION BY SampleID)"))

@@ -3,13 +3,22 @@
 import numpy as np
 import pytest
 
+from gutlake import session
 from gutlake.crosscheck import statement
 from gutlake.ecology import distances
 from gutlake.ecology.dendrogram import sample_dendrogram
 from gutlake.ecology.diversity import approx_otu_richness, rarefaction_curves, rarefy_counts
 from gutlake.ecology.linkage import Forest
 from gutlake.ecology.ordination import principal_coordinates
-from tests.helpers import ask, assert_same_rows, given_tables, run_sql, tuples, write_tables
+from tests.helpers import (
+    ask,
+    assert_same_rows,
+    given_tables,
+    largest_partition,
+    run_sql,
+    tuples,
+    write_tables,
+)
 from tests.odd_tables import odd_tables
 from tests.studies import counts, farm_study, site_groups, sparse_reads, together
 
@@ -152,3 +161,13 @@ def test_coordinates_of_more_samples_than_a_task_holds_meet_the_tolerance(spark,
     image = matrix @ (axes - axes.mean(axis=0))
     assert np.allclose(image - image.mean(axis=0), axes * values, atol=1e-6, rtol=0)
     assert np.allclose(axes.T @ axes, np.diag(values), atol=1e-6, rtol=0)
+
+
+def test_curves_take_more_tasks_rather_than_larger_ones(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 250, raising=False)
+    folder = tables(otucount=[(f"A{n}C-M", "o1", 10_000 + n) for n in range(1200)])
+
+    curves = rarefaction_curves(spark, folder)
+
+    assert largest_partition(curves) < 2 * 250
+    assert_same_rows(curves.toArrow(), run_sql(folder, statement("rarefaction_curves")))
