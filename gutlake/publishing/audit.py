@@ -30,8 +30,10 @@ def audit_matrices(warehouse: Warehouse, destination: Destination, kind: Kind =
     published = non_zero_cells(files).selectExpr(*cell, "Value AS Old")
     current = project_cells(warehouse, kind).where("Value != 0").selectExpr(*cell, "Value AS New")
     differs = f"Old != New AND abs(Old - New) > {TOLERANCE} * least(abs(Old), abs(New))"
+    # Sorting by a hash first settles nearly every comparison without looking at the three texts.
+    published, current = (side.withColumn("Hash", F.hash(*cell)) for side in (published, current))
     projects = (
-        published.join(current, cell, "full")
+        published.join(current, ["Hash", *cell], "full")
         .groupBy("ProjectID")
         .agg(
             F.expr("count(Old) AS Published"),

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from gutlake.session import task_count
 from gutlake.sources.schemas import matrix_samples
+from gutlake.storage import listing_in_bulk
 
 MATRIX_ROWS = (
     "ProjectID string, Folder string, File string, Row bigint, OTU string, "
@@ -37,7 +38,8 @@ SCHEMA_ENTRY, PROJECT_ENTRY = b"org.apache.spark.sql.parquet.row.metadata", b"pr
 def read_matrices(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``Row`` of each matrix file under ``root``, with its non-zero ``Cells``."""
     reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    paths = reader.load(root, "binaryFile").select("path")
+    with listing_in_bulk(spark):
+        paths = reader.load(root, "binaryFile").select("path").coalesce(task_count(spark))
     groups = paths.mapInArrow(_list_row_groups, "path string, group bigint, first_row bigint")
     return groups.repartition(task_count(spark)).mapInArrow(_read_row_groups, MATRIX_ROWS)
 
