@@ -7,15 +7,19 @@ jobs read them once for all projects.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gutlake.operators.joins import fits_broadcast
-from gutlake.plans.cohorts import PETS, PROD, Kind
+from gutlake.functions.names import folder_name
+from gutlake.operators.joins import broadcast_if_small, fits_broadcast
+from gutlake.plans.cohorts import PETS, PROD, Kind, members
 from gutlake.plans.otu_tables import CELL_COLUMNS, project_cells, visit_cells
 from gutlake.plans.sample_tables import pet_samples, pet_samples_by_project, prod_samples
+from gutlake.session import tasks_for
 from gutlake.sinks.tables import PROJECT_FOLDER, Destination, by_project, publish_by_project
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Source, Warehouse, open_warehouse
 from gutlake.storage import materialize
 
+MEMBERS_PER_FILE = 2000
+
 
 def prod_full_data_all_projects(
     spark: SparkSession, source: Source, destination: Destination | None = None
@@ -72,12 +76,28 @@ def annotated_cells(warehouse: Warehouse, kind: Kind) -> DataFrame:
     """
     cells, taxonomy = project_cells(warehouse, kind), materialize(warehouse.table("taxonomy"))
     if fits_broadcast(taxonomy):
-        annotated = by_project(cells).join(F.broadcast(taxonomy), "OTU")
+        annotated = _by_enrolment(warehouse, kind, cells).join(F.broadcast(taxonomy), "OTU")
     else:
-        annotated = by_project(cells.join(taxonomy, "OTU"))
+        annotated = _by_enrolment(warehouse, kind, cells.join(taxonomy, "OTU"))
     return annotated.select(*CELL_COLUMNS, *RANKS, PROJECT_FOLDER)
 
 
+def _by_enrolment(warehouse: Warehouse, kind: Kind, cells: DataFrame) -> DataFrame:
+    """Like ``by_project``, which would compute the cells twice in order to sample its ranges.
+
+    A sample has at most one cell per OTU, so a project's animals or visits tell its size well
+    enough to decide how many tasks share it.
+    """
+    enrolled = members(warehouse, kind).groupBy("ProjectID")
+    sizes = enrolled.agg(F.expr(f"ceil(count(*) / {MEMBERS_PER_FILE}) AS Files"))
+    tasks = tasks_for(warehouse.spark, warehouse.rows("otucount").count())
+    return (
+        cells.join(broadcast_if_small(sizes.where("Files > 1")), "ProjectID", "left")
+        .repartition(tasks, "ProjectID", F.expr("pmod(xxhash64(SampleID), Files)"))
+        .withColumn(PROJECT_FOLDER, folder_name("ProjectID"))
+    )
+
+
 def _publish(dataset: DataFrame, destination: Destination | None, name: str) -> DataFrame:
     destination = destination or Destination.scratch(dataset.sparkSession, name)
     path = destination.path(f"datasets/{name}")
