@@ -42,11 +42,13 @@ def pair_sums(
     shards = min(tasks, 1 + samples // samples_per_shard)
     sums = ["Shared", "Product"] if products else ["Shared"]
     entry = F.struct(F.expr(f"int(Position % {width}) AS Slot"), *["Value"] * products)
+    strip = F.struct("Entries.Slot", *["Entries.Value"] * products)
     strips = (
-        cells.repartition("SampleID")
+        cells.repartition(tasks, "SampleID")
         .groupBy("SampleID", F.expr(f"Position div {width} AS Block"))
         .agg(F.collect_list(entry).alias("Entries"))
-        .select("SampleID", "Block", F.struct("Entries.Slot", *["Entries.Value"] * products))
+        .groupBy("SampleID")
+        .agg(F.collect_list(F.struct("Block", strip)).alias("Strips"))
     )
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +64,8 @@ def pair_sums(
 
     tile = ["BlockA", "BlockB", "Shard"]
     return (
-        strips.toDF("SampleID", "BlockA", "StripA")
-        .join(strips.toDF("SampleID", "BlockB", "StripB").hint("merge"), "SampleID")
+        strips.selectExpr("*", "inline(Strips) AS (BlockA, StripA)")
+        .selectExpr("SampleID", "BlockA", "StripA", "inline(Strips) AS (BlockB, StripB)")
         .where("BlockA <= BlockB")
         .withColumn("Shard", F.pmod(F.xxhash64("SampleID"), shards))
         .drop("SampleID")
@@ -82,12 +84,21 @@ def shared_samples(cells: DataFrame, min_shared: int, **blocks: int) -> DataFram
     found = materialize(cells.select("SampleID", "OTU"))
     samples = found.select("SampleID").distinct().count()
     common = found.groupBy("OTU").count().where(F.col("count") >= min_shared)
-    otus = broadcast_if_small(numbered(common, [], ["OTU"]).select("OTU", "Position", "count"))
+    # With the frequent OTUs side by side, a sample reaches into few blocks.
+    ranked = numbered(common.withColumn("Rarity", -F.col("count")), [], ["Rarity", "OTU"])
+    otus = broadcast_if_small(ranked.select("OTU", "Position", "count"))
     return (
         pair_sums(found.join(otus, "OTU"), samples, min_shared, **blocks)
         .join(otus.toDF("OtuA", "A", "SamplesA"), "A")
         .join(otus.toDF("OtuB", "B", "SamplesB"), "B")
-        .selectExpr("OtuA", "OtuB", "Shared", "SamplesA", "SamplesB", f"{samples}L AS AllSamples")
+        .selectExpr(
+            "least(OtuA, OtuB) AS OtuA",
+            "greatest(OtuA, OtuB) AS OtuB",
+            "Shared",
+            "if(OtuA < OtuB, SamplesA, SamplesB) AS SamplesA",
+            "if(OtuA < OtuB, SamplesB, SamplesA) AS SamplesB",
+            f"{samples}L AS AllSamples",
+        )
     )
 
 

@@ -114,3 +114,18 @@ def test_unsettled_variances_are_an_error(spark, odd, monkeypatch):
     monkeypatch.setattr(compositional, "MAX_PASSES", 1)
     with pytest.raises(NotConverged):
         compositional_correlation_network(spark, odd)
+
+
+def test_frequent_otus_share_a_block_and_pairs_stay_in_name_order(spark, monkeypatch):
+    found = [(str(n), otu) for otu, samples in zip("abcd", (3, 1, 2, 4)) for n in range(samples)]
+    pair_sums, placed = cooccurrence.pair_sums, []
+
+    def watched(cells, *args, **options):
+        placed.extend(tuples(cells.select("Position", "OTU").distinct()))
+        return pair_sums(cells, *args, **options)
+
+    monkeypatch.setattr(cooccurrence, "pair_sums", watched)
+    pairs = cooccurrence.shared_samples(spark.createDataFrame(found, ["SampleID", "OTU"]), 2)
+
+    assert placed == [(1, "d"), (2, "a"), (3, "c")]
+    assert tuples(pairs) == [("a", "c", 2, 3, 2, 4), ("a", "d", 3, 3, 4, 4), ("c", "d", 2, 2, 4, 4)]
