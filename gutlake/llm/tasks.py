@@ -1,6 +1,8 @@
 """Running kernels over the rows of a task, a block of bounded size at a time."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -19,8 +21,7 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     """The same rows in the same order, in batches that pass ``size`` bytes by a row at most."""
     held, room = [], size
     for batch in batches:
-        # Arrow's allocator would keep the most that any earlier task of this worker needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ends, start = np.cumsum(_row_bytes(batch)), 0
         while start < len(batch):
             used = ends[start - 1] if start else 0
@@ -32,6 +33,18 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+    batch = held = None
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a worker keeps the most that any of its tasks has needed.
+
+    Arrow has an allocator of its own; numpy and the tokenizers use that of the C library.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def in_repeatable_order(frame: DataFrame, key: str) -> DataFrame:
@@ -99,6 +112,7 @@ def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
         slot = shared.value
         if "built" not in slot:
             slot["built"] = build(*slot["arguments"])
+            release_memory()
         return slot["built"]
 
     return get
