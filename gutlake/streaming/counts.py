@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed
-from gutlake.operators.filters import sift
+from gutlake.operators.filters import SIEVE_BITS, sift
 from gutlake.operators.joins import broadcast_if_small
 from gutlake.plans.cohorts import PROD, cohort
 from gutlake.plans.otu_tables import assign_projects, classified, tally, usable_counts
+from gutlake.session import tasks_for
 from gutlake.sinks.tables import replace_folder
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
-from gutlake.storage import exists, write_marker
+from gutlake.storage import exists, listing_in_bulk, write_marker
 from gutlake.streaming.running import RunningJob, upsert_stream
 
-# The rows of a batch, with equal valid rows as one. Invalid rows have no digest.
-SIGHTINGS = "RawSampleID string, Digest binary, RowCount bigint, Total double"
+TOTALS = "RawSampleID string, RowCount bigint, Rejected bigint, Repeats bigint, Total double"
+# With so many earlier rows for each of a batch, a sieve costs less than shuffling them.
+SIFTED_FROM = 4
 
 
 def keep_cells_current(counts: DataFrame, warehouse: Warehouse, folder: str) -> RunningJob:
@@ -41,22 +43,14 @@ def take_in_counts(counts: DataFrame, folder: str) -> RunningJob:
     """Append arriving counts to ``accepted`` or ``quarantine``, and keep totals for each sample.
 
     ``Repeats`` counts the valid rows that equal an earlier one, which reveals a double load. A
-    batch is read once, and the state holds a 128-bit digest for each distinct valid row.
+    batch is read once. Its rows are looked up in ``accepted``, which must therefore be kept whole,
+    and the state holds one row per sample.
     """
     spark = counts.sparkSession
-    columns = "RawSampleID string, RowCount bigint, Rejected bigint, Repeats bigint, Total double"
-    table = UpsertTable(spark, f"{folder}/samples", columns, ["RawSampleID"])
-    write_marker(spark, f"{folder}/sightings/_OPEN")
-    reader = spark.readStream.schema(SIGHTINGS).option("recursiveFileLookup", True)
-    sightings = reader.parquet(f"{folder}/sightings")
-    new = sightings.dropna(subset="Digest").dropDuplicates(["Digest"])
-    events = sightings.unionByName(new.selectExpr("RawSampleID", "1 AS New"), True)
-    totals = events.groupBy("RawSampleID").agg(
-        F.expr("sum(RowCount) AS RowCount"),
-        F.expr("sum(if(Digest IS NULL, RowCount, 0)) AS Rejected"),
-        F.expr("sum(if(Digest IS NULL, 0, RowCount)) - count(New) AS Repeats"),
-        F.expr("sum(Total) AS Total"),
-    )
+    table = UpsertTable(spark, f"{folder}/samples", TOTALS, ["RawSampleID"])
+    write_marker(spark, f"{folder}/subtotals/_OPEN")
+    reader = spark.readStream.schema(TOTALS).option("recursiveFileLookup", True)
+    totals = _added_up(reader.parquet(f"{folder}/subtotals"))
     routing = counts.writeStream.foreachBatch(lambda batch, number: _route(batch, number, folder))
     queries = [routing.start(checkpointLocation=f"{folder}/progress"), upsert_stream(totals, table)]
     return RunningJob(table, queries)
@@ -66,17 +60,56 @@ def _route(batch: DataFrame, number: int, folder: str) -> None:
     """Give each output a folder for the batch, which appears whole and only once."""
     valid = is_well_formed("SampleID") & F.expr("OTU IS NOT NULL AND Value IS NOT NULL")
     valid = valid.eqNullSafe(True)
-    row = "to_json(struct(SampleID, OTU, if(Value = 0, 0, Value), UniqueKey))"
-    digest = F.when(valid, F.expr(f"unhex(left(sha2({row}, 256), 32))")).alias("Digest")
-    sightings = batch.groupBy(F.col("SampleID").alias("RawSampleID"), digest).agg(
-        F.count("*").alias("RowCount"),
-        F.sum(F.when(valid, F.col("Value")).otherwise(0)).alias("Total"),
+    spark = batch.sparkSession
+
+    def store(name: str, rows: DataFrame) -> None:
+        if not exists(spark, f"{folder}/{name}/Batch={number}"):
+            replace_folder(rows, f"{folder}/{name}/Batch={number}")
+
+    arrived = batch.select(
+        F.col("SampleID").alias("RawSampleID"),
+        F.lit(1).alias("RowCount"),
+        (~valid).cast("int").alias("Rejected"),
+        F.lit(0).alias("Repeats"),
+        F.when(valid, F.col("Value")).otherwise(0).alias("Total"),
     )
-    outputs = {"accepted": batch.where(valid), "quarantine": batch.where(~valid)}
     batch.persist()
     try:
-        for name, rows in (outputs | {"sightings": sightings}).items():
-            if not exists(batch.sparkSession, f"{folder}/{name}/Batch={number}"):
-                replace_folder(rows, f"{folder}/{name}/Batch={number}")
+        store("accepted", batch.where(valid))
+        store("quarantine", batch.where(~valid))
+        with listing_in_bulk(spark):
+            reader = spark.read.schema(f"{batch.schema.toDDL()}, Batch bigint")
+            accepted = reader.parquet(f"{folder}/accepted")
+        store("subtotals", _added_up(arrived.unionByName(_repeats(accepted, number), True)))
     finally:
         batch.unpersist()
+
+
+def _repeats(accepted: DataFrame, number: int) -> DataFrame:
+    """``RawSampleID`` and ``Repeats`` of the rows that one batch repeats, its own or older ones."""
+    rows = accepted.where(F.col("Batch") == number)
+    extent = rows.selectExpr(
+        "count(*) AS size", "count(UniqueKey) AS keyed", "min(UniqueKey)", "max(UniqueKey)"
+    )
+    size, keyed, lowest, highest = extent.first()
+    # Parquet skips the row groups outside the batch's keys, and the sieve thins out the others.
+    within = F.col("UniqueKey").between(lowest, highest)
+    within = within if keyed == size else within | F.isnull("UniqueKey")
+    earlier = accepted.where((F.col("Batch") < number) & within)
+    candidates, row = earlier.count(), ("SampleID", "OTU", "UniqueKey")
+    if candidates > SIFTED_FROM * size:
+        earlier = sift(earlier, F.xxhash64(*row), rows.select(F.xxhash64(*row)))
+        candidates = candidates * min(size, SIEVE_BITS) // SIEVE_BITS
+    return (
+        rows.unionByName(earlier)
+        .repartition(tasks_for(accepted.sparkSession, size + candidates), *row)
+        .groupBy(*row, "Value")
+        .agg(F.expr(f"count_if(Batch = {number}) - int(min(Batch) = {number}) AS Repeats"))
+        .where("Repeats > 0")
+        .selectExpr("SampleID AS RawSampleID", "Repeats")
+    )
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in parts.columns if name != "RawSampleID")
+    return parts.groupBy("RawSampleID").agg(*sums)

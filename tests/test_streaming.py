@@ -123,6 +123,19 @@ def test_intake_routes_every_row_once_and_sees_repeats_across_a_restart(spark, l
     assert spark.read.parquet(f"{landing.job}/quarantine").count() == 4
 
 
+def test_intake_keeps_state_per_sample_and_finds_repeats_in_a_long_history(spark, landing):
+    history = [("A1C-M", f"o{n}", 1.0, f"k{n}") for n in range(100)] + [("A1C-M", "o", 0.0, None)]
+    late = [history[7], ("A1C-M", "o8", 2.0, "k8"), ("A1C-M", "o", -0.0, None)]
+    with take_in_counts(landing.stream("otucount"), landing.job) as job:
+        for rows in (history, late + [("A2C-M", "o7", 1.0, "k7")] * 2, history[-1:]):
+            landing.deliver("otucount", rows)
+            job.catch_up()
+
+    assert tuples(job.table.read()) == [("A1C-M", 105, 0, 3, 103.0), ("A2C-M", 2, 0, 1, 2.0)]
+    states = [one for q in job.queries for done in q.recentProgress for one in done.stateOperators]
+    assert max(one.numRowsUpdated for one in states) == 2
+
+
 def test_late_gene_reading_with_an_earlier_key_replaces_the_agreed_one(landing):
     def reading(value: float, key: str) -> tuple:
         return "A1C-G", None, None, None, "IL10", value, key
