@@ -1,6 +1,7 @@
 """A stored abundance table that takes in late counts without being rebuilt."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from gutlake.functions.names import folder_name, is_table_name
 from gutlake.operators.filters import keep_keys
 from gutlake.plans.otu_tables import CELL_COLUMNS
 from gutlake.sinks.tables import PROJECT_FOLDER, read_by_project, write_by_project
-from gutlake.storage import children, exists, materialize, write_marker
+from gutlake.storage import children, exists, swap_in, write_marker
 
 STORED_COLUMNS = (
     "ProjectID string, SampleID string, OTU string, Value double, Readings bigint, "
@@ -22,8 +23,9 @@ STORED_COLUMNS = (
 class CellStore:
     """Cells with a folder per project. Each keeps its ``Sum``, so a new mean is exact.
 
-    Swapping project folders is not atomic. A merge therefore stages the new contents of the
-    touched projects first, and whichever merge runs next completes one that was interrupted.
+    Swapping many project folders is not atomic. A merge therefore stages its batch, writes the
+    touched projects beside the table and then renames them in. Whichever merge runs next completes
+    one that was interrupted. Replaced folders stay in ``cells/_superseded`` for a retention job.
     """
 
     spark: SparkSession
@@ -43,7 +45,8 @@ class CellStore:
             raise ValueError(f"{batch!r} is not a name of ASCII letters, digits and underscores")
         self._apply_staged()
         if not exists(self.spark, f"{self.folder}/applied/{batch}"):
-            self._stage(batch, materialize(late_cells))
+            late_cells.write.mode("overwrite").parquet(self._late(batch))
+            write_marker(self.spark, f"{self.folder}/staged/{batch}")
             self._apply_staged()
 
     def read(self, batch: str) -> DataFrame:
@@ -55,30 +58,39 @@ class CellStore:
         )
         return self._stored().select(*CELL_COLUMNS, action.alias("Action"))
 
-    def _stage(self, batch: str, late_cells: DataFrame) -> None:
-        touched = late_cells.select(folder_name("ProjectID").alias(PROJECT_FOLDER))
-        stored = keep_keys(self._stored(), touched).withColumn("Late", F.lit(False))
-        pooled = stored.unionByName(late_cells.withColumn("Late", F.lit(True)), True)
-        merged = pooled.groupBy("ProjectID", "SampleID", "OTU").agg(
-            F.expr("sum(Sum) / sum(Readings) AS Value"),
-            F.expr("sum(Readings) AS Readings"),
-            F.expr("sum(Sum) AS Sum"),
-            F.expr(f"if(every(Late), '{batch}', max(InsertedBy)) AS InsertedBy"),
-            F.expr(f"if(any(Late), '{batch}', max(ChangedBy)) AS ChangedBy"),
-        )
-        merged.write.mode("overwrite").parquet(self._staging(batch))
-        write_marker(self.spark, f"{self.folder}/staged/{batch}")
-
     def _apply_staged(self) -> None:
         applied = children(self.spark, f"{self.folder}/applied")
         for batch in set(children(self.spark, f"{self.folder}/staged")) - set(applied):
-            staged = self.spark.read.schema(STORED_COLUMNS).parquet(self._staging(batch))
-            write_by_project(staged, f"{self.folder}/cells", keep_others=True)
+            merged = f"{self.folder}/merged/batch-{batch}"
+            # Once a project has been swapped in, merging again would count the batch twice.
+            if not exists(self.spark, f"{self.folder}/written/{batch}"):
+                write_by_project(self._pooled(batch), merged, combine=partial(_merged, batch))
+                write_marker(self.spark, f"{self.folder}/written/{batch}")
+            left = (one for one in children(self.spark, merged) if one.startswith(PROJECT_FOLDER))
+            swap_in(self.spark, merged, f"{self.folder}/cells", left)
             write_marker(self.spark, f"{self.folder}/applied/{batch}")
 
-    def _staging(self, batch: str) -> str:
-        return f"{self.folder}/staging/batch-{batch}"
+    def _pooled(self, batch: str) -> DataFrame:
+        """The cells of a staged batch, and the stored ones of the projects that it touches."""
+        late = self.spark.read.schema(STORED_COLUMNS).parquet(self._late(batch))
+        touched = late.select(folder_name("ProjectID").alias(PROJECT_FOLDER))
+        stored = keep_keys(self._stored(), touched).drop(PROJECT_FOLDER)
+        pooled = stored.withColumn("Late", F.lit(False))
+        return pooled.unionByName(late.withColumn("Late", F.lit(True))).drop("Value")
+
+    def _late(self, batch: str) -> str:
+        return f"{self.folder}/late/batch-{batch}"
 
     def _stored(self) -> DataFrame:
         schema = StructType.fromDDL(STORED_COLUMNS)
         return read_by_project(self.spark, f"{self.folder}/cells", schema)
+
+
+def _merged(batch: str, pooled: DataFrame) -> DataFrame:
+    return pooled.groupBy(PROJECT_FOLDER, "SampleID", "OTU", "ProjectID").agg(
+        F.expr("sum(Sum) / sum(Readings) AS Value"),
+        F.expr("sum(Readings) AS Readings"),
+        F.expr("sum(Sum) AS Sum"),
+        F.expr(f"if(every(Late), '{batch}', max(InsertedBy)) AS InsertedBy"),
+        F.expr(f"if(any(Late), '{batch}', max(ChangedBy)) AS ChangedBy"),
+    )

@@ -6,6 +6,7 @@ running a job again repairs a stop at any point.
 """
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gutlake.functions.names import folder_name, name_parts, quoted, sql_text
 from gutlake.session import task_count
-from gutlake.storage import fresh_folder, qualified, staging, swap_in
+from gutlake.storage import fresh_folder, listing_in_bulk, qualified, staging, swap_in
 
 # The column types that every reader of a project's table understands.
 PORTABLE_TYPES = ("string", "int", "double")
@@ -125,13 +126,21 @@ def by_project(frame: DataFrame, project: str = "ProjectID") -> DataFrame:
     return placed.repartitionByRange(task_count(frame.sparkSession), PROJECT_FOLDER, "SampleID")
 
 
-def write_by_project(frame: DataFrame, path: str, keep_others: bool = False) -> None:
-    write_partitioned(by_project(frame), path, PROJECT_FOLDER, keep_others)
+def write_by_project(
+    frame: DataFrame,
+    path: str,
+    keep_others: bool = False,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write a folder per project. ``combine`` may group by folder and sample without a shuffle."""
+    arranged = by_project(frame)
+    write_partitioned(combine(arranged) if combine else arranged, path, PROJECT_FOLDER, keep_others)
 
 
 def read_by_project(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     with_folder = StructType([*schema.fields, StructField(PROJECT_FOLDER, StringType())])
-    return spark.read.schema(with_folder).parquet(path)
+    with listing_in_bulk(spark):
+        return spark.read.schema(with_folder).parquet(path)
 
 
 def publish_by_project(frame: DataFrame, path: str, table: str) -> DataFrame:

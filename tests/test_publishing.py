@@ -365,6 +365,34 @@ def test_next_merge_completes_an_interrupted_one(store, studies, monkeypatch, sw
     assert tuples(store.read("week2"))[0] == ("P1", "A1C", "o1", 50.0, 4, "updated")
 
 
+def test_a_merge_writes_the_cells_of_a_touched_project_once(store, studies):
+    earlier = {path.name for path in files(store.folder)}
+
+    store.merge("week1", project_cells(studies([("A1C-R", "o2", 5)]), PROD))
+
+    written = [pq.read_table(path) for path in files(store.folder) if path.name not in earlier]
+    assert sum(rows["OTU"].to_pylist().count("o1") for rows in written) == 1
+
+
+def test_a_merge_that_stops_between_two_projects_counts_once(store, studies, monkeypatch):
+    swap_in = reruns.swap_in
+
+    def swap_one(spark, staged, parent, names):
+        swap_in(spark, staged, parent, sorted(names)[:1])
+        raise Stop
+
+    late = project_cells(studies([("A1C-R", "o1", 60), ("A2C-R", "o2", 9)]), PROD)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(reruns, "swap_in", swap_one)
+        store.merge("week1", late)
+    store.merge("week1", late)
+
+    assert tuples(store.read("week1")) == [
+        ("P1", "A1C", "o1", 30.0, 3, "updated"),
+        ("P2", "A2C", "o2", 8.0, 2, "updated"),
+    ]
+
+
 def test_clean_copies_are_a_warehouse_themselves(spark, odd, destination):
     for _ in range(2):
         ingest_warehouse_tables(spark, odd, destination)
