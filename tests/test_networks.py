@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gutlake.crosscheck import statement
-from gutlake.networks import compositional, cooccurrence
+from gutlake.networks import compositional, cooccurrence, neighbours
 from gutlake.networks.compositional import compositional_correlation_network
 from gutlake.networks.duplicates import MISS_CHANCE, banding, near_duplicate_samples
 from gutlake.networks.neighbours import nearest_samples
@@ -76,6 +76,29 @@ def test_neighbours_are_exactly_scored_and_nearly_the_best(spark, odd, scale, bl
     assert found.Similarity.sum() >= reached * np.sort(similarity)[:, -5:].sum()
 
 
+def test_samples_travel_as_bytes_and_leave_a_block_as_one_row(spark, tables, monkeypatch):
+    folder = tables(**farm_study(sparse_reads(0, 60, otus=300, density=0.1)))
+    per_group, searches = neighbours.per_group, []
+
+    def recorded(blocks, *arguments):
+        searches.append((blocks, per_group(blocks, *arguments)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(neighbours, "per_group", recorded)
+    nearest_samples(spark, folder, block_size=16)
+
+    ((blocks, found),) = searches
+    assert not any(kind.startswith("array") for _, kind in blocks.dtypes)
+    assert found.count() == blocks.count()
+
+
+def test_neighbours_do_not_depend_on_how_many_races_run_at_once(spark, tables, monkeypatch):
+    folder = tables(**farm_study(sparse_reads(0, 60, otus=300, density=0.1)))
+    together = tuples(nearest_samples(spark, folder, block_size=8))
+    monkeypatch.setattr(neighbours, "HANDICAPS_AT_ONCE", 1)
+    assert together and tuples(nearest_samples(spark, folder, block_size=8)) == together
+
+
 def test_true_correlations_are_recovered_where_shares_mislead(spark, tables):
     rng, truth = np.random.default_rng(0), np.eye(16)
     truth[1:5, 1:5] = 0.8 + 0.2 * np.eye(4)
