@@ -65,7 +65,9 @@ class UpsertTable:
     def _latest(self, folders: list[str]) -> DataFrame:
         versions = self.spark.read.schema(f"{self.columns}, Version bigint").parquet(*folders)
         values = F.struct(*(name for name in versions.columns if name not in self.keys))
-        latest = versions.groupBy(*self.keys).agg(F.max_by(values, "Version").alias("latest"))
+        # A key is in a version only once, so sorting to combine before the shuffle saves nothing.
+        by_key = versions.repartition(*self.keys).groupBy(*self.keys)
+        latest = by_key.agg(F.max_by(values, "Version").alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
     def _live_folders(self) -> list[str]:
