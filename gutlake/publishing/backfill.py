@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gutlake.functions.names import folder_name
-from gutlake.operators.joins import broadcast_if_small
+from gutlake.operators.joins import broadcast_if_small, fits_broadcast
 from gutlake.plans.cohorts import PETS, PROD, Kind
 from gutlake.plans.otu_tables import project_cells
 from gutlake.publishing.project import MATRIX_FOLDER
@@ -47,31 +47,36 @@ class Backfill:
         project's folder is replaced, also if it was published singly. Returns the manifest.
         """
         if redo is not None or not self._open_waves():
-            self._stage(redo)
-        spark, staging = self.warehouse.spark, self._latest_staging()
-        taxonomy = broadcast_if_small(self.warehouse.table("taxonomy"))
-        root = self.destination.path(MATRIX_FOLDER)
-        for wave in self._open_waves()[:stop_after]:
-            cells = spark.read.schema(STAGED_COLUMNS).parquet(wave)
-            written = write_matrices(cells, taxonomy, root, self.cells_per_file)
-            recorded = written.withColumn("Staging", F.lit(staging))
-            recorded.write.mode("append").parquet(self._own(MANIFEST_FOLDER))
-            write_marker(spark, f"{wave}/_WRITTEN")
-        return self.manifest()
+            self._stage(project_cells(self.warehouse, self.kind), redo)
+        return self._write_waves(stop_after)
 
     def refresh(self) -> DataFrame:
         """Write the matrices that are missing or no longer match the warehouse, and no others."""
         warehouse, root = self.warehouse, self.destination.path(MATRIX_FOLDER)
-        wanted = matrix_digests(project_cells(warehouse, self.kind), warehouse.table("taxonomy"))
+        cells = project_cells(warehouse, self.kind)
+        wanted = matrix_digests(cells, warehouse.table("taxonomy"))
         present = warehouse.spark.createDataFrame(children(warehouse.spark, root), "string")
         in_place = matrix_folders(warehouse, self.kind).join(present.toDF("Folder"), "Folder")
         current = self._records().join(in_place, "ProjectID", "left_semi")
-        return self.run(redo=wanted.join(current, ["ProjectID", "Digest"], "left_anti"))
+        self._stage(cells, redo=wanted.join(current, ["ProjectID", "Digest"], "left_anti"))
+        return self._write_waves()
 
     def manifest(self) -> DataFrame:
         """One summary row for each project whose matrix is finished."""
         return self._records().drop("Digest", "Staging")
 
+    def _write_waves(self, stop_after: int | None = None) -> DataFrame:
+        spark, staging = self.warehouse.spark, self._latest_staging()
+        taxonomy = broadcast_if_small(self.warehouse.table("taxonomy"))
+        root = self.destination.path(MATRIX_FOLDER)
+        for wave in self._open_waves()[:stop_after]:
+            cells = spark.read.schema(STAGED_COLUMNS).parquet(wave)
+            written = write_matrices(cells, taxonomy, root, self.cells_per_file)
+            recorded = written.withColumn("Staging", F.lit(staging))
+            recorded.write.mode("append").parquet(self._own(MANIFEST_FOLDER))
+            write_marker(spark, f"{wave}/_WRITTEN")
+        return self.manifest()
+
     def _records(self) -> DataFrame:
         spark, path = self.warehouse.spark, self._own(MANIFEST_FOLDER)
         if not exists(spark, path):
@@ -80,15 +85,17 @@ class Backfill:
         latest = records.groupBy("ProjectID").agg(F.expr("max_by(struct(*), Staging) AS Latest"))
         return latest.select("Latest.*")
 
-    def _stage(self, redo: DataFrame | None) -> None:
+    def _stage(self, cells: DataFrame, redo: DataFrame | None) -> None:
         finished = self.manifest().select("ProjectID")
         if redo is not None:
             finished = finished.join(redo.select("ProjectID"), "ProjectID", "left_anti")
         folders = matrix_folders(self.warehouse, self.kind)
         projects = folders.join(finished, "ProjectID", "left_anti")
-        cells = project_cells(self.warehouse, self.kind)
+        # Measuring the projects would compute ``redo`` in a query of its own. Within this one, it
+        # shares the scan and the shuffle of the counts with the cells.
+        chosen = F.broadcast(projects) if fits_broadcast(folders) else broadcast_if_small(projects)
         wave = F.pmod(F.xxhash64("ProjectID"), self.waves).alias("Wave")
-        staged = cells.join(broadcast_if_small(projects), "ProjectID").select(
+        staged = cells.join(chosen, "ProjectID").select(
             "ProjectID", "Folder", "SampleID", "OTU", "Value", wave
         )
         path = f"{self._own(STAGING_FOLDER)}/{self._latest_staging() + 1}"

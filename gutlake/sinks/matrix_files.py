@@ -6,6 +6,7 @@ into ranges of OTUs, a file each, which bounds what a task holds and keeps the r
 """
 
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -38,7 +39,8 @@ def write_matrices(
     """
     spark, file = cells.sparkSession, ["ProjectID", "File"]
     cells = cells.select("ProjectID", "Folder", "SampleID", "OTU", "Value")
-    samples = materialize(cells.groupBy("ProjectID", "Folder", "SampleID").count())
+    digested = materialize(matrix_digests(cells, taxonomy, parts=["Folder", "SampleID"]))
+    samples = digested.drop("Digest")
     tasks = tasks_for(spark, samples.agg(F.sum("count")).first()[0] or 0)
     known = cells.drop("Folder").join(taxonomy.select("OTU"), "OTU", "left_semi")
     rows = _in_files(known, samples, taxonomy.count(), cells_per_file)
@@ -58,17 +60,25 @@ def write_matrices(
         F.expr("sum(NonZeroCells) AS NonZeroCells"),
         F.expr("sum(Total) AS Total"),
     )
-    return matrices.join(matrix_digests(cells, taxonomy), "ProjectID")
+    digests = digested.groupBy("ProjectID").agg(F.expr("bit_xor(Digest) AS Digest"))
+    return matrices.join(digests, "ProjectID")
 
 
-def matrix_digests(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def matrix_digests(cells: DataFrame, taxonomy: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     """The ``Digest`` that each project's matrix would have in the summary, were it written.
 
-    Every cell is digested by itself, so the cells needn't be brought together.
+    Every cell is digested by itself, so the cells needn't be brought together. The columns
+    ``parts`` divide a matrix into parts, whose digests combine to its own by XOR. A part also has
+    the ``count`` of all its cells, and a null digest if none of their OTUs is in the taxonomy.
     """
     lineages = taxonomy.select("OTU", F.xxhash64(F.to_json(F.struct(*RANKS))).alias("Lineage"))
-    digest = F.expr("bit_xor(xxhash64(OTU, SampleID, Value, Lineage)) AS Digest")
-    return cells.join(broadcast_if_small(lineages), "OTU").groupBy("ProjectID").agg(digest)
+    digest = "bit_xor(xxhash64(OTU, SampleID, Value, Lineage)) FILTER (WHERE Lineage IS NOT NULL)"
+    digests = (
+        cells.join(broadcast_if_small(lineages), "OTU", "left")
+        .groupBy("ProjectID", *parts)
+        .agg(F.expr(f"{digest} AS Digest"), F.expr("count(*) AS count"))
+    )
+    return digests if parts else digests.where("Digest IS NOT NULL").drop("count")
 
 
 def _in_files(cells: DataFrame, samples: DataFrame, otus: int, cells_per_file: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from gutlake.crosscheck import DEFINITIONS
@@ -90,6 +91,18 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them Spark has read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def meter(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(meter, frame.schema), read
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and multisets of rows; doubles may differ by summation order."""
     names = sorted(actual.column_names)

@@ -6,7 +6,7 @@ from gutlake.sinks.matrix_files import matrix_digests, write_matrices
 from gutlake.sources.schemas import RANKS
 from gutlake.sources.warehouse import Warehouse
 from gutlake.storage import children
-from tests.helpers import executed_plan, tuples
+from tests.helpers import executed_plan, metered, tuples
 
 CELLS = "ProjectID string, Folder string, SampleID string, OTU string, Value double"
 
@@ -40,6 +40,23 @@ def test_whole_and_divided_matrices_replace_many_folders(spark, tables, tmp_path
     assert len(list(tmp_path.glob("_superseded/*/P*"))) == 12
 
 
+def test_summary_has_the_digests_of_known_otus_without_a_scan_of_their_own(spark, tables, tmp_path):
+    taxonomy = Warehouse.from_parquet(spark, tables(taxonomy=[("o1",), ("o2",)])).table("taxonomy")
+    rows = [("P1", "P1", f"S{n}", otu, 1.0 + n) for n in range(20) for otu in ("o1", "o2")]
+    rows += [("P1", "P1", "T", "unknown", 5.0), ("P1", "P1", "U", None, 5.0)]
+    rows += [("P2", "P2", "A", "unknown", 5.0)]
+    cells, read = metered(spark.createDataFrame(rows, CELLS).coalesce(1))
+
+    summary = tuples(write_matrices(cells, taxonomy, str(tmp_path)))
+
+    assert read.value <= 3 * len(rows)
+    lineage = f"xxhash64(to_json(struct({', '.join(RANKS)})))"
+    known = cells.join(taxonomy, "OTU")
+    (digest,) = known.selectExpr(f"bit_xor(xxhash64(OTU, SampleID, Value, {lineage}))").first()
+    assert summary == [("P1", 2, 22, 40, 420.0, digest)]
+    assert tuples(matrix_digests(cells, taxonomy)) == [("P1", digest)]
+
+
 def test_listed_names_keep_any_character(spark, tmp_path):
     assert children(spark, str(tmp_path)) == []
     names = [" a, b", "Wave=1", "c%20d", "e\nf"]

@@ -36,7 +36,17 @@ from gutlake.sinks.matrix_files import write_matrices
 from gutlake.sinks.tables import Destination, TableConflict, publish
 from gutlake.sources.schemas import RANKS, TABLES
 from gutlake.sources.warehouse import SchemaError, Warehouse
-from tests.helpers import Stop, ask, assert_same_rows, raw_table, run_sql, settings, stop, tuples
+from tests.helpers import (
+    Stop,
+    ask,
+    assert_same_rows,
+    metered,
+    raw_table,
+    run_sql,
+    settings,
+    stop,
+    tuples,
+)
 from tests.studies import farm_study, sparse_reads
 
 STUDIES = {
@@ -261,6 +271,22 @@ def test_refresh_rewrites_only_stale_matrices_and_survives_a_failure(
     assert pq.read_table(f"{root}/P1")["A1C"].to_pylist() == [15, 0]
 
 
+def test_refresh_scans_the_counts_once_and_ignores_unusable_ones(studies, destination):
+    root = destination.path(MATRIX_FOLDER)
+    Backfill(studies(COUNTS), destination, waves=1).refresh()
+    current = files(f"{root}/P2")
+    unusable = [(None, "o1", 1), ("A2C-M", None, 1), ("A2C-M", "o1", None), ("A2C-M", "o9", 1)]
+    counts = [*COUNTS, *unusable, ("A1C-R", "o2", 4)] * 2
+    warehouse = studies(counts)
+    rows, read = metered(warehouse.rows("otucount"))
+
+    manifest = Backfill(warehouse.replacing({"otucount": rows}), destination, waves=1).refresh()
+
+    assert read.value == len(counts)
+    assert tuples(manifest, "ProjectID", "Total") == [("P1", 19.0), ("P2", 7.0)]
+    assert current and files(f"{root}/P2") == current
+
+
 def test_project_with_kits_of_both_kinds_gets_both_matrices(spark, tables, destination):
     pets = {"kits_pets": [("Q1", "P1")], "animals_pets": [("D1_01", "D1", "Q1")]}
     folder = tables(**STUDIES, **pets, otucount=[*COUNTS, ("D1_01F-M", "o2", 3)])
