Hold less in each task of differential_genus_abundance

Symptom: Tasks grew with the input split or the warehouse and passed their rows through several hash tables and sorts, so large inputs spilled.
Evidence: On 7.4 million counts the largest task held 185 MB and 541 MB were shuffled; copying each control for every treatment turned 3.2 million shares into 4.2 million ranked rows.
Fix: The number of tasks follows the number of counts, genera are summed in the sort that the shares need anyway, and all arms are ranked together, so that only per-genus sums are joined to the comparisons.
Effect: at 1 GB of input CPU 1429 -> 1174 s, shuffle 7.14 -> 5.65 GB, spill 0.16 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 944 -> 570 MB; at 6 GB of input CPU 6324 -> 5337 s, shuffle 41.52 -> 34.83 GB, spill 1.54 -> 0.36 GB, read 1.43 -> 1.43 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1108 -> 1041 MB; with hot keys, at 1 GB of input CPU 1087 -> 1328 s, shuffle 5.76 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 706 -> 805 MB.

@@ -33,13 +33,14 @@ def sample_cells(warehouse: Warehouse, tasks: int | None = None) -> DataFrame:
     return present(counts.repartition(tasks, "SampleID", "OTU") if tasks else counts)
 
 
-def by_sample(cells: DataFrame) -> DataFrame:
+def by_sample(cells: DataFrame, tasks: int | None = None) -> DataFrame:
     """Bring each sample's cells together, for windows and groups over ``SAMPLE``.
 
     They are shuffled by ``Donor``, the ID less its site letter. For a farm sample that is its
     animal, so the same shuffle also serves the join in :func:`on_farms`.
     """
-    return cells.withColumn("Donor", PROD.animal_of("SampleID")).repartition("Donor")
+    cells = cells.withColumn("Donor", PROD.animal_of("SampleID"))
+    return cells.repartition(tasks, "Donor") if tasks else cells.repartition("Donor")
 
 
 def with_shares(cells: DataFrame, taxon: str) -> DataFrame:
@@ -56,11 +57,22 @@ def with_shares(cells: DataFrame, taxon: str) -> DataFrame:
     )
 
 
-def genus_shares(warehouse: Warehouse) -> DataFrame:
-    """:func:`with_shares` per sample and ``Genus``. The null genus has all that is unclassified."""
-    cells = sample_cells(warehouse).join(warehouse.table("taxonomy", "OTU", "Genus"), "OTU", "left")
-    genera = by_sample(cells).groupBy(*SAMPLE, "Genus").agg(F.expr("sum(Value) AS Value"))
-    return with_shares(genera, "Genus")
+def genus_shares(warehouse: Warehouse, tasks: int | None = None) -> DataFrame:
+    """:func:`with_shares` per sample and ``Genus``. The null genus has all that is unclassified.
+
+    With ``tasks``, so many share each step that holds the cells.
+    """
+    taxonomy = warehouse.table("taxonomy", "OTU", "Genus")
+    cells = sample_cells(warehouse, tasks).join(taxonomy, "OTU", "left")
+    # The shares need this order anyway. Grouping would fill two hash tables before that sort.
+    ordered = f"PARTITION BY {', '.join(SAMPLE)} ORDER BY Genus"
+    genera = by_sample(cells, tasks).selectExpr(
+        *SAMPLE,
+        "Genus",
+        f"sum(Value) OVER ({ordered} RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS Value",
+        f"row_number() OVER ({ordered}) = rank() OVER ({ordered}) AS FirstOfGenus",
+    )
+    return with_shares(genera.where("FirstOfGenus").drop("FirstOfGenus"), "Genus")
 
 
 def sample_vectors(warehouse: Warehouse) -> DataFrame:

@@ -1,9 +1,14 @@
 """Tests, intervals and ranges against brute force."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from gutlake import session
+from gutlake.operators import ranking
+from gutlake.trials import treatments
 from gutlake.trials.benchmarks import approx_reference_ranges
 from gutlake.trials.correlation import gene_histo_correlation, genus_gene_correlation
 from gutlake.trials.resampled import bootstrap_diversity_effect, permanova_treatment
@@ -85,6 +90,47 @@ def test_rank_test_of_a_case_worked_by_hand(spark, tables):
     assert tests == [rising, ("Steady", 4.5, 1.0, 1.0)]
 
 
+def test_rank_test_ranks_a_control_once_in_tasks_that_follow_the_counts(spark, tables, monkeypatch):
+    reads = np.array([[n, 100 - n] for n in range(1, 13)])
+    taxonomy = [("OTU0000", None, "Rising"), ("OTU0001", None, "Falling")]
+    folder = tables(**farm_study(reads, np.repeat([1, 2, 3, 4], 3)), taxonomy=taxonomy)
+    ranked = []
+
+    def running_totals(frame, *args):
+        ranked.append(frame)
+        return ranking.running_totals(frame, *args)
+
+    monkeypatch.setattr(treatments, "running_totals", running_totals)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+
+    tests = tuples(differential_genus_abundance(spark, folder), "Genus", "U")
+
+    assert tests == [("Falling", 0.0)] * 3 + [("Rising", 9.0)] * 3
+    (levels,) = ranked
+    assert levels.count() == reads.size
+    assert levels.rdd.getNumPartitions() >= reads.size
+
+
+@pytest.mark.parametrize("rows_per_window", [1, 1000])
+def test_rank_test_of_tied_vanishing_and_odd_shares(spark, tables, monkeypatch, rows_per_window):
+    monkeypatch.setattr(ranking, "ROWS_PER_WINDOW", rows_per_window)
+    control = [[1, 1, 2, 0], [2, 0, 1, 0], [1e-20, 0, 1, 0]]
+    # The first treated sample overflows to a share of NaN, which ranks highest.
+    treated = [[1e308, 1e308, 0, 0], [0, 1, 0, 1], [0, 0, 0, 1]]
+    study = farm_study(np.array([*control, *treated, [0, 0, 1, 1]]), [1, 1, 1, 2, 2, 2, 3])
+    study["otucount"] += [study["otucount"][0], ("P1A0000C-M", None, 1), (None, "OTU0000", 1)]
+    genera = ["Shared", "Shared", "ControlOnly", None]
+    taxonomy = [(f"OTU{n:04d}", None, genus) for n, genus in enumerate(genera)] * 2
+
+    result = differential_genus_abundance(spark, tables(**study, taxonomy=taxonomy))
+
+    # Three zeros leave a variance of 4.65, and two ties of two one of 4.95.
+    assert tuples(result, "Genus", "TreatmentNumber", "U", "PValue") == [
+        pytest.approx(("ControlOnly", 2, 0.0, math.erfc(4.5 / math.sqrt(2 * 4.65)))),
+        pytest.approx(("Shared", 2, 5.0, math.erfc(0.5 / math.sqrt(2 * 4.95)))),
+    ]
+
+
 def test_correlation_with_a_constant_is_null(spark, tables):
     study = farm_study(np.array([[n, 9 - n, 1] for n in range(1, 7)]))
     samples = [f"{animal}C" for animal, *_ in study["animals_prod"]]
