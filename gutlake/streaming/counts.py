@@ -1,6 +1,6 @@
 """Streams of OTU counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from gutlake.functions.ids import is_well_formed
@@ -16,6 +16,12 @@ from gutlake.storage import exists, listing_in_bulk, write_marker
 from gutlake.streaming.running import RunningJob, upsert_stream
 
 TOTALS = "RawSampleID string, RowCount bigint, Rejected bigint, Repeats bigint, Total double"
+EXTENT = (
+    "count(*) AS Size",
+    "count(*) - count(UniqueKey) AS Unkeyed",
+    "min(UniqueKey) AS Lowest",
+    "max(UniqueKey) AS Highest",
+)
 # With so many earlier rows for each of a batch, a sieve costs less than shuffling them.
 SIFTED_FROM = 4
 
@@ -44,7 +50,7 @@ def take_in_counts(counts: DataFrame, folder: str) -> RunningJob:
 
     ``Repeats`` counts the valid rows that equal an earlier one, which reveals a double load. A
     batch is read once. Its rows are looked up in ``accepted``, which must therefore be kept whole,
-    and the state holds one row per sample.
+    and the state holds one row per sample. ``extents`` has the size and key range of each batch.
     """
     spark = counts.sparkSession
     table = UpsertTable(spark, f"{folder}/samples", TOTALS, ["RawSampleID"])
@@ -62,9 +68,10 @@ def _route(batch: DataFrame, number: int, folder: str) -> None:
     valid = valid.eqNullSafe(True)
     spark = batch.sparkSession
 
-    def store(name: str, rows: DataFrame) -> None:
-        if not exists(spark, f"{folder}/{name}/Batch={number}"):
+    def store(name: str, rows: DataFrame) -> bool:
+        if missing := not exists(spark, f"{folder}/{name}/Batch={number}"):
             replace_folder(rows, f"{folder}/{name}/Batch={number}")
+        return missing
 
     arrived = batch.select(
         F.col("SampleID").alias("RawSampleID"),
@@ -73,36 +80,55 @@ def _route(batch: DataFrame, number: int, folder: str) -> None:
         F.lit(0).alias("Repeats"),
         F.when(valid, F.col("Value")).otherwise(0).alias("Total"),
     )
+    rows, seen = batch.where(valid), Observation()
     batch.persist()
     try:
-        store("accepted", batch.where(valid))
+        # The extent takes a pass of its own only if an earlier attempt has stored the rows.
+        extent = rows.selectExpr(*EXTENT)
+        if store("accepted", rows.observe(seen, *map(F.expr, EXTENT))):
+            found = (F.lit(seen.get[name]).cast(kind).alias(name) for name, kind in extent.dtypes)
+            extent = spark.range(1, numPartitions=1).select(*found)
+        store("extents", extent)
         store("quarantine", batch.where(~valid))
         with listing_in_bulk(spark):
             reader = spark.read.schema(f"{batch.schema.toDDL()}, Batch bigint")
             accepted = reader.parquet(f"{folder}/accepted")
-        store("subtotals", _added_up(arrived.unionByName(_repeats(accepted, number), True)))
+            reader = spark.read.schema(f"{extent.schema.toDDL()}, Batch bigint")
+            extents = reader.parquet(f"{folder}/extents").collect()
+        repeats = _repeats(rows, number, accepted, {one.Batch: one for one in extents})
+        store("subtotals", _added_up(arrived.unionByName(repeats, True)))
     finally:
         batch.unpersist()
 
 
-def _repeats(accepted: DataFrame, number: int) -> DataFrame:
+def _most_within(earlier: Row, own: Row) -> int:
+    """An upper bound on the rows of an earlier batch that lie within the keys of this one."""
+    keyed = earlier.Lowest is not None and own.Lowest is not None
+    overlap = keyed and earlier.Lowest <= own.Highest and own.Lowest <= earlier.Highest
+    unkeyed = earlier.Unkeyed if own.Unkeyed else 0
+    return unkeyed + (earlier.Size - earlier.Unkeyed if overlap else 0)
+
+
+def _repeats(
+    rows: DataFrame, number: int, accepted: DataFrame, extents: dict[int, Row]
+) -> DataFrame:
     """``RawSampleID`` and ``Repeats`` of the rows that one batch repeats, its own or older ones."""
-    rows = accepted.where(F.col("Batch") == number)
-    extent = rows.selectExpr(
-        "count(*) AS size", "count(UniqueKey) AS keyed", "min(UniqueKey)", "max(UniqueKey)"
-    )
-    size, keyed, lowest, highest = extent.first()
+    own, row = extents[number], ("SampleID", "OTU", "UniqueKey")
     # Parquet skips the row groups outside the batch's keys, and the sieve thins out the others.
-    within = F.col("UniqueKey").between(lowest, highest)
-    within = within if keyed == size else within | F.isnull("UniqueKey")
+    within = F.col("UniqueKey").between(own.Lowest, own.Highest)
+    within = within | F.isnull("UniqueKey") if own.Unkeyed else within
     earlier = accepted.where((F.col("Batch") < number) & within)
-    candidates, row = earlier.count(), ("SampleID", "OTU", "UniqueKey")
-    if candidates > SIFTED_FROM * size:
+    if all(batch in extents for batch in range(number)):
+        candidates = sum(_most_within(extents[batch], own) for batch in range(number))
+    else:
+        candidates = earlier.count()
+    if candidates > SIFTED_FROM * own.Size:
         earlier = sift(earlier, F.xxhash64(*row), rows.select(F.xxhash64(*row)))
-        candidates = candidates * min(size, SIEVE_BITS) // SIEVE_BITS
+        candidates = candidates * min(own.Size, SIEVE_BITS) // SIEVE_BITS
     return (
-        rows.unionByName(earlier)
-        .repartition(tasks_for(accepted.sparkSession, size + candidates), *row)
+        rows.withColumn("Batch", F.lit(number))
+        .unionByName(earlier)
+        .repartition(tasks_for(accepted.sparkSession, own.Size + candidates), *row)
         .groupBy(*row, "Value")
         .agg(F.expr(f"count_if(Batch = {number}) - int(min(Batch) = {number}) AS Repeats"))
         .where("Repeats > 0")

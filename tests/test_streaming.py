@@ -1,5 +1,6 @@
 """However rows are batched, and wherever a job is stopped, its table ends up the same."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from gutlake.plans.assays import ASSAY_LETTERS
 from gutlake.sinks.upserts import UpsertTable
 from gutlake.sources.warehouse import Warehouse
+from gutlake.streaming import counts as count_streams
 from gutlake.streaming.assays import keep_gene_readings_current, pair_assays, track_project_progress
 from gutlake.streaming.counts import keep_cells_current, take_in_counts
 from gutlake.streaming.running import STATE_SETTINGS, arrivals
-from tests.helpers import Stop, ask, assert_same_rows, raw_table, tuples
+from tests.helpers import Stop, ask, assert_same_rows, executed_plan, raw_table, tuples
 
 NAN = float("nan")
 
@@ -136,6 +138,62 @@ def test_intake_keeps_state_per_sample_and_finds_repeats_in_a_long_history(spark
     assert max(one.numRowsUpdated for one in states) == 2
 
 
+def test_intake_scans_the_accepted_rows_once_a_batch(spark, landing, monkeypatch):
+    plans = []
+
+    def record(owner, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(frame, *args):
+            plans.append(executed_plan(frame))
+            return action(frame, *args)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(count_streams, "replace_folder")
+    for name in "count", "collect":
+        record(type(spark.range(0)), name)
+    with take_in_counts(landing.stream("otucount"), landing.job) as job:
+        for _ in range(2):
+            landing.deliver("otucount", [("A1C-M", "o1", 1.0, "k")])
+            job.catch_up()
+
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("UniqueKey#" in scan and "Batch#" in scan for scan in scans) == 2
+    assert tuples(job.table.read()) == [("A1C-M", 2, 0, 1, 2.0)]
+
+
+def test_intake_finds_repeats_after_odd_batches_and_without_earlier_extents(landing):
+    unkeyed, keyed = ("A1C-M", "o1", 1.0, None), ("A1C-M", "o1", 1.0, "")
+    with take_in_counts(landing.stream("otucount"), landing.job) as job:
+        for rows in ([], [(None, "o1", 1.0, "k")], [unkeyed], [keyed], [unkeyed, keyed]):
+            landing.deliver("otucount", rows)
+            job.catch_up()
+        shutil.rmtree(f"{landing.job}/extents", ignore_errors=True)
+        landing.deliver("otucount", [unkeyed, keyed])
+        job.catch_up()
+
+    assert tuples(job.table.read()) == [(None, 1, 1, 0, 0.0), ("A1C-M", 6, 0, 4, 6.0)]
+
+
+def test_intake_resumes_a_batch_that_stopped_after_its_rows_were_accepted(landing, monkeypatch):
+    replace_folder = count_streams.replace_folder
+
+    def write_and_crash(rows, path):
+        replace_folder(rows, path)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(count_streams, "replace_folder", write_and_crash)
+        with take_in_counts(landing.stream("otucount"), landing.job) as job:
+            landing.deliver("otucount", [("A1C-M", "o1", 1.0, "k")] * 2)
+            job.catch_up()
+    with take_in_counts(landing.stream("otucount"), landing.job) as job:
+        job.catch_up()
+
+    assert tuples(job.table.read()) == [("A1C-M", 2, 0, 1, 2.0)]
+
+
 def test_late_gene_reading_with_an_earlier_key_replaces_the_agreed_one(landing):
     def reading(value: float, key: str) -> tuple:
         return "A1C-G", None, None, None, "IL10", value, key
